@@ -128,7 +128,7 @@ def _totals() -> list[Column]:
     ]
 
 
-def located_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def _located_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded board's arrival delays, with coordinates where they are usable."""
     return with_point(recorded_board(spark, data_dir, "stop_lat", "stop_lon", "avg_arrival_delay"))
 
@@ -141,7 +141,7 @@ def heat_points(
 ) -> DataFrame:
     """Store one weighted point per board stop, and log how many stops cannot be placed."""
     seen = Observation()
-    board = located_board(spark, data_dir).observe(
+    board = _located_board(spark, data_dir).observe(
         seen, F.count_if(F.col("lat").isNull()).alias("unplaced")
     )
     points = store(weighted_points(board, max_intensity), output_folder(spark, output, "heat-points"))
@@ -152,12 +152,12 @@ def heat_points(
 
 def heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board's heat per grid cell, so that a map can show any number of stops."""
-    return grid_totals(weighted_points(located_board(spark, data_dir)))
+    return grid_totals(weighted_points(_located_board(spark, data_dir)))
 
 
 def heat_tile_pyramid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the board's heat per map tile, divided by zoom level."""
-    tiles = zoom_totals(weighted_points(located_board(spark, data_dir))).select(
+    tiles = zoom_totals(weighted_points(_located_board(spark, data_dir))).select(
         "zoom",
         F.col("x").cast("int").alias("tile_x"),
         F.col("y").cast("int").alias("tile_y"),
@@ -170,9 +170,9 @@ def heat_tile_pyramid(spark: SparkSession, data_dir: str, output: str | None = N
 
 def heat_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth heat surface of the board, as cells of a fine grid."""
-    return smooth_surface(weighted_points(located_board(spark, data_dir)))
+    return smooth_surface(weighted_points(_located_board(spark, data_dir)))
 
 
 def heat_intensity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a maximum intensity per region, so that local differences show on the map."""
-    return suggested_intensities(weighted_points(located_board(spark, data_dir)))
+    return suggested_intensities(weighted_points(_located_board(spark, data_dir)))

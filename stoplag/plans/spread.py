@@ -9,7 +9,7 @@ from stoplag.operators.graph import nearest_sources
 from stoplag.operators.joins import lookup
 from stoplag.operators.proximity import with_cluster
 from stoplag.plans.board import recorded_board
-from stoplag.plans.heat import located_board, on_map
+from stoplag.plans.heat import on_map, with_point
 from stoplag.plans.timetable import trip_legs
 from stoplag.sources.tables import materialize, read_table
 
@@ -18,10 +18,10 @@ WARNING_DELAY, WARNING_HOPS = 300, 6
 
 
 def hotspots(
-    located: DataFrame, min_delay: float = HOTSPOT_DELAY, metres: float = HOTSPOT_METRES
+    board: DataFrame, min_delay: float = HOTSPOT_DELAY, metres: float = HOTSPOT_METRES
 ) -> DataFrame:
     """Each delayed stop's hotspot: the delayed stops chained to it by links of at most ``metres``."""
-    delayed = on_map(located).where(F.col("avg_arrival_delay") >= min_delay)
+    delayed = on_map(with_point(board)).where(F.col("avg_arrival_delay") >= min_delay)
     points = materialize(delayed.select("stop_id", "lat", "lon", "avg_arrival_delay"))
     clustered = with_cluster(points, metres)
     clusters = clustered.groupBy("cluster").agg(
@@ -52,7 +52,7 @@ def downstream_stops(
 
 def delay_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group neighbouring delayed stops into hotspots, the patches one sees on the heat map."""
-    return hotspots(located_board(spark, data_dir))
+    return hotspots(recorded_board(spark, data_dir, "stop_lat", "stop_lon", "avg_arrival_delay"))
 
 
 def downstream_delay_reach(spark: SparkSession, data_dir: str) -> DataFrame:

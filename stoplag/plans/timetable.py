@@ -43,7 +43,9 @@ def propagated_delays(snapshots: DataFrame, stop_times: DataFrame) -> DataFrame:
 
     A stop's delay holds for the following stops up to the next update, and so does an update that
     leaves the delay unknown. Calls before the first known delay take the delay of the whole trip.
-    One report's updates and calls are sorted together, updates first, and read in a single pass.
+    Of several updates for one stop, the last listed counts.
+
+    One report's updates and calls are sorted together, updates first, so the work is linear in them.
     """
     cancelled = F.col("trip.schedule_relationship").eqNullSafe("CANCELED")
     reports = trip_updates(snapshots).where(~cancelled)
@@ -62,14 +64,19 @@ def propagated_delays(snapshots: DataFrame, stop_times: DataFrame) -> DataFrame:
     )
 
     is_update = F.col("update_pos").isNotNull()
-    so_far = (
-        Window.partitionBy(*_REPORT)
-        .orderBy("stop_sequence", F.asc_nulls_last("update_pos"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    latest = F.last(F.when(is_update, F.struct("stop_sequence", "delay")), ignorenulls=True)
-    merged = calls.unionByName(updates, allowMissingColumns=True).withColumns(
-        {"latest": latest.over(so_far), "before_first": F.count("delay").over(so_far) == 0}
+    in_order = Window.partitionBy(*_REPORT).orderBy("stop_sequence", F.asc_nulls_last("update_pos"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    updated_next = F.lead(F.when(is_update, F.col("stop_sequence"))).over(in_order)
+    is_last_listed = is_update & ~updated_next.eqNullSafe(F.col("stop_sequence"))
+    merged = (
+        calls.unionByName(updates, allowMissingColumns=True)
+        .withColumn("in_force", F.when(is_last_listed, F.struct("stop_sequence", "delay")))
+        .withColumns(
+            {
+                "latest": F.last("in_force", ignorenulls=True).over(so_far),
+                "before_first": F.count("in_force.delay").over(so_far) == 0,
+            }
+        )
     )
     delay = F.when(F.col("before_first"), F.col("trip_delay")).otherwise(F.col("latest.delay"))
     source = (

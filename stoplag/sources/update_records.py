@@ -67,5 +67,16 @@ def decode_update_records(records: DataFrame) -> DataFrame:
     )
 
 
+def readable_updates(records: DataFrame) -> DataFrame:
+    """The records that can be decoded, as updates with a ``stop_id`` and both events."""
+    return decode_update_records(records).where(F.col("status") == "ok")
+
+
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The records that cannot be decoded, with the ``reason``."""
+    rejected = decode_update_records(records).where(F.col("status") != "ok")
+    return rejected.select(*records.columns, F.col("status").alias("reason"))
+
+
 def _json_record(fields: list[ColumnOrName], schema: T.StructType) -> Column:
     return F.to_json(F.struct(*fields).cast(schema), {"ignoreNullFields": "true"})

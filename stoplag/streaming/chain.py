@@ -15,7 +15,6 @@ from stoplag.sources.result_messages import decode_result_messages
 from stoplag.sources.snapshots import read_trip_snapshots, timed
 from stoplag.sources.tables import read_table
 from stoplag.sources.topics import MessageFolder, RecordFolder, follow_folder
-from stoplag.sources.update_records import decode_update_records
 from stoplag.sources.versioned import VersionedTable
 from stoplag.streaming.processor import result_records
 from stoplag.streaming.replay import Replay
@@ -52,8 +51,7 @@ def run_chain(
         snapshots = timed(follow_folder(spark, source, _SNAPSHOTS))
         run.start("updates", updates.writer(update_records(snapshots, "snapshot_id")))
         run.next_stage()
-        decoded = decode_update_records(updates.follow(spark))
-        run.start("results", results.writer(result_records(decoded, stops)))
+        run.start("results", results.writer(result_records(updates.follow(spark), stops)))
         run.next_stage()
         messages = decode_result_messages(results.follow(spark)).drop("payload")
         run.upsert("board", messages, VersionedTable(spark, f"{folder}/board"), newest_results)

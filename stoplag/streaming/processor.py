@@ -15,7 +15,7 @@ from stoplag.sources.stops_csv import read_stops_csv, write_stops_csv
 from stoplag.sources.storage import SharedPath
 from stoplag.sources.tables import read_table
 from stoplag.sources.topics import MessageFolder, RecordFolder, Topic
-from stoplag.sources.update_records import decode_update_records
+from stoplag.sources.update_records import readable_updates, rejected_records
 from stoplag.streaming.replay import Replay
 from stoplag.streaming.runtime import StreamRun, run_appending
 
@@ -32,11 +32,10 @@ def watermarked(updates: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 
 def result_records(
-    decoded: DataFrame, stops: DataFrame, window: str = WINDOW, lateness: str = LATENESS
+    records: DataFrame, stops: DataFrame, window: str = WINDOW, lateness: str = LATENESS
 ) -> DataFrame:
-    """The result topic's records for a stream of decoded update records."""
-    updates = watermarked(decoded.where(F.col("status") == "ok"), lateness)
-    results = stop_delays(updates, stops, window)
+    """The result topic's records for a stream of update records."""
+    results = stop_delays(watermarked(readable_updates(records), lateness), stops, window)
     return results.select(F.col("window_end").alias("ts"), result_message().alias("payload"))
 
 
@@ -51,11 +50,9 @@ def start_processor(
 ) -> None:
     """Start the processor's queries as part of ``run``."""
     records = source.follow(run.spark)
-    decoded = decode_update_records(records)
     stops = read_stops_csv(run.spark, stops_file)
-    run.start("results", sink.writer(result_records(decoded, stops, window, lateness)))
-    rejected = decoded.where(F.col("status") != "ok")
-    run.quarantine(rejected.select(*records.columns, F.col("status").alias("reason")), quarantine)
+    run.start("results", sink.writer(result_records(records, stops, window, lateness)))
+    run.quarantine(rejected_records(records), quarantine)
 
 
 def run_processor(

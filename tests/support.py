@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
@@ -48,6 +49,23 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert left == right or all(map(_close, left, right)), f"{left} != {right}"
 
 
+def metres_apart(first: tuple[float, float], second: tuple[float, float]) -> float:
+    """The great-circle distance between two points of latitude and longitude."""
+    lat1, lon1, lat2, lon2 = map(math.radians, (*first, *second))
+    across = math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
+    return 2 * 6_371_000 * math.asin(min(1, math.sqrt(math.sin((lat2 - lat1) / 2) ** 2 + across)))
+
+
+def groups_linked_by(nodes: Iterable, links: Iterable[tuple]) -> set[frozenset]:
+    """Connected components, by merging sets."""
+    group_of = {node: frozenset([node]) for node in nodes}
+    for a, b in links:
+        if b not in group_of[a]:
+            merged = group_of[a] | group_of[b]
+            group_of |= dict.fromkeys(merged, merged)
+    return set(group_of.values())
+
+
 def _arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 
