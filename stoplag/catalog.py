@@ -1,42 +1,148 @@
-"""The jobs that run on a folder of recorded tables, by name."""
+"""The jobs that run on a folder of recorded tables, by area and name."""
 
 from __future__ import annotations
 
-import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from stoplag import models, plans, streaming
+from stoplag.models import anomalies, forecast, late_trips, profiles
+from stoplag.plans import (
+    alerts,
+    audits,
+    board,
+    corrections,
+    decoding,
+    delays,
+    heat,
+    heat_images,
+    registry,
+    routes,
+    sketches,
+    spread,
+    stop_reports,
+    timetable,
+)
+from stoplag.streaming import (
+    archive,
+    chain,
+    current,
+    dashboard,
+    processor,
+    producer,
+    vehicle_delays,
+    windows,
+)
 
+Job = Callable[..., DataFrame]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job packages that needs just ``spark`` and ``data_dir``."""
-    modules = (
-        importlib.import_module(found.name)
-        for package in (streaming, plans, models)
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    )
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and _required(function) == ["spark", "data_dir"]
-    }
+AREAS: dict[str, tuple[Job, ...]] = {
+    "Feeds and topics": (
+        producer.publish_stop_updates_stream,
+        producer.publish_vehicle_positions_stream,
+        decoding.publish_stop_updates_protobuf,
+        decoding.flatten_trip_snapshots,
+        decoding.decode_update_messages,
+        decoding.decode_delay_frames,
+        archive.archive_update_topic_stream,
+    ),
+    "Stop delays": (
+        processor.stop_delays_stream,
+        processor.stop_delays_restart_stream,
+        processor.stop_delays_live_topics,
+        chain.feed_to_dashboard_stream,
+        delays.stop_delays_batch,
+        delays.stop_delays_sql,
+        delays.stop_delays_backfill,
+        delays.extract_event_delays,
+        delays.stop_window_integer_averages,
+        delays.export_stop_delays_json,
+        corrections.merge_late_corrections,
+    ),
+    "Live figures": (
+        windows.sliding_stop_delays_stream,
+        windows.hourly_delay_rollup_stream,
+        windows.dedup_snapshot_delays_stream,
+        windows.delay_episodes_stream,
+        windows.silent_stops_stream,
+        windows.heat_grid_timeline_stream,
+        current.latest_call_predictions_stream,
+        current.latest_vehicle_positions_stream,
+        vehicle_delays.vehicle_delay_join_stream,
+    ),
+    "Dashboard": (
+        dashboard.stop_board_stream,
+        dashboard.latest_window_upsert_stream,
+        dashboard.dashboard_refresh_stream,
+        board.top_delayed_stops,
+        board.delay_display_texts,
+        board.board_summary,
+        board.board_versions,
+    ),
+    "Heat map": (
+        heat.heat_points,
+        heat.heat_grid,
+        heat.heat_surface,
+        heat.heat_tile_pyramid,
+        heat.heat_intensity_approx,
+        heat_images.heatmap_image_tiles,
+        spread.delay_hotspot_clusters,
+        spread.downstream_delay_reach,
+    ),
+    "Stop registry": (
+        registry.load_stops_csv,
+        registry.merge_stops_registry,
+        registry.validate_stops,
+        registry.station_roots,
+    ),
+    "Timetable and routes": (
+        timetable.propagate_stop_delays,
+        timetable.delays_from_event_times,
+        timetable.resolve_missing_stop_ids,
+        routes.route_punctuality,
+        routes.cancellations_and_skips,
+        routes.segment_delay_gain,
+        routes.prediction_error_by_horizon,
+    ),
+    "Alerts": (
+        current.alert_state_stream,
+        alerts.active_alerts,
+        alerts.alert_display_texts,
+        alerts.alert_affected_stops,
+        alerts.delays_under_alerts,
+    ),
+    "Stop reports": (
+        stop_reports.delay_by_vehicle_type,
+        stop_reports.station_delays,
+        stop_reports.top_stops_per_window,
+        stop_reports.stop_punctuality,
+        sketches.delay_quantiles_approx,
+        sketches.reporting_stops_approx,
+        sketches.busiest_stops_approx,
+    ),
+    "Audits": (
+        audits.late_update_audit,
+        audits.join_loss_audit,
+        audits.delay_value_profile,
+        audits.validate_trip_snapshots,
+        audits.feed_poll_health,
+    ),
+    "Models": (
+        forecast.forecast_stop_delays,
+        late_trips.predict_late_trips,
+        profiles.cluster_stop_profiles,
+        anomalies.delay_anomalies,
+    ),
+}
+JOBS: dict[str, Job] = {job.__name__: job for jobs in AREAS.values() for job in jobs}
 
 
-def purpose(job: Callable) -> str:
+def purpose(job: Job) -> str:
     """The first line of a job's documentation."""
     return inspect.getdoc(job).splitlines()[0]
 
 
-def writes_output(job: Callable) -> bool:
+def writes_output(job: Job) -> bool:
     """Whether a job stores results of its own, in the folder given as ``output``."""
     return "output" in inspect.signature(job).parameters
-
-
-def _required(function: Callable) -> list[str]:
-    parameters = inspect.signature(function).parameters.values()
-    return [each.name for each in parameters if each.default is each.empty]

@@ -46,14 +46,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Spark's own settings come from ``spark-submit`` or its defaults."""
     args = _parser().parse_args(arguments)
     if args.command == "jobs":
-        for name, job in catalog.jobs().items():
-            print(f"{name}\n    {catalog.purpose(job)}")
+        _list_jobs()
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stoplag").setLevel(logging.INFO)
     args.handler(build_session(), args)
 
 
+def _list_jobs() -> None:
+    for area, jobs in catalog.AREAS.items():
+        print(area)
+        for job in jobs:
+            print(f"  {job.__name__}\n      {catalog.purpose(job)}")
+
+
 def _produce(spark: SparkSession, args: Namespace) -> None:
     """Publish one record per stop update or position report of the landed feed responses."""
     settings = {"feed": args.feed, "quarantine": args.quarantine}
@@ -130,7 +136,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run one of the listed jobs on a folder of recorded tables, and show its first rows."""
-    job = catalog.jobs()[args.job]
+    job = catalog.JOBS[args.job]
     if catalog.writes_output(job):
         result = job(spark, args.data, output=args.output)
     else:
@@ -196,7 +202,7 @@ def _parser() -> ArgumentParser:
     dashboard.add_argument("--max-intensity", type=_max_intensity, default=DEFAULT_MAX_INTENSITY)
     track.add_argument("what", choices=_CURRENT_TABLES)
     watch.add_argument("what", choices=_LIVE_FIGURES)
-    run.add_argument("job", choices=catalog.jobs(), metavar="job")
+    run.add_argument("job", choices=catalog.JOBS, metavar="job")
     run.add_argument("--output", help="a folder for the results")
     for each in (produce, process, board, dashboard):
         each.add_argument("--quarantine", help="a folder for rejected input; default: STATE/rejected")
