@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-_INTEGER = r"\A-?[0-9]+\z"
-_DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
+_INTEGER = r"\A-?+\d++\z"
+_DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?+ *+\z"
 
 
 def column(value: ColumnOrName) -> Column:
@@ -18,11 +16,6 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, evaluating a costly ``value`` once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def non_empty(text: ColumnOrName) -> Column:
     """The text, or null if it is empty."""
     return F.nullif(text, F.lit(""))

@@ -1,71 +1,57 @@
-"""Delays of arrival and departure events, which reach the processor as JSON text."""
+"""Delays of arrival and departure events, which reach the processor as JSON text.
+
+The rule is written in Spark SQL, so that DataFrame jobs and SQL queries share one definition.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from stoplag.functions.common import ColumnOrName, column, let, non_empty
-from stoplag.functions.json_text import json_integer, parse_json
-from stoplag.schemas import TEXT, record
+from stoplag.functions.json_text import json_integer, json_member
 
 # Almost every event has one of the two spellings that the producer writes. Matching them whole is
 # several times cheaper than starting a JSON parser, which is left for all other text.
 _PLAIN_DELAY = (
-    r'\A\{"delay":(-?(?:0|[1-9][0-9]{0,8}))'
-    r'(?:,"time":"[0-9]+")?(?:,"uncertainty":(?:0|[1-9][0-9]*))?\}\z'
+    r'\A\{"delay":-?+(?:0|[1-9]\d{0,8}+)'
+    r'(?:,"time":"\d++")?+(?:,"uncertainty":(?:0|[1-9]\d*+))?+\}\z'
 )
-_PLAIN_TIME = r'\A\{"time":"[0-9]+"\}\z'
-
-_EVENT_DELAY_FUNCTION = r"""
-CREATE OR REPLACE TEMPORARY FUNCTION event_delay(event STRING) RETURNS INT RETURN
-transform(
-    array(from_json(
-        '{"found":[' || event || '],"closed":true}',
-        'found ARRAY<STRUCT<delay: STRING>>, closed BOOLEAN, error STRING',
-        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-            'columnNameOfCorruptRecord', 'error'))),
-    e -> CASE WHEN e.closed AND e.error IS NULL AND array_size(e.found) = 1 THEN
-        CASE WHEN e.found[0].delay RLIKE r'\A-?[0-9]+\z' THEN try_cast(e.found[0].delay AS INT)
-             WHEN e.found[0].delay IS NULL AND e.found[0] IS NOT NULL THEN 0 END
-    END)[0]
-"""
+_PLAIN_TIME = r'\A\{"time":"\d++"\}\z'
 
 
-def event_delay(event: ColumnOrName, on_empty: int | None = 0) -> Column:
-    """An event's delay in seconds.
+def event_delay(event: str, on_empty: int | None = 0) -> Column:
+    """The delay in seconds of the event in the named column.
 
     An event that states no delay counts as ``on_empty``, by default as on time. A missing or
     unreadable event, and a delay that is no 32-bit integer, give null, so averages skip them.
     """
-    event = column(event)
-    return F.coalesce(
-        non_empty(F.regexp_extract(event, _PLAIN_DELAY, 1)).cast("int"),
-        F.when(event.rlike(_PLAIN_TIME), on_empty).when(
-            event.isNotNull(), json_integer(event, "delay", on_empty)
-        ),
-    )
+    return F.expr(_delay(event, on_empty))
 
 
-def missing_delay_reason(event: ColumnOrName) -> Column:
+def missing_delay_reason(event: str) -> Column:
     """For an event that reports no usable delay, why not.
 
     The reasons are ``no_event``, ``not_object``, ``defaulted`` (it states none) and ``bad_value``.
     """
-    event = column(event)
-    parsed_reason = let(
-        parse_json(event, record(delay=TEXT)),
-        lambda found: F.when(found.isNull(), "not_object")
-        .when(found["delay"].isNull(), "defaulted")
-        .otherwise("bad_value"),
-    )
-    return (
-        F.when(event.isNull(), "no_event")
-        .when(event.rlike(_PLAIN_TIME), "defaulted")
-        .otherwise(parsed_reason)
-    )
+    return F.expr(f"""
+        CASE WHEN {event} IS NULL THEN 'no_event'
+             WHEN {event} RLIKE r'{_PLAIN_TIME}' THEN 'defaulted'
+             ELSE CASE {json_member(event, "delay")}
+                  WHEN '' THEN 'not_object' WHEN 'null' THEN 'defaulted' ELSE 'bad_value' END
+        END""")
 
 
 def register_event_delay(spark: SparkSession) -> None:
     """Offer :func:`event_delay` to the session's SQL queries under the same name."""
-    spark.sql(_EVENT_DELAY_FUNCTION)
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION event_delay(event STRING) RETURNS INT
+        RETURN {_delay("event", on_empty=0)}""")
+
+
+def _delay(event: str, on_empty: int | None) -> str:
+    first_member = f"substring_index(substring_index({event}, ',', 1), '}}', 1)"
+    return f"""
+        CASE WHEN {event} RLIKE r'{_PLAIN_DELAY}' THEN int(substring_index({first_member}, ':', -1))
+             WHEN {event} RLIKE r'{_PLAIN_TIME}' THEN {"NULL" if on_empty is None else on_empty}
+             WHEN {event} IS NOT NULL THEN {json_integer(event, "delay", on_empty)}
+        END"""

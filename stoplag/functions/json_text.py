@@ -1,4 +1,9 @@
-"""Strict reading of JSON text."""
+"""Strict reading of JSON text.
+
+On its own, ``from_json`` ignores trailing text, returns the readable half of a broken value and
+takes an object for an array. Text is therefore parsed inside an envelope: the parser has to get
+past the value to reach the envelope's end, and the envelope shows whether it did.
+"""
 
 from __future__ import annotations
 
@@ -6,46 +11,58 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stoplag.functions.common import ColumnOrName, let, to_integer
+from stoplag.functions.common import ColumnOrName, column
 from stoplag.schemas import FLAG, TEXT, record
 
+_OPEN, _CLOSE = '{"values":[', '],"closed":true}'
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
+# An intact envelope, written out again, around one object with one member.
+_ONE_MEMBER = (
+    r'\A\{"values":\[\{"\w+":(null|"(?:[^"\\]++|\\.)*+")\}\],"closed":true,"error":null\}\z'
+)
+
+
+def parse_in_envelope(text: ColumnOrName, schema: T.DataType) -> Column:
+    """Parse ``text`` for :func:`envelope_value`, which reads the result several times."""
+    return F.from_json(F.concat(F.lit(_OPEN), text, F.lit(_CLOSE)), _envelope(schema), _STRICT)
+
+
+def envelope_value(envelope: ColumnOrName) -> Column:
+    """The parsed value if the text was exactly one JSON value that fits the schema, else null."""
+    envelope = column(envelope)
+    values = envelope["values"]
+    intact = envelope["closed"] & envelope["error"].isNull() & (F.array_size(values) == 1)
+    return F.when(intact, values[0])
 
 
-def parse_json(text: ColumnOrName, schema: T.DataType) -> Column:
-    """The value of ``text`` if it is exactly one JSON value that fits ``schema``, else null.
+def json_member(text: str, member: str) -> str:
+    """Spark SQL for a top-level ``member`` of the JSON object that the expression ``text`` holds.
 
-    On its own, ``from_json`` ignores trailing text, returns the readable half of a broken value
-    and takes an object for an array. Inside an envelope it has to get past the value, and the
-    envelope shows whether it did.
+    It gives the member's text in double quotes, whatever its type, ``null`` for a missing or null
+    member, and empty text if there is no JSON object. The text is parsed once.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        record(values=T.ArrayType(schema), closed=FLAG, error=TEXT),
-        _STRICT,
-    )
-    return let(
-        envelope,
-        lambda read: F.when(
-            read["closed"] & read["error"].isNull() & (F.array_size(read["values"]) == 1),
-            read["values"][0],
-        ),
-    )
-
-
-def json_integer(text: ColumnOrName, member: str, on_empty: int | None = None) -> Column:
-    """A top-level member of a JSON object as a 32-bit integer, quoted or not.
+    schema = _envelope(record(**{member: TEXT})).simpleString()
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _STRICT.items())
+    parsed = f"from_json('{_OPEN}' || {text} || '{_CLOSE}', '{schema}', map({options}))"
+    written = f"to_json({parsed}, map('ignoreNullFields', 'false'))"
+    return f"regexp_extract({written}, r'{_ONE_MEMBER}', 1)"
+
+
+def json_integer(text: str, member: str, on_empty: int | None = None) -> str:
+    """Spark SQL for a :func:`json_member` as a 32-bit integer, quoted or not.
 
     A missing or null member gives ``on_empty``. Any other value, and text that is no JSON object,
     give null.
     """
-    return let(
-        parse_json(text, record(**{member: TEXT})),
-        lambda found: F.when(found[member].isNotNull(), to_integer(found[member])).when(
-            found.isNotNull(), on_empty
-        ),
-    )
+    found = json_member(text, member)
+    if on_empty is not None:
+        found = f"""replace({found}, 'null', '"{on_empty:d}"')"""
+    return rf"""try_cast(get(regexp_extract_all({found}, r'\A"(-?\d+)"\z', 1), 0) AS INT)"""
+
+
+def _envelope(schema: T.DataType) -> T.StructType:
+    return record(values=T.ArrayType(schema), closed=FLAG, error=TEXT)

@@ -6,6 +6,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from stoplag.functions.common import ColumnOrName
+from stoplag.functions.json_text import envelope_value, parse_in_envelope
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -17,8 +21,14 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def with_json(rows: DataFrame, name: str, text: ColumnOrName, schema: T.DataType) -> DataFrame:
+    """Add the value of ``text`` if that is exactly one JSON value fitting ``schema``, else null."""
+    parsed = with_computed(rows, name, parse_in_envelope(text, schema))
+    return parsed.withColumn(name, envelope_value(name))
+
+
 def nonzero_counts(rows: DataFrame, counts: Iterable[str], label: str, total: str) -> DataFrame:
-    """Turn the ``counts`` columns into rows of ``label`` and ``total``, dropping zeros and nulls."""
+    """Turn the ``counts`` columns into rows of ``label`` and ``total``, without zeros and nulls."""
     counts = list(counts)
     pairs = (
         F.struct(F.lit(name).alias(label), F.col(name).cast("long").alias(total)) for name in counts

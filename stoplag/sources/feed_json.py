@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stoplag.functions.common import non_empty, to_integer
-from stoplag.functions.json_text import parse_json
-from stoplag.operators.columns import with_computed
+from stoplag.functions.common import to_integer
+from stoplag.operators.columns import with_computed, with_json
 from stoplag.schemas import TEXT, TRIP_FEED, record
 
 # The 64-bit integers, which the JSON form of a feed writes in quotes.
@@ -23,38 +23,58 @@ def decode_json_polls(polls: DataFrame) -> DataFrame:
 
     A body is taken whole or not at all: it must be one JSON object whose known fields all have
     their declared type. Unknown fields are ignored.
+
+    Spark's parser lets any JSON value pass for text. The few bodies in which that may have happened
+    are therefore parsed again with their text fields as variants, which keep their JSON type.
     """
-    fetched = polls.where(F.col("body_json").isNotNull())
-    parsed = with_computed(fetched, "feed", parse_json("body_json", _as_sent(TRIP_FEED)))
+    body, unread = F.col("body_json"), F.col("feed").isNull()
+    rows = with_json(polls.where(body.isNotNull()), "feed", body, _as_sent(TRIP_FEED, TEXT))
+    doubtful = F.when(body.rlike(_doubtful_spellings()), body)
+    rows = with_json(rows, "typed", doubtful, _as_sent(TRIP_FEED, T.VariantType()))
+    rows = with_json(rows, "any_object", F.when(unread, body), record(header=TEXT))
     reason = (
-        F.when(F.col("feed").isNotNull() & _well_typed(F.col("feed"), TRIP_FEED), None)
-        .when(non_empty("body_json").isNull(), "empty")
-        .when(parse_json("body_json", record(header=TEXT)).isNull(), "not_json_object")
-        .otherwise("wrong_type")
-    )
-    return with_computed(parsed, "reason", reason).withColumn(
-        "feed", F.when(F.col("reason").isNull(), F.col("feed").cast(TRIP_FEED))
+        F.when(body == "", "empty")
+        .when(unread & F.col("any_object").isNull(), "not_json_object")
+        .when(unread | ~_well_typed(F.col("typed"), TRIP_FEED), "wrong_type")
     )
+    feed = F.when(F.col("reason").isNull(), F.col("feed").cast(TRIP_FEED))
+    return with_computed(rows, "reason", reason).select(*polls.columns, feed.alias("feed"), "reason")
+
+
+def _doubtful_spellings() -> str:
+    """A pattern for whatever could hide a wrong type: odd values of known names, escaped names."""
+    texts, integers = "|".join(sorted(set(_text_fields(TRIP_FEED)))), "|".join(_QUOTED_INTEGERS)
+    return rf'"(?:(?:{texts})"\s*+:\s*+(?!")|(?:{integers})"\s*+:\s*+(?!"\d{{1,18}}"))|\\u00[5-7]'
+
+
+def _text_fields(kind: T.DataType, name: str = "") -> Iterator[str]:
+    if isinstance(kind, T.StructType):
+        for field in kind:
+            yield from _text_fields(field.dataType, field.name)
+    elif isinstance(kind, T.ArrayType):
+        yield from _text_fields(kind.elementType)
+    elif kind == TEXT:
+        yield name
 
 
-def _as_sent(kind: T.DataType, name: str = "") -> T.DataType:
-    """The type to parse a field with. As a string, any JSON value would pass for text."""
+def _as_sent(kind: T.DataType, text: T.DataType, name: str = "") -> T.DataType:
+    """The type to parse a field with, given the type to parse ``text`` fields with."""
     if isinstance(kind, T.StructType):
-        return record(**{field.name: _as_sent(field.dataType, field.name) for field in kind})
+        return record(**{field.name: _as_sent(field.dataType, text, field.name) for field in kind})
     if isinstance(kind, T.ArrayType):
-        return T.ArrayType(_as_sent(kind.elementType))
+        return T.ArrayType(_as_sent(kind.elementType, text))
     if name in _QUOTED_INTEGERS:
         return TEXT
-    return T.VariantType() if kind == TEXT else kind
+    return text if kind == TEXT else kind
 
 
 def _well_typed(value: Column, kind: T.DataType, name: str = "") -> Column:
-    """Whether the fields that the parser could not check hold their declared type."""
+    """Whether the fields that the parser cannot check are missing or hold their declared type."""
     if isinstance(kind, T.StructType):
         checks = (
             _well_typed(value[field.name], field.dataType, field.name)
             for field in kind
-            if _as_sent(field.dataType, field.name) != field.dataType
+            if _as_sent(field.dataType, T.VariantType(), field.name) != field.dataType
         )
         return reduce(operator.and_, checks)
     if isinstance(kind, T.ArrayType):

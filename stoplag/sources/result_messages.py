@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stoplag.functions.common import to_integer, to_number
-from stoplag.functions.json_text import parse_json
 from stoplag.functions.times import WINDOW_BOUND_FORMAT, parse_window_bound
-from stoplag.operators.columns import with_computed
+from stoplag.operators.columns import with_json
 from stoplag.schemas import DOUBLE, INSTANT, STOP_DELAYS, TEXT, record
 
 _MEMBERS = {name: name for name in STOP_DELAYS.fieldNames()} | {"stop_id": "stopId"}
 # Members are parsed as text and typed afterwards, so that one bad value doesn't cost a whole frame.
 _MESSAGE = record(**dict.fromkeys(_MEMBERS.values(), TEXT))
+_BRACKETED_MESSAGES = T.ArrayType(T.ArrayType(_MESSAGE))
 _FRAME = T.ArrayType(record(offset=TEXT, message=TEXT))
 
 
@@ -27,15 +27,14 @@ def result_message() -> Column:
 
 def decode_result_messages(records: DataFrame) -> DataFrame:
     """Add the result columns to each record whose ``payload`` is a JSON object; drop the others."""
-    parsed = with_computed(records, "read", parse_json("payload", _MESSAGE))
+    parsed = with_json(records, "read", "payload", _MESSAGE)
     return parsed.where(F.col("read").isNotNull()).select(*records.columns, *_typed(F.col("read")))
 
 
 def read_wire_form(records: DataFrame) -> DataFrame:
     """Each ``message`` beside its members in their JSON types, so window bounds stay text."""
-    schema = record(
-        **{_MEMBERS[field.name]: DOUBLE if field.dataType == DOUBLE else TEXT for field in STOP_DELAYS}
-    )
+    kinds = (DOUBLE if field.dataType == DOUBLE else TEXT for field in STOP_DELAYS)
+    schema = record(**dict(zip(_MEMBERS.values(), kinds)))
     return records.withColumn("read", F.from_json("payload", schema)).select(
         *(F.col("read")[member].alias(name) for name, member in _MEMBERS.items()),
         F.col("payload").alias("message"),
@@ -43,36 +42,52 @@ def read_wire_form(records: DataFrame) -> DataFrame:
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
-    """Add each frame's ``messages``, and the ``reason`` to skip it whole if there is one."""
-    messages = F.transform(
-        parse_json("payload", _FRAME),
-        lambda entry: F.struct(
-            entry["offset"].alias("offset"), parse_json(entry["message"], _MESSAGE).alias("read")
-        ),
+    """One typed result per message, with its ``frame_pos`` counted from zero.
+
+    A frame is used whole or not at all. One that is skipped gives a single row instead, with the
+    ``reason`` and its ``payload``; both are null for results.
+
+    A frame's messages are parsed in one go, each in brackets of its own, which saves starting a
+    parser for every one. The line breaks between them end any string that a message leaves open.
+    """
+    texts = F.array_join("entries.message", "],\n[")
+    rows = with_json(frames, "entries", "payload", _FRAME)
+    rows = with_json(rows, "read", F.concat(F.lit("[["), texts, F.lit("]]")), _BRACKETED_MESSAGES)
+    n_entries = F.array_size("entries")
+    one_object_each = (F.array_size("read") == n_entries) & F.forall(
+        "read", lambda found: (F.array_size(found) == 1) & F.get(found, 0).isNotNull()
+    )
+    reason = (
+        F.when(n_entries.isNull(), "not_message_array")
+        .when((n_entries == 0) | one_object_each, None)
+        .otherwise("unreadable_message")
     )
-    reason = F.when(F.col("messages").isNull(), "not_message_array").when(
-        F.exists("messages", lambda message: message["read"].isNull()), "unreadable_message"
+    skipped = F.col("reason").isNotNull()
+    messages = F.when(skipped, F.array(F.lit(None))).otherwise(F.flatten("read"))
+    position = F.when(~skipped, F.col("position"))
+    return (
+        rows.withColumn("reason", reason)
+        .select("*", F.posexplode(messages).alias("position", "message"))
+        .select(
+            "frame_id",
+            position.alias("frame_pos"),
+            to_integer(F.get("entries", position)["offset"], "long").alias("msg_offset"),
+            *_typed(F.col("message")),
+            "reason",
+            F.when(skipped, F.col("payload")).alias("payload"),
+        )
     )
-    return with_computed(frames, "messages", messages).withColumn("reason", reason)
 
 
 def skipped_frames(decoded: DataFrame) -> DataFrame:
-    """The frames that :func:`decode_frames` found unusable, with their payload and the reason."""
+    """The frames that :func:`decode_frames` found unusable, with the reason and their payload."""
     return decoded.where(F.col("reason").isNotNull()).select("frame_id", "reason", "payload")
 
 
 def frame_messages(decoded: DataFrame) -> DataFrame:
-    """One typed result per message of the usable frames, with ``frame_pos`` counted from zero."""
-    return (
-        decoded.where(F.col("reason").isNull())
-        .select("frame_id", F.posexplode("messages").alias("frame_pos", "message"))
-        .select(
-            "frame_id",
-            "frame_pos",
-            to_integer(F.col("message.offset"), "long").alias("msg_offset"),
-            *_typed(F.col("message.read")),
-        )
-    )
+    """The results that :func:`decode_frames` found in usable frames."""
+    usable = decoded.where(F.col("reason").isNull())
+    return usable.select("frame_id", "frame_pos", "msg_offset", *STOP_DELAYS.fieldNames())
 
 
 def _typed(message: Column) -> list[Column]:

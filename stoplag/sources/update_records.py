@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stoplag.functions.common import ColumnOrName, column, non_empty
-from stoplag.functions.json_text import parse_json
-from stoplag.operators.columns import with_computed
+from stoplag.operators.columns import with_json
 from stoplag.schemas import INT, LONG, TEXT, VEHICLE_REPORT, record
 
 # Records follow the JSON form of protocol buffers: camelCase names and quoted 64-bit integers.
@@ -58,7 +57,7 @@ def decode_update_records(records: DataFrame) -> DataFrame:
         .when(non_empty("payload").isNull(), "empty")
         .otherwise("malformed")
     )
-    return with_computed(records, "read", parse_json("payload", _PROCESSOR_VIEW)).select(
+    return with_json(records, "read", "payload", _PROCESSOR_VIEW).select(
         *records.columns,
         status.alias("status"),
         F.col("read.stopId").alias("stop_id"),
