@@ -42,6 +42,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         producer.publish_stop_updates_stream,
         producer.publish_vehicle_positions_stream,
         decoding.publish_stop_updates_protobuf,
+        decoding.decode_feed_polls,
         decoding.flatten_trip_snapshots,
         decoding.decode_update_messages,
         decoding.decode_delay_frames,
@@ -52,9 +53,11 @@ AREAS: dict[str, tuple[Job, ...]] = {
         processor.stop_delays_restart_stream,
         processor.stop_delays_live_topics,
         chain.feed_to_dashboard_stream,
+        chain.binary_feed_top_stops_stream,
         delays.stop_delays_batch,
         delays.stop_delays_sql,
         delays.stop_delays_backfill,
+        delays.reprocess_update_topic,
         delays.extract_event_delays,
         delays.stop_window_integer_averages,
         delays.export_stop_delays_json,

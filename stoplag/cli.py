@@ -11,28 +11,38 @@ from pyspark.sql import DataFrame, SparkSession
 from stoplag import catalog
 from stoplag.functions.display import DEFAULT_MAX_INTENSITY, check_max_intensity
 from stoplag.plans.delays import LATENESS, WINDOW, run_backfill
-from stoplag.schemas import TABLES
+from stoplag.schemas import TABLES, narrow
 from stoplag.session import build_session
+from stoplag.sources.polls import ENCODINGS, follow_responses
 from stoplag.sources.stops_csv import read_stops_csv
 from stoplag.sources.tables import store
-from stoplag.sources.topics import MessageFolder, RecordFolder, Topic, broker_topic, follow_folder
+from stoplag.sources.topics import broker_topic, follow_folder, record_topic, result_topic
 from stoplag.sources.update_records import readable_updates
-from stoplag.streaming import current, windows
+from stoplag.streaming import current, vehicle_delays, windows
 from stoplag.streaming.archive import run_archiver
 from stoplag.streaming.chain import run_chain
-from stoplag.streaming.dashboard import PRECEDENCES, run_board, run_dashboard
+from stoplag.streaming.dashboard import PRECEDENCES, Dashboard, run_board, run_dashboard
 from stoplag.streaming.processor import run_processor
-from stoplag.streaming.producer import FEEDS, POLL_INTERVAL, run_producer
+from stoplag.streaming.producer import FEEDS, POLL_INTERVAL, run_decoder, run_producer
 from stoplag.streaming.runtime import run_appending
-from stoplag.streaming.vehicle_delays import run_vehicle_delays
 
 _TOPIC = "a folder, or kafka://host:port/topic"
+_LANDING = "the folder in which the feed lands"
+_SNAPSHOTS = "a folder of snapshots, as the decode command writes them"
+_RESULTS = f"the result topic: {_TOPIC}"
 _STOPS = "the stop registry as CSV"
+_FOLDER = "a folder"
+_DEFAULT = "default: %(default)s"
 
+_SNAPSHOT_TABLES = {
+    "trip-updates": "trip_snapshots",
+    "vehicle-positions": "vehicle_snapshots",
+    "alerts": "alert_snapshots",
+}
 _CURRENT_TABLES = {
-    "calls": ("trip_snapshots", current.run_call_table),
-    "vehicles": ("vehicle_snapshots", current.run_vehicle_table),
-    "alerts": ("alert_snapshots", current.run_alert_table),
+    "calls": (current.run_call_table, "trip_snapshots", current.CALL_FIELDS),
+    "vehicles": (current.run_vehicle_table, "vehicle_snapshots", current.VEHICLE_FIELDS),
+    "alerts": (current.run_alert_table, "alert_snapshots", current.ALERT_FIELDS),
 }
 _LIVE_FIGURES = {
     "sliding": windows.sliding_delays,
@@ -61,37 +71,53 @@ def _list_jobs() -> None:
 
 
 def _produce(spark: SparkSession, args: Namespace) -> None:
-    """Publish one record per stop update or position report of the landed feed responses."""
-    settings = {"feed": args.feed, "quarantine": args.quarantine}
-    run_producer(spark, args.source, _record_topic(args.sink), **settings, **_pace(args))
+    """Publish one record per stop update or position report of a feed."""
+    settings = {"feed": args.feed, "encoding": args.encoding, "quarantine": args.quarantine}
+    run_producer(_landed_feed(spark, args, args.feed), args.sink, **settings, **_pace(args))
 
 
 def _process(spark: SparkSession, args: Namespace) -> None:
     """Average the update topic per stop and window into the result topic."""
-    sink = broker_topic(args.sink) or MessageFolder(args.sink)
+    records, sink = record_topic(args.source).follow(spark), result_topic(args.sink)
     settings = {"window": args.window, "lateness": args.lateness, "quarantine": args.quarantine}
-    run_processor(spark, _record_topic(args.source), args.stops, sink, **settings, **_pace(args))
+    run_processor(records, args.stops, sink, **settings, **_pace(args))
 
 
 def _board(spark: SparkSession, args: Namespace) -> None:
-    """Keep one current result per stop, from the landed result frames."""
+    """Keep one current result per stop."""
     settings = {"precedence": args.precedence, "quarantine": args.quarantine}
-    run_board(spark, args.source, args.board, **settings, **_pace(args))
+    run_board(_results(spark, args), args.board, **settings, **_pace(args))
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Keep the board together with its heat points, top ten and summary."""
     settings = {"max_intensity": args.max_intensity, "quarantine": args.quarantine}
-    run_dashboard(spark, args.source, args.output, **settings, **_pace(args))
+    run_dashboard(_results(spark, args), args.output, **settings, **_pace(args))
 
 
 def _chain(spark: SparkSession, args: Namespace) -> None:
-    """Run producer, processor and board together on the landed trip snapshots."""
-    run_chain(spark, args.source, read_stops_csv(spark, args.stops), args.output, **_pace(args))
+    """Run producer, processor and dashboard together on the trip feed."""
+    feed, stops = _landed_feed(spark, args, "trip-updates"), read_stops_csv(spark, args.stops)
+    settings = {"encoding": args.encoding, "quarantine": args.quarantine}
+    run_chain(feed, stops, args.output, **settings, **_pace(args))
+
+
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Print a dashboard's summary and its most delayed stops."""
+    views = Dashboard(spark, args.dashboard).read()
+    views["summary"].show(truncate=False)
+    views["top_stops"].orderBy("top_rank").show(truncate=False)
+
+
+def _decode(spark: SparkSession, args: Namespace) -> None:
+    """Append a feed's responses to a table of nested snapshots."""
+    message = narrow(TABLES[_SNAPSHOT_TABLES[args.feed]], "header", "entity")
+    settings = {"message": message, "encoding": args.encoding, "quarantine": args.quarantine}
+    run_decoder(_landed_feed(spark, args, args.feed), args.output, **settings, **_pace(args))
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
-    """Store every record of the update topic once, by hour."""
+    """Store every record of a broker's update topic, or of a dump of it, once and by hour."""
     topic = broker_topic(args.source)
     records = topic.follow(spark) if topic else _follow(spark, args.source, "update_messages")
     run_archiver(records, args.output, **_pace(args))
@@ -99,34 +125,34 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 
 def _track(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of the current calls, vehicle positions or alerts."""
-    table, run = _CURRENT_TABLES[args.what]
-    run(_follow(spark, args.source, table), args.output, **_pace(args))
+    run, table, fields = _CURRENT_TABLES[args.what]
+    run(_follow(spark, args.source, table, fields), args.output, **_pace(args))
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Append sliding or hourly averages, delay episodes or silence notices."""
-    updates = readable_updates(_record_topic(args.source).follow(spark))
+    updates = readable_updates(record_topic(args.source).follow(spark))
     run_appending(_LIVE_FIGURES[args.what](updates), args.output, **_pace(args))
 
 
 def _timeline(spark: SparkSession, args: Namespace) -> None:
     """Append a heat grid for every closed window of the update topic."""
-    updates = readable_updates(_record_topic(args.source).follow(spark))
+    updates = readable_updates(record_topic(args.source).follow(spark))
     grids = windows.heat_timeline(updates, read_stops_csv(spark, args.stops))
     run_appending(grids, args.output, **_pace(args))
 
 
 def _deduplicate(spark: SparkSession, args: Namespace) -> None:
-    """Append window averages of the landed trip snapshots, ignoring repeated polls."""
+    """Append window averages of trip snapshots, ignoring repeated polls."""
     averages = windows.deduplicated_delays(_follow(spark, args.source, "trip_snapshots"))
     run_appending(averages, args.output, **_pace(args))
 
 
 def _join(spark: SparkSession, args: Namespace) -> None:
     """Put each vehicle's current trip delay on its position reports."""
-    vehicles = _follow(spark, args.vehicles, "vehicle_snapshots")
-    trips = _follow(spark, args.trips, "trip_snapshots")
-    run_vehicle_delays(vehicles, trips, args.output, lateness=args.lateness, **_pace(args))
+    vehicles = _follow(spark, args.vehicles, "vehicle_snapshots", vehicle_delays.VEHICLE_FIELDS)
+    trips = _follow(spark, args.trips, "trip_snapshots", vehicle_delays.TRIP_FIELDS)
+    vehicle_delays.run_vehicle_delays(vehicles, trips, args.output, **_pace(args))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -145,12 +171,21 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     result.show()
 
 
-def _record_topic(location: str) -> Topic:
-    return broker_topic(location) or RecordFolder(location)
+def _follow(spark: SparkSession, folder: str, table: str, fields: Sequence[str] = ()) -> DataFrame:
+    return follow_folder(spark, folder, narrow(TABLES[table], *fields))
+
+
+def _landed_feed(spark: SparkSession, args: Namespace, feed: str) -> DataFrame:
+    if args.landed_as == "responses":
+        return follow_responses(spark, args.source, args.encoding)
+    table = "feed_polls" if args.landed_as == "polls" else _SNAPSHOT_TABLES[feed]
+    return _follow(spark, args.source, table)
 
 
-def _follow(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return follow_folder(spark, folder, TABLES[table])
+def _results(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.frames:
+        return _follow(spark, args.source, "delay_frames")
+    return result_topic(args.source).follow(spark)
 
 
 def _pace(args: Namespace) -> dict[str, str | None]:
@@ -178,36 +213,49 @@ def _parser() -> ArgumentParser:
 
     def stream(handler: Callable, **required: str) -> ArgumentParser:
         added = command(handler, **required, state="the folder from which the job resumes")
-        added.add_argument("--interval", default=POLL_INTERVAL, help="default: %(default)s")
+        added.add_argument("--interval", default=POLL_INTERVAL, help=_DEFAULT)
         added.add_argument("--once", action="store_true", help="process what is there, then stop")
         return added
 
-    produce = stream(_produce, source="the folder of landed feed responses", sink=_TOPIC)
+    produce = stream(_produce, source=_LANDING, sink="a folder of topics, or kafka://host:port")
     process = stream(_process, source=_TOPIC, stops=_STOPS, sink=_TOPIC)
-    board = stream(_board, source="the folder of landed frames", board="the board's table")
-    dashboard = stream(_dashboard, source="the folder of landed frames", output="a folder")
-    stream(_chain, source="the folder of landed trip snapshots", stops=_STOPS, output="a folder")
-    stream(_archive, source=_TOPIC, output="the archive's table")
-    track = stream(_track, source="the folder of landed snapshots", output="a table")
-    watch = stream(_watch, source=_TOPIC, output="a folder")
-    stream(_timeline, source=_TOPIC, stops=_STOPS, output="a folder")
-    stream(_deduplicate, source="the folder of landed trip snapshots", output="a folder")
-    join = stream(_join, vehicles="landed snapshots", trips="landed snapshots", output="a folder")
-    backfill = command(_backfill, updates="a Parquet table", stops="a Parquet table", output="a table")
+    board = stream(_board, source=_RESULTS, board=_FOLDER)
+    dashboard = stream(_dashboard, source=_RESULTS, output=_FOLDER)
+    chain = stream(_chain, source=_LANDING, stops=_STOPS, output=_FOLDER)
+    command(_show, dashboard="the dashboard's folder")
+    decode = stream(_decode, source=_LANDING, output=_FOLDER)
+    stream(_archive, source=_TOPIC, output=_FOLDER)
+    track = stream(_track, source=_SNAPSHOTS, output=_FOLDER)
+    watch = stream(_watch, source=_TOPIC, output=_FOLDER)
+    stream(_timeline, source=_TOPIC, stops=_STOPS, output=_FOLDER)
+    stream(_deduplicate, source=_SNAPSHOTS, output=_FOLDER)
+    stream(_join, vehicles=_SNAPSHOTS, trips=_SNAPSHOTS, output=_FOLDER)
+    history = "a Parquet table of stop updates, or the archive"
+    backfill = command(_backfill, updates=history, stops="a Parquet table", output=_FOLDER)
     run = command(_run, data="the folder of recorded tables")
     commands.add_parser("jobs", help="List the jobs that run on recorded tables.")
 
-    produce.add_argument("--feed", choices=FEEDS, default="trip-updates")
-    board.add_argument("--precedence", choices=PRECEDENCES, default="latest-frame")
+    produce.add_argument("--feed", choices=FEEDS, default="trip-updates", help=_DEFAULT)
+    decode.add_argument("--feed", choices=_SNAPSHOT_TABLES, default="trip-updates", help=_DEFAULT)
+    process.add_argument("--lateness", default=LATENESS, help=_DEFAULT)
+    board.add_argument("--precedence", choices=PRECEDENCES, default="latest-frame", help=_DEFAULT)
     dashboard.add_argument("--max-intensity", type=_max_intensity, default=DEFAULT_MAX_INTENSITY)
     track.add_argument("what", choices=_CURRENT_TABLES)
     watch.add_argument("what", choices=_LIVE_FIGURES)
     run.add_argument("job", choices=catalog.JOBS, metavar="job")
     run.add_argument("--output", help="a folder for the results")
-    for each in (produce, process, board, dashboard):
-        each.add_argument("--quarantine", help="a folder for rejected input; default: STATE/rejected")
+    for each in (produce, chain, decode):
+        each.add_argument("--encoding", choices=ENCODINGS, default="protobuf", help=_DEFAULT)
+        each.add_argument(
+            "--landed-as",
+            choices=("responses", "polls", "snapshots"),
+            default="responses",
+            help="one file per response (default), or Parquet files of polls or snapshots",
+        )
+    for each in (board, dashboard):
+        each.add_argument("--frames", action="store_true", help="the source holds Parquet frames")
+    for each in (produce, process, board, dashboard, chain, decode):
+        each.add_argument("--quarantine", help="a folder for rejected input (STATE/rejected)")
     for each in (process, backfill):
-        each.add_argument("--window", default=WINDOW, help="default: %(default)s")
-    for each in (process, join):
-        each.add_argument("--lateness", default=LATENESS, help="default: %(default)s")
+        each.add_argument("--window", default=WINDOW, help=_DEFAULT)
     return parser

@@ -1,13 +1,11 @@
-"""Delays of arrival and departure events, which reach the processor as JSON text.
-
-The rule is written in Spark SQL, so that DataFrame jobs and SQL queries share one definition.
-"""
+"""Delays of arrival and departure events, which reach the processor as JSON text."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from stoplag.functions.common import ColumnOrName, column
 from stoplag.functions.json_text import json_integer, json_member
 
 # Almost every event has one of the two spellings that the producer writes. Matching them whole is
@@ -18,40 +16,60 @@ _PLAIN_DELAY = (
 )
 _PLAIN_TIME = r'\A\{"time":"\d++"\}\z'
 
+_EVENT_DELAY_FUNCTION = rf"""
+CREATE OR REPLACE TEMPORARY FUNCTION event_delay(event STRING) RETURNS INT
+RETURN CASE
+    WHEN event RLIKE r'{_PLAIN_DELAY}'
+        THEN int(substring_index(substring_index(substring_index(event, ',', 1), '}}', 1), ':', -1))
+    WHEN event RLIKE r'{_PLAIN_TIME}' THEN 0
+    WHEN event IS NOT NULL THEN transform(
+        array(from_json(
+            '{{"values":[' || event || '],"closed":true}}',
+            'values ARRAY<STRUCT<delay STRING>>, closed BOOLEAN, error STRING',
+            map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                'columnNameOfCorruptRecord', 'error')
+        )),
+        parsed -> CASE
+            WHEN parsed.closed AND parsed.error IS NULL AND array_size(parsed.values) = 1 THEN CASE
+                WHEN parsed.values[0] IS NULL THEN NULL
+                WHEN parsed.values[0].delay IS NULL THEN 0
+                WHEN parsed.values[0].delay RLIKE r'\A-?\d+\z'
+                    THEN try_cast(parsed.values[0].delay AS INT)
+            END
+        END
+    )[0]
+END"""
+
 
-def event_delay(event: str, on_empty: int | None = 0) -> Column:
-    """The delay in seconds of the event in the named column.
+def event_delay(event: ColumnOrName, on_empty: int | None = 0) -> Column:
+    """An event's delay in seconds.
 
     An event that states no delay counts as ``on_empty``, by default as on time. A missing or
     unreadable event, and a delay that is no 32-bit integer, give null, so averages skip them.
     """
-    return F.expr(_delay(event, on_empty))
+    event = column(event)
+    first_member = F.substring_index(F.substring_index(event, ",", 1), "}", 1)
+    return (
+        F.when(event.rlike(_PLAIN_DELAY), F.substring_index(first_member, ":", -1).cast("int"))
+        .when(event.rlike(_PLAIN_TIME), on_empty)
+        .when(event.isNotNull(), json_integer(event, "delay", on_empty))
+    )
 
 
-def missing_delay_reason(event: str) -> Column:
+def missing_delay_reason(event: ColumnOrName) -> Column:
     """For an event that reports no usable delay, why not.
 
     The reasons are ``no_event``, ``not_object``, ``defaulted`` (it states none) and ``bad_value``.
     """
-    return F.expr(f"""
-        CASE WHEN {event} IS NULL THEN 'no_event'
-             WHEN {event} RLIKE r'{_PLAIN_TIME}' THEN 'defaulted'
-             ELSE CASE {json_member(event, "delay")}
-                  WHEN '' THEN 'not_object' WHEN 'null' THEN 'defaulted' ELSE 'bad_value' END
-        END""")
+    event = column(event)
+    in_object = json_member(event, "delay", lambda _: F.lit("bad_value"), F.lit("defaulted"))
+    return (
+        F.when(event.isNull(), "no_event")
+        .when(event.rlike(_PLAIN_TIME), "defaulted")
+        .otherwise(F.coalesce(in_object, F.lit("not_object")))
+    )
 
 
 def register_event_delay(spark: SparkSession) -> None:
-    """Offer :func:`event_delay` to the session's SQL queries under the same name."""
-    spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION event_delay(event STRING) RETURNS INT
-        RETURN {_delay("event", on_empty=0)}""")
-
-
-def _delay(event: str, on_empty: int | None) -> str:
-    first_member = f"substring_index(substring_index({event}, ',', 1), '}}', 1)"
-    return f"""
-        CASE WHEN {event} RLIKE r'{_PLAIN_DELAY}' THEN int(substring_index({first_member}, ':', -1))
-             WHEN {event} RLIKE r'{_PLAIN_TIME}' THEN {"NULL" if on_empty is None else on_empty}
-             WHEN {event} IS NOT NULL THEN {json_integer(event, "delay", on_empty)}
-        END"""
+    """Offer the rule of :func:`event_delay` to the session's SQL queries, under the same name."""
+    spark.sql(_EVENT_DELAY_FUNCTION)

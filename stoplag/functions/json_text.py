@@ -7,28 +7,27 @@ past the value to reach the envelope's end, and the envelope shows whether it di
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stoplag.functions.common import ColumnOrName, column
+from stoplag.functions.common import ColumnOrName, column, to_integer
 from stoplag.schemas import FLAG, TEXT, record
 
-_OPEN, _CLOSE = '{"values":[', '],"closed":true}'
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
-# An intact envelope, written out again, around one object with one member.
-_ONE_MEMBER = (
-    r'\A\{"values":\[\{"\w+":(null|"(?:[^"\\]++|\\.)*+")\}\],"closed":true,"error":null\}\z'
-)
 
 
 def parse_in_envelope(text: ColumnOrName, schema: T.DataType) -> Column:
     """Parse ``text`` for :func:`envelope_value`, which reads the result several times."""
-    return F.from_json(F.concat(F.lit(_OPEN), text, F.lit(_CLOSE)), _envelope(schema), _STRICT)
+    enveloped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    envelope = record(values=T.ArrayType(schema), closed=FLAG, error=TEXT)
+    return F.from_json(enveloped, envelope, _STRICT)
 
 
 def envelope_value(envelope: ColumnOrName) -> Column:
@@ -39,30 +38,24 @@ def envelope_value(envelope: ColumnOrName) -> Column:
     return F.when(intact, values[0])
 
 
-def json_member(text: str, member: str) -> str:
-    """Spark SQL for a top-level ``member`` of the JSON object that the expression ``text`` holds.
+def json_member(
+    text: ColumnOrName, member: str, read: Callable[[Column], Column], on_empty: Column
+) -> Column:
+    """Apply ``read`` to the text of a top-level ``member`` of a JSON object, whatever its type.
 
-    It gives the member's text in double quotes, whatever its type, ``null`` for a missing or null
-    member, and empty text if there is no JSON object. The text is parsed once.
+    A missing or null member gives ``on_empty``, and text that is no JSON object gives null.
     """
-    schema = _envelope(record(**{member: TEXT})).simpleString()
-    options = ", ".join(f"'{name}', '{value}'" for name, value in _STRICT.items())
-    parsed = f"from_json('{_OPEN}' || {text} || '{_CLOSE}', '{schema}', map({options}))"
-    written = f"to_json({parsed}, map('ignoreNullFields', 'false'))"
-    return f"regexp_extract({written}, r'{_ONE_MEMBER}', 1)"
-
 
-def json_integer(text: str, member: str, on_empty: int | None = None) -> str:
-    """Spark SQL for a :func:`json_member` as a 32-bit integer, quoted or not.
+    def from_envelope(envelope: Column) -> Column:
+        parsed = envelope_value(envelope)
+        found = parsed[member]
+        return F.when(found.isNotNull(), read(found)).when(parsed.isNotNull(), on_empty)
 
-    A missing or null member gives ``on_empty``. Any other value, and text that is no JSON object,
-    give null.
-    """
-    found = json_member(text, member)
-    if on_empty is not None:
-        found = f"""replace({found}, 'null', '"{on_empty:d}"')"""
-    return rf"""try_cast(get(regexp_extract_all({found}, r'\A"(-?\d+)"\z', 1), 0) AS INT)"""
+    # As the only element of an array, the text is parsed once however often the result is used.
+    parsed_once = F.array(parse_in_envelope(text, record(**{member: TEXT})))
+    return F.transform(parsed_once, from_envelope)[0]
 
 
-def _envelope(schema: T.DataType) -> T.StructType:
-    return record(values=T.ArrayType(schema), closed=FLAG, error=TEXT)
+def json_integer(text: ColumnOrName, member: str, on_empty: int | None = None) -> Column:
+    """A :func:`json_member` as a 32-bit integer, quoted or not. Any other value gives null."""
+    return json_member(text, member, to_integer, F.lit(on_empty))

@@ -25,10 +25,11 @@ def usual_delays(averages: DataFrame) -> DataFrame:
     """
     usual = F.median("avg_delay").over(Window.partitionBy("stop_id"))
     deviation = F.median(F.abs(F.col("avg_delay") - F.col("usual_delay")))
+    spread = F.greatest(deviation, F.lit(MIN_SPREAD))
     return (
         averages.withColumn("usual_delay", usual)
         .groupBy("stop_id", "usual_delay")
-        .agg(F.greatest(deviation, F.lit(MIN_SPREAD)).alias("spread"), F.count("*").alias("n_windows"))
+        .agg(spread.alias("spread"), F.count("*").alias("n_windows"))
         .where(F.col("n_windows") >= MIN_HISTORY_WINDOWS)
     )
 

@@ -16,7 +16,7 @@ from stoplag.models.linear import LinearScore
 from stoplag.plans.routes import ARRIVAL_FIELDS, arrival_reports
 from stoplag.plans.stop_reports import LATE_ABOVE
 from stoplag.sources.snapshots import RUN, UPDATE_ORDER, read_trip_snapshots
-from stoplag.sources.tables import materialize, output_folder, read_table
+from stoplag.sources.tables import materialize, output_folder
 
 FEATURES = ("nearest_delay", "furthest_delay")
 HELD_OUT_SECONDS = 90 * MINUTE
@@ -48,7 +48,7 @@ def run_examples(snapshots: DataFrame) -> DataFrame:
 
 
 def fit_lateness(examples: DataFrame) -> LinearScore:
-    """The log odds of ending late. Without runs of both outcomes they are the smoothed base rate."""
+    """The log odds of ending late; without runs of both outcomes, the smoothed base rate."""
     late, punctual = _outcomes(examples)
     if not (late and punctual):
         return LinearScore(math.log((late + 1) / (punctual + 1)))

@@ -74,7 +74,8 @@ def cluster_stop_profiles(
     """Sort the stops into five kinds of daily delay profile, and save the kinds' centres."""
     profiles, hours = hourly_profiles(read_table(spark, data_dir, "stop_updates"))
     clustered = with_cluster_id(profiles)
-    centres = store(cluster_centres(clustered, hours), output_folder(spark, output, "stop-profiles"))
+    folder = output_folder(spark, output, "stop-profiles")
+    centres = store(cluster_centres(clustered, hours), folder)
     return clustered.join(centres, "cluster_id").select(
         "stop_id", "profile", "cluster_id", _distance("profile", "centre").alias("centre_distance")
     )

@@ -67,14 +67,14 @@ def _linked_cubes(positions: DataFrame) -> DataFrame:
 
 
 def _boxes(positions: DataFrame, depth: int) -> DataFrame:
-    """Each occupied ``box`` of that depth with a ``sample``: all its points, unless it is crowded."""
+    """Each occupied ``box`` of that depth with a ``sample``: all its points, unless crowded."""
     boxed = positions.withColumn("box", _box(F.col("position"), _SPLIT**depth))
     sampled = top_rows(boxed, _SAMPLE + 1, F.xxhash64("position"), per=["box"])
     return sampled.groupBy("box").agg(F.collect_list("position").alias("sample"))
 
 
 def _neighbouring_cubes(cubes: DataFrame) -> DataFrame:
-    """Pair up cubes at most two apart. Those of one cube lie in eight blocks of four cubes a side."""
+    """Pair up cubes at most two apart. A cube's partners lie in eight blocks, four a side."""
     blocks = [
         _vector(*(F.floor((F.col("box_a")[axis] + step) / 4) for axis, step in zip(_AXES, steps)))
         for steps in itertools.product((-2, 2), repeat=3)

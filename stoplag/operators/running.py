@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stoplag.functions.common import ColumnOrName
+from stoplag.sources.tables import materialize
 
 
 @dataclass(frozen=True)
@@ -42,26 +43,37 @@ def sum_before(value: ColumnOrName) -> Running:
 
 
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column | None = None,
+    **columns: Running,
 ) -> DataFrame:
     """Add running aggregates per non-null ``keys`` without sorting a whole group in one task.
 
-    ``block`` cuts the ``order`` into consecutive ranges, such as hours. The aggregates run inside
-    each block, and separately over one total per block; a row's result combines the two.
+    The ``order`` is cut into consecutive blocks. The aggregates run inside each block, and
+    separately over one total per block; a row's result combines the two.
+
+    Pass a ``block`` where the order itself limits their size and number, as hours do for distinct
+    seconds. Otherwise the rows are first stored in ranges of about equal size, which holds however
+    they are distributed.
     """
-    blocked = rows.withColumn("_block", block)
+    if block is None:
+        ranged = rows.repartitionByRange(*keys, *order)
+        blocked = materialize(ranged.withColumn("_block", F.spark_partition_id()))
+    else:
+        blocked = rows.withColumn("_block", block)
     block_keys = [*keys, "_block"]
     totals = blocked.groupBy(*block_keys).agg(
         *(running.aggregate(running.value).alias(name) for name, running in columns.items())
     )
-    far = totals.select(
-        *block_keys,
-        *(run.over(name, keys, ["_block"]).alias(f"_far_{name}") for name, run in columns.items()),
-    )
+    far = {f"_far_{name}": run.over(name, keys, ["_block"]) for name, run in columns.items()}
+    # Most groups fit into one block, and then there is nothing to carry over.
+    carried = totals.withColumns(far).drop(*columns).dropna(how="all", subset=list(far))
     near = blocked.withColumns(
         {name: running.over(running.value, block_keys, order) for name, running in columns.items()}
     )
-    return near.join(far, block_keys).select(
+    return near.join(carried, block_keys, "left").select(
         *rows.columns,
         *(
             running.combine(F.col(name), F.col(f"_far_{name}")).alias(name)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from stoplag.functions.common import length_or_zero
 from stoplag.functions.times import HOUR, QUARTER_HOUR
 from stoplag.operators.columns import with_computed
-from stoplag.operators.joins import lookup
 from stoplag.operators.picking import last_per_key
 from stoplag.operators.running import sum_before, with_running
 from stoplag.plans.delays import arrival_delays
@@ -21,7 +20,8 @@ ALERT_KEY = ("feed_name", "alert_id")
 DISPLAY_LANGUAGES = ("de", "en", "fr")
 DEFAULT_LANGUAGE = "en"
 
-_ROUTE_STOP = ("agency_id", "route_id", "route_type", "stop_id")
+_ROUTE = ("agency_id", "route_id", "route_type")
+_ROUTE_STOP = (*_ROUTE, "stop_id")
 _NO_START, _NO_END = -(2**63), 2**63 - 1
 
 
@@ -31,7 +31,7 @@ def is_full_snapshot() -> Column:
 
 
 def alert_changes(snapshots: DataFrame) -> DataFrame:
-    """What timed snapshots do to each ``alert_id``: set its ``alert``, or remove it if that is null."""
+    """What timed snapshots do to each ``alert_id``: set its ``alert``, or remove it if null."""
     deleted = ~is_full_snapshot() & F.col("entity.is_deleted").eqNullSafe(True)
     return (
         entities(timed(snapshots))
@@ -55,9 +55,8 @@ def cause_and_effect() -> list[Column]:
 
 def latest_alerts(snapshots: DataFrame) -> DataFrame:
     """The last fetched version of every alert that ever appeared, withdrawn or not."""
-    versions = entities(snapshots).select(
-        "feed_name", F.col("entity.id").alias("alert_id"), "entity.alert", "snapshot_id", "entity_pos"
-    )
+    named = entities(snapshots).withColumn("alert_id", F.col("entity.id"))
+    versions = named.select(*ALERT_KEY, "entity.alert", "snapshot_id", "entity_pos")
     held = versions.where(F.col("alert_id").isNotNull() & F.col("alert").isNotNull())
     return last_per_key(held, ALERT_KEY, "snapshot_id", "entity_pos").select(*ALERT_KEY, "alert")
 
@@ -115,7 +114,7 @@ def display_texts(
     languages: Sequence[str] = DISPLAY_LANGUAGES,
     default: str = DEFAULT_LANGUAGE,
 ) -> DataFrame:
-    """Each alert's texts per display language: in that language, else the default, else untagged."""
+    """Each alert's texts per display language: in that one, else the default, else untagged."""
     per_language = alerts.withColumn("ui_language", F.explode(F.lit(list(languages))))
     picked = with_computed(per_language, "header", _translation("alert.header_text", default))
     return picked.select(
@@ -160,14 +159,14 @@ def affected_stops(
         .dropna(how="all", subset=["trip_id", *_ROUTE_STOP])
         .distinct()
     )
-    calls = stop_times.join(trips, "trip_id", "left")
     route_stops = (
-        calls.groupBy("route_id", "stop_id")
+        stop_times.join(trips, "trip_id", "left")
+        .groupBy("route_id", "stop_id")
         .agg(F.count("*").alias("route_calls"))
         .join(routes, "route_id", "left")
     )
     by_route = _match_route_stops(selectors.where(F.col("trip_id").isNull()), route_stops)
-    by_trip = _match_calls(selectors, calls.join(routes, "route_id", "left"))
+    by_trip = _match_calls(selectors, stop_times, trips.join(routes, "route_id", "left"))
     return (
         by_route.unionByName(by_trip, allowMissingColumns=True)
         .groupBy(*ALERT_KEY, "stop_id", "route_id")
@@ -197,14 +196,28 @@ def _match_route_stops(selectors: DataFrame, route_stops: DataFrame) -> DataFram
     )
 
 
-def _match_calls(selectors: DataFrame, calls: DataFrame) -> DataFrame:
-    """One row per alert and call that a selector with a trip matches."""
-    wanted = selectors.select(*ALERT_KEY, "trip_id", F.struct(*_ROUTE_STOP).alias("wanted"))
-    matched = wanted.join(calls, "trip_id")
-    for field in _ROUTE_STOP:
-        value = F.col("wanted")[field]
-        matched = matched.where(value.isNull() | (value == F.col(field)))
-    return matched.select(*ALERT_KEY, "stop_id", "route_id", "trip_id", "stop_sequence").distinct()
+def _match_calls(selectors: DataFrame, stop_times: DataFrame, routed_trips: DataFrame) -> DataFrame:
+    """One row per alert and call that a selector with a trip matches.
+
+    The route is checked once per selector. A call is listed with and without its stop, so that a
+    selector meets only the calls it matches.
+    """
+    wanted = (
+        selectors.where(F.col("trip_id").isNotNull())
+        .select(*ALERT_KEY, "trip_id", "stop_id", F.struct(*_ROUTE).alias("route"))
+        .join(routed_trips, "trip_id", "left")
+    )
+    for field in _ROUTE:
+        value = F.col("route")[field]
+        wanted = wanted.where(value.isNull() | (value == F.col(field)))
+    at_stop = F.struct("trip_id", "stop_id")
+    anywhere = F.struct("trip_id", F.lit(None).alias("stop_id"))
+    return (
+        wanted.select(*ALERT_KEY, "route_id", at_stop.alias("wanted"))
+        .join(stop_times.withColumn("wanted", F.explode(F.array(at_stop, anywhere))), "wanted")
+        .select(*ALERT_KEY, "stop_id", "route_id", "trip_id", "stop_sequence")
+        .distinct()
+    )
 
 
 def delays_during(alerts: DataFrame, updates: DataFrame) -> DataFrame:
@@ -215,22 +228,22 @@ def delays_during(alerts: DataFrame, updates: DataFrame) -> DataFrame:
     the running totals at its two ends.
     """
     ends = materialize(_period_ends(alerts))
-    asked = ends.select("stop_id", "second")
-    delays = arrival_delays(updates).select("stop_id", F.unix_seconds("ts").alias("second"), "delay")
     per_second = (
-        lookup(delays, asked.select("stop_id").distinct(), "stop_id", "left_semi")
-        .unionByName(asked, allowMissingColumns=True)
-        .groupBy("stop_id", "second")
+        arrival_delays(updates)
+        .groupBy("stop_id", F.unix_seconds("ts").alias("second"))
         .agg(F.count("delay").alias("delays"), F.sum("delay").alias("total"))
+        .join(ends, "stop_id", "left_semi")
     )
+    # A period's end has no count, which sorts it ahead of the updates of its second.
+    asked = ends.select("stop_id", "second").distinct()
     running = with_running(
-        materialize(per_second),
+        materialize(per_second.unionByName(asked, allowMissingColumns=True)),
         keys=["stop_id"],
-        order=["second"],
+        order=["second", "delays"],
         block=F.floor(F.col("second") / HOUR),
         delays_before=sum_before("delays"),
         total_before=sum_before("total"),
-    )
+    ).where(F.col("delays").isNull())
 
     def figures(name: str, sign: Column) -> list[Column]:
         count, total = (F.sum(sign * F.col(kind)) for kind in ("delays_before", "total_before"))

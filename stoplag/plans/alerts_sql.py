@@ -15,7 +15,8 @@ alerts AS (
 def _active(second: str) -> str:
     return f"""(coalesce(len(alert.active_period), 0) = 0 OR len(list_filter(
         alert.active_period,
-        lambda p: coalesce(p.start <= {second}, true) AND coalesce({second} < p."end", true))) > 0)"""
+        lambda p: coalesce(p.start <= {second}, true)
+              AND coalesce({second} < p."end", true))) > 0)"""
 
 
 def _chosen(text: str) -> str:
@@ -26,7 +27,8 @@ def _chosen(text: str) -> str:
     FROM (SELECT *, unnest(alert.{text}.translation) AS t,
                  generate_subscripts(alert.{text}.translation, 1) AS pos FROM shown)
     WHERE choice IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY feed_name, alert_id, ui_language ORDER BY choice, pos) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY feed_name, alert_id, ui_language ORDER BY choice, pos) = 1
     """
 
 
@@ -44,7 +46,8 @@ WITH quarters AS (
     SELECT *, e.alert AS alert FROM applied JOIN {entities("alert_snapshots")} USING (snapshot_id)
     WHERE e.id IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY shown, feed_name, e.id ORDER BY made DESC, snapshot_id DESC, entity_pos DESC) = 1
+        PARTITION BY shown, feed_name, e.id
+        ORDER BY made DESC, snapshot_id DESC, entity_pos DESC) = 1
 )
 SELECT {instant("shown")} AS shown_at, feed_name, e.id AS alert_id,
        coalesce(alert.cause, 'UNKNOWN_CAUSE') AS cause,
@@ -76,7 +79,8 @@ FROM selectors JOIN calls
     AND (s.route_type IS NULL OR s.route_type = calls.route_type)
     AND (s.trip.trip_id IS NULL OR s.trip.trip_id = calls.trip_id)
     AND (s.stop_id IS NULL OR s.stop_id = calls.stop_id)
-WHERE coalesce(s.agency_id, s.route_id, s.route_type::VARCHAR, s.trip.trip_id, s.stop_id) IS NOT NULL
+WHERE coalesce(s.agency_id, s.route_id, s.route_type::VARCHAR, s.trip.trip_id, s.stop_id)
+      IS NOT NULL
 GROUP BY ALL
 """
 

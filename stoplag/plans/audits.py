@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stoplag.functions.common import length_or_zero
 from stoplag.functions.events import event_delay, missing_delay_reason
-from stoplag.functions.times import DAY, HOUR, MINUTE, period_number, period_start
+from stoplag.functions.times import DAY, HOUR, period_start
 from stoplag.operators.columns import nonzero_counts, with_computed
 from stoplag.operators.running import max_before, with_running
 from stoplag.plans.delays import LATENESS_SECONDS, WINDOW_SECONDS, per_stop_window
@@ -28,7 +28,6 @@ def lateness_per_window(updates: DataFrame) -> DataFrame:
         updates.groupBy("received_at", "ts").agg(F.count("*").alias("n")),
         keys=[],
         order=["received_at", "ts"],
-        block=period_number("received_at", MINUTE),
         high_mark=max_before("ts"),
     )
     window_start = period_start("ts", WINDOW_SECONDS)
@@ -131,12 +130,12 @@ def broken_rules(snapshots: DataFrame) -> DataFrame:
 
 
 def _lacks_single_content(entity: Column) -> Column:
-    kinds = sum(entity[kind].isNotNull().cast("int") for kind in ("trip_update", "vehicle", "alert"))
-    return ~entity["is_deleted"].eqNullSafe(True) & (kinds != 1)
+    held = (entity[kind].isNotNull().cast("int") for kind in ("trip_update", "vehicle", "alert"))
+    return ~entity["is_deleted"].eqNullSafe(True) & (sum(held) != 1)
 
 
 def _run_key(trip: Column) -> Column:
-    """As text, because Spark finds distinct strings by hashing but compares structs pair by pair."""
+    """As text, because Spark finds distinct strings by hashing but structs pair by pair."""
     key = F.to_json(F.array(trip["trip_id"], trip["start_date"]))
     return F.when(trip["trip_id"].isNotNull(), key)
 
@@ -164,16 +163,15 @@ def _is_no_data_with_event(update: Column) -> Column:
 
 
 def poll_health(snapshots_by_kind: dict[str, DataFrame]) -> DataFrame:
-    """Per feed: its empty, untimed, repeated and stale responses, longest stall and greatest age."""
+    """Per feed: empty, untimed, repeated and stale responses, longest stall and greatest age."""
     feed = ["feed_kind", "feed_name"]
     polls = reduce(
         DataFrame.union, (_poll_facts(kind, rows) for kind, rows in snapshots_by_kind.items())
     )
     fetched = with_running(
-        materialize(polls),
+        polls,
         keys=feed,
         order=["fetched_at", "snapshot_id"],
-        block=period_number("fetched_at", HOUR),
         newest_before=max_before("made"),
     )
     per_header_time = fetched.groupBy(*feed, "made").agg(

@@ -47,7 +47,8 @@ WITH both_events AS (
 )
 SELECT {instant(period(posix("ts"), 3600))} AS hour_start,
        coalesce(schedule_relationship, 'SCHEDULED') AS schedule_relationship,
-       event_name, value_kind, count(*) AS n_events, min(delay) AS min_delay, max(delay) AS max_delay
+       event_name, value_kind, count(*) AS n_events,
+       min(delay) AS min_delay, max(delay) AS max_delay
 FROM kinds GROUP BY ALL
 """
 

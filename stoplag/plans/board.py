@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stoplag.functions.display import delay_or_zero, delay_text, vehicle_label
 from stoplag.operators.picking import first_per_key, last_per_key, top_rows
 from stoplag.operators.running import min_after, sum_before, with_running
-from stoplag.plans.delays import at_named_stops
-from stoplag.schemas import STOP_DELAYS
-from stoplag.sources.result_messages import decode_frames, frame_messages
-from stoplag.sources.tables import materialize, output_folder, read_table, store
+from stoplag.plans.delays import STOP_DETAILS, at_named_stops
+from stoplag.sources.result_messages import RESULT_COLUMNS, decode_result_messages, frame_messages
+from stoplag.sources.tables import output_folder, read_table, store
 
 TOP_STOPS = 10
 
-_FRAMES_PER_BLOCK = 65_536
+
+def frame_entries(frames: DataFrame, columns: Sequence[str] = RESULT_COLUMNS) -> DataFrame:
+    """The frames' messages that name a stop, as entries for the board."""
+    return at_named_stops(frame_messages(frames, columns)).select(*columns, "frame_id", "frame_pos")
 
 
-def board_entries(messages: DataFrame) -> DataFrame:
-    """The messages that name a stop, in the board's columns."""
-    return at_named_stops(messages).select(*STOP_DELAYS.fieldNames(), "frame_id", "frame_pos")
+def topic_entries(records: DataFrame) -> DataFrame:
+    """The result topic's records as entries for the board. Each window counts as one frame."""
+    place = {"frame_id": F.unix_seconds("window_start"), "frame_pos": F.lit(0)}
+    return at_named_stops(decode_result_messages(records)).withColumns(place)
 
 
 def latest_frame_wins(entries: DataFrame) -> DataFrame:
@@ -30,14 +35,18 @@ def latest_frame_wins(entries: DataFrame) -> DataFrame:
 
 def latest_window_wins(entries: DataFrame) -> DataFrame:
     """Each stop's newest window as first received, so resent frames cannot bring back old rows."""
-    dated = entries.where(F.col("window_start").isNotNull())
-    return first_per_key(dated, ["stop_id"], -F.unix_micros("window_start"), "frame_id", "frame_pos")
+    return _newest_window(entries, "frame_id", "frame_pos")
+
+
+def newest_result_wins(entries: DataFrame) -> DataFrame:
+    """Each stop's newest window. Of the results for repeated registry rows, the least name wins."""
+    return _newest_window(entries, F.isnull("stop_name"), *STOP_DETAILS)
 
 
 def most_delayed(board: DataFrame, count: int = TOP_STOPS) -> DataFrame:
     """The stops with the highest arrival delay, ready to show. Ties keep the board's order."""
     order = (delay_or_zero("avg_arrival_delay"), *_recency())
-    return top_rows(board, count, *(key.desc() for key in order)).select(
+    return top_rows(board, count, *(key.desc() for key in order), "stop_id").select(
         "top_rank", "stop_id", "stop_name", "avg_arrival_delay", *_display_texts()
     )
 
@@ -58,10 +67,9 @@ def version_history(entries: DataFrame) -> DataFrame:
     """Every row the board ever held, valid from ``from_frame`` up to but not in ``to_frame``."""
     shown = entries.select("stop_id", "frame_id", "frame_pos", "window_start", "avg_arrival_delay")
     versions = with_running(
-        materialize(first_per_key(shown, ["stop_id", "frame_id"], "frame_pos")),
+        first_per_key(shown, ["stop_id", "frame_id"], "frame_pos"),
         keys=["stop_id"],
         order=["frame_id"],
-        block=F.floor(F.col("frame_id") / _FRAMES_PER_BLOCK),
         to_frame=min_after("frame_id"),
         n_earlier=sum_before(F.lit(1)),
     )
@@ -81,6 +89,11 @@ def board_as_of(history: DataFrame, frame_id: int) -> DataFrame:
     return history.where((F.col("from_frame") <= frame_id) & still_shown)
 
 
+def _newest_window(entries: DataFrame, *ties: Column | str) -> DataFrame:
+    dated = entries.where(F.col("window_start").isNotNull())
+    return first_per_key(dated, ["stop_id"], -F.unix_micros("window_start"), *ties)
+
+
 def _recency() -> list[Column]:
     return [F.col("frame_id"), -F.col("frame_pos")]
 
@@ -92,14 +105,10 @@ def _display_texts() -> list[Column]:
     ]
 
 
-def _recorded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return frame_messages(decode_frames(read_table(spark, data_dir, "delay_frames")))
-
-
 def recorded_board(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The board after all recorded frames, with only the result ``columns`` that are needed."""
-    entries = board_entries(_recorded_messages(spark, data_dir))
-    return latest_frame_wins(entries.select("stop_id", *columns, "frame_id", "frame_pos"))
+    frames = read_table(spark, data_dir, "delay_frames")
+    return latest_frame_wins(frame_entries(frames, ["stop_id", *columns]))
 
 
 def top_delayed_stops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,12 +124,14 @@ def board_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_display_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result message with its arrival delay in words and its vehicle label."""
-    return _recorded_messages(spark, data_dir).select(
+    frames = read_table(spark, data_dir, "delay_frames")
+    return frame_messages(frames, ["stop_id", "avg_arrival_delay", "vehicle_type"]).select(
         "frame_id", "frame_pos", "stop_id", "avg_arrival_delay", *_display_texts()
     )
 
 
 def board_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the board's full history, from which it can be shown as it stood after any frame."""
-    history = version_history(board_entries(_recorded_messages(spark, data_dir)))
-    return store(history, output_folder(spark, output, "board-versions"))
+    frames = read_table(spark, data_dir, "delay_frames")
+    entries = frame_entries(frames, ["stop_id", "window_start", "avg_arrival_delay"])
+    return store(version_history(entries), output_folder(spark, output, "board-versions"))

@@ -5,27 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stoplag.functions.common import length_or_zero
 from stoplag.functions.times import from_posix
 from stoplag.plans.delays import with_delays
-from stoplag.schemas import INSTANT, INT, LONG, TEXT, record
-from stoplag.sources.feed_protobuf import decode_protobuf_polls
-from stoplag.sources.result_messages import decode_frames, frame_messages
+from stoplag.schemas import INSTANT, INT, LONG, TEXT, TRIP_FEED, record
+from stoplag.sources.polls import ENCODINGS, accepted_snapshots, decode_polls
+from stoplag.sources.result_messages import decode_frames, usable_messages
 from stoplag.sources.snapshots import header_time_or_epoch, read_trip_snapshots, stop_time_updates
 from stoplag.sources.tables import output_folder, read_table, store
 from stoplag.sources.topics import RecordFolder
 from stoplag.sources.update_records import UPDATE_RECORD, decode_update_records, update_record
 
-_PUBLISHED = record(poll_id=LONG, entity_pos=INT, update_pos=INT, ts=INSTANT, payload=TEXT)
+# The fields of a trip feed that its topic records are made from.
+PUBLISHED_FIELDS = ("header.timestamp", "entity.trip_update.stop_time_update")
 
+_PUBLISHED = record(snapshot_id=LONG, entity_pos=INT, update_pos=INT, ts=INSTANT, payload=TEXT)
 
-def update_records(snapshots: DataFrame, origin: str) -> DataFrame:
+
+def update_records(snapshots: DataFrame) -> DataFrame:
     """One topic record per stop update, stamped with its snapshot's time.
 
-    The snapshot's ``origin`` column and the update's positions stand beside the payload, so that a
-    record can be traced back.
+    The snapshot's id and the update's positions stand beside the payload, so that a record can be
+    traced back.
     """
     return stop_time_updates(snapshots).select(
-        origin,
+        "snapshot_id",
         "entity_pos",
         "update_pos",
         from_posix(header_time_or_epoch()).alias("ts"),
@@ -33,15 +37,9 @@ def update_records(snapshots: DataFrame, origin: str) -> DataFrame:
     )
 
 
-def poll_records(decoded: DataFrame) -> DataFrame:
-    """The topic records of the decoded polls that were not rejected."""
-    accepted = decoded.where(F.col("reason").isNull()).select("poll_id", "feed.*")
-    return update_records(accepted, "poll_id")
-
-
 def read_published_updates(spark: SparkSession, folder: RecordFolder) -> DataFrame:
     """The records that were published from polls, with their payload's fields as columns."""
-    records = folder.read(spark, _PUBLISHED)
+    records = folder.read(spark, _PUBLISHED).withColumnRenamed("snapshot_id", "poll_id")
     return records.withColumn("read", F.from_json("payload", UPDATE_RECORD)).select(
         *records.drop("payload").columns,
         F.col("read.stopId").alias("stop_id"),
@@ -62,7 +60,7 @@ def store_with_quarantine(decoded: DataFrame, path: str, rejected: Column, raw:
     """
     outcome = F.when(rejected, "quarantined").otherwise("accepted")
     sorted_out = decoded.withColumns({"outcome": outcome, raw: F.when(rejected, F.col(raw))})
-    return store(sorted_out, path, "outcome")
+    return store(sorted_out, path, "outcome").drop("outcome")
 
 
 def flatten_trip_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,14 +80,46 @@ def publish_stop_updates_protobuf(
     """Publish one record per stop update of the archived binary polls; quarantine broken polls."""
     folder = output_folder(spark, output, "binary-polls")
     polls = read_table(spark, data_dir, "feed_polls").drop("body_json")
-    decoded = store_with_quarantine(
-        decode_protobuf_polls(polls), f"{folder}/polls", F.isnotnull("reason"), "body_protobuf"
-    )
+    decoded = decode_polls(polls, "protobuf", TRIP_FEED, *PUBLISHED_FIELDS)
+    rejected = F.isnotnull("reason")
+    stored = store_with_quarantine(decoded, f"{folder}/polls", rejected, "body_protobuf")
     updates = RecordFolder(f"{folder}/updates")
-    updates.write(poll_records(decoded))
+    updates.write(update_records(accepted_snapshots(stored)))
     return read_published_updates(spark, updates)
 
 
+def decode_feed_polls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the polls of both encodings as trip snapshots, and return what became of each.
+
+    The folder ``outcome=accepted`` can serve as the ``trip_snapshots`` table of any other job.
+    """
+    polls = read_table(spark, data_dir, "feed_polls")
+    binary, json = (
+        decode_polls(polls, encoding, TRIP_FEED).select(
+            F.col("poll_id").alias("snapshot_id"),
+            "feed_name",
+            "fetched_at",
+            "feed.*",
+            F.lit(encoding).alias("encoding"),
+            "reason",
+            F.col(f"body_{encoding}").cast("binary").alias("body"),
+        )
+        for encoding in ENCODINGS
+    )
+    folder = output_folder(spark, output, "decoded-polls")
+    stored = store_with_quarantine(binary.union(json), folder, F.isnotnull("reason"), "body")
+    updates = F.flatten(F.array_compact("entity.trip_update.stop_time_update"))
+    return stored.select(
+        F.col("snapshot_id").alias("poll_id"),
+        "encoding",
+        "feed_name",
+        F.coalesce("reason", F.lit("ok")).alias("status"),
+        from_posix("header.timestamp").alias("ts"),
+        length_or_zero("entity").alias("n_entities"),
+        length_or_zero(updates).alias("n_stop_updates"),
+    )
+
+
 def decode_update_messages(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -116,5 +146,5 @@ def decode_update_messages(
 def decode_delay_frames(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The typed history of all results that a consumer received; broken frames are quarantined."""
     folder = output_folder(spark, output, "decoded-frames")
-    decoded = decode_frames(read_table(spark, data_dir, "delay_frames"))
-    return frame_messages(store_with_quarantine(decoded, folder, F.isnotnull("reason"), "payload"))
+    decoded = decode_frames(read_table(spark, data_dir, "delay_frames"), offsets=True)
+    return usable_messages(store_with_quarantine(decoded, folder, F.isnotnull("reason"), "payload"))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from stoplag.functions.events import event_delay, register_event_delay
 from stoplag.functions.times import utc_date
-from stoplag.schemas import STOP_DELAYS, STOPS, TABLES, narrow, require_schema
+from stoplag.schemas import STOP_DELAYS, STOPS, TABLES, TOPIC_RECORD, narrow, require_schema
 from stoplag.sources.result_messages import read_wire_form, result_message
 from stoplag.sources.tables import output_folder, read_table, table_path
 from stoplag.sources.topics import MessageFolder
+from stoplag.sources.update_records import readable_updates
 
 WINDOW_SECONDS = 30
 WINDOW = f"{WINDOW_SECONDS} seconds"
@@ -21,6 +22,9 @@ WINDOW = f"{WINDOW_SECONDS} seconds"
 LATENESS_SECONDS = 20
 LATENESS = f"{LATENESS_SECONDS} seconds"
 
+# The columns of the registry that go into a result.
+STOP_DETAILS = [name for name in STOP_DELAYS.fieldNames() if name in STOPS.fieldNames()]
+
 _UPDATES = narrow(TABLES["stop_updates"], "stop_id", "arrival", "departure", "ts")
 
 _STOP_DELAYS_QUERY = """
@@ -73,7 +77,7 @@ def per_stop_window(delays: DataFrame, *aggregates: Column, window: str = WINDOW
 def window_averages(
     delays: DataFrame, window: str = WINDOW, whole_seconds: bool = False
 ) -> DataFrame:
-    """Update counts and mean delays per stop and window; ``whole_seconds`` truncates toward zero."""
+    """Update counts and mean delays per stop and window; ``whole_seconds`` truncates them."""
 
     def mean(name: str) -> Column:
         return F.expr(f"sum({name}) div nullif(count({name}), 0)") if whole_seconds else F.avg(name)
@@ -124,9 +128,13 @@ def run_backfill(
 ) -> DataFrame:
     """Store the stop delays of an update history by UTC ``date``, and return the whole table.
 
-    A rerun replaces the dates that it has results for and leaves the others.
+    The history is a table of stop updates, or of topic records such as the archive. A rerun
+    replaces the dates that it has results for and leaves the others.
     """
-    updates = require_schema(spark.read.parquet(updates_path), _UPDATES, updates_path)
+    history = spark.read.parquet(updates_path)
+    if "payload" in history.columns:
+        history = readable_updates(require_schema(history, TOPIC_RECORD, updates_path))
+    updates = require_schema(history, _UPDATES, updates_path)
     stops = require_schema(spark.read.parquet(stops_path), STOPS, stops_path)
     (
         stop_delays(updates, stops, window)
@@ -159,6 +167,14 @@ def stop_delays_backfill(
     return run_backfill(spark, updates, stops, output_folder(spark, output, "stop-delays"))
 
 
+def reprocess_update_topic(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Recompute the stop delays from the raw topic records, with late ones and the last windows."""
+    records, stops = table_path(data_dir, "update_messages"), table_path(data_dir, "stops")
+    return run_backfill(spark, records, stops, output_folder(spark, output, "stop-delays"))
+
+
 def extract_event_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update's arrival and departure delay, typed."""
     updates = read_table(spark, data_dir, "stop_updates")

@@ -1,20 +1,26 @@
 """The results of :mod:`stoplag.plans.delays` as DuckDB SQL."""
 
 from stoplag.functions.expressions_sql import instant
-from stoplag.sources.inputs_sql import UPDATES
+from stoplag.sources.inputs_sql import TOPIC_RECORDS, UPDATES
 
-STOP_DELAYS = f"""
-WITH {UPDATES}
+
+def _stop_delays(updates: str) -> str:
+    return f"""
 SELECT stop_id, stop_name, stop_lat, stop_lon, location_type, vehicle_type,
        avg_departure_delay, avg_arrival_delay,
        {instant("win")} AS window_start, {instant("win + 30")} AS window_end
 FROM (
     SELECT stop_id, win,
            avg(departure_delay) AS avg_departure_delay, avg(arrival_delay) AS avg_arrival_delay
-    FROM updates GROUP BY ALL
+    FROM {updates} GROUP BY ALL
 ) JOIN stops USING (stop_id)
 """
 
+
+STOP_DELAYS = f"WITH {UPDATES} {_stop_delays('updates')}"
+
+TOPIC_STOP_DELAYS = f"WITH {TOPIC_RECORDS} {_stop_delays('records')}"
+
 EXTRACT_EVENT_DELAYS = f"""
 WITH {UPDATES} SELECT update_id, stop_id, ts, arrival_delay, departure_delay FROM updates
 """

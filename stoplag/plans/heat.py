@@ -144,7 +144,8 @@ def heat_points(
     board = located_board(spark, data_dir).observe(
         seen, F.count_if(F.col("lat").isNull()).alias("unplaced")
     )
-    points = store(weighted_points(board, max_intensity), output_folder(spark, output, "heat-points"))
+    folder = output_folder(spark, output, "heat-points")
+    points = store(weighted_points(board, max_intensity), folder)
     if unplaced := seen.get["unplaced"]:
         log.warning("%d stops have no usable coordinates and are left off the map", unplaced)
     return points

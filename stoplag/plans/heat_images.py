@@ -3,28 +3,40 @@
 from __future__ import annotations
 
 import struct
+import sys
 import zlib
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stoplag.functions.display import DEFAULT_MAX_INTENSITY, check_max_intensity
 from stoplag.plans.heat import ZOOM_LEVELS, located_board, weighted_points, zoom_totals
+from stoplag.session import parallelism
 from stoplag.sources.tables import output_folder, store
 
+# The functions that tasks run travel with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TILE_PIXELS = 256
 RADIUS_PIXELS = 20
 
 # The colour ramp: intensity, then red, green, blue and opacity.
-_RAMP = (
-    (0.0, 102, 255, 0, 0),
-    (0.1, 102, 255, 0, 150),
-    (0.5, 255, 230, 0, 170),
-    (1.0, 255, 0, 0, 190),
+_RAMP = np.array(
+    [
+        (0.0, 102, 255, 0, 0),
+        (0.1, 102, 255, 0, 150),
+        (0.5, 255, 230, 0, 170),
+        (1.0, 255, 0, 0, 190),
+    ]
 )
+_PALETTE = np.column_stack(
+    [np.interp(np.linspace(0, 1, 256), _RAMP[:, 0], channel) for channel in _RAMP[:, 1:].T]
+).astype(np.uint8)
+
+_TILE_KEY = ("zoom", "tile_x", "tile_y")
 _TILE = "zoom int, tile_x int, tile_y int, n_stops long, peak_intensity double, png binary"
 
 
@@ -46,60 +58,54 @@ def image_tiles(
         )
         reached = F.sequence(F.greatest(first, F.lit(0)), F.least(last, last_tile))
         pixels = pixels.withColumn(f"tile_{axis}", F.explode(reached))
-    tile = ("zoom", "tile_x", "tile_y")
+    heat = F.col("weight_sum") / check_max_intensity(max_intensity)
     # Drawing costs far more than the few bytes suggest, so Spark must not merge these partitions.
-    n_tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        pixels.drop("max_weight")
-        .repartition(n_tasks, *tile)
-        .groupBy(*tile)
-        .applyInArrow(_painter(check_max_intensity(max_intensity)), _TILE)
+        pixels.select(*_TILE_KEY, "x", "y", "n_stops", heat.alias("heat"))
+        .repartition(parallelism(points.sparkSession), *_TILE_KEY)
+        .groupBy(*_TILE_KEY)
+        .applyInArrow(_draw_tile, _TILE)
     )
 
 
-def _painter(max_intensity: int) -> Callable[[pa.Table], pa.Table]:
-    """A function that draws one tile. It is a closure, so executors need not import this package."""
-    stations, *channels = zip(*_RAMP)
-    palette = np.column_stack(
-        [np.interp(np.linspace(0, 1, 256), stations, channel) for channel in channels]
-    ).astype(np.uint8)
-
-    def glow(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        distinct, index = np.unique(positions, return_inverse=True)
-        distance = (np.arange(TILE_PIXELS)[:, None] - distinct) / RADIUS_PIXELS
-        return np.where(np.abs(distance) < 1, np.exp(-4.5 * distance**2), 0), index
-
-    def png(levels: np.ndarray) -> bytes:
-        chunks = (
-            b"IHDR" + struct.pack(">IIBBBBB", TILE_PIXELS, TILE_PIXELS, 8, 3, 0, 0, 0),
-            b"PLTE" + palette[:, :3].tobytes(),
-            b"tRNS" + palette[:, 3].tobytes(),
-            b"IDAT" + zlib.compress(np.insert(levels, 0, 0, axis=1).tobytes()),
-            b"IEND",
-        )
-        return b"\x89PNG\r\n\x1a\n" + b"".join(
-            struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk))
-            for chunk in chunks
-        )
-
-    def paint(pixels: pa.Table) -> pa.Table:
-        (down, row), (across, column) = (
-            glow(pixels[axis].to_numpy() - pixels[f"tile_{axis}"][0].as_py() * TILE_PIXELS)
-            for axis in "yx"
-        )
-        weights = np.zeros((down.shape[1], across.shape[1]))
-        weights[row, column] = pixels["weight_sum"].to_numpy() / max_intensity
-        intensity = np.minimum(down @ weights @ across.T, 1)
-        return pa.table(
-            {name: pixels[name][:1] for name in ("zoom", "tile_x", "tile_y")}
-            | {
-                "n_stops": [pixels["n_stops"].to_numpy().sum()],
-                "peak_intensity": [intensity.max()],
-                "png": [png(np.rint(intensity * 255).astype(np.uint8))],
-            }
-        )
-
-    return paint
+def _draw_tile(pixels: pa.Table) -> pa.Table:
+    """A circular glow is a vertical one times a horizontal one, so two products draw them all."""
+    (down, row), (across, column) = (
+        _glow(pixels[axis].to_numpy() - pixels[f"tile_{axis}"][0].as_py() * TILE_PIXELS)
+        for axis in "yx"
+    )
+    heat = np.zeros((down.shape[1], across.shape[1]))
+    heat[row, column] = pixels["heat"].to_numpy()
+    intensity = np.minimum(down @ heat @ across.T, 1)
+    drawn = {
+        "n_stops": [pixels["n_stops"].to_numpy().sum()],
+        "peak_intensity": [intensity.max()],
+        "png": [_png(np.rint(intensity * 255).astype(np.uint8))],
+    }
+    return pa.table({name: pixels[name][:1] for name in _TILE_KEY} | drawn)
+
+
+def _glow(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How strongly each distinct position lights the pixels of one axis, and which one each is."""
+    distinct, index = np.unique(positions, return_inverse=True)
+    distance = (np.arange(TILE_PIXELS)[:, None] - distinct) / RADIUS_PIXELS
+    return np.where(np.abs(distance) < 1, np.exp(-4.5 * np.minimum(distance**2, 1)), 0), index
+
+
+def _png(levels: np.ndarray) -> bytes:
+    """An indexed-colour image of positions in the palette."""
+    unfiltered_rows = np.insert(levels, 0, 0, axis=1)
+    chunks = (
+        b"IHDR" + struct.pack(">IIBBBBB", TILE_PIXELS, TILE_PIXELS, 8, 3, 0, 0, 0),
+        b"PLTE" + _PALETTE[:, :3].tobytes(),
+        b"tRNS" + _PALETTE[:, 3].tobytes(),
+        b"IDAT" + zlib.compress(unfiltered_rows.tobytes(), level=3),
+        b"IEND",
+    )
+    return b"\x89PNG\r\n\x1a\n" + b"".join(
+        struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk))
+        for chunk in chunks
+    )
 
 
 def heatmap_image_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -77,7 +77,7 @@ def service_changes(snapshots: DataFrame, trips: DataFrame) -> DataFrame:
     """Per route, the runs that ended up cancelled, added or unscheduled, and the stops skipped."""
     skipped = F.transform(
         F.filter("stop_time_update", lambda update: update["schedule_relationship"] == "SKIPPED"),
-        lambda update: F.to_json(F.array(update["stop_sequence"].cast("string"), update["stop_id"])),
+        lambda skip: F.to_json(F.array(skip["stop_sequence"].cast("string"), skip["stop_id"])),
     )
     reports = trip_updates(timed(snapshots)).select(
         *REPORT_ORDER,

@@ -21,6 +21,7 @@ _LOG_SKETCH_SIZE = 14
 _TRACKED_STOPS = 10_000
 _BUSY_SHARE = 0.0015
 _MOST_BUSY_STOPS = 1000
+_MERGING_TASKS = 256
 
 
 def delay_quantiles(updates: DataFrame) -> DataFrame:
@@ -64,13 +65,23 @@ def reporting_stops(updates: DataFrame) -> DataFrame:
 
 
 def busiest_stops(updates: DataFrame) -> DataFrame:
-    """The stops that hold about 0.15% or more of an hour's updates, with approximate counts."""
-    frequent = F.expr(f"approx_top_k(stop_id, {_MOST_BUSY_STOPS}, {_TRACKED_STOPS})")
+    """The stops that hold about 0.15% or more of an hour's updates, with approximate counts.
+
+    Every scanning task leaves a sketch per hour. They are merged in two steps, so that no task has
+    to take all those of a busy hour.
+    """
+    sketch = F.expr(f"approx_top_k_accumulate(stop_id, {_TRACKED_STOPS})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {_TRACKED_STOPS})")
+    frequent = F.inline(F.expr(f"approx_top_k_estimate(sketch, {_MOST_BUSY_STOPS})"))
+    share = F.spark_partition_id() % _MERGING_TASKS
     return (
         at_named_stops(updates)
-        .groupBy(period_start("ts", HOUR).alias("hour_start"))
-        .agg(frequent.alias("frequent"), F.count("*").alias("hour_updates"))
-        .select("hour_start", F.inline("frequent").alias("stop_id", "approx_updates"), "hour_updates")
+        .select("stop_id", period_start("ts", HOUR).alias("hour_start"), share.alias("share"))
+        .groupBy("hour_start", "share")
+        .agg(sketch.alias("sketch"), F.count("*").alias("updates"))
+        .groupBy("hour_start")
+        .agg(merged.alias("sketch"), F.sum("updates").alias("hour_updates"))
+        .select("hour_start", frequent.alias("stop_id", "approx_updates"), "hour_updates")
         .where(F.col("approx_updates") >= F.col("hour_updates") * _BUSY_SHARE)
     )
 

@@ -20,7 +20,7 @@ WARNING_DELAY, WARNING_HOPS = 300, 6
 def hotspots(
     board: DataFrame, min_delay: float = HOTSPOT_DELAY, metres: float = HOTSPOT_METRES
 ) -> DataFrame:
-    """Each delayed stop's hotspot: the delayed stops chained to it by links of at most ``metres``."""
+    """Each delayed stop's hotspot: those chained to it by links of at most ``metres``."""
     delayed = on_map(with_point(board)).where(F.col("avg_arrival_delay") >= min_delay)
     points = materialize(delayed.select("stop_id", "lat", "lon", "avg_arrival_delay"))
     clustered = with_cluster(points, metres)

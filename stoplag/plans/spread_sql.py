@@ -4,7 +4,8 @@ from stoplag.sources.inputs_sql import BOARD
 
 DOWNSTREAM_DELAY_REACH = f"""
 WITH RECURSIVE {BOARD}, links AS (
-    SELECT DISTINCT stop_id, lead(stop_id) OVER (PARTITION BY trip_id ORDER BY stop_sequence) AS next_id
+    SELECT DISTINCT stop_id,
+           lead(stop_id) OVER (PARTITION BY trip_id ORDER BY stop_sequence) AS next_id
     FROM stop_times QUALIFY next_id IS NOT NULL
 ), reached AS (
     SELECT stop_id, 0 AS hops, stop_id AS source_stop_id, avg_arrival_delay AS source_delay

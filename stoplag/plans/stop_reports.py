@@ -42,7 +42,8 @@ def hourly_by_vehicle_type(updates: DataFrame, stops: DataFrame) -> DataFrame:
 def per_station(updates: DataFrame, stops: DataFrame) -> DataFrame:
     """Arrival delays per window and parent station; a stop without a parent stands for itself."""
     registry = distinct_stops(stops)
-    members = registry.select("stop_id", F.coalesce("parent_station", "stop_id").alias("station_id"))
+    station = F.coalesce("parent_station", "stop_id")
+    members = registry.select("stop_id", station.alias("station_id"))
     names = registry.select("stop_id", "stop_name").toDF("station_id", "station_name")
     return (
         _stop_totals(updates, WINDOW_SECONDS, "window_start")
@@ -131,5 +132,5 @@ def top_stops_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stop_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stop and day: how often it was early, on time or late, and its typical and worst delay."""
+    """Per stop and day: how often it was early, on time or late; its typical and worst delay."""
     return daily_punctuality(read_table(spark, data_dir, "stop_updates"))

@@ -8,7 +8,8 @@ WITH {UPDATES}
 SELECT {instant(period("sec", 3600))} AS hour_start, {vehicle_label("code")} AS vehicle_label,
        count(*) AS n_updates, count(DISTINCT stop_id) AS n_stops,
        avg(arrival_delay) AS avg_delay, max(arrival_delay) AS max_delay
-FROM updates JOIN (SELECT stop_id, min(vehicle_type) AS code FROM stops GROUP BY ALL) USING (stop_id)
+FROM updates
+JOIN (SELECT stop_id, min(vehicle_type) AS code FROM stops GROUP BY ALL) USING (stop_id)
 GROUP BY ALL
 """
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stoplag.functions.times import DAY, service_day, service_seconds
-from stoplag.operators.joins import lookup
 from stoplag.operators.running import min_after, with_running
 from stoplag.sources.snapshots import (
     read_trip_snapshots,
@@ -18,11 +17,12 @@ from stoplag.sources.tables import read_table
 
 _REPORT = ("snapshot_id", "entity_pos")
 _UPDATE = (*_REPORT, "update_pos")
+# Stop sequences are 32-bit numbers, so a trip has at most this many blocks of this many calls.
 _SEQUENCES_PER_BLOCK = 65_536
 
 
 def trip_legs(stop_times: DataFrame) -> DataFrame:
-    """Every timetabled call that has a next one, with its ``next_sequence`` and ``next_stop_id``."""
+    """Every timetabled call but a trip's last, with its ``next_sequence`` and ``next_stop_id``."""
     calls = stop_times.select("trip_id", "stop_sequence", "stop_id")
     onward = with_running(
         calls,
@@ -45,7 +45,7 @@ def propagated_delays(snapshots: DataFrame, stop_times: DataFrame) -> DataFrame:
     leaves the delay unknown. Calls before the first known delay take the delay of the whole trip.
     Of several updates for one stop, the last listed counts.
 
-    One report's updates and calls are sorted together, updates first, so the work is linear in them.
+    One report's updates and calls are sorted together, updates first, rather than paired up.
     """
     cancelled = F.col("trip.schedule_relationship").eqNullSafe("CANCELED")
     reports = trip_updates(snapshots).where(~cancelled)
@@ -55,12 +55,11 @@ def propagated_delays(snapshots: DataFrame, stop_times: DataFrame) -> DataFrame:
 
     relationship = F.coalesce("update.schedule_relationship", F.lit("SCHEDULED"))
     stated = F.coalesce("update.arrival.delay", "update.departure.delay")
+    known = F.when(relationship != "NO_DATA", stated)
     updates = (
         unnest_stop_updates(reports)
         .where(F.col("update.stop_sequence").isNotNull() & (relationship != "SKIPPED"))
-        .select(
-            *_UPDATE, "update.stop_sequence", F.when(relationship != "NO_DATA", stated).alias("delay")
-        )
+        .select(*_UPDATE, "update.stop_sequence", known.alias("delay"))
     )
 
     is_update = F.col("update_pos").isNotNull()
@@ -135,21 +134,24 @@ def completed_stops(snapshots: DataFrame, stop_times: DataFrame) -> DataFrame:
         .where(stop.isNull() | sequence.isNull())
         .withColumn("given", F.struct(stop, sequence))
     )
-    halves = F.array(
-        F.struct(stop, F.lit(None).alias("stop_sequence")),
-        F.struct(F.lit(None).alias("stop_id"), sequence),
+    by_sequence = stop_times.select(
+        "trip_id",
+        F.struct(F.lit(None).alias("stop_id"), sequence).alias("given"),
+        F.lit(1).alias("n_calls"),
+        F.struct(stop, sequence).alias("call"),
     )
-    candidates = (
-        stop_times.withColumn("given", F.explode(halves))
-        .groupBy("trip_id", "given")
-        .agg(F.count("*").alias("n_calls"), F.min(F.struct(stop, sequence)).alias("call"))
+    by_stop = stop_times.groupBy("trip_id", "stop_id").agg(
+        F.struct(stop, F.lit(None).alias("stop_sequence")).alias("given"),
+        F.count("*").alias("n_calls"),
+        F.struct(stop, F.min(sequence).alias("stop_sequence")).alias("call"),
     )
+    candidates = by_sequence.unionByName(by_stop.drop("stop_id"))
     resolved = F.col("n_calls") == 1
     outcome = (
         F.when(resolved, "resolved").when(F.col("n_calls") > 1, "ambiguous").otherwise("unresolved")
     )
     return (
-        lookup(incomplete, candidates, ["trip_id", "given"], "left")
+        incomplete.join(candidates, ["trip_id", "given"], "left")
         .withColumn("best", F.when(resolved, F.col("call")).otherwise(F.col("given")))
         .select(*_UPDATE, "trip_id", "best.*", outcome.alias("outcome"))
     )

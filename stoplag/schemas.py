@@ -15,14 +15,12 @@ def record(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
-def _snapshots(entity: T.StructType) -> T.StructType:
-    return record(
-        snapshot_id=LONG,
-        feed_name=TEXT,
-        fetched_at=INSTANT,
-        header=FEED_HEADER,
-        entity=T.ArrayType(entity),
-    )
+def _feed(entity: T.StructType) -> T.StructType:
+    return record(header=FEED_HEADER, entity=T.ArrayType(entity))
+
+
+def _snapshots(feed: T.StructType) -> T.StructType:
+    return T.StructType([*record(snapshot_id=LONG, feed_name=TEXT, fetched_at=INSTANT), *feed])
 
 
 # GTFS Realtime messages. Times are POSIX seconds and delays signed seconds, late being positive.
@@ -70,7 +68,9 @@ ALERT = record(
     header_text=TRANSLATED_TEXT,
     description_text=TRANSLATED_TEXT,
 )
-TRIP_FEED = record(header=FEED_HEADER, entity=T.ArrayType(TRIP_ENTITY))
+TRIP_FEED = _feed(TRIP_ENTITY)
+VEHICLE_FEED = _feed(record(id=TEXT, vehicle=VEHICLE_REPORT))
+ALERT_FEED = _feed(record(id=TEXT, is_deleted=FLAG, alert=ALERT))
 
 # The columns of the stop registry, in the order of its CSV file.
 STOPS = record(
@@ -115,9 +115,9 @@ TABLES = {
         received_at=INSTANT,
     ),
     "update_messages": record(msg_offset=LONG, topic_partition=INT, ts=INSTANT, payload=TEXT),
-    "trip_snapshots": _snapshots(TRIP_ENTITY),
-    "vehicle_snapshots": _snapshots(record(id=TEXT, vehicle=VEHICLE_REPORT)),
-    "alert_snapshots": _snapshots(record(id=TEXT, is_deleted=FLAG, alert=ALERT)),
+    "trip_snapshots": _snapshots(TRIP_FEED),
+    "vehicle_snapshots": _snapshots(VEHICLE_FEED),
+    "alert_snapshots": _snapshots(ALERT_FEED),
     "feed_polls": record(
         poll_id=LONG, feed_name=TEXT, fetched_at=INSTANT, body_json=TEXT, body_protobuf=BYTES
     ),

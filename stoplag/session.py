@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Compile each plan once, and not again for every streaming query and restart.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 _EVERYWHERE = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default, this type has statistics, so filters on time can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-_ON_ONE_MACHINE = {
+_STREAMS = {
+    # Merge a busy stop's sessions before the shuffle, as other aggregates do.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+_STREAMS_ON_ONE_MACHINE = {
     # The default manager starts a shell process for every rename on a local disk.
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
-_STREAMS = {
-    # Merge a busy stop's sessions before the shuffle, as other aggregates do.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
 _STREAMS_ON_A_CLUSTER = {
     # Keep window state off the heap, and upload only its changes after each batch.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
@@ -34,23 +44,22 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. ``settings`` and the cluster's own SQL settings take precedence."""
-    builder = (
-        SparkSession.builder.appName("stoplag")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("stoplag").config(map=_AT_START | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_defaults(spark, _EVERYWHERE)
-    if is_local(spark):
-        _set_defaults(spark, _ON_ONE_MACHINE | _partition_per_core(spark))
+    _set_defaults(spark, _EVERYWHERE | _partitions(spark))
     return spark
 
 
-def prepare_for_streams(spark: SparkSession) -> None:
-    """Fill in the streaming settings that the session leaves open."""
-    by_deployment = _partition_per_core(spark) if is_local(spark) else _STREAMS_ON_A_CLUSTER
-    _set_defaults(spark, _STREAMS | by_deployment)
+@contextmanager
+def stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the streaming settings that the session leaves open, until the block ends."""
+    by_deployment = _STREAMS_ON_ONE_MACHINE if is_local(spark) else _STREAMS_ON_A_CLUSTER
+    filled_in = _set_defaults(spark, _STREAMS | by_deployment | _partitions(spark))
+    try:
+        yield
+    finally:
+        for name in filled_in:
+            spark.conf.unset(name)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -58,11 +67,20 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def _partition_per_core(spark: SparkSession) -> dict[str, str]:
-    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to plan for. A cluster may not have started all its executors yet."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _partitions(spark: SparkSession) -> dict[str, str]:
+    return {"spark.sql.shuffle.partitions": str(parallelism(spark))}
 
 
-def _set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    for name, value in settings.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+def _set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, settings[name])
+    return left_open

@@ -1,4 +1,4 @@
-"""Decoding trip feed responses that were fetched as JSON."""
+"""Decoding feed responses that were fetched as JSON."""
 
 from __future__ import annotations
 
@@ -15,36 +15,41 @@ from stoplag.operators.columns import with_computed, with_json
 from stoplag.schemas import TEXT, TRIP_FEED, record
 
 # The 64-bit integers, which the JSON form of a feed writes in quotes.
-_QUOTED_INTEGERS = ("time", "timestamp")
+_QUOTED_INTEGERS = ("time", "timestamp", "start", "end")
+# The floats, which it writes in quotes if they are not finite.
+_FLOATS = ("latitude", "longitude", "bearing", "speed")
 
 
-def decode_json_polls(polls: DataFrame) -> DataFrame:
+def decode_json_polls(polls: DataFrame, message: T.StructType = TRIP_FEED) -> DataFrame:
     """Add to each poll with a ``body_json`` its ``feed`` message, or the ``reason`` to reject it.
 
-    A body is taken whole or not at all: it must be one JSON object whose known fields all have
-    their declared type. Unknown fields are ignored.
+    A body is taken whole or not at all: it must be one JSON object in which the fields of
+    ``message`` all have their declared type. Unknown fields are ignored.
 
     Spark's parser lets any JSON value pass for text. The few bodies in which that may have happened
     are therefore parsed again with their text fields as variants, which keep their JSON type.
     """
     body, unread = F.col("body_json"), F.col("feed").isNull()
-    rows = with_json(polls.where(body.isNotNull()), "feed", body, _as_sent(TRIP_FEED, TEXT))
-    doubtful = F.when(body.rlike(_doubtful_spellings()), body)
-    rows = with_json(rows, "typed", doubtful, _as_sent(TRIP_FEED, T.VariantType()))
-    rows = with_json(rows, "any_object", F.when(unread, body), record(header=TEXT))
+    rows = with_json(polls.where(body.isNotNull()), "feed", body, _as_sent(message, TEXT))
+    doubtful = F.when(body.rlike(_doubtful_spellings(message)), body)
+    rows = with_json(rows, "typed", doubtful, _as_sent(message, T.VariantType()))
+    rows = with_json(rows, "any_object", F.when(unread, body), record())
     reason = (
         F.when(body == "", "empty")
         .when(unread & F.col("any_object").isNull(), "not_json_object")
-        .when(unread | ~_well_typed(F.col("typed"), TRIP_FEED), "wrong_type")
+        .when(unread | ~_well_typed(F.col("typed"), message), "wrong_type")
     )
-    feed = F.when(F.col("reason").isNull(), F.col("feed").cast(TRIP_FEED))
-    return with_computed(rows, "reason", reason).select(*polls.columns, feed.alias("feed"), "reason")
+    feed = F.when(F.col("reason").isNull(), F.col("feed").cast(message)).alias("feed")
+    return with_computed(rows, "reason", reason).select(*polls.columns, feed, "reason")
 
 
-def _doubtful_spellings() -> str:
+def _doubtful_spellings(message: T.StructType) -> str:
     """A pattern for whatever could hide a wrong type: odd values of known names, escaped names."""
-    texts, integers = "|".join(sorted(set(_text_fields(TRIP_FEED)))), "|".join(_QUOTED_INTEGERS)
-    return rf'"(?:(?:{texts})"\s*+:\s*+(?!")|(?:{integers})"\s*+:\s*+(?!"\d{{1,18}}"))|\\u00[5-7]'
+    texts, integers = "|".join(sorted(set(_text_fields(message)))), "|".join(_QUOTED_INTEGERS)
+    unquoted_text = rf'(?:{texts})"\s*+:\s*+(?!")'
+    odd_integer = rf'(?:{integers})"\s*+:\s*+(?!"\d{{1,18}}")'
+    odd_float = rf'(?:{"|".join(_FLOATS)})"\s*+:\s*+(?![-\d])'
+    return rf'"(?=[a-z])(?:{unquoted_text}|{odd_integer}|{odd_float})|\\u00[5-7]'
 
 
 def _text_fields(kind: T.DataType, name: str = "") -> Iterator[str]:
@@ -63,7 +68,7 @@ def _as_sent(kind: T.DataType, text: T.DataType, name: str = "") -> T.DataType:
         return record(**{field.name: _as_sent(field.dataType, text, field.name) for field in kind})
     if isinstance(kind, T.ArrayType):
         return T.ArrayType(_as_sent(kind.elementType, text))
-    if name in _QUOTED_INTEGERS:
+    if name in _QUOTED_INTEGERS + _FLOATS:
         return TEXT
     return text if kind == TEXT else kind
 
@@ -81,4 +86,6 @@ def _well_typed(value: Column, kind: T.DataType, name: str = "") -> Column:
         return value.isNull() | F.forall(value, lambda item: _well_typed(item, kind.elementType))
     if name in _QUOTED_INTEGERS:
         return value.isNull() | to_integer(value, "long").isNotNull()
+    if name in _FLOATS:
+        return value.isNull() | value.try_cast("float").isNotNull()
     return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")

@@ -1,4 +1,4 @@
-"""Decoding trip feed responses in protocol buffer wire format.
+"""Decoding feed responses in protocol buffer wire format.
 
 The bytes are parsed by the ``protobuf`` package, which has to be installed on the executors. It is
 imported only when such polls are decoded.
@@ -6,109 +6,202 @@ imported only when such polls are decoded.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from stoplag.operators.columns import with_computed
-from stoplag.schemas import TRIP_FEED, narrow
-
-# The GTFS Realtime fields that stop updates need: message, then field name, number and type.
-_MESSAGES = {
-    "Feed": [("header", 1, "Header"), ("entity", 2, "Entity")],
-    "Header": [("timestamp", 3, "int64")],
-    "Entity": [("trip_update", 3, "TripUpdate")],
-    "TripUpdate": [("stop_time_update", 2, "StopUpdate")],
-    "StopUpdate": [
-        ("stop_sequence", 1, "uint32"),
-        ("arrival", 2, "Event"),
-        ("departure", 3, "Event"),
-        ("stop_id", 4, "bytes"),
-        ("schedule_relationship", 5, "Relationship"),
-    ],
-    "Event": [("delay", 1, "int32"), ("time", 2, "int64"), ("uncertainty", 3, "int32")],
+from stoplag.schemas import FLAG, FLOAT, INT, LONG, TEXT, TRIP_FEED
+
+# The functions that tasks run travel with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class _Field(NamedTuple):
+    number: int
+    fields: dict[str, _Field] | None = None
+    names: dict[int, str] | None = None
+
+
+def _message(number: int, **fields: int | _Field) -> _Field:
+    numbered = {name: _Field(f) if isinstance(f, int) else f for name, f in fields.items()}
+    return _Field(number, fields=numbered)
+
+
+def _enum(number: int, names: str, first: int = 0) -> _Field:
+    return _Field(number, names=dict(enumerate(names.split(), first)))
+
+
+# The enumerations of GTFS Realtime, each in the order of its numbers.
+_INCREMENTALITY = "FULL_DATASET DIFFERENTIAL"
+_TRIP_RELATIONSHIP = "SCHEDULED ADDED UNSCHEDULED CANCELED"
+_STOP_RELATIONSHIP = "SCHEDULED SKIPPED NO_DATA"
+_STOP_STATUS = "INCOMING_AT STOPPED_AT IN_TRANSIT_TO"
+_CONGESTION = "UNKNOWN_CONGESTION_LEVEL RUNNING_SMOOTHLY STOP_AND_GO CONGESTION SEVERE_CONGESTION"
+_OCCUPANCY = """EMPTY MANY_SEATS_AVAILABLE FEW_SEATS_AVAILABLE STANDING_ROOM_ONLY
+    CRUSHED_STANDING_ROOM_ONLY FULL NOT_ACCEPTING_PASSENGERS"""
+_CAUSE = """UNKNOWN_CAUSE OTHER_CAUSE TECHNICAL_PROBLEM STRIKE DEMONSTRATION ACCIDENT HOLIDAY
+    WEATHER MAINTENANCE CONSTRUCTION POLICE_ACTIVITY MEDICAL_EMERGENCY"""
+_EFFECT = """NO_SERVICE REDUCED_SERVICE SIGNIFICANT_DELAYS DETOUR ADDITIONAL_SERVICE
+    MODIFIED_SERVICE OTHER_EFFECT UNKNOWN_EFFECT STOP_MOVED"""
+
+# The GTFS Realtime field numbers of everything that the declared feed schemas hold.
+_TRIP = {
+    "trip_id": 1,
+    "start_date": 3,
+    "schedule_relationship": _enum(4, _TRIP_RELATIONSHIP),
+    "route_id": 5,
+}
+_EVENT = {"delay": 1, "time": 2, "uncertainty": 3}
+_TRANSLATION = _message(1, text=1, language=2)
+_TRIP_UPDATE = _message(
+    3,
+    trip=_message(1, **_TRIP),
+    stop_time_update=_message(
+        2,
+        stop_sequence=1,
+        arrival=_message(2, **_EVENT),
+        departure=_message(3, **_EVENT),
+        stop_id=4,
+        schedule_relationship=_enum(5, _STOP_RELATIONSHIP),
+    ),
+    timestamp=4,
+    delay=5,
+)
+_VEHICLE_REPORT = _message(
+    4,
+    trip=_message(1, **_TRIP),
+    position=_message(2, latitude=1, longitude=2, bearing=3, speed=5),
+    current_stop_sequence=3,
+    current_status=_enum(4, _STOP_STATUS),
+    timestamp=5,
+    congestion_level=_enum(6, _CONGESTION),
+    stop_id=7,
+    vehicle=_message(8, id=1, label=2),
+    occupancy_status=_enum(9, _OCCUPANCY),
+)
+_ALERT = _message(
+    5,
+    active_period=_message(1, start=1, end=2),
+    informed_entity=_message(
+        5, agency_id=1, route_id=2, route_type=3, trip=_message(4, **_TRIP), stop_id=5
+    ),
+    cause=_enum(6, _CAUSE, first=1),
+    effect=_enum(7, _EFFECT, first=1),
+    header_text=_message(10, translation=_TRANSLATION),
+    description_text=_message(11, translation=_TRANSLATION),
+)
+_FEED = _message(
+    0,
+    header=_message(
+        1, gtfs_realtime_version=1, incrementality=_enum(2, _INCREMENTALITY), timestamp=3
+    ),
+    entity=_message(
+        2, id=1, is_deleted=2, trip_update=_TRIP_UPDATE, vehicle=_VEHICLE_REPORT, alert=_ALERT
+    ),
+)
+
+_WIRE_TYPES = {
+    TEXT: "TYPE_BYTES",
+    INT: "TYPE_INT32",
+    LONG: "TYPE_INT64",
+    FLOAT: "TYPE_FLOAT",
+    FLAG: "TYPE_BOOL",
 }
-_REPEATED = ("entity", "stop_time_update")
-# A stop update's schedule relationships, in the order of their numbers.
-_RELATIONSHIPS = ("SCHEDULED", "SKIPPED", "NO_DATA")
 
-_DECODED = narrow(TRIP_FEED, "header.timestamp", "entity.trip_update.stop_time_update")
 
+def parse_feed(body: str, message: T.StructType) -> Column:
+    """The feed message in a binary column; if that is null or malformed, all fields are null.
+
+    Only the fields of ``message`` are decoded, so a narrower schema is a faster one. Unset fields
+    and unknown enumeration values are null.
+    """
+    arrow_type = to_arrow_type(message)
 
-def decode_protobuf_polls(polls: DataFrame) -> DataFrame:
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        read = _body_reader(message)
+        for bodies in batches:
+            # One poll at a time, so that only its content exists as Python objects.
+            yield pa.concat_arrays([pa.array([read(each.as_py())], arrow_type) for each in bodies])
+
+    return F.arrow_udf(decode, message)(body)
+
+
+def decode_protobuf_polls(polls: DataFrame, message: T.StructType = TRIP_FEED) -> DataFrame:
     """Add to each poll with a ``body_protobuf`` its ``feed``, or the ``reason`` to reject it."""
     fetched = polls.where(F.col("body_protobuf").isNotNull())
-    decoded = with_computed(fetched, "feed", _decoder()("body_protobuf"))
+    decoded = with_computed(fetched, "feed", parse_feed("body_protobuf", message))
     return decoded.withColumn("reason", F.when(F.col("feed.entity").isNull(), "not_protobuf"))
 
 
-def _descriptor() -> bytes:
-    """The message definitions in the form that the protobuf runtime loads."""
+def _body_reader(message: T.StructType) -> Callable[[bytes | None], dict]:
+    """A function from a body to its fields. Every readable body gets an ``entity`` list."""
     try:
-        from google.protobuf import descriptor_pb2
+        from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+        from google.protobuf.message import DecodeError
     except ImportError as error:
         raise ImportError("decoding binary feed polls needs the protobuf package") from error
 
     file = descriptor_pb2.FileDescriptorProto(name="feed.proto", syntax="proto2")
-    relationship = file.enum_type.add(name="Relationship")
-    for number, name in enumerate(_RELATIONSHIPS):
-        relationship.value.add(name=name, number=number)
-    for message_name, fields in _MESSAGES.items():
-        message = file.message_type.add(name=message_name)
-        for name, number, kind in fields:
-            label = "LABEL_REPEATED" if name in _REPEATED else "LABEL_OPTIONAL"
-            typed = {"type": f"TYPE_{kind.upper()}"} if kind.islower() else {"type_name": f".{kind}"}
-            message.field.add(name=name, number=number, label=label, **typed)
-    return file.SerializeToString()
-
-
-def _decoder():
-    """A function from bodies to feeds. It is a closure, so executors need not import this package."""
-    descriptor, relationships, arrow_type = _descriptor(), _RELATIONSHIPS, to_arrow_type(_DECODED)
-
-    def event_row(event):
-        has = event.HasField
-        return (
-            event.delay if has("delay") else None,
-            event.time if has("time") else None,
-            event.uncertainty if has("uncertainty") else None,
-        )
-
-    def update_row(update):
-        has = update.HasField
-        return (
-            update.stop_sequence if has("stop_sequence") else None,
-            update.stop_id.decode() if has("stop_id") else None,
-            event_row(update.arrival) if has("arrival") else None,
-            event_row(update.departure) if has("departure") else None,
-            relationships[update.schedule_relationship] if has("schedule_relationship") else None,
-        )
-
-    def feed_row(feed):
-        timestamp = feed.header.timestamp if feed.header.HasField("timestamp") else None
-        updates = (map(update_row, entity.trip_update.stop_time_update) for entity in feed.entity)
-        return {
-            "header": {"timestamp": timestamp},
-            "entity": [{"trip_update": {"stop_time_update": list(rows)}} for rows in updates],
-        }
-
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        from google.protobuf import descriptor_pool, message, message_factory
-
-        file = descriptor_pool.DescriptorPool().AddSerializedFile(descriptor)
-        feed_class = message_factory.GetMessageClass(file.message_types_by_name["Feed"])
-
-        def row(body):
-            try:
-                return feed_row(feed_class.FromString(body))
-            except (message.DecodeError, UnicodeDecodeError):
-                return {}
-
-        for bodies in batches:
-            # One poll at a time, so that only its updates exist as Python objects.
-            yield pa.concat_arrays([pa.array([row(body.as_py())], arrow_type) for body in bodies])
-
-    return F.arrow_udf(decode, _DECODED)
+    _declare(file, "feed", message, _FEED)
+    loaded = descriptor_pool.DescriptorPool().AddSerializedFile(file.SerializeToString())
+    feed_class = message_factory.GetMessageClass(loaded.message_types_by_name["feed"])
+    convert = _converter(message, _FEED)
+
+    def read(body: bytes | None) -> dict:
+        if body is None:
+            return {}
+        try:
+            return {"header": {}, "entity": []} | convert(feed_class.FromString(body))
+        except (DecodeError, UnicodeDecodeError):
+            return {}
+
+    return read
+
+
+def _declare(file, name: str, schema: T.StructType, wire: _Field) -> None:
+    """Add a message type with the fields of ``schema`` to a protobuf file description."""
+    declared = file.message_type.add(name=name)
+    for field in schema:
+        repeated = isinstance(field.dataType, T.ArrayType)
+        kind = field.dataType.elementType if repeated else field.dataType
+        inner = wire.fields[field.name]
+        if inner.fields:
+            _declare(file, f"{name}_{field.name}", kind, inner)
+            typed = {"type_name": f".{name}_{field.name}"}
+        else:
+            typed = {"type": _WIRE_TYPES[INT if inner.names else kind]}
+        label = "LABEL_REPEATED" if repeated else "LABEL_OPTIONAL"
+        declared.field.add(name=field.name, number=inner.number, label=label, **typed)
+
+
+def _converter(kind: T.DataType, wire: _Field) -> Callable | None:
+    """A function from a parsed value to the one that Arrow takes; None if they are the same."""
+    if isinstance(kind, T.ArrayType):
+        convert_item = _converter(kind.elementType, wire)
+        return lambda items: list(map(convert_item, items))
+    if wire.names:
+        return wire.names.get
+    if not wire.fields:
+        return bytes.decode if kind == TEXT else None
+
+    by_number = {}
+    for field in kind:
+        inner = wire.fields[field.name]
+        by_number[inner.number] = field.name, _converter(field.dataType, inner)
+
+    def convert_message(parsed) -> dict:
+        row = {}
+        for descriptor, value in parsed.ListFields():
+            name, convert = by_number[descriptor.number]
+            row[name] = convert(value) if convert else value
+        return row
+
+    return convert_message

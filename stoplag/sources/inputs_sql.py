@@ -37,7 +37,8 @@ frames AS (
     SELECT frame_id, CASE WHEN json_valid(payload) THEN json_extract(payload, '$[*]') END AS entries
     FROM delay_frames
 ), entries AS (
-    SELECT frame_id, unnest(entries) AS entry, generate_subscripts(entries, 1)::INTEGER - 1 AS frame_pos
+    SELECT frame_id, unnest(entries) AS entry,
+           generate_subscripts(entries, 1)::INTEGER - 1 AS frame_pos
     FROM frames
 ), texts AS (
     SELECT *, json_extract_string(entry, '$.message') AS body FROM entries

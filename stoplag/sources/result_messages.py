@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,12 +11,11 @@ from pyspark.sql import types as T
 from stoplag.functions.common import to_integer, to_number
 from stoplag.functions.times import WINDOW_BOUND_FORMAT, parse_window_bound
 from stoplag.operators.columns import with_json
-from stoplag.schemas import DOUBLE, INSTANT, STOP_DELAYS, TEXT, record
+from stoplag.schemas import DOUBLE, INSTANT, STOP_DELAYS, TEXT, narrow, record
+
+RESULT_COLUMNS = tuple(STOP_DELAYS.fieldNames())
 
-_MEMBERS = {name: name for name in STOP_DELAYS.fieldNames()} | {"stop_id": "stopId"}
-# Members are parsed as text and typed afterwards, so that one bad value doesn't cost a whole frame.
-_MESSAGE = record(**dict.fromkeys(_MEMBERS.values(), TEXT))
-_BRACKETED_MESSAGES = T.ArrayType(T.ArrayType(_MESSAGE))
+_MEMBERS = {name: name for name in RESULT_COLUMNS} | {"stop_id": "stopId"}
 _FRAME = T.ArrayType(record(offset=TEXT, message=TEXT))
 
 
@@ -26,9 +27,9 @@ def result_message() -> Column:
 
 
 def decode_result_messages(records: DataFrame) -> DataFrame:
-    """Add the result columns to each record whose ``payload`` is a JSON object; drop the others."""
-    parsed = with_json(records, "read", "payload", _MESSAGE)
-    return parsed.where(F.col("read").isNotNull()).select(*records.columns, *_typed(F.col("read")))
+    """The typed results of the records whose ``payload`` is a JSON object."""
+    parsed = with_json(records, "read", "payload", _message(RESULT_COLUMNS))
+    return parsed.where(F.col("read").isNotNull()).select(*_typed("read", RESULT_COLUMNS))
 
 
 def read_wire_form(records: DataFrame) -> DataFrame:
@@ -41,18 +42,21 @@ def read_wire_form(records: DataFrame) -> DataFrame:
     )
 
 
-def decode_frames(frames: DataFrame) -> DataFrame:
-    """One typed result per message, with its ``frame_pos`` counted from zero.
+def decode_frames(
+    frames: DataFrame, columns: Sequence[str] = RESULT_COLUMNS, offsets: bool = False
+) -> DataFrame:
+    """One row per message, with its ``frame_pos`` counted from zero and these result ``columns``.
 
     A frame is used whole or not at all. One that is skipped gives a single row instead, with the
-    ``reason`` and its ``payload``; both are null for results.
+    ``reason`` and its ``payload``; both are null for results. Members that no column needs are
+    checked but not built, and the ``msg_offset`` is added only if ``offsets`` asks for it.
 
     A frame's messages are parsed in one go, each in brackets of its own, which saves starting a
     parser for every one. The line breaks between them end any string that a message leaves open.
     """
-    texts = F.array_join("entries.message", "],\n[")
-    rows = with_json(frames, "entries", "payload", _FRAME)
-    rows = with_json(rows, "read", F.concat(F.lit("[["), texts, F.lit("]]")), _BRACKETED_MESSAGES)
+    bracketed = F.concat(F.lit("[["), F.array_join("entries.message", "],\n["), F.lit("]]"))
+    rows = with_json(frames, "entries", "payload", _FRAME if offsets else narrow(_FRAME, "message"))
+    rows = with_json(rows, "read", bracketed, T.ArrayType(T.ArrayType(_message(columns))))
     n_entries = F.array_size("entries")
     one_object_each = (F.array_size("read") == n_entries) & F.forall(
         "read", lambda found: (F.array_size(found) == 1) & F.get(found, 0).isNotNull()
@@ -65,34 +69,47 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     skipped = F.col("reason").isNotNull()
     messages = F.when(skipped, F.array(F.lit(None))).otherwise(F.flatten("read"))
     position = F.when(~skipped, F.col("position"))
+    offset = to_integer(F.get("offsets", position), "long").alias("msg_offset")
     return (
         rows.withColumn("reason", reason)
+        .withColumn("payload", F.when(skipped, F.col("payload")))
+        .withColumns({"offsets": F.col("entries.offset")} if offsets else {})
         .select("*", F.posexplode(messages).alias("position", "message"))
         .select(
             "frame_id",
             position.alias("frame_pos"),
-            to_integer(F.get("entries", position)["offset"], "long").alias("msg_offset"),
-            *_typed(F.col("message")),
+            *([offset] if offsets else []),
+            *_typed("message", columns),
             "reason",
-            F.when(skipped, F.col("payload")).alias("payload"),
+            "payload",
         )
     )
 
 
-def skipped_frames(decoded: DataFrame) -> DataFrame:
-    """The frames that :func:`decode_frames` found unusable, with the reason and their payload."""
+def usable_messages(decoded: DataFrame) -> DataFrame:
+    """The results that :func:`decode_frames` found in usable frames."""
+    return decoded.where(F.col("reason").isNull()).drop("reason", "payload")
+
+
+def frame_messages(frames: DataFrame, columns: Sequence[str] = RESULT_COLUMNS) -> DataFrame:
+    """These result ``columns`` of every message in the usable frames."""
+    return usable_messages(decode_frames(frames, columns))
+
+
+def skipped_frames(frames: DataFrame) -> DataFrame:
+    """The frames that cannot be used, with the ``reason``."""
+    decoded = decode_frames(frames, columns=["stop_id"])
     return decoded.where(F.col("reason").isNotNull()).select("frame_id", "reason", "payload")
 
 
-def frame_messages(decoded: DataFrame) -> DataFrame:
-    """The results that :func:`decode_frames` found in usable frames."""
-    usable = decoded.where(F.col("reason").isNull())
-    return usable.select("frame_id", "frame_pos", "msg_offset", *STOP_DELAYS.fieldNames())
+def _message(columns: Sequence[str]) -> T.StructType:
+    """Members are parsed as text and typed later, so that one bad value doesn't cost a frame."""
+    return record(**{_MEMBERS[name]: TEXT for name in columns})
 
 
-def _typed(message: Column) -> list[Column]:
+def _typed(message: str, columns: Sequence[str]) -> list[Column]:
     readers = {DOUBLE: to_number, INSTANT: parse_window_bound, TEXT: lambda text: text}
     return [
-        readers[field.dataType](message[_MEMBERS[field.name]]).alias(field.name)
-        for field in STOP_DELAYS
+        readers[STOP_DELAYS[name].dataType](F.col(message)[_MEMBERS[name]]).alias(name)
+        for name in columns
     ]

@@ -18,22 +18,30 @@ CALL = (*RUN, "stop_sequence")
 _SNAPSHOT_FIELDS = ("snapshot_id", "feed_name", "fetched_at", "header")
 
 
-def read_trip_snapshots(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    """The recorded trip snapshots with only these dotted fields of their trip updates."""
-    paths = (f"entity.trip_update.{field}" for field in fields)
-    return read_table(spark, data_dir, "trip_snapshots", *_SNAPSHOT_FIELDS, *paths)
+def trip_fields(*fields: str) -> list[str]:
+    """The fields of a trip snapshot to read, given the dotted fields needed of its trip updates."""
+    return [*_SNAPSHOT_FIELDS, *(f"entity.trip_update.{field}" for field in fields)]
+
+
+def vehicle_fields(*fields: str) -> list[str]:
+    """The fields of a vehicle snapshot to read, given those needed of its position reports."""
+    return [*_SNAPSHOT_FIELDS, *(f"entity.vehicle.{field}" for field in fields)]
 
 
-def read_vehicle_snapshots(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    """The recorded vehicle snapshots with only these dotted fields of their position reports."""
-    paths = (f"entity.vehicle.{field}" for field in fields)
-    return read_table(spark, data_dir, "vehicle_snapshots", *_SNAPSHOT_FIELDS, *paths)
+def alert_fields(*fields: str) -> list[str]:
+    """The fields of an alert snapshot to read, given those needed of its alerts."""
+    of_alerts = (f"entity.alert.{field}" for field in fields)
+    return [*_SNAPSHOT_FIELDS, "entity.id", "entity.is_deleted", *of_alerts]
+
+
+def read_trip_snapshots(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """The recorded trip snapshots with only these dotted fields of their trip updates."""
+    return read_table(spark, data_dir, "trip_snapshots", *trip_fields(*fields))
 
 
 def read_alert_snapshots(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
     """The recorded alert snapshots with only these dotted fields of their alerts."""
-    paths = ("entity.id", "entity.is_deleted", *(f"entity.alert.{field}" for field in fields))
-    return read_table(spark, data_dir, "alert_snapshots", *_SNAPSHOT_FIELDS, *paths)
+    return read_table(spark, data_dir, "alert_snapshots", *alert_fields(*fields))
 
 
 def timed(snapshots: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
-"""The stop registry's CSV form: commas, optional double quotes, and a doubled quote for a quote."""
+"""The stop registry's CSV form: commas, optional double quotes, a doubled quote for a quote."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stoplag.functions.common import non_empty
+from stoplag.functions.common import length_or_zero, non_empty
 from stoplag.operators.columns import with_computed
 from stoplag.schemas import STOPS
 
@@ -16,7 +16,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # Spark reads "" as null unless null has another spelling; a bare empty field is null either way.
-_UNUSED_NULL_SPELLING = "￾"
+_UNUSED_NULL_SPELLING = "\ufffe"
 
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
@@ -41,25 +41,31 @@ def parse_stop_lines(lines: DataFrame) -> DataFrame:
     The other statuses are ``blank``, ``malformed``, ``header`` and ``no_id``. Unlike a CSV reader,
     this judges every line alone, so an open quote cannot swallow the next ones. Empty is null.
     """
-    terminated = F.concat("line_text", F.lit(","))
-    fields = F.transform(F.regexp_extract_all(terminated, F.lit(_NEXT_FIELD), 1), _unquoted)
-    split = with_computed(lines, "fields", F.when(terminated.rlike(_WHOLE_RECORD), fields))
+    split = with_computed(lines, "fields", _fields(F.col("line_text")))
     first = F.col("fields")[0]
     status = (
         F.when(F.col("line_text") == "", "blank")
-        .when(F.col("fields").isNull(), "malformed")
+        .when(length_or_zero("fields") != len(STOPS), "malformed")
         .when(first == "stop_id", "header")
-        .when(first.isNull(), "no_id")
+        .when(first == "", "no_id")
         .otherwise("ok")
     )
     usable = F.when(F.col("status") == "ok", F.col("fields"))
     return split.withColumn("status", status).select(
         *lines.columns,
         "status",
-        *(usable[index].alias(name) for index, name in enumerate(STOPS.fieldNames())),
+        *(non_empty(usable[index]).alias(name) for index, name in enumerate(STOPS.fieldNames())),
     )
 
 
+def _fields(line: Column) -> Column:
+    """A line's fields; null if it uses quotes and is not a well-formed registry record."""
+    terminated = F.concat(line, F.lit(","))
+    quoted = F.transform(F.regexp_extract_all(terminated, F.lit(_NEXT_FIELD), 1), _unquoted)
+    plain = F.when(~line.contains('"'), F.split(line, ","))
+    return plain.when(terminated.rlike(_WHOLE_RECORD), quoted)
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return non_empty(F.when(field.startswith('"'), inner).otherwise(field))
+    return F.when(field.startswith('"'), inner).otherwise(field)

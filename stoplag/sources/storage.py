@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -16,8 +17,9 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        as_given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._fs = as_given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(as_given)
 
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/{name}")
@@ -26,6 +28,10 @@ class SharedPath:
         """Whether anything is stored under the path."""
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The folder's visible entries; none if there is no such folder."""
         if not self.exists():
@@ -58,7 +64,7 @@ class SharedPath:
 
     def write_text(self, text: str) -> None:
         """Create a small file that appears complete or not at all."""
-        draft = SharedPath(self.spark, f"{self._path.getParent()}/_{uuid.uuid4().hex}")
+        draft = self._draft()
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
@@ -66,10 +72,24 @@ class SharedPath:
             stream.close()
         draft.move_to(self)
 
+    def write_once(self, write: Callable[[str], object]) -> None:
+        """Unless the folder exists, have ``write`` fill it, so that it appears only when whole."""
+        if not self.exists():
+            draft = self._draft()
+            write(draft.path)
+            draft.move_to(self)
+
+    def _draft(self) -> SharedPath:
+        return SharedPath(self.spark, f"{self._path.getParent()}/_{uuid.uuid4().hex}")
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside the shared folder that ``spark.checkpoint.dir`` names."""
-    return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path inside the shared folder that ``spark.checkpoint.dir`` names.
+
+    All such paths of one application have a common parent, so they can be expired together.
+    """
+    parent = f"{_shared_root(spark)}/stoplag-{spark.sparkContext.applicationId}"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -7,10 +7,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from stoplag.schemas import TABLES, narrow
-from stoplag.sources.storage import new_folder
+from stoplag.session import parallelism
+from stoplag.sources.storage import SharedPath, new_folder
 
 log = logging.getLogger(__name__)
 
+# The tables of undecoded text and bytes, which cost far more to parse than to move.
+_UNDECODED = ("feed_polls", "update_messages", "delay_frames")
+# Spark does not cut a scan into smaller pieces than this.
+_SMALLEST_SPLIT = 4 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table of that name, as one file or a folder of files."""
@@ -23,7 +29,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *fields: str) -> D
     Spark prunes plain columns by itself but not the fields of an exploded array, so jobs on feed
     snapshots name the fields they need.
     """
-    return spark.read.schema(narrow(TABLES[name], *fields)).parquet(table_path(data_dir, name))
+    rows = spark.read.schema(narrow(TABLES[name], *fields)).parquet(table_path(data_dir, name))
+    return share_out_decoding(rows, data_dir, name)
+
+
+def share_out_decoding(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Deal an undecoded table's rows to all cores, if it is too small for its scan to use them."""
+    if name not in _UNDECODED:
+        return rows
+    tasks = parallelism(rows.sparkSession)
+    splits = SharedPath(rows.sparkSession, table_path(data_dir, name)).size() / _SMALLEST_SPLIT
+    return rows.repartition(tasks) if splits < tasks / 2 else rows
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
@@ -42,8 +58,3 @@ def store(rows: DataFrame, path: str, *divided_by: str) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
     return store(rows, new_folder(rows.sparkSession, "intermediate"))
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of ``rows``, which for a table is that of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -35,7 +35,7 @@ class RecordFolder:
     """Records with their ``ts`` and any further columns, appended exactly once."""
 
     path: str
-    file_format: str = "json"
+    file_format: str = "parquet"
 
     def follow(self, spark: SparkSession) -> DataFrame:
         return follow_folder(spark, self.path, TOPIC_RECORD, self.file_format)
@@ -97,15 +97,25 @@ def broker_topic(location: str) -> KafkaTopic | None:
     return KafkaTopic(parts.netloc, parts.path.strip("/")) if parts.scheme == "kafka" else None
 
 
+def record_topic(location: str) -> Topic:
+    """The update or position topic at a location: on a broker, or else in that folder."""
+    return broker_topic(location) or RecordFolder(location)
+
+
+def result_topic(location: str) -> Topic:
+    """The result topic at a location: on a broker, or else in that folder."""
+    return broker_topic(location) or MessageFolder(location)
+
+
 def to_broker_rows(records: DataFrame) -> DataFrame:
-    """Records for the Kafka sink. It cannot set a record's timestamp, so ``ts`` goes in a header."""
+    """Records for the Kafka sink. It cannot set their timestamp, so ``ts`` goes in a header."""
     millis = F.unix_millis("ts").cast("string").cast("binary")
     header = F.struct(F.lit(_EVENT_TIME_HEADER).alias("key"), millis.alias("value"))
     return records.select(F.col("payload").alias("value"), F.array(header).alias("headers"))
 
 
 def from_broker_rows(rows: DataFrame) -> DataFrame:
-    """Records from the Kafka source, timed by their header if they have one, else their timestamp."""
+    """Records from the Kafka source, timed by their header if any, else by their timestamp."""
     header = F.get(F.filter("headers", lambda entry: entry["key"] == _EVENT_TIME_HEADER), 0)
     stated = F.timestamp_millis(to_integer(header["value"].cast("string"), "long"))
     return rows.select(
@@ -117,7 +127,7 @@ def from_broker_rows(rows: DataFrame) -> DataFrame:
 
 
 def follow_folder(
-    spark: SparkSession, path: str, schema: T.StructType, file_format: str = "parquet"
+    spark: SparkSession, path: str, schema: T.StructType, file_format: str = "parquet", **options
 ) -> DataFrame:
     """A stream of the rows in all files that are in a folder or land anywhere below it."""
-    return spark.readStream.load(path, file_format, schema, recursiveFileLookup=True)
+    return spark.readStream.load(path, file_format, schema, recursiveFileLookup=True, **options)

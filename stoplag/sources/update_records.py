@@ -52,14 +52,9 @@ def decode_update_records(records: DataFrame) -> DataFrame:
 
     The other statuses are ``empty`` and ``malformed``, for a payload that is no JSON object.
     """
-    status = (
-        F.when(F.col("read").isNotNull(), "ok")
-        .when(non_empty("payload").isNull(), "empty")
-        .otherwise("malformed")
-    )
     return with_json(records, "read", "payload", _PROCESSOR_VIEW).select(
         *records.columns,
-        status.alias("status"),
+        F.when(F.col("read").isNotNull(), "ok").otherwise(_rejection()).alias("status"),
         F.col("read.stopId").alias("stop_id"),
         "read.arrival",
         "read.departure",
@@ -73,8 +68,12 @@ def readable_updates(records: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records that cannot be decoded, with the ``reason``."""
-    rejected = decode_update_records(records).where(F.col("status") != "ok")
-    return rejected.select(*records.columns, F.col("status").alias("reason"))
+    rejected = with_json(records, "read", "payload", record()).where(F.col("read").isNull())
+    return rejected.select(*records.columns, _rejection().alias("reason"))
+
+
+def _rejection() -> Column:
+    return F.when(non_empty("payload").isNull(), "empty").otherwise("malformed")
 
 
 def _json_record(fields: list[ColumnOrName], schema: T.StructType) -> Column:

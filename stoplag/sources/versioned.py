@@ -39,7 +39,8 @@ class VersionedTable:
 
     def version(self) -> int | None:
         """The number of the newest version; None before the table is created."""
-        return max((int(name.removesuffix(".json")) for name in self._commits.names()), default=None)
+        numbers = (int(name.removesuffix(".json")) for name in self._commits.names())
+        return max(numbers, default=None)
 
     def last_change(self) -> str | None:
         """The ``change_id`` that the newest version was written with."""
@@ -90,14 +91,11 @@ class VersionedTable:
         combine: Callable[[DataFrame], DataFrame],
         change_id: str | None = None,
     ) -> int:
-        """Publish ``combine`` of the stored rows and ``changes``, and return the new version.
-
-        ``combine`` must give the same result if it is first applied to the changes alone.
-        """
+        """Publish ``combine`` of the stored rows and ``changes``, and return the new version."""
         self.create(changes.schema)
-        if not self.divided_by:
+        if not (self.divided_by and self._commit()["folders"]):
             return self.write(combine(self.read().unionByName(changes)), change_id)
-        changes = combine(changes).persist()
+        changes.persist()
         try:
             stored = self.read(parts=self.parts_of(changes))
             return self.write(combine(stored.unionByName(changes)), change_id)

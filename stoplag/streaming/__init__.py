@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
-A ``run_*`` function runs a job on a live source and resumes from its ``state`` folder. A function
+A ``run_*`` function runs a job on a given stream and resumes from its ``state`` folder. A function
 of ``(spark, data_dir)`` replays recorded tables through that same job and returns what it wrote.
 """

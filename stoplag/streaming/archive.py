@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stoplag.functions.times import HOUR, period_start, utc_date, utc_hour
 from stoplag.schemas import TABLES
 from stoplag.sources.storage import SharedPath
-from stoplag.sources.tables import read_table
 from stoplag.streaming.replay import Replay
 from stoplag.streaming.runtime import StreamRun
 
@@ -31,7 +30,7 @@ def add_to_archive(records: DataFrame, archive: str) -> None:
     hours = dated.select("date", "hour").distinct().collect()
     folders = [root / f"date={date}/hour={hour}" for date, hour in hours]
     held = spark.read.schema(_RECORDS).parquet(*(each.path for each in folders if each.exists()))
-    new = dated.distinct().join(held, _RECORD_ID, "left_anti").hint("rebalance", "date", "hour")
+    new = dated.dropDuplicates(_RECORD_ID).join(held, _RECORD_ID, "left_anti")
     # Tasks commit straight into the table. Files that a failed run had left waiting for a final
     # commit would be invisible to the check above, and then be published by the next one.
     writer = new.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
@@ -67,8 +66,6 @@ def archive_update_topic_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replay the recorded update topic into an hourly archive, and return what that holds."""
-    replay = Replay(spark, output, "archiver")
-    records = replay.stream("updates", read_table(spark, data_dir, "update_messages"), "msg_offset")
-    for _ in replay.deliveries():
-        run_archiver(records, replay.path("archive"), state=replay.state)
+    replay = Replay(spark, data_dir, output, "archiver")
+    run_archiver(replay.follow("update_messages"), replay.path("archive"), state=replay.state)
     return archive_contents(read_archive(spark, replay.path("archive")))

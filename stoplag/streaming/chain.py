@@ -1,75 +1,66 @@
-"""Producer, processor and board as one job: from trip snapshots to each stop's current result."""
+"""Producer, processor and dashboard as one job: from the trip feed to what the map shows."""
 
 from __future__ import annotations
 
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stoplag.functions.display import heat_weight
-from stoplag.operators.picking import first_per_key
-from stoplag.plans.decoding import update_records
-from stoplag.schemas import TABLES, narrow
-from stoplag.sources.result_messages import decode_result_messages
-from stoplag.sources.snapshots import read_trip_snapshots, timed
+from stoplag.plans.decoding import PUBLISHED_FIELDS, update_records
+from stoplag.schemas import TRIP_FEED, narrow
+from stoplag.sources.feed_protobuf import parse_feed
+from stoplag.sources.snapshots import timed, trip_fields
 from stoplag.sources.tables import read_table
-from stoplag.sources.topics import MessageFolder, RecordFolder, follow_folder
-from stoplag.sources.versioned import VersionedTable
-from stoplag.streaming.processor import result_records
-from stoplag.streaming.replay import Replay
+from stoplag.sources.topics import MessageFolder, RecordFolder
+from stoplag.streaming.dashboard import Dashboard
+from stoplag.streaming.processor import start_averaging
+from stoplag.streaming.producer import snapshots_of
+from stoplag.streaming.replay import Deliveries, Replay
 from stoplag.streaming.runtime import StreamRun
 
-_SNAPSHOTS = narrow(
-    TABLES["trip_snapshots"], "snapshot_id", "header.timestamp", "entity.trip_update.stop_time_update"
-)
-
-
-def newest_results(results: DataFrame) -> DataFrame:
-    """Each stop's newest result. Of those that repeated registry rows cause, the least name wins."""
-    newest = -F.unix_micros("window_start")
-    return first_per_key(results, ["stop_id"], newest, F.isnull("stop_name"), *results.columns)
-
 
 def run_chain(
-    spark: SparkSession,
-    source: str,
+    source: DataFrame,
     stops: DataFrame,
     folder: str,
     *,
     state: str,
+    encoding: str = "protobuf",
+    quarantine: str | None = None,
     interval: str | None = None,
 ) -> Counter[str]:
-    """Turn the snapshots landing in ``source`` into ``updates``, ``results`` and a ``board``.
+    """Turn a stream of trip polls or snapshots into ``updates``, ``results`` and a ``dashboard``.
 
     The stages share nothing but these outputs in ``folder``, and each has its own checkpoint, so
     each resumes on its own.
     """
-    updates = RecordFolder(f"{folder}/updates", "parquet")
-    results = MessageFolder(f"{folder}/results")
-    with StreamRun(spark, state, interval) as run:
-        snapshots = timed(follow_folder(spark, source, _SNAPSHOTS))
-        run.start("updates", updates.writer(update_records(snapshots, "snapshot_id")))
+    spark = source.sparkSession
+    updates, results = RecordFolder(f"{folder}/updates"), MessageFolder(f"{folder}/results")
+    with StreamRun(spark, state, interval, quarantine) as run:
+        snapshots = snapshots_of(run, source, encoding, TRIP_FEED, *PUBLISHED_FIELDS)
+        run.start("updates", updates.writer(update_records(timed(snapshots))))
         run.next_stage()
-        run.start("results", results.writer(result_records(updates.follow(spark), stops)))
+        start_averaging(run, updates.follow(spark), stops, results)
         run.next_stage()
-        messages = decode_result_messages(results.follow(spark)).drop("payload")
-        run.upsert("board", messages, VersionedTable(spark, f"{folder}/board"), newest_results)
+        Dashboard(spark, f"{folder}/dashboard").follow(run, results.follow(spark))
     return run.counts
 
 
+def _replay_chain(replay: Replay, feed: Deliveries) -> dict[str, DataFrame]:
+    stops, folder = read_table(replay.spark, replay.data_dir, "stops"), replay.path("stages")
+    for _ in feed.numbers:
+        run_chain(feed.stream, stops, folder, state=replay.state, quarantine=replay.quarantine)
+    return Dashboard(replay.spark, f"{folder}/dashboard").read()
+
+
 def feed_to_dashboard_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replay the trip snapshots through all three stages, and return each stop's heat weight."""
-    replay = Replay(spark, output, "chain")
-    snapshots = read_trip_snapshots(spark, data_dir, "stop_time_update")
-    replay.stream("snapshots", snapshots, "header.timestamp")
-    stops, folder = read_table(spark, data_dir, "stops"), replay.path("stages")
-    for _ in replay.deliveries():
-        run_chain(spark, replay.landing("snapshots"), stops, folder, state=replay.state)
-    board = VersionedTable(spark, f"{folder}/board").read()
-    return board.select(
+    replay = Replay(spark, data_dir, output, "chain")
+    feed = replay.in_order("trip_snapshots", "header.timestamp", trip_fields("stop_time_update"))
+    return _replay_chain(replay, feed)["board"].select(
         "stop_id",
         "stop_name",
         "window_start",
@@ -78,3 +69,13 @@ def feed_to_dashboard_stream(
         "avg_arrival_delay",
         heat_weight("avg_arrival_delay").alias("weight"),
     )
+
+
+def binary_feed_top_stops_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Replay the binary polls through all three stages, and return the ten most delayed stops."""
+    replay = Replay(spark, data_dir, output, "chain")
+    made_at = parse_feed("body_protobuf", narrow(TRIP_FEED, "header.timestamp")).header.timestamp
+    fields = ["poll_id", "feed_name", "fetched_at", "body_protobuf"]
+    return _replay_chain(replay, replay.in_order("feed_polls", made_at, fields))["top_stops"]

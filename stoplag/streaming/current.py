@@ -6,8 +6,6 @@ batched, so none needs a watermark, and a snapshot that comes half an hour late
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,25 +19,41 @@ from stoplag.sources.snapshots import (
     CALL,
     REPORT_ORDER,
     UPDATE_ORDER,
+    alert_fields,
     call_updates,
-    read_alert_snapshots,
-    read_trip_snapshots,
-    read_vehicle_snapshots,
     timed,
+    trip_fields,
+    vehicle_fields,
     vehicle_reports,
 )
 from stoplag.sources.versioned import VersionedTable
 from stoplag.streaming.replay import Replay
 from stoplag.streaming.runtime import StreamRun
 
+# What each of the three jobs reads of its snapshots.
+CALL_FIELDS = trip_fields(
+    "trip.trip_id",
+    "trip.start_date",
+    "stop_time_update.stop_sequence",
+    "stop_time_update.stop_id",
+    "stop_time_update.arrival.delay",
+    "stop_time_update.departure.delay",
+    "stop_time_update.schedule_relationship",
+)
+VEHICLE_FIELDS = vehicle_fields(
+    "vehicle.id", "timestamp", "position", "trip.trip_id", "occupancy_status"
+)
+ALERT_FIELDS = alert_fields("cause", "effect", "active_period", "informed_entity")
+
 
 def call_reports(snapshots: DataFrame) -> DataFrame:
     """Every stop update that names its call, as a row of the call table."""
+    relationship = F.coalesce("update.schedule_relationship", F.lit("SCHEDULED"))
     prediction = F.struct(
         "update.stop_id",
         F.col("update.arrival.delay").alias("arrival_delay"),
         F.col("update.departure.delay").alias("departure_delay"),
-        F.coalesce("update.schedule_relationship", F.lit("SCHEDULED")).alias("schedule_relationship"),
+        relationship.alias("schedule_relationship"),
     )
     return call_updates(snapshots).select(
         F.zeroifnull(service_day("start_date")).alias("service_day"),
@@ -124,11 +138,12 @@ def read_vehicle_table(spark: SparkSession, table: str) -> DataFrame:
 
 def alert_events(snapshots: DataFrame) -> DataFrame:
     """The changes to single alerts, and a row without ``alert_id`` for each clearing of a feed."""
-    clearings = timed(snapshots).where(is_full_snapshot())
-    return alert_changes(snapshots).unionByName(
-        clearings.select("feed_name", F.col("header.timestamp").alias("header_time"), "snapshot_id"),
-        allowMissingColumns=True,
+    clearings = (
+        timed(snapshots)
+        .where(is_full_snapshot())
+        .select("feed_name", F.col("header.timestamp").alias("header_time"), "snapshot_id")
     )
+    return alert_changes(snapshots).unionByName(clearings, allowMissingColumns=True)
 
 
 def surviving_events(events: DataFrame) -> DataFrame:
@@ -151,8 +166,9 @@ def run_alert_table(
 ) -> None:
     """Keep every feed's current alerts, from a mix of full and differential snapshots."""
     spark = snapshots.sparkSession
+    alerts = VersionedTable(spark, table)
     with StreamRun(spark, state, interval) as run:
-        run.upsert("alerts", alert_events(snapshots), VersionedTable(spark, table), surviving_events)
+        run.upsert("alerts", alert_events(snapshots), alerts, surviving_events)
 
 
 def read_alert_table(spark: SparkSession, table: str) -> DataFrame:
@@ -168,43 +184,29 @@ def read_alert_table(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def _replay_as_fetched(recording: DataFrame, output: str | None, job: Callable) -> str:
-    replay = Replay(recording.sparkSession, output, "current")
-    snapshots = replay.stream("snapshots", recording, "fetched_at")
-    for _ in replay.deliveries():
-        job(snapshots, replay.path("table"), state=replay.state)
-    return replay.path("table")
-
-
 def latest_call_predictions_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replay the trip snapshots into one stored row per call, holding its newest prediction."""
-    snapshots = read_trip_snapshots(
-        spark,
-        data_dir,
-        "trip.trip_id",
-        "trip.start_date",
-        "stop_time_update.stop_sequence",
-        "stop_time_update.stop_id",
-        "stop_time_update.arrival.delay",
-        "stop_time_update.departure.delay",
-        "stop_time_update.schedule_relationship",
-    )
-    return read_call_table(spark, _replay_as_fetched(snapshots, output, run_call_table))
+    replay = Replay(spark, data_dir, output, "calls")
+    snapshots, table = replay.follow("trip_snapshots", CALL_FIELDS), replay.path("table")
+    run_call_table(snapshots, table, state=replay.state)
+    return read_call_table(spark, table)
 
 
 def latest_vehicle_positions_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replay the vehicle snapshots into a stored table of last known positions."""
-    fields = ("vehicle.id", "timestamp", "position", "trip.trip_id", "occupancy_status")
-    snapshots = read_vehicle_snapshots(spark, data_dir, *fields)
-    return read_vehicle_table(spark, _replay_as_fetched(snapshots, output, run_vehicle_table))
+    replay = Replay(spark, data_dir, output, "vehicles")
+    snapshots, table = replay.follow("vehicle_snapshots", VEHICLE_FIELDS), replay.path("table")
+    run_vehicle_table(snapshots, table, state=replay.state)
+    return read_vehicle_table(spark, table)
 
 
 def alert_state_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the alert snapshots into a stored table of each feed's current alerts."""
-    fields = ("cause", "effect", "active_period", "informed_entity")
-    snapshots = read_alert_snapshots(spark, data_dir, *fields)
-    return read_alert_table(spark, _replay_as_fetched(snapshots, output, run_alert_table))
+    replay = Replay(spark, data_dir, output, "alerts")
+    snapshots, table = replay.follow("alert_snapshots", ALERT_FIELDS), replay.path("table")
+    run_alert_table(snapshots, table, state=replay.state)
+    return read_alert_table(spark, table)

@@ -1,4 +1,4 @@
-"""The consumer: keeps the board current as result frames arrive, and the views drawn from it."""
+"""The consumer: keeps the board current as results arrive, and the views drawn from it."""
 
 from __future__ import annotations
 
@@ -9,17 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stoplag.functions.display import DEFAULT_MAX_INTENSITY, check_max_intensity, heat_weight
 from stoplag.plans.board import (
-    board_entries,
     caption,
+    frame_entries,
     latest_frame_wins,
     latest_window_wins,
     most_delayed,
+    newest_result_wins,
+    topic_entries,
 )
 from stoplag.plans.heat import weighted_points, with_point
-from stoplag.schemas import TABLES
-from stoplag.sources.result_messages import decode_frames, frame_messages, skipped_frames
-from stoplag.sources.tables import read_table
-from stoplag.sources.topics import follow_folder
+from stoplag.sources.result_messages import skipped_frames
 from stoplag.sources.versioned import VersionedTable
 from stoplag.streaming.replay import Replay
 from stoplag.streaming.runtime import StreamRun
@@ -31,7 +30,8 @@ class Dashboard:
     """A stored board with three views of it: ``heat_points``, ``top_stops`` and ``summary``.
 
     A view is stored under the version number of the board it shows. The summary is written last, so
-    its newest version exists for all of them, and that is the one readers get.
+    its newest version exists for all of them, and that is the one readers get. Until there is one,
+    they get the views of the empty board.
     """
 
     def __init__(
@@ -46,12 +46,15 @@ class Dashboard:
         self._tables = {
             name: VersionedTable(spark, f"{folder}/{name}") for name in ("board", *self._views)
         }
-        self.board = self._tables["board"]
+
+    def follow(self, run: StreamRun, source: DataFrame) -> None:
+        """Start keeping the board, and refreshing the views after every batch."""
+        _start_board(run, source, self._tables["board"], then=self.refresh)
 
     def refresh(self) -> None:
         """Bring the views up to the board's newest version. Views that show it are left alone."""
-        version = self.board.version()
-        board = self.board.read(version)
+        version = self._tables["board"].version()
+        board = self._tables["board"].read(version)
         for name, view in self._views.items():
             if self._tables[name].version() != version:
                 self._tables[name].write(view(board), version=version)
@@ -59,12 +62,14 @@ class Dashboard:
     def read(self) -> dict[str, DataFrame]:
         """The ``board`` and its views, all of one version."""
         version = self._tables["summary"].version()
+        if version is None:
+            board = self._tables["board"].read(version=0)
+            return {"board": board} | {name: view(board) for name, view in self._views.items()}
         return {name: table.read(version) for name, table in self._tables.items()}
 
 
 def run_board(
-    spark: SparkSession,
-    source: str,
+    source: DataFrame,
     board: str,
     *,
     state: str,
@@ -72,19 +77,18 @@ def run_board(
     quarantine: str | None = None,
     interval: str | None = None,
 ) -> Counter[str]:
-    """Keep one row per stop in the table ``board``, from the frames that land in ``source``.
+    """Keep one row per stop in the table ``board``; return what was set aside.
 
-    Skipped frames go to ``quarantine``, by default ``rejected`` in the state folder.
+    ``source`` is a stream of frames, between whose messages ``precedence`` decides, or of the
+    result topic's own records, of which the newest window wins.
     """
-    with StreamRun(spark, state, interval) as run:
-        entries = _follow_frames(run, source, quarantine or f"{state}/rejected")
-        run.upsert("board", entries, VersionedTable(spark, board), PRECEDENCES[precedence])
+    with StreamRun(source.sparkSession, state, interval, quarantine) as run:
+        _start_board(run, source, VersionedTable(run.spark, board), precedence)
     return run.counts
 
 
 def run_dashboard(
-    spark: SparkSession,
-    source: str,
+    source: DataFrame,
     folder: str,
     *,
     state: str,
@@ -93,50 +97,52 @@ def run_dashboard(
     interval: str | None = None,
 ) -> Counter[str]:
     """Like :func:`run_board`, but keep a whole :class:`Dashboard` in ``folder``."""
-    dashboard = Dashboard(spark, folder, max_intensity)
-    with StreamRun(spark, state, interval) as run:
-        entries = _follow_frames(run, source, quarantine or f"{state}/rejected")
-        run.upsert("board", entries, dashboard.board, latest_frame_wins, then=dashboard.refresh)
-    # Without any frame there was no batch, and the views of the empty board are still due.
-    dashboard.refresh()
+    with StreamRun(source.sparkSession, state, interval, quarantine) as run:
+        Dashboard(run.spark, folder, max_intensity).follow(run, source)
     return run.counts
 
 
-def _follow_frames(run: StreamRun, source: str, quarantine: str) -> DataFrame:
-    decoded = decode_frames(follow_folder(run.spark, source, TABLES["delay_frames"]))
-    run.quarantine(skipped_frames(decoded), quarantine)
-    return board_entries(frame_messages(decoded))
-
-
-def _replay_frames(
-    spark: SparkSession, data_dir: str, output: str | None, job: Callable, **settings: str
-) -> str:
-    replay = Replay(spark, output, "consumer")
-    replay.stream("frames", read_table(spark, data_dir, "delay_frames"), "frame_id")
-    source, target = replay.landing("frames"), replay.path("current")
-    for _ in replay.deliveries():
-        job(spark, source, target, state=replay.state, quarantine=replay.path("quarantine"), **settings)
+def _start_board(
+    run: StreamRun,
+    source: DataFrame,
+    board: VersionedTable,
+    precedence: str = "latest-frame",
+    then: Callable[[], None] | None = None,
+) -> None:
+    if "frame_id" in source.columns:
+        run.upsert("board", frame_entries(source), board, PRECEDENCES[precedence], then)
+        run.set_aside(skipped_frames(source))
+    else:
+        run.upsert("board", topic_entries(source), board, newest_result_wins, then)
+
+
+def _replay_frames(replay: Replay, job: Callable, **settings: str) -> str:
+    frames, target = replay.follow("delay_frames"), replay.path("current")
+    job(frames, target, state=replay.state, quarantine=replay.quarantine, **settings)
     return target
 
 
 def stop_board_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the recorded frames into a stored board, on which the latest frame always wins."""
-    return VersionedTable(spark, _replay_frames(spark, data_dir, output, run_board)).read()
+    replay = Replay(spark, data_dir, output, "board")
+    return VersionedTable(spark, _replay_frames(replay, run_board)).read()
 
 
 def latest_window_upsert_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replay the recorded frames into a stored board that keeps each stop's newest window."""
-    board = _replay_frames(spark, data_dir, output, run_board, precedence="latest-window")
+    replay = Replay(spark, data_dir, output, "board")
+    board = _replay_frames(replay, run_board, precedence="latest-window")
     return VersionedTable(spark, board).read()
 
 
 def dashboard_refresh_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Replay the recorded frames into a dashboard, and return its last refresh, one row per stop."""
-    shown = Dashboard(spark, _replay_frames(spark, data_dir, output, run_dashboard)).read()
+    """Replay the recorded frames into a dashboard, and return its last refresh, stop by stop."""
+    replay = Replay(spark, data_dir, output, "dashboard")
+    shown = Dashboard(spark, _replay_frames(replay, run_dashboard)).read()
     return (
         shown["board"]
         .join(shown["heat_points"].select("stop_id", "lat", "lon"), "stop_id", "left")

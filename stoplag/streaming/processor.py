@@ -1,20 +1,28 @@
-"""The processor: from the update topic to average delays per stop, emitted as each window closes."""
+"""The processor: from the update topic to average delays per stop, emitted as windows close."""
 
 from __future__ import annotations
 
 import json
 from collections import Counter
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stoplag.functions.times import HOUR, period_number
-from stoplag.plans.delays import LATENESS, WINDOW, stop_delays, window_averages, with_delays
+from stoplag.plans.delays import (
+    LATENESS,
+    STOP_DETAILS,
+    WINDOW,
+    stop_delays,
+    window_averages,
+    with_delays,
+)
 from stoplag.sources.result_messages import decode_result_messages, result_message
 from stoplag.sources.stops_csv import read_stops_csv, write_stops_csv
 from stoplag.sources.storage import SharedPath
 from stoplag.sources.tables import read_table
-from stoplag.sources.topics import MessageFolder, RecordFolder, Topic
+from stoplag.sources.topics import MessageFolder, Topic
 from stoplag.sources.update_records import readable_updates, rejected_records
 from stoplag.streaming.replay import Replay
 from stoplag.streaming.runtime import StreamRun, run_appending
@@ -31,33 +39,23 @@ def watermarked(updates: DataFrame, lateness: str = LATENESS) -> DataFrame:
     return updates.withWatermark("ts", lateness).withColumn("stop_id", stop_id)
 
 
-def result_records(
-    records: DataFrame, stops: DataFrame, window: str = WINDOW, lateness: str = LATENESS
-) -> DataFrame:
-    """The result topic's records for a stream of update records."""
-    results = stop_delays(watermarked(readable_updates(records), lateness), stops, window)
-    return results.select(F.col("window_end").alias("ts"), result_message().alias("payload"))
-
-
-def start_processor(
+def start_averaging(
     run: StreamRun,
-    source: Topic,
-    stops_file: str,
+    records: DataFrame,
+    stops: DataFrame,
     sink: Topic,
-    quarantine: str,
     window: str = WINDOW,
     lateness: str = LATENESS,
 ) -> None:
-    """Start the processor's queries as part of ``run``."""
-    records = source.follow(run.spark)
-    stops = read_stops_csv(run.spark, stops_file)
-    run.start("results", sink.writer(result_records(records, stops, window, lateness)))
-    run.quarantine(rejected_records(records), quarantine)
+    """Start publishing the stop delays of a stream of update records. The stops are read once."""
+    updates = watermarked(readable_updates(records), lateness)
+    results = stop_delays(updates, run.hold(stops.select(*STOP_DETAILS)), window)
+    published = results.select(F.col("window_end").alias("ts"), result_message().alias("payload"))
+    run.start("results", sink.writer(published))
 
 
 def run_processor(
-    spark: SparkSession,
-    source: Topic,
+    source: DataFrame,
     stops_file: str,
     sink: Topic,
     *,
@@ -67,33 +65,29 @@ def run_processor(
     quarantine: str | None = None,
     interval: str | None = None,
 ) -> Counter[str]:
-    """Average the updates of ``source`` into ``sink``; return what was set aside.
-
-    Unreadable records go to ``quarantine``, by default ``rejected`` in the state folder.
-    """
-    with StreamRun(spark, state, interval) as run:
-        quarantine = quarantine or f"{state}/rejected"
-        start_processor(run, source, stops_file, sink, quarantine, window, lateness)
+    """Average a stream of update records into ``sink``; return what was set aside."""
+    spark = source.sparkSession
+    with StreamRun(spark, state, interval, quarantine) as run:
+        run.set_aside(rejected_records(source))
+        start_averaging(run, source, read_stops_csv(spark, stops_file), sink, window, lateness)
     return run.counts
 
 
-def _recorded_topics(replay: Replay, data_dir: str) -> tuple[RecordFolder, str, MessageFolder]:
-    """The processor's source, stops file and sink for a replay of the recorded update topic."""
-    replay.stream("updates", read_table(replay.spark, data_dir, "update_messages"), "ts")
-    stops_file = write_stops_csv(read_table(replay.spark, data_dir, "stops"), replay.path("stops"))
-    source = RecordFolder(replay.landing("updates"), "parquet")
-    return source, stops_file, MessageFolder(replay.path("results"))
+def _stops_file(replay: Replay) -> str:
+    """The recorded registry as the CSV file that the processor takes."""
+    stops = read_table(replay.spark, replay.data_dir, "stops")
+    SharedPath(replay.spark, replay.path("stops")).write_once(partial(write_stops_csv, stops))
+    return replay.path("stops")
 
 
 def stop_delays_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the recorded update topic through the processor, and return its results."""
-    replay = Replay(spark, output, "processor")
-    source, stops_file, sink = _recorded_topics(replay, data_dir)
-    for _ in replay.deliveries():
-        run_processor(
-            spark, source, stops_file, sink, state=replay.state, quarantine=replay.path("quarantine")
-        )
-    return decode_result_messages(sink.read(spark)).drop("payload")
+    replay = Replay(spark, data_dir, output, "processor")
+    records, deliveries = replay.in_order("update_messages", "ts")
+    stops_file, sink = _stops_file(replay), MessageFolder(replay.path("results"))
+    for _ in deliveries:
+        run_processor(records, stops_file, sink, state=replay.state, quarantine=replay.quarantine)
+    return decode_result_messages(sink.read(spark))
 
 
 def stop_delays_live_topics(
@@ -104,14 +98,16 @@ def stop_delays_live_topics(
     The topics here are folders. Given a :class:`~stoplag.sources.topics.KafkaTopic` for each and an
     interval, :func:`run_processor` runs the same queries against a broker.
     """
-    replay = Replay(spark, output, "processor")
-    source, stops_file, sink = _recorded_topics(replay, data_dir)
-    with StreamRun(spark, replay.state, interval="0 seconds") as run:
-        start_processor(run, source, stops_file, sink, replay.path("quarantine"))
-        for _ in replay.deliveries():
+    replay = Replay(spark, data_dir, output, "processor")
+    records, deliveries = replay.in_order("update_messages", "ts", at_least=2)
+    sink = MessageFolder(replay.path("results"))
+    with StreamRun(spark, replay.state, "0 seconds", replay.quarantine) as run:
+        run.set_aside(rejected_records(records))
+        start_averaging(run, records, read_table(spark, data_dir, "stops"), sink)
+        for _ in deliveries:
             run.catch_up()
         run.stop()
-    return decode_result_messages(sink.read(spark)).drop("payload")
+    return decode_result_messages(sink.read(spark))
 
 
 def stop_delays_restart_stream(
@@ -122,15 +118,17 @@ def stop_delays_restart_stream(
     Open windows carry over from one run to the next. Updates for a window that an earlier run has
     emitted are dropped, and each run notes that under ``late_drops``.
     """
-    replay = Replay(spark, output, "hourly-processor")
-    recording = read_table(
-        spark, data_dir, "stop_updates", "stop_id", "arrival", "departure", "ts", "received_at"
+    replay = Replay(spark, data_dir, output, "hourly-processor")
+    updates, hours = replay.in_deliveries(
+        "stop_updates",
+        lambda rows: rows.withColumn("delivery", period_number("received_at", HOUR)),
+        ["stop_id", "arrival", "departure", "ts", "received_at"],
     )
-    updates = replay.stream_by("updates", recording, period_number("received_at", HOUR))
     names = read_table(spark, data_dir, "stops", "stop_id", "stop_name")
     results = names.join(window_averages(with_delays(watermarked(updates))), "stop_id")
-    for hour in replay.deliveries():
+    for hour in hours:
         counts = run_appending(results, replay.path("results"), state=replay.state)
-        report = {"received_from": hour * HOUR, "late_drops": counts["late_drops"]}
-        SharedPath(spark, replay.path(f"late_drops/{hour}.json")).write_text(json.dumps(report))
+        figures = {"received_from": hour * HOUR, "late_drops": counts["late_drops"]}
+        if not (report := SharedPath(spark, replay.path(f"late_drops/{hour}.json"))).exists():
+            report.write_text(json.dumps(figures))
     return spark.read.schema(results.schema).parquet(replay.path("results"))

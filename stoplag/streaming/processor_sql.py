@@ -1,19 +1,11 @@
 """The results of :mod:`stoplag.streaming.processor` as DuckDB SQL."""
 
 from stoplag.functions.expressions_sql import instant, period, posix
-from stoplag.sources.inputs_sql import TOPIC_RECORDS, UPDATES
+from stoplag.plans.delays_sql import TOPIC_STOP_DELAYS
+from stoplag.sources.inputs_sql import UPDATES
 
 CLOSED_STOP_DELAYS = f"""
-WITH {TOPIC_RECORDS}, accepted AS (SELECT * FROM records WHERE body IS NOT NULL)
-SELECT stop_id, stop_name, stop_lat, stop_lon, location_type, vehicle_type,
-       avg_departure_delay, avg_arrival_delay,
-       {instant("win")} AS window_start, {instant("win + 30")} AS window_end
-FROM (
-    SELECT stop_id, win,
-           avg(departure_delay) AS avg_departure_delay, avg(arrival_delay) AS avg_arrival_delay
-    FROM accepted GROUP BY ALL
-) JOIN stops USING (stop_id)
-WHERE win + 30 + 20 <= (SELECT max(sec) FROM accepted)
+{TOPIC_STOP_DELAYS} WHERE win + 30 + 20 <= (SELECT max(sec) FROM records WHERE body IS NOT NULL)
 """
 
 STOP_DELAYS_RESTART = f"""

@@ -8,15 +8,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stoplag.functions.times import from_posix
-from stoplag.plans.decoding import poll_records, read_published_updates
-from stoplag.schemas import INSTANT, INT, LONG, TABLES, TEXT, record
-from stoplag.sources.feed_json import decode_json_polls
-from stoplag.sources.feed_protobuf import decode_protobuf_polls
+from stoplag.plans.decoding import PUBLISHED_FIELDS, read_published_updates, update_records
+from stoplag.schemas import INSTANT, INT, LONG, TEXT, TRIP_FEED, VEHICLE_FEED, record
+from stoplag.sources.polls import accepted_snapshots, decode_polls, rejected_polls
 from stoplag.sources.snapshots import header_time_or_epoch, vehicle_reports
-from stoplag.sources.tables import read_table
-from stoplag.sources.topics import RecordFolder, Topic, follow_folder
+from stoplag.sources.topics import RecordFolder, record_topic
 from stoplag.sources.update_records import POSITION_RECORD, position_record
 from stoplag.streaming.replay import Replay
 from stoplag.streaming.runtime import StreamRun
@@ -50,68 +49,81 @@ def position_records(snapshots: DataFrame) -> DataFrame:
 
 
 class Feed(NamedTuple):
-    """A kind of source: the table its files follow, their decoder if any, and their records."""
+    """A kind of source: its ``message``, and the ``records`` made from ``fields`` of it."""
 
-    table: str
-    decode: Callable[[DataFrame], DataFrame] | None
+    message: T.StructType
     records: Callable[[DataFrame], DataFrame]
+    fields: tuple[str, ...] = ()
 
 
 FEEDS = {
-    "trip-updates": Feed("feed_polls", decode_json_polls, poll_records),
-    "trip-updates-protobuf": Feed("feed_polls", decode_protobuf_polls, poll_records),
-    "vehicle-positions": Feed("vehicle_snapshots", None, position_records),
+    "trip-updates": Feed(TRIP_FEED, update_records, PUBLISHED_FIELDS),
+    "vehicle-positions": Feed(VEHICLE_FEED, position_records),
 }
 
 
+def snapshots_of(
+    run: StreamRun, source: DataFrame, encoding: str, message: T.StructType, *fields: str
+) -> DataFrame:
+    """A stream of snapshots as it is, or one of polls decoded, with the rejected ones set aside."""
+    if "entity" in source.columns:
+        return source
+    decoded = decode_polls(source, encoding, message, *fields)
+    run.set_aside(rejected_polls(decoded))
+    return accepted_snapshots(decoded)
+
+
 def run_producer(
-    spark: SparkSession,
-    source: str,
-    sink: Topic,
+    source: DataFrame,
+    sink: str,
     *,
     state: str,
     feed: str = "trip-updates",
+    encoding: str = "protobuf",
     quarantine: str | None = None,
     interval: str | None = POLL_INTERVAL,
 ) -> Counter[str]:
-    """Publish the ``feed`` that lands in the ``source`` folder; return what was set aside.
+    """Publish a stream of polls or snapshots; return what was set aside.
 
-    Rejected polls go to ``quarantine``, by default ``rejected`` in the state folder.
+    ``feed`` chooses how the source is read and names the topic inside ``sink``, which is a folder
+    or ``kafka://host:port``.
     """
-    table, decode, records = FEEDS[feed]
-    landed = follow_folder(spark, source, TABLES[table])
-    with StreamRun(spark, state, interval) as run:
-        if decode:
-            landed = decode(landed)
-            rejected = landed.where(F.col("reason").isNotNull()).drop("feed")
-            run.quarantine(rejected, quarantine or f"{state}/rejected")
-        run.start("records", sink.writer(records(landed)))
+    message, records, fields = FEEDS[feed]
+    with StreamRun(source.sparkSession, state, interval, quarantine) as run:
+        snapshots = snapshots_of(run, source, encoding, message, *fields)
+        run.start("records", record_topic(f"{sink}/{feed}").writer(records(snapshots)))
     return run.counts
 
 
-def _replay_feed(recording: DataFrame, feed: str, output: str | None) -> RecordFolder:
-    replay = Replay(recording.sparkSession, output, "producer")
-    replay.stream("feed", recording, "fetched_at")
-    sink = RecordFolder(replay.path(feed))
-    for _ in replay.deliveries():
-        run_producer(
-            replay.spark,
-            replay.landing("feed"),
-            sink,
-            state=replay.state,
-            feed=feed,
-            quarantine=replay.path("quarantine"),
-            interval=None,
-        )
-    return sink
+def run_decoder(
+    polls: DataFrame,
+    table: str,
+    *,
+    state: str,
+    message: T.StructType = TRIP_FEED,
+    encoding: str = "protobuf",
+    quarantine: str | None = None,
+    interval: str | None = POLL_INTERVAL,
+) -> Counter[str]:
+    """Append a stream of polls to a table of snapshots; return what was set aside."""
+    with StreamRun(polls.sparkSession, state, interval, quarantine) as run:
+        run.append("snapshots", snapshots_of(run, polls, encoding, message), table)
+    return run.counts
+
+
+def _replay_feed(replay: Replay, source: DataFrame, feed: str) -> RecordFolder:
+    settings = {"feed": feed, "encoding": "json", "quarantine": replay.quarantine}
+    run_producer(source, replay.path("topics"), state=replay.state, interval=None, **settings)
+    return RecordFolder(replay.path(f"topics/{feed}"))
 
 
 def publish_stop_updates_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replay the JSON feed polls through the producer, and return the stop updates it published."""
-    polls = read_table(spark, data_dir, "feed_polls").where(F.col("body_json").isNotNull())
-    published = read_published_updates(spark, _replay_feed(polls, "trip-updates", output))
+    replay = Replay(spark, data_dir, output, "producer")
+    polls = replay.follow("feed_polls").drop("body_protobuf")
+    published = read_published_updates(spark, _replay_feed(replay, polls, "trip-updates"))
     return published.drop("arrival_time", "departure_time")
 
 
@@ -119,8 +131,9 @@ def publish_vehicle_positions_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replay the vehicle snapshots through the producer, and return the positions it published."""
-    snapshots = read_table(spark, data_dir, "vehicle_snapshots")
-    records = _replay_feed(snapshots, "vehicle-positions", output).read(spark, _PUBLISHED_POSITIONS)
+    replay = Replay(spark, data_dir, output, "producer")
+    topic = _replay_feed(replay, replay.follow("vehicle_snapshots"), "vehicle-positions")
+    records = topic.read(spark, _PUBLISHED_POSITIONS)
     return records.withColumn("read", F.from_json("payload", POSITION_RECORD)).select(
         "snapshot_id",
         "entity_pos",

@@ -3,90 +3,120 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stoplag.functions.common import ColumnOrName, column
+from stoplag.schemas import TABLES, narrow
+from stoplag.session import parallelism
 from stoplag.sources.storage import SharedPath
-from stoplag.sources.tables import estimated_bytes, output_folder
+from stoplag.sources.tables import output_folder, read_table, share_out_decoding, table_path
 from stoplag.sources.topics import follow_folder
 from stoplag.streaming.runtime import run_appending
 
-_DELIVERY_BYTES_PER_CORE = 64 * 2**20
-_MIN_DELIVERIES = 2
+# The setting for how many stored bytes a replay hands a job at a time, and its default per task.
+BATCH_BYTES = "spark.stoplag.replay.batchBytes"
+_BYTES_PER_TASK = 32 * 2**20
+
+
+class Deliveries(NamedTuple):
+    """A ``stream``, and the ``numbers`` of its deliveries. Drawing a number lands that delivery."""
+
+    stream: DataFrame
+    numbers: Iterable[int]
 
 
 class Replay:
-    """Lands recordings, unchanged, in the folders that a job follows, one delivery at a time.
+    """Hands recorded tables, unchanged, to a job whose outputs and state lie in one folder.
 
-    A delivery is the unit of work between two restarts of the job. Its size follows the cluster's,
-    which bounds the state that a job builds up before its watermark moves.
+    A replay that was interrupted continues when it is started again with the same ``output``.
     """
 
-    def __init__(self, spark: SparkSession, output: str | None, job: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, output: str | None, job: str) -> None:
         self.spark = spark
+        self.data_dir = data_dir
         self._root = SharedPath(spark, output_folder(spark, output, job))
+        self._pending, self._landed = self._root / "pending", self._root / "landed"
+        self._batch_bytes = int(
+            spark.conf.get(BATCH_BYTES, None) or parallelism(spark) * _BYTES_PER_TASK
+        )
         self.state = self.path("state")
+        self.quarantine = self.path("quarantine")
 
     def path(self, name: str) -> str:
         """A place for one of the job's outputs."""
         return f"{self._root.path}/{name}"
 
-    def landing(self, name: str) -> str:
-        """The folder in which the recording of that name lands as Parquet files."""
-        return self.path(f"landed/{name}")
-
-    def stream(self, name: str, recording: DataFrame, order: ColumnOrName) -> DataFrame:
-        """A recording as a stream that delivers it in ``order``."""
-        return self.stream_by(name, recording, even_deliveries(order, recording))
-
-    def stream_by(self, name: str, recording: DataFrame, delivery: Column) -> DataFrame:
-        """A recording as a stream, given the integer number of each row's ``delivery``."""
-        numbered = recording.withColumn("delivery", delivery)
-        numbered.write.parquet(self.path(f"pending/{name}"), partitionBy="delivery")
-        SharedPath(self.spark, self.landing(name)).make_folder()
-        return follow_folder(self.spark, self.landing(name), recording.schema)
-
-    def deliveries(self) -> Iterator[int]:
-        """Land the next delivery of all recordings and yield its number, at least once."""
-        pending = self._root / "pending"
-        waiting = {name: (pending / name).names() for name in pending.names()}
-        numbers = {int(part.partition("=")[2]) for parts in waiting.values() for part in parts}
-        for number in sorted(numbers) or [0]:
-            for name, parts in waiting.items():
-                if (part := f"delivery={number}") in parts:
-                    landed = SharedPath(self.spark, self.landing(name)) / str(number)
-                    (pending / name / part).move_to(landed)
+    def follow(self, table: str, fields: Sequence[str] = ()) -> DataFrame:
+        """A table as a stream of its own files, for a job that takes rows in any order."""
+        return self._in_place(table, fields, maxBytesPerTrigger=self._batch_bytes)
+
+    def in_order(
+        self, table: str, order: ColumnOrName, fields: Sequence[str] = (), at_least: int = 1
+    ) -> Deliveries:
+        """A table in consecutive ranges of ``order``, so that a job's watermark drops nothing.
+
+        The size of a delivery bounds the state that the job builds up before its watermark moves.
+        A table that fits into one is read where it is, because a batch has no late rows.
+        """
+        size = SharedPath(self.spark, table_path(self.data_dir, table)).size()
+        count = max(at_least, math.ceil(size / self._batch_bytes))
+        begun_in_place = SharedPath(self.spark, self.state).exists()
+        if not self._pending.exists() and (count == 1 or begun_in_place):
+            return Deliveries(self._in_place(table, fields), [0])
+        return self.in_deliveries(table, lambda rows: _in_ranges(rows, order, count), fields)
+
+    def in_deliveries(
+        self, table: str, assign: Callable[[DataFrame], DataFrame], fields: Sequence[str] = ()
+    ) -> Deliveries:
+        """A table in deliveries, given a function that adds each row's ``delivery`` number.
+
+        The fields that the job needs are copied once, without a shuffle.
+        """
+        rows = read_table(self.spark, self.data_dir, table, *fields)
+        self._pending.write_once(
+            lambda path: assign(rows).write.parquet(path, partitionBy="delivery")
+        )
+        self._landed.make_folder()
+        return Deliveries(follow_folder(self.spark, self._landed.path, rows.schema), self._land())
+
+    def append(
+        self, deliveries: Deliveries, transform: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Run a job that appends ``transform`` of the deliveries, and return what it wrote."""
+        results = transform(deliveries.stream)
+        for _ in deliveries.numbers:
+            run_appending(results, self.path("results"), state=self.state)
+        return self.spark.read.schema(results.schema).parquet(self.path("results"))
+
+    def _in_place(self, table: str, fields: Sequence[str], **options) -> DataFrame:
+        path, schema = table_path(self.data_dir, table), narrow(TABLES[table], *fields)
+        rows = follow_folder(self.spark, path, schema, **options)
+        return share_out_decoding(rows, self.data_dir, table)
+
+    def _land(self) -> Iterator[int]:
+        landed = [int(name) for name in self._landed.names()]
+        waiting = sorted(int(name.removeprefix("delivery=")) for name in self._pending.names())
+        if landed or not waiting:
+            # The job may not have finished the last delivery, and it runs even if there is none.
+            yield max(landed, default=0)
+        for number in waiting:
+            (self._pending / f"delivery={number}").move_to(self._landed / str(number))
             yield number
 
 
-def even_deliveries(order: ColumnOrName, *recordings: DataFrame) -> Column:
-    """Delivery numbers that cut the recordings into ranges of ``order`` with about equal rows.
+def _in_ranges(rows: DataFrame, order: ColumnOrName, count: int) -> DataFrame:
+    """Add a ``delivery`` that numbers up to ``count`` ranges of ``order`` with about equal rows.
 
     Rows that are equal in ``order`` stay together, and those where it is null come first.
     """
-    position = column(order).cast("double")
-    cores = recordings[0].sparkSession.sparkContext.defaultParallelism
-    size = sum(map(estimated_bytes, recordings))
-    count = max(_MIN_DELIVERIES, math.ceil(size / (cores * _DELIVERY_BYTES_PER_CORE)))
-    positions = reduce(DataFrame.union, (rows.select(position.alias("at")) for rows in recordings))
+    placed = rows.withColumn("position", F.coalesce(column(order).cast("double"), F.lit(-math.inf)))
     shares = [number / count for number in range(1, count)]
-    cuts = positions.agg(F.percentile_approx("at", shares, 20 * count)).first()[0] or [0.0]
-    return F.array_size(F.filter(F.lit(cuts), lambda cut: cut < position))
-
-
-def replay_appending(
-    recording: DataFrame,
-    order: ColumnOrName,
-    transform: Callable[[DataFrame], DataFrame],
-    output: str | None,
-) -> DataFrame:
-    """Replay a recording through a job that appends ``transform`` of it; return what it wrote."""
-    replay = Replay(recording.sparkSession, output, "replay")
-    results = transform(replay.stream("input", recording, order))
-    for _ in replay.deliveries():
-        run_appending(results, replay.path("results"), state=replay.state)
-    return replay.spark.read.schema(results.schema).parquet(replay.path("results"))
+    cuts = set(placed.approxQuantile("position", shares, 0.05 / count)) - {-math.inf}
+    splits = [-math.inf, *sorted(cuts or [0.0]), math.inf]
+    numbered = Bucketizer(splits=splits, inputCol="position", outputCol="range").transform(placed)
+    return numbered.select(*rows.columns, F.col("range").cast("int").alias("delivery"))

@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stoplag.session import prepare_for_streams
+from stoplag.session import stream_settings
 from stoplag.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -25,28 +26,41 @@ class StreamRun:
     what their sources hold and stop. Leaving the ``with`` block waits for them; if one fails, the
     others are stopped and its error is raised.
 
-    ``counts`` totals what the run set aside: ``rejected`` records, and ``late_drops``, which Spark
-    counts after combining the late rows of one key and window.
+    ``counts`` totals what the run set aside: ``rejected`` input, and ``late_drops``, which Spark
+    counts after combining the late rows of one key and window. Rejected input is kept in the
+    ``quarantine`` folder, by default ``rejected`` in the state folder.
     """
 
-    def __init__(self, spark: SparkSession, state: str, interval: str | None = None) -> None:
-        prepare_for_streams(spark)
+    def __init__(
+        self,
+        spark: SparkSession,
+        state: str,
+        interval: str | None = None,
+        quarantine: str | None = None,
+    ) -> None:
         self.spark = spark
         self.counts: Counter[str] = Counter()
         self._state = state
         self._interval = interval
+        self._quarantine = quarantine or f"{state}/rejected"
         self._queries: dict[str, StreamingQuery] = {}
         self._reported: dict[str, int] = {}
+        self._on_exit = ExitStack()
 
     def __enter__(self) -> StreamRun:
+        self._on_exit.enter_context(stream_settings(self.spark))
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        try:
+        with self._on_exit:
+            self._on_exit.callback(self.stop)
             if error is None:
                 self._wait()
-        finally:
-            self.stop()
+
+    def hold(self, table: DataFrame) -> DataFrame:
+        """Cache a table that every batch joins with, until the run ends."""
+        self._on_exit.callback(table.unpersist)
+        return table.persist()
 
     def start(self, name: str, writer: DataStreamWriter) -> None:
         """Start a query. Its ``name`` identifies its checkpoint from one run to the next."""
@@ -58,10 +72,10 @@ class StreamRun:
         """Append each row exactly once to a Parquet folder."""
         self.start(name, rows.writeStream.format("parquet").option("path", path))
 
-    def quarantine(self, rows: DataFrame, path: str) -> None:
-        """Count rejected input and append it to a Parquet folder."""
-        counted = rows.observe("quarantine", F.count("*").alias("rejected"))
-        self.append("quarantine", counted, path)
+    def set_aside(self, rejected: DataFrame) -> None:
+        """Count rejected input and append it to the quarantine folder."""
+        counted = rejected.observe("quarantine", F.count("*").alias("rejected"))
+        self.append("quarantine", counted, self._quarantine)
 
     def upsert(
         self,

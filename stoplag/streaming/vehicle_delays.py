@@ -1,146 +1,126 @@
-"""Joining the two live feeds, to put each vehicle's current trip delay on its position."""
+"""Joining the two live feeds, to put each vehicle's current trip delay on its position.
 
-from __future__ import annotations
+A join of the two streams would pair every report with all recent delays of its run, in one task per
+run. Here both flow into one table instead, where each report is given only the newest delay. That
+needs no watermark, so the last reports show at once, and either feed may lag by any amount.
+"""
 
-from collections import Counter
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stoplag.functions.times import HOUR, from_posix
-from stoplag.operators.picking import last_per_key
-from stoplag.plans.delays import LATENESS
+from stoplag.functions.times import QUARTER_HOUR
+from stoplag.operators.joins import lookup
 from stoplag.sources.snapshots import (
     REPORT_ORDER,
     RUN,
-    read_trip_snapshots,
-    read_vehicle_snapshots,
     timed,
+    trip_fields,
     trip_updates,
+    vehicle_fields,
     vehicle_reports,
 )
-from stoplag.sources.storage import SharedPath
-from stoplag.sources.topics import follow_folder
 from stoplag.sources.versioned import VersionedTable
-from stoplag.streaming.replay import Replay, even_deliveries
+from stoplag.streaming.replay import Replay
 from stoplag.streaming.runtime import StreamRun
 
 # How old a trip's delay may be and still describe a position.
 MAX_AGE_SECONDS = 60
 
-_REPORT = ("hour_no", "snapshot_id", "entity_pos")
+_RUN_FIELDS = ("trip.trip_id", "trip.start_date")
+VEHICLE_FIELDS = vehicle_fields(*_RUN_FIELDS, "vehicle.id", "position")
+TRIP_FIELDS = trip_fields(*_RUN_FIELDS, "delay")
+
+_MOMENT = ["quarter", *RUN, "header_time"]
+
 
+def run_events(vehicle_snapshots: DataFrame, trip_snapshots: DataFrame) -> DataFrame:
+    """What the feeds say about each run: a position ``report``, or a ``stated`` delay.
 
-def whole_trip_delays(trip_snapshots: DataFrame) -> DataFrame:
-    """Every delay stated for a whole run, as a ``match`` that sorts by how recent it is."""
-    return (
+    A delay is listed under every ``quarter`` hour that it can serve, so these can be matched alone.
+    """
+    report = F.struct(
+        "snapshot_id",
+        "entity_pos",
+        F.col("vehicle.id").alias("vehicle_id"),
+        "position.latitude",
+        "position.longitude",
+    )
+    reports = vehicle_reports(timed(vehicle_snapshots)).select(
+        _quarter(0).alias("quarter"), *_RUN_FIELDS, "header_time", report.alias("report")
+    )
+    served = F.explode(F.sequence(_quarter(0), _quarter(MAX_AGE_SECONDS))).alias("quarter")
+    stated = F.struct(*REPORT_ORDER, "delay").alias("stated")
+    delays = (
         trip_updates(timed(trip_snapshots))
         .where(F.col("delay").isNotNull())
-        .select(
-            "trip.trip_id",
-            "trip.start_date",
-            from_posix("header_time").alias("stated_at"),
-            F.struct(*REPORT_ORDER, "delay").alias("match"),
-        )
-        .dropna(subset=list(RUN))
+        .select(served, *_RUN_FIELDS, "header_time", stated)
     )
+    return reports.unionByName(delays, allowMissingColumns=True).dropna(subset=list(RUN))
 
 
-def candidate_matches(
-    vehicle_snapshots: DataFrame, delays: DataFrame, lateness: str = LATENESS
-) -> DataFrame:
-    """Each position report with every delay of its run that is recent enough.
+def with_newest_delay(events: DataFrame) -> DataFrame:
+    """Every report with the newest delay ``stated`` up to its time, and each second's last delay.
 
-    The minute is part of the join key, and a delay is listed under the two minutes it can serve. A
-    report is therefore compared only with delays near its time, also when a batch spans days.
+    Events are first reduced to one row per run and second, so at most 960 rows are ever ordered
+    together, however many entities name a run.
     """
-    reports = vehicle_reports(
-        timed(vehicle_snapshots)
-        .withColumn("seen_at", from_posix("header.timestamp"))
-        .withWatermark("seen_at", lateness)
-    ).select(
-        "*",
-        "trip.trip_id",
-        "trip.start_date",
-        F.floor(F.col("header_time") / MAX_AGE_SECONDS).alias("minute"),
-    )
-    stated_in = F.floor(F.col("match.header_time") / MAX_AGE_SECONDS)
-    listed = delays.withWatermark("stated_at", lateness).withColumn(
-        "minute", F.explode(F.array(stated_in, stated_in + 1))
-    )
-    recent = f"stated_at BETWEEN seen_at - INTERVAL {MAX_AGE_SECONDS} SECONDS AND seen_at"
-    return (
-        reports.join(listed, [*RUN, "minute"])
-        .where(recent)
-        .select(
-            F.floor(F.col("header_time") / HOUR).alias("hour_no"),
-            "snapshot_id",
-            "entity_pos",
-            F.col("vehicle.id").alias("vehicle_id"),
-            "trip_id",
-            "position.latitude",
-            "position.longitude",
-            F.col("match.delay").alias("delay_s"),
-            (F.col("header_time") - F.col("match.header_time")).alias("age_s"),
-            "match",
-        )
+    so_far = Window.partitionBy("quarter", *RUN).orderBy("header_time")
+    known = (
+        events.groupBy(*_MOMENT)
+        .agg(F.max("stated").alias("stated"))
+        .withColumn("stated", F.max("stated").over(so_far))
     )
+    reports = events.where(F.col("report").isNotNull()).drop("stated")
+    delays = known.where(F.col("stated.header_time") == F.col("header_time"))
+    return lookup(reports, known, _MOMENT).unionByName(delays, allowMissingColumns=True)
 
 
-def newest_matches(candidates: DataFrame) -> DataFrame:
-    """Each position report with its most recent delay."""
-    return last_per_key(candidates, _REPORT, "match")
+def _quarter(seconds_later: int) -> Column:
+    return F.floor((F.col("header_time").cast("double") + seconds_later) / QUARTER_HOUR)
 
 
 def run_vehicle_delays(
     vehicle_snapshots: DataFrame,
     trip_snapshots: DataFrame,
-    folder: str,
+    table: str,
     *,
     state: str,
-    lateness: str = LATENESS,
     interval: str | None = None,
-) -> Counter[str]:
-    """Keep a table of position reports with their run's newest delay in ``folder``.
+) -> None:
+    """Keep a table of position reports with their run's newest delay.
 
-    The first stage reduces each batch to one delay per run and second, which limits the partners of
-    a report however many entities name its run. The second joins the streams and upserts by report:
-    a match shows at once, a newer one replaces it, and a repeated one changes nothing.
+    A batch rewrites only the quarter hours that it has events for.
     """
     spark = vehicle_snapshots.sparkSession
-    delays, reduced = whole_trip_delays(trip_snapshots), SharedPath(spark, f"{folder}/trip_delays")
-    reduced.make_folder()
-
-    def append_reduced(batch: DataFrame, _: int) -> None:
-        last_per_key(batch, [*RUN, "stated_at"], "match").write.parquet(reduced.path, "append")
-
+    events = run_events(vehicle_snapshots, trip_snapshots)
     with StreamRun(spark, state, interval) as run:
-        run.start("trip_delays", delays.writeStream.foreachBatch(append_reduced))
-        run.next_stage()
-        followed = follow_folder(spark, reduced.path, delays.schema)
-        matches = candidate_matches(vehicle_snapshots, followed, lateness)
-        table = VersionedTable(spark, f"{folder}/reports", divided_by="hour_no")
-        run.upsert("reports", matches, table, newest_matches)
-    return run.counts
-
-
-def read_vehicle_delays(spark: SparkSession, folder: str) -> DataFrame:
-    """The joined reports that :func:`run_vehicle_delays` has stored."""
-    return VersionedTable(spark, f"{folder}/reports").read().drop("hour_no", "match")
+        run.upsert("reports", events, VersionedTable(spark, table, "quarter"), with_newest_delay)
+
+
+def read_vehicle_delays(spark: SparkSession, table: str) -> DataFrame:
+    """The reports that :func:`run_vehicle_delays` has found a recent enough delay for."""
+    age = F.col("header_time") - F.col("stated.header_time")
+    stored = VersionedTable(spark, table).read()
+    return stored.where(F.col("report").isNotNull() & (age <= MAX_AGE_SECONDS)).select(
+        "report.snapshot_id",
+        "report.entity_pos",
+        "report.vehicle_id",
+        "trip_id",
+        "report.latitude",
+        "report.longitude",
+        F.col("stated.delay").alias("delay_s"),
+        age.alias("age_s"),
+    )
 
 
 def vehicle_delay_join_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replay both feeds side by side, and return the positions that have a current trip delay."""
-    replay = Replay(spark, output, "vehicle-delays")
-    run = ("trip.trip_id", "trip.start_date")
-    recordings = {
-        "vehicles": read_vehicle_snapshots(spark, data_dir, *run, "vehicle.id", "position"),
-        "trips": read_trip_snapshots(spark, data_dir, *run, "delay"),
-    }
-    delivery = even_deliveries("header.timestamp", *recordings.values())
-    streams = [replay.stream_by(name, rows, delivery) for name, rows in recordings.items()]
-    for _ in replay.deliveries():
-        run_vehicle_delays(*streams, replay.path("joined"), state=replay.state)
-    return read_vehicle_delays(spark, replay.path("joined"))
+    replay = Replay(spark, data_dir, output, "vehicle-delays")
+    vehicles = replay.follow("vehicle_snapshots", VEHICLE_FIELDS)
+    trips = replay.follow("trip_snapshots", TRIP_FIELDS)
+    run_vehicle_delays(vehicles, trips, replay.path("table"), state=replay.state)
+    return read_vehicle_delays(spark, replay.path("table"))

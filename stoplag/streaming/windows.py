@@ -5,6 +5,7 @@ Pass any of the transformations to :func:`~stoplag.streaming.runtime.run_appendi
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,10 @@ from stoplag.plans.delays import (
     window_bounds,
 )
 from stoplag.plans.heat import GRID_CELLS_PER_DEGREE, on_map, with_point
-from stoplag.sources.snapshots import read_trip_snapshots, timed
+from stoplag.sources.snapshots import timed, trip_fields
 from stoplag.sources.tables import materialize, read_table
 from stoplag.streaming.processor import watermarked
-from stoplag.streaming.replay import replay_appending
+from stoplag.streaming.replay import Replay
 
 DISRUPTED_DELAY = 300
 SILENCE_SECONDS = 600
@@ -68,7 +69,7 @@ def hourly_rollup(updates: DataFrame) -> DataFrame:
 
 
 def heat_timeline(updates: DataFrame, stops: DataFrame) -> DataFrame:
-    """A heat grid per window. A stop counts once for each of its registry rows that is on the map."""
+    """A heat grid per window. A stop counts once for each of its registry rows on the map."""
     cells = (
         on_map(with_point(stops))
         .groupBy("stop_id", *grid_cell("lat", "lon", GRID_CELLS_PER_DEGREE))
@@ -113,10 +114,10 @@ def delay_episodes(updates: DataFrame, min_delay: float = DISRUPTED_DELAY) -> Da
 def silence_notices(updates: DataFrame, seconds: int = SILENCE_SECONDS) -> DataFrame:
     """A notice for each spell of updates after which a stop stays silent for over ``seconds``."""
     # Spark closes a session when the watermark reaches its end, where an update could still have
-    # joined it. The extra microsecond makes it wait until the watermark is past that instant.
-    spell = F.session_window("ts", f"{seconds} seconds 1 microsecond")
+    # joined it. One more millisecond, the watermark's smallest step, makes it wait until after.
+    spell = F.session_window("ts", f"{seconds} seconds")
     return (
-        at_named_stops(watermarked(updates))
+        at_named_stops(watermarked(updates, f"{LATENESS} 1 millisecond"))
         .groupBy("stop_id", spell)
         .agg(
             F.min("ts").alias("first_seen"),
@@ -159,22 +160,27 @@ def _live_delays(updates: DataFrame) -> DataFrame:
     return arrival_delays(at_named_stops(watermarked(updates)))
 
 
-def _recorded_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stop_updates", "stop_id", "arrival", "ts")
+def _replay_updates(
+    replay: Replay, transform: Callable[[DataFrame], DataFrame], *events: str
+) -> DataFrame:
+    deliveries = replay.in_order("stop_updates", "ts", ["stop_id", "ts", *events])
+    return replay.append(deliveries, transform)
 
 
 def sliding_stop_delays_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replay the updates into each stop's five-minute average, refreshed every minute."""
-    return replay_appending(_recorded_arrivals(spark, data_dir), "ts", sliding_delays, output)
+    replay = Replay(spark, data_dir, output, "sliding-delays")
+    return _replay_updates(replay, sliding_delays, "arrival")
 
 
 def hourly_delay_rollup_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replay the updates into an hourly history of every stop's window averages."""
-    return replay_appending(_recorded_arrivals(spark, data_dir), "ts", hourly_rollup, output)
+    replay = Replay(spark, data_dir, output, "hourly-delays")
+    return _replay_updates(replay, hourly_rollup, "arrival")
 
 
 def heat_grid_timeline_stream(
@@ -182,26 +188,28 @@ def heat_grid_timeline_stream(
 ) -> DataFrame:
     """Replay the updates into a heat grid per window, from which the map can be played back."""
     timeline = partial(heat_timeline, stops=read_table(spark, data_dir, "stops"))
-    return replay_appending(_recorded_arrivals(spark, data_dir), "ts", timeline, output)
+    replay = Replay(spark, data_dir, output, "heat-timeline")
+    return _replay_updates(replay, timeline, "arrival")
 
 
 def delay_episodes_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replay the updates to find the stretches in which a stop stayed five minutes late or more."""
-    return replay_appending(_recorded_arrivals(spark, data_dir), "ts", delay_episodes, output)
+    replay = Replay(spark, data_dir, output, "delay-episodes")
+    return _replay_updates(replay, delay_episodes, "arrival")
 
 
 def silent_stops_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the updates to notice stops that fall silent, whose last delay would show forever."""
-    updates = read_table(spark, data_dir, "stop_updates", "stop_id", "ts")
-    return replay_appending(updates, "ts", silence_notices, output)
+    return _replay_updates(Replay(spark, data_dir, output, "silent-stops"), silence_notices)
 
 
 def dedup_snapshot_delays_stream(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replay the trip snapshots into window averages that ignore repeated polls."""
-    fields = ("stop_time_update.stop_id", "stop_time_update.arrival.delay")
-    snapshots = read_trip_snapshots(spark, data_dir, *fields)
-    return replay_appending(snapshots, "header.timestamp", deduplicated_delays, output)
+    replay = Replay(spark, data_dir, output, "deduplicated-delays")
+    fields = trip_fields("stop_time_update.stop_id", "stop_time_update.arrival.delay")
+    deliveries = replay.in_order("trip_snapshots", "header.timestamp", fields)
+    return replay.append(deliveries, deduplicated_delays)

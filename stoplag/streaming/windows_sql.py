@@ -6,7 +6,9 @@ from stoplag.sources.inputs_sql import TRIP_UPDATES, UPDATES, WINDOW_AVERAGES
 _WATERMARK = "(SELECT max(sec) - 20 FROM updates)"
 
 SLIDING_STOP_DELAYS = f"""
-WITH {UPDATES}, slid AS (SELECT *, {period("sec", 60)} - 60 * unnest(range(5)) AS opens FROM updates)
+WITH {UPDATES}, slid AS (
+    SELECT *, {period("sec", 60)} - 60 * unnest(range(5)) AS opens FROM updates
+)
 SELECT stop_id, {instant("opens")} AS window_start, {instant("opens + 300")} AS window_end,
        count(*) AS n_updates, avg(arrival_delay) AS avg_delay, max(arrival_delay) AS max_delay
 FROM slid WHERE stop_id IS NOT NULL AND opens + 300 <= {_WATERMARK} GROUP BY ALL
@@ -64,7 +66,8 @@ SELECT u.stop_id AS stop_id, {instant(period("made", 30))} AS window_start, coun
        avg(coalesce(u.arrival.delay, 0)) FILTER (u.arrival IS NOT NULL) AS avg_arrival_delay
 FROM stop_reports
 WHERE u.stop_id IS NOT NULL
-  AND snapshot_id IN (SELECT min(snapshot_id) FROM trip_snapshots GROUP BY feed_name, header.timestamp)
+  AND snapshot_id IN (
+      SELECT min(snapshot_id) FROM trip_snapshots GROUP BY feed_name, header.timestamp)
   AND {period("made", 30)} + 30 + 20 <= (SELECT max(header.timestamp) FROM trip_snapshots)
 GROUP BY ALL
 """

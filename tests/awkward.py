@@ -11,12 +11,14 @@ import random
 
 from stoplag.schemas import STOPS
 from tests.builders import START, at, event, frame, message
+from tests.encoders import json_feed
 
 STOP_IDS = ["A", "B", "C", "D", "E", "F", "a", " A", "", 'q"\\', "Ø,⛴", "😀", "ﬁ", "G", "H", "I"]
 TRIP_IDS = ["t1", "t2", "t3", "t4", "t5", "added"]
 ROUTE_IDS = ["r1", "r2", "r3", "gone"]
-NAMES = ["Ask", "ask", "Ask, North", 'The "Old" Gate', "Back \\ Yard\\", " ", "", "東口", "two\nlines"]
-LATITUDES = ["60.0", "60.001", " 59.99 ", "-0.001", "90", "-90.0", "90.01", "NaN", "60,1", "n/a", ""]
+NAMES = ["Ask", "ask", "Ask, North", 'The "Old" Gate', "Back \\ Yard\\", " ", "", "東口", "a\nb"]
+LATITUDES = ["60.0", "60.001", " 59.99 ", "-0.001", "90", "-90.0"]
+LATITUDES += ["90.01", "NaN", "60,1", "n/a", ""]
 LONGITUDES = ["10.0", "10.002", "-0.5", "180", "-180", "+3.", ".5", "412.5", "1d", "Infinity"]
 VEHICLE_TYPES = ["0", "1", "2", "3", "4", "700", "03", " 3", ""]
 DELAYS = [0, 0, -7, -60, -61, 45, 180, 181, 299, 300, 300, 301, 900, 900, 2**31 - 1, -(2**31)]
@@ -26,7 +28,8 @@ ODD_EVENTS = [
     *("", "unknown", "null", "7", '"x"', '[{"delay":5}]', '{"delay":5', '{"delay":5} x'),
     *('{"delay":5}{"delay":6}', "{'delay':5}", '{"delay":007}', '{"note":"\\"delay\\":9"}'),
 ]
-AVERAGES = [None, 0.0, -1.0, -300.0, 44.5, 89.9, 90.0, 180.0, 300.0, 300.0, 2670.0, 77400.0, 4e7, 1e9]
+AVERAGES = [None, 0.0, -1.0, -300.0, 44.5, 89.9, 90.0, 180.0, 300.0, 300.0]
+AVERAGES += [2670.0, 77400.0, 4e7, 1e9]
 
 
 class AwkwardTables:
@@ -76,7 +79,8 @@ class AwkwardTables:
     def stop_update(self, number: int) -> dict:
         second = self.second() + self.pick([0, 0, 0, -0.001])
         lag = self.pick([0, 1, 1, 19.999, 20, 50, 140.0005, 3000, -0.0005])
-        return {"update_id": number, "ts": at(second), "received_at": at(second + lag)} | self.gappy(
+        row = {"update_id": number, "ts": at(second), "received_at": at(second + lag)}
+        return row | self.gappy(
             stop_id=self.stop_id(),
             arrival=self.event(),
             departure=self.event(),
@@ -85,12 +89,12 @@ class AwkwardTables:
 
     def topic_record(self, offset: int) -> dict:
         events = [{"delay": self.pick(DELAYS + ODD_DELAYS)}] * 8 + [{}, "unknown", [], 5]
-        members = self.gappy(
-            stopId=self.stop_id(), arrival=self.pick(events), departure=self.pick(events), StopId="B"
-        )
+        stop_id, arrival, departure = self.stop_id(), self.pick(events), self.pick(events)
+        members = self.gappy(stopId=stop_id, arrival=arrival, departure=departure, StopId="B")
         kept = {name: value for name, value in members.items() if self.maybe(True)}
         whole = json.dumps(kept, indent=2, ensure_ascii=self.pick([True, False]))
-        broken = self.pick([None, "", " ", "[]", "null", "ping", whole[:-1], whole + "}", f"[{whole}]"])
+        damaged = [whole[:-1], whole + "}", f"[{whole}]"]
+        broken = self.pick([None, "", " ", "[]", "null", "ping", *damaged])
         row = {"topic_partition": offset % 3, "msg_offset": offset // 3, "ts": at(self.second())}
         return row | {"payload": self.pick([whole] * 4 + [broken])}
 
@@ -110,11 +114,12 @@ class AwkwardTables:
         ]
 
     def trip_descriptor(self) -> dict | None:
+        relationships = ["SCHEDULED", None, "ADDED", "UNSCHEDULED", "CANCELED"]
         fields = self.gappy(
             trip_id=self.pick(TRIP_IDS),
             route_id=self.pick(ROUTE_IDS),
             start_date=self.pick([*["20240101", "20231231"] * 3, "20240230", "2024-01-01", ""]),
-            schedule_relationship=self.pick(["SCHEDULED", None, "ADDED", "UNSCHEDULED", "CANCELED"]),
+            schedule_relationship=self.pick(relationships),
         )
         return self.maybe(fields, 0.95)
 
@@ -132,7 +137,8 @@ class AwkwardTables:
         )
 
     def trip_entity(self) -> dict:
-        report = {"trip": self.trip_descriptor(), "stop_time_update": self.some(self.stop_time_update, 6)}
+        trip, updates = self.trip_descriptor(), self.some(self.stop_time_update, 6)
+        report = {"trip": trip, "stop_time_update": updates}
         return self.gappy(
             id=self.pick("123456"),
             is_deleted=self.pick([False, False, True]),
@@ -184,20 +190,15 @@ class AwkwardTables:
             header_text={"translation": self.some(translation, 4)},
             description_text={"translation": self.some(translation, 3)},
         )
-        return self.gappy(id=self.pick("abcdefghi"), is_deleted=self.pick([False, True]), alert=alert)
+        alert_id, is_deleted = self.pick("abcdefghi"), self.pick([False, True])
+        return self.gappy(id=alert_id, is_deleted=is_deleted, alert=alert)
 
     def feed_poll(self, number: int) -> dict:
-        def as_sent(value, name=""):
-            if isinstance(value, dict):
-                return {key: as_sent(item, key) for key, item in value.items() if item is not None}
-            if isinstance(value, list):
-                return [as_sent(item) for item in value]
-            return str(value) if name in ("time", "timestamp") else value
-
         header = self.gappy(timestamp=START + self.second())
         feed = self.gappy(header=header, entity=self.some(self.trip_entity, 4), extra={"id": [1]})
-        whole = json.dumps(as_sent(feed))
-        body = self.pick([whole] * 12 + [None, "", "<html>", whole[:-1], whole + whole, f"[{whole}]"])
+        whole = json_feed(feed)
+        broken = [None, "", "<html>", whole[:-1], whole + whole, f"[{whole}]"]
+        body = self.pick([whole] * 12 + broken)
         return {"poll_id": number, "feed_name": "f", "fetched_at": at(number), "body_json": body}
 
     def message(self) -> dict:
@@ -213,14 +214,17 @@ class AwkwardTables:
             unknown={"stopId": "Z"},
         )
         members |= self.maybe({"window_start": "yesterday"}, 0.1) or {}
-        return {name: self.maybe(value, 0.95) for name, value in members.items() if self.maybe(1, 0.95)}
+        kept = (name for name in members if self.maybe(True, 0.95))
+        return {name: self.maybe(members[name], 0.95) for name in kept}
 
     def frame(self, frame_id: int) -> dict:
         messages = self.some(self.message, 8) or []
-        messages += self.maybe([self.pick(['{"stopId":"A"', "[]", "null", "", "{} {}"])], 0.15) or []
+        unreadable = self.pick(['{"stopId":"A"', "[]", "null", "", "{} {}"])
+        messages += self.maybe([unreadable], 0.15) or []
         whole = frame(frame_id, *messages)
         payload = whole["payload"]
-        broken = self.pick(["", "null", "[1]", "[null]", payload[:-1], payload + "]", payload[1:-1]])
+        damaged = [payload[:-1], payload + "]", payload[1:-1]]
+        broken = self.pick(["", "null", "[1]", "[null]", *damaged])
         return whole | (self.maybe({"payload": broken}, 0.2) or {})
 
     def stop(self) -> dict:
@@ -254,7 +258,8 @@ class AwkwardTables:
         return {"trip_id": trip_id, "route_id": self.pick(ROUTE_IDS), "direction_id": direction}
 
     def calls(self, trip_id: str) -> list[dict]:
-        times = ["0:00:00", "00:10:30", "23:59:59", "25:00:00", "100:00:00", None, "", "1:60:00", "7:5"]
+        times = ["0:00:00", "00:10:30", "23:59:59", "25:00:00", "100:00:00"]
+        times += [None, "", "1:60:00", "7:5"]
         return [
             {"trip_id": trip_id, "stop_sequence": sequence}
             | {"stop_id": self.pick(STOP_IDS), "arrival_time": self.pick(times)}

@@ -83,10 +83,11 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """A data folder with the given rows; all other tables are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
+    """A data folder with the given rows, each table as two files; all other tables are empty."""
     for name in TABLES:
-        pq.write_table(arrow_table(name, tables.get(name, [])), table_path(str(folder), name))
+        rows, path = tables.get(name, []), Path(table_path(str(folder), name))
+        for share in (rows[::2], rows[1::2]):
+            land(path, name, *share)
     return str(folder)
 
 

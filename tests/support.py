@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -14,12 +15,19 @@ from stoplag.schemas import TABLES
 from stoplag.sources.tables import table_path
 
 
+def table_files(data_dir: str, name: str) -> list[Path]:
+    """The files of a table, which may be a single one or a folder."""
+    path = Path(table_path(data_dir, name))
+    return sorted(path.glob("*.parquet")) if path.is_dir() else [path]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
         for name in TABLES:
             if name in sql:
-                connection.read_parquet(table_path(data_dir, name)).create_view(name)
+                files = [str(file) for file in table_files(data_dir, name)]
+                connection.read_parquet(files, hive_partitioning=False).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -29,6 +29,7 @@ from stoplag.plans import (
     timetable,
     timetable_sql,
 )
+from stoplag.schemas import TABLES
 from stoplag.streaming import (
     archive,
     archive_sql,
@@ -47,7 +48,8 @@ from stoplag.streaming import (
     windows,
     windows_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from stoplag.streaming.replay import BATCH_BYTES
+from tests.support import assert_same_rows, run_sql, table_files
 
 STATEMENTS = {
     alerts.active_alerts: alerts_sql.ACTIVE_ALERTS,
@@ -81,6 +83,7 @@ STATEMENTS = {
     delays.stop_window_integer_averages: delays_sql.STOP_WINDOW_INTEGER_AVERAGES,
     delays.stop_delays_batch: delays_sql.STOP_DELAYS,
     delays.stop_delays_sql: delays_sql.STOP_DELAYS,
+    delays.reprocess_update_topic: delays_sql.TOPIC_STOP_DELAYS,
     heat.heat_points: heat_sql.HEAT_POINTS,
     heat.heat_grid: heat_sql.HEAT_GRID,
     heat.heat_tile_pyramid: heat_sql.HEAT_TILE_PYRAMID,
@@ -115,7 +118,23 @@ STATEMENTS = {
     windows.silent_stops_stream: windows_sql.SILENT_STOPS,
 }
 
+every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, data_dir, job):
-    assert_same_rows(job(spark, data_dir), run_sql(data_dir, STATEMENTS[job]))
+
+@every_job
+def test_job_on_recorded_tables(spark, recorded, job):
+    assert_same_rows(job(spark, recorded), run_sql(recorded, STATEMENTS[job]))
+
+
+@every_job
+def test_job_on_empty_tables(spark, empty, job):
+    assert_same_rows(job(spark, empty), run_sql(empty, STATEMENTS[job]))
+
+
+@every_job
+def test_job_on_awkward_tables_as_if_they_were_large(spark, awkward, configure, job):
+    """Nothing is small enough to broadcast, and no stream fits into one batch."""
+    inputs = (table_files(awkward, name) for name in TABLES if name in STATEMENTS[job])
+    largest = max(sum(file.stat().st_size for file in files) for files in inputs)
+    configure({BATCH_BYTES: str(largest * 2 // 3), "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_same_rows(job(spark, awkward), run_sql(awkward, STATEMENTS[job]))

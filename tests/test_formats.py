@@ -1,18 +1,32 @@
 """The wire formats, by exact examples and round trips. All broken input is made up."""
 
 import json
-import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from stoplag.plans import decoding, delays, delays_sql
+from stoplag.schemas import ALERT_FEED, TRIP_FEED, VEHICLE_FEED
 from stoplag.sources import topics
 from stoplag.sources.feed_json import decode_json_polls
+from stoplag.sources.polls import ENCODINGS, accepted_snapshots, decode_polls
 from stoplag.sources.stops_csv import parse_stop_lines, read_stops_csv, write_stops_csv
 from stoplag.sources.tables import read_table
+from stoplag.streaming.producer_sql import PUBLISH_STOP_UPDATES
 from tests.awkward import AwkwardTables
-from tests.builders import START, at, call, frame, message, snapshot, table, trip_entity, write_tables
+from tests.builders import (
+    START,
+    at,
+    call,
+    frame,
+    message,
+    snapshot,
+    table,
+    trip_entity,
+    write_tables,
+)
+from tests.encoders import as_polls, wire, wire_update
 from tests.support import assert_same_rows, rows_of, run_sql, sort_key
 
 
@@ -62,53 +76,53 @@ def test_json_polls_are_rejected_whole_with_a_reason(spark):
     assert dict(decode_json_polls(polls).select("body_json", "reason").collect()) == reasons
 
 
-def varint(number: int) -> bytes:
-    number %= 2**64
-    return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number >> 7)
-
-
-def wire(*fields: tuple[int, int | str | bytes | None]) -> bytes:
-    """A protocol buffer message from field numbers and values; None leaves a field unset."""
-    encoded = b""
-    for number, value in fields:
-        if isinstance(value, int):
-            encoded += varint(number << 3) + varint(value)
-        elif value is not None:
-            content = value.encode() if isinstance(value, str) else value
-            encoded += varint(number << 3 | 2) + varint(len(content)) + content
-    return encoded
-
-
-def wire_update(update: dict, draw: random.Random) -> bytes:
-    def event(fields):
-        return fields and wire((1, fields["delay"]), (2, fields["time"]), (3, fields["uncertainty"]))
-
-    relationship = {"SCHEDULED": 0, "SKIPPED": 1, "NO_DATA": 2}.get(update["schedule_relationship"])
-    fields = [
-        (1, update["stop_sequence"]),
-        (2, event(update["arrival"])),
-        (3, event(update["departure"])),
-        (4, update["stop_id"]),
-        (5, relationship),
-        (1001, "an extension"),
-    ]
-    return wire(*draw.sample(fields, len(fields)))
+@pytest.mark.parametrize("encoding", ENCODINGS)
+@pytest.mark.parametrize(
+    ("kind", "declared"), [("trip", TRIP_FEED), ("vehicle", VEHICLE_FEED), ("alert", ALERT_FEED)]
+)
+def test_every_kind_of_feed_survives_its_encodings(spark, encoding, kind, declared):
+    def without_empty_lists(value):
+        """On the binary wire an empty list and a missing one are the same."""
+        if isinstance(value, dict):
+            return {name: without_empty_lists(item) for name, item in value.items()}
+        if isinstance(value, list):
+            return [without_empty_lists(item) for item in value] or None
+        return value
+
+    drawn = without_empty_lists(AwkwardTables(seed=3).tables()[f"{kind}_snapshots"])
+    snapshots = [each | {"entity": each["entity"] or []} for each in drawn]
+    polls = table(spark, "feed_polls", as_polls(snapshots, encoding))
+    decoded = accepted_snapshots(decode_polls(polls, encoding, declared))
+    expected = table(spark, f"{kind}_snapshots", snapshots)
+    assert sorted(decoded.toJSON().collect()) == sorted(expected.toJSON().collect())
+
+
+def test_binary_polls_with_odd_values(spark, tmp_path):
+    def body(*update):
+        return wire((2, wire((3, wire((2, wire(*update)))))))
+
+    unknown_relationship, not_utf8 = body((4, "A"), (5, 99)), body((4, b"\xff"))
+    polls = [{"poll_id": 1, "body_protobuf": each} for each in (unknown_relationship, not_utf8)]
+    data = write_tables(tmp_path, feed_polls=polls)
+    published = decoding.publish_stop_updates_protobuf(spark, data)
+    assert rows_of(published, "ts", "stop_id", "schedule_relationship") == [(0, "A", None)]
 
 
 def test_binary_polls_round_trip(spark, tmp_path, folder):
     source, bodies, expected = AwkwardTables(seed=2), [], []
+    own_fields = ("stop_id", "stop_sequence", "schedule_relationship")
     for poll_id in range(25):
         made = source.maybe(START + poll_id)
         entities = [source.some(source.stop_time_update, 6) for _ in range(poll_id % 5)]
         encoded = [
-            updates and wire(*((2, wire_update(update, source.random)) for update in updates)) or None
+            wire(*((2, wire_update(update)) for update in updates or [])) or None
             for updates in entities
         ]
         header = (1, wire((1, "2.0"), (3, made)))
         bodies.append(wire(header, *((2, wire((1, "id"), (3, trip))) for trip in encoded)))
         for entity_pos, updates in enumerate(entities):
             for update_pos, update in enumerate(updates or []):
-                fields = [update[name] for name in ("stop_id", "stop_sequence", "schedule_relationship")]
+                fields = [update[name] for name in own_fields]
                 for name in ("arrival", "departure"):
                     fields += [(update[name] or {}).get(member) for member in ("delay", "time")]
                 expected.append((poll_id, entity_pos, update_pos, made or 0, *fields))
@@ -135,6 +149,17 @@ def test_every_binary_poll_is_accepted_or_quarantined(spark, data_dir, folder):
     assert published.join(polls.where("reason IS NOT NULL"), "poll_id").isEmpty()
 
 
+def test_decoded_polls_hold_the_updates_that_the_producers_publish(spark, data_dir):
+    decoded = decoding.decode_feed_polls(spark, data_dir)
+    bodies = "SELECT count(body_json) + count(body_protobuf) FROM feed_polls"
+    assert [(decoded.count(),)] == rows_of(run_sql(data_dir, bodies))
+
+    published = rows_of(decoding.publish_stop_updates_protobuf(spark, data_dir), "poll_id")
+    published += rows_of(run_sql(data_dir, PUBLISH_STOP_UPDATES), "poll_id")
+    counted = rows_of(decoded.where("n_stop_updates > 0"), "poll_id", "n_stop_updates")
+    assert dict(counted) == Counter(poll_id for (poll_id,) in published)
+
+
 def test_exported_messages_round_trip(spark, data_dir):
     exported = delays.export_stop_delays_json(spark, data_dir)
     as_text = ", ".join(f"{name}::VARCHAR AS {name}" for name in ("window_start", "window_end"))
@@ -145,7 +170,7 @@ def test_exported_messages_round_trip(spark, data_dir):
         assert list(json.loads(text).items()) == list(zip(members, values))
 
 
-def test_unreadable_records_and_frames_are_quarantined_with_their_payload(spark, tmp_path, folder):
+def test_unreadable_records_and_frames_are_quarantined_whole(spark, tmp_path, folder):
     records = [{"msg_offset": 1, "payload": text} for text in (None, "{", "{}")]
     frames = [frame(1, message("A")), frame(2, message("A"), "{"), {"frame_id": 3, "payload": "{}"}]
     data = write_tables(tmp_path / "data", update_messages=records, delay_frames=frames)

@@ -121,11 +121,12 @@ def test_usable_coordinates(spark):
 
 def test_poles_fall_in_the_outermost_map_cells(spark):
     expected = {90.0: 0, 0.0: 32, -90.0: 63}
-    assert evaluate(spark, geo.mercator_cell("value", F.lit(0), 64)[1], expected, "double") == expected
+    _, row = geo.mercator_cell("value", F.lit(0), 64)
+    assert evaluate(spark, row, expected, "double") == expected
 
 
 def test_service_times(spark):
-    expected = {"0:00:01": 1, "25:10:30": 90_630, "7:5": None, "1:60:00": None, "": None, None: None}
+    expected = {"0:00:01": 1, "25:10:30": 90_630} | dict.fromkeys(["7:5", "1:60:00", "", None])
     assert evaluate(spark, times.service_seconds("value"), expected) == expected
 
 

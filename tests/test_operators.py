@@ -25,13 +25,14 @@ KEYED = "key string, position long, value long"
 
 
 @few_examples
+@pytest.mark.parametrize("blocks_given", [True, False])
 @given(keyed_values, st.integers(1, 15))
-def test_running_aggregates_do_not_depend_on_the_blocks(spark, rows, block_size):
+def test_running_aggregates_do_not_depend_on_the_blocks(spark, blocks_given, rows, block_size):
     result = with_running(
         spark.createDataFrame(rows, KEYED),
         keys=["key"],
         order=["position"],
-        block=F.floor(F.col("position") / block_size),
+        block=F.floor(F.col("position") / block_size) if blocks_given else None,
         high=max_before("value"),
         total=sum_before("value"),
         low=min_after("value"),
@@ -41,7 +42,8 @@ def test_running_aggregates_do_not_depend_on_the_blocks(spark, rows, block_size)
         others = [(at, value) for k, at, value in rows if k == key and value is not None]
         before = [value for at, value in others if at < position]
         after = [value for at, value in others if at > position]
-        assert (high, total, low) == (max(before, default=None), sum(before), min(after, default=None))
+        assert (high, low) == (max(before, default=None), min(after, default=None))
+        assert total == sum(before)
 
 
 @few_examples

@@ -1,4 +1,4 @@
-"""The streaming jobs under restarts, late and repeated input, and failures. All input is made up."""
+"""The streaming jobs under restarts, failures, and late or repeated input, all of it made up."""
 
 import json
 from pathlib import Path
@@ -12,7 +12,15 @@ from stoplag.sources.result_messages import decode_result_messages
 from stoplag.sources.stops_csv import write_stops_csv
 from stoplag.sources.topics import MessageFolder, RecordFolder, follow_folder
 from stoplag.sources.versioned import VersionedTable
-from stoplag.streaming import archive, current, dashboard, processor, producer, vehicle_delays, windows
+from stoplag.streaming import (
+    archive,
+    current,
+    dashboard,
+    processor,
+    producer,
+    vehicle_delays,
+    windows,
+)
 from stoplag.streaming.runtime import StreamRun, run_appending
 from tests.builders import (
     START,
@@ -73,15 +81,14 @@ def crash_after_write(monkeypatch):
 
 def test_producer_publishes_each_update_once_across_restarts(spark, deliver, folder):
     def poll(poll_id, stop_id):
-        feed = {"header": {"timestamp": str(START)}, "entity": [trip_entity("t", call(1, stop_id, 0))]}
+        entity = trip_entity("t", call(1, stop_id, 0))
+        feed = {"header": {"timestamp": str(START)}, "entity": [entity]}
         return {"poll_id": poll_id, "body_json": json.dumps(feed)}
 
-    sink, rejected = RecordFolder(folder("updates")), []
+    sink, rejected = RecordFolder(folder("topics/trip-updates")), []
+    settings = {"state": folder("state"), "encoding": "json", "interval": None}
     for polls in ([poll(1, "A"), {"poll_id": 2, "body_json": "{"}], [], [poll(3, "B")]):
-        deliver("feed_polls", *polls)
-        counts = producer.run_producer(
-            spark, folder("feed_polls"), sink, state=folder("state"), interval=None
-        )
+        counts = producer.run_producer(deliver("feed_polls", *polls), folder("topics"), **settings)
         rejected.append(counts["rejected"])
 
     assert rows_of(sink.read(spark)) == [
@@ -95,11 +102,11 @@ def test_producer_publishes_each_update_once_across_restarts(spark, deliver, fol
 
 def test_processor_emits_a_window_once_when_it_closes(spark, deliver, folder):
     stops = write_stops_csv(table(spark, "stops", [{"stop_id": "A"}]), folder("stops"))
-    source, sink = RecordFolder(folder("update_messages"), "parquet"), MessageFolder(folder("out"))
+    sink = MessageFolder(folder("out"))
 
     def run(*records):
-        deliver("update_messages", *records)
-        counts = processor.run_processor(spark, source, stops, sink, state=folder("state"))
+        source = deliver("update_messages", *records)
+        counts = processor.run_processor(source, stops, sink, state=folder("state"))
         results = decode_result_messages(sink.read(spark))
         return rows_of(results, "window_start", "avg_arrival_delay"), dict(+counts)
 
@@ -141,19 +148,17 @@ def test_board_ignores_delivery_order_and_repeats(spark, deliver, folder, preced
     older = frame(1, message("A", 1, 30), message("A", 2, 60), message("B", 3))
     newer = frame(2, message("A", None, 0), message("A", 5, 60))
     for frames in ([newer], [older, frame(3, message("B", 9), "{")], [older]):
-        deliver("delay_frames", *frames)
-        dashboard.run_board(
-            spark, folder("delay_frames"), folder("board"), state=folder("state"), precedence=precedence
-        )
+        source = deliver("delay_frames", *frames)
+        dashboard.run_board(source, folder("board"), state=folder("state"), precedence=precedence)
     stored = VersionedTable(spark, folder("board")).read()
     assert dict(rows_of(stored, "stop_id", "avg_arrival_delay")) == shown
     assert rows_of(spark.read.parquet(folder("state/rejected")), "frame_id") == [(3,)]
 
 
-def test_dashboard_views_show_one_version_even_after_a_crash(spark, deliver, folder, crash_after_write):
+def test_dashboard_shows_one_version_even_after_a_crash(spark, deliver, folder, crash_after_write):
     def run(*frames):
-        deliver("delay_frames", *frames)
-        dashboard.run_dashboard(spark, folder("delay_frames"), folder("out"), state=folder("state"))
+        source = deliver("delay_frames", *frames)
+        dashboard.run_dashboard(source, folder("out"), state=folder("state"))
 
     def stops_shown():
         views = dashboard.Dashboard(spark, folder("out")).read()
@@ -196,7 +201,8 @@ def test_late_snapshots_do_not_revive_alerts(spark, deliver, folder):
     def run(*snapshots):
         stream = deliver("alert_snapshots", *snapshots)
         current.run_alert_table(stream, folder("alerts"), state=folder("state"))
-        return [name for (name,) in rows_of(current.read_alert_table(spark, folder("alerts")), "alert_id")]
+        stored = current.read_alert_table(spark, folder("alerts"))
+        return [name for (name,) in rows_of(stored, "alert_id")]
 
     def alert(name, deleted=False):
         return {"id": name, "is_deleted": deleted, "alert": {}}
@@ -252,6 +258,11 @@ def test_silence_is_noticed_without_a_further_update(appended):
     assert appended(windows.silence_notices, update(None, 1220.001)) == [notice]
 
 
+def test_the_smallest_excess_over_the_gap_splits_a_spell(appended):
+    updates = [update("A", 0), update("A", 600.000001), update(None, 5000)]
+    assert len(appended(windows.silence_notices, *updates)) == 2
+
+
 def test_hour_is_rolled_up_once_it_has_closed(appended):
     updates = [update("A", 0, 10), update("A", 1, 20), update("A", 3599, 60), update("A", 3619)]
     assert appended(windows.hourly_rollup, *updates) == []
@@ -274,3 +285,17 @@ def test_newer_trip_delay_replaces_the_match_of_a_stored_report(
     with pytest.raises(StreamingQueryException, match="power cut"):
         run([], [snapshot(2, 55, trip_entity("t", delay=7))])
     assert run([], []) == [(1, 7, 5), (2, 7, 6)]
+
+
+def test_trip_delay_reaches_into_the_next_quarter_hour_however_late_it_comes(
+    spark, deliver, folder
+):
+    report = {"vehicle": {"trip": {"trip_id": "t", "start_date": "20240101"}}}
+    reports = [snapshot(number, second, report) for number, second in enumerate([898, 959, 960])]
+    delays = [snapshot(1, 899, trip_entity("t", delay=1), trip_entity("t", delay=2))]
+    next_day = snapshot(9, 86_400, trip_entity("t", delay=9))
+    for vehicles, trips in ((reports, [next_day]), ([], delays)):
+        streams = deliver("vehicle_snapshots", *vehicles), deliver("trip_snapshots", *trips)
+        vehicle_delays.run_vehicle_delays(*streams, folder("out"), state=folder("state"))
+    joined = vehicle_delays.read_vehicle_delays(spark, folder("out"))
+    assert rows_of(joined, "snapshot_id", "delay_s", "age_s") == [(1, 2, 60)]
