@@ -26,6 +26,17 @@ def length_or_zero(items: ColumnOrName) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0))
 
 
+def count_at_most(ascending: ColumnOrName, limit: ColumnOrName) -> Column:
+    """How many items of a sorted array do not exceed ``limit``, found by bisection."""
+
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further - 1) <= column(limit), further).otherwise(count)
+
+    highest_bit = F.zeroifnull(F.log2(F.array_size(ascending) + 1)).cast("int")
+    return F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), advance)
+
+
 def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     """Limit a number to a range. Null stays null."""
     value = column(value)

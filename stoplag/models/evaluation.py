@@ -1,27 +1,14 @@
-"""Holding the latest data back from training, and reporting how a model does on it."""
+"""Holding the latest data back from training."""
 
 from __future__ import annotations
 
-import json
-import logging
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stoplag.functions.times import HOUR, period_number
-from stoplag.sources.storage import SharedPath
-
-log = logging.getLogger(__name__)
 
 
 def latest_hour(updates: DataFrame) -> Column:
     """The start of the UTC hour of the greatest ``ts``, as a constant."""
     number = updates.agg(period_number(F.max("ts"), HOUR)).first()[0]
     return F.timestamp_seconds(F.lit((number or 0) * HOUR))
-
-
-def save_report(spark: SparkSession, path: str, figures: Mapping[str, float | None]) -> None:
-    """Log a model's test figures and write them as a JSON file."""
-    log.info("%s: %s", path, figures)
-    SharedPath(spark, path).write_text(json.dumps(figures, indent=2))

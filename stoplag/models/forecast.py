@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from stoplag.functions.common import clamp
 from stoplag.functions.times import HOUR, MINUTE, QUARTER_HOUR, period_start
-from stoplag.models.evaluation import latest_hour, save_report
+from stoplag.models.evaluation import latest_hour
 from stoplag.models.linear import LinearScore
 from stoplag.plans.delays import arrival_delays, at_named_stops
-from stoplag.sources.tables import materialize, output_folder, read_table
+from stoplag.sources.tables import materialize, output_folder, read_table, save_report
 
 DELAY_LIMIT = 1800.0
 FEATURES = ("has_history", "usual_delay", "last_delay", "is_ongoing", "ongoing_delay")

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from stoplag.functions.common import clamp
 from stoplag.functions.times import MINUTE, from_posix
-from stoplag.models.evaluation import save_report
 from stoplag.models.linear import LinearScore
 from stoplag.plans.routes import ARRIVAL_FIELDS, arrival_reports
 from stoplag.plans.stop_reports import LATE_ABOVE
 from stoplag.sources.snapshots import RUN, UPDATE_ORDER, read_trip_snapshots
-from stoplag.sources.tables import materialize, output_folder
+from stoplag.sources.tables import materialize, output_folder, save_report
 
 FEATURES = ("nearest_delay", "furthest_delay")
 HELD_OUT_SECONDS = 90 * MINUTE

@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from stoplag.session import parallelism
+from stoplag.sources.tables import materialize
+
+# The setting for how large a table may be, uncompressed, to be broadcast to a stream.
+BROADCAST_BYTES = "spark.stoplag.stream.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 32 * 2**20
+# One task can join this many rows of a key without holding up the others.
+_ROWS_PER_KEY = 1000
 
 
 def lookup(
@@ -15,3 +25,28 @@ def lookup(
     so Spark broadcasts them if, and only if, they prove to be under its size limit.
     """
     return rows.join(entries.hint("rebalance"), on, how)
+
+
+def join_stream(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join a stateful stream with a table as it is now, broadcasting that only if it is small.
+
+    Spark cannot be left to plan this join. It sizes the stream by a batch's input, and so would
+    broadcast a batch that has next to none but closes all open windows. Nor does it split hot keys
+    in a stateful stream. The table is therefore measured while it is stored, and salted if large.
+    """
+    measured = Observation()
+    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
+    numbered = table.withColumn("_row", F.monotonically_increasing_id())
+    stored = materialize(numbered.observe(measured, size.alias("bytes")))
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, None) or _DEFAULT_BROADCAST_BYTES)
+    if measured.get["bytes"] <= limit:
+        return stream.join(F.broadcast(stored.drop("_row")), key)
+
+    # No more keys than there are tasks can hold more than a task's share of the rows.
+    tasks = parallelism(table.sparkSession)
+    counts = stored.groupBy(key).count().where(F.col("count") > _ROWS_PER_KEY)
+    crowded = [row[key] for row in counts.orderBy(F.desc("count")).take(tasks)]
+    salts = F.when(F.col(key).isin(crowded), tasks).otherwise(1).cast("long")
+    salted = stored.withColumn("_salt", F.col("_row") % salts).hint("merge")
+    with_every_salt = stream.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return with_every_salt.join(salted, [key, "_salt"]).drop("_row", "_salt")

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stoplag.functions.common import length_or_zero
 from stoplag.functions.times import HOUR, QUARTER_HOUR
-from stoplag.operators.columns import with_computed
 from stoplag.operators.picking import last_per_key
 from stoplag.operators.running import sum_before, with_running
 from stoplag.plans.delays import arrival_delays
@@ -66,8 +66,9 @@ def shown_each_quarter_hour(snapshots: DataFrame) -> DataFrame:
 
     The feeds are not replayed for each quarter hour. A version is valid from the quarter hour that
     first sees it until the one that sees its successor or the feed's next full snapshot, and is
-    expanded over just that range. Only the last change before each quarter hour can matter, so the
-    orderings run over at most 96 rows a day per alert or feed, however often it is polled.
+    expanded over the part of that range that its periods span. Only the last change before each
+    quarter hour can matter, so the orderings run over at most 96 rows a day per alert or feed,
+    however often it is polled.
     """
     written = F.struct("header_time", "snapshot_id")
     first_seen_in = F.ceil(F.col("header_time") / QUARTER_HOUR).alias("quarter")
@@ -92,18 +93,24 @@ def shown_each_quarter_hour(snapshots: DataFrame) -> DataFrame:
         "next_change", F.lead("quarter").over(Window.partitionBy(*ALERT_KEY).orderBy("quarter"))
     )
 
-    valid_through = F.least(F.col("next_change") - 1, F.col("next_clear") - 1, last_quarter)
+    begins = F.ceil(F.array_min("periods.start") / QUARTER_HOUR)
+    ends = F.ceil(F.array_max("periods.end") / QUARTER_HOUR)
+    span = {
+        "first": F.greatest("quarter", begins),
+        "last": F.least(F.least("next_change", "next_clear", ends) - 1, last_quarter),
+    }
     shown_at = F.col("shown") * QUARTER_HOUR
     active = F.exists(
-        _periods(), lambda period: (period["start"] <= shown_at) & (shown_at < period["end"])
+        "periods", lambda period: (period["start"] <= shown_at) & (shown_at < period["end"])
     )
     return (
         versions.where(F.col("alert").isNotNull())
         .join(clears, ["feed_name", "quarter"])
-        .withColumn("through", valid_through)
+        .withColumn("periods", _periods())
+        .withColumns(span)
         .where(F.col("cleared").isNull() | (written >= F.col("cleared")))
-        .where(F.col("quarter") <= F.col("through"))
-        .withColumn("shown", F.explode(F.sequence("quarter", "through")))
+        .where(F.col("first") <= F.col("last"))
+        .withColumn("shown", F.explode(F.sequence("first", "last")))
         .where(active)
         .select(F.timestamp_seconds(shown_at).alias("shown_at"), *ALERT_KEY, *cause_and_effect())
     )
@@ -116,7 +123,7 @@ def display_texts(
 ) -> DataFrame:
     """Each alert's texts per display language: in that one, else the default, else untagged."""
     per_language = alerts.withColumn("ui_language", F.explode(F.lit(list(languages))))
-    picked = with_computed(per_language, "header", _translation("alert.header_text", default))
+    picked = per_language.withColumn("header", _translation("alert.header_text", default))
     return picked.select(
         *ALERT_KEY,
         "ui_language",
@@ -127,10 +134,13 @@ def display_texts(
 
 
 def _translation(text: str, default: str) -> Column:
+    def folded(tag: Column) -> Column:
+        return F.translate(tag, ascii_uppercase, ascii_lowercase)
+
     def first_tagged(tag: Column, rule: str) -> Column:
         matching = F.filter(
             f"{text}.translation",
-            lambda entry: entry.isNotNull() & F.lower(entry["language"]).eqNullSafe(F.lower(tag)),
+            lambda entry: entry.isNotNull() & folded(entry["language"]).eqNullSafe(folded(tag)),
         )
         first = F.get(matching, 0)
         return F.when(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stoplag.functions.events import event_delay, register_event_delay
 from stoplag.functions.times import utc_date
+from stoplag.operators.joins import join_stream
 from stoplag.schemas import STOP_DELAYS, STOPS, TABLES, TOPIC_RECORD, narrow, require_schema
 from stoplag.sources.result_messages import read_wire_form, result_message
 from stoplag.sources.tables import output_folder, read_table, table_path
@@ -69,9 +70,17 @@ def window_bounds() -> list[Column]:
 def per_stop_window(delays: DataFrame, *aggregates: Column, window: str = WINDOW) -> DataFrame:
     """Aggregate per ``stop_id`` and tumbling ``window`` of ``ts``.
 
-    However busy a stop is, it leaves one row per window, so later steps meet no hot key.
+    However busy a stop is, it leaves one row per window, so later steps meet no hot key. A stream
+    groups by the window itself, which carries the watermark. For a table its bounds are faster.
     """
-    return delays.groupBy("stop_id", F.window("ts", window)).agg(*aggregates)
+    if delays.isStreaming:
+        return delays.groupBy("stop_id", F.window("ts", window)).agg(*aggregates)
+    return (
+        delays.withColumn("window", F.window("ts", window))
+        .groupBy("stop_id", "window.start", "window.end")
+        .agg(F.struct("window.start", "window.end").alias("window"), *aggregates)
+        .drop("start", "end")
+    )
 
 
 def window_averages(
@@ -104,11 +113,15 @@ def arrival_averages(updates: DataFrame) -> DataFrame:
 def stop_delays(updates: DataFrame, stops: DataFrame, window: str = WINDOW) -> DataFrame:
     """Window averages, once for every registry row of their stop.
 
-    The join follows the aggregate, so it sees one row per stop and window. It has no hint: Spark
-    broadcasts the registry while that is under its size limit and shuffles it beyond.
+    The join follows the aggregate, so it sees one row per stop and window. The registry is
+    broadcast while it is under a size limit, and shuffled beyond.
     """
-    averages = window_averages(with_delays(updates), window)
-    return averages.join(stops, "stop_id").select(*STOP_DELAYS.fieldNames())
+    averages, details = window_averages(with_delays(updates), window), stops.select(*STOP_DETAILS)
+    if averages.isStreaming:
+        results = join_stream(averages, details, "stop_id")
+    else:
+        results = averages.join(details, "stop_id")
+    return results.select(*STOP_DELAYS.fieldNames())
 
 
 def stop_delays_from_sql(

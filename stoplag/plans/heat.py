@@ -17,7 +17,7 @@ from stoplag.functions.display import (
 from stoplag.functions.geo import geo_point, grid_cell, mercator_cell
 from stoplag.operators.columns import with_computed
 from stoplag.plans.board import recorded_board
-from stoplag.sources.tables import output_folder, store
+from stoplag.sources.tables import output_folder, save_report, store
 
 log = logging.getLogger(__name__)
 
@@ -139,14 +139,16 @@ def heat_points(
     output: str | None = None,
     max_intensity: int = DEFAULT_MAX_INTENSITY,
 ) -> DataFrame:
-    """Store one weighted point per board stop, and log how many stops cannot be placed."""
+    """Store one weighted point per board stop, and in ``_report.json`` how many have no place."""
     seen = Observation()
     board = located_board(spark, data_dir).observe(
         seen, F.count_if(F.col("lat").isNull()).alias("unplaced")
     )
     folder = output_folder(spark, output, "heat-points")
     points = store(weighted_points(board, max_intensity), folder)
-    if unplaced := seen.get["unplaced"]:
+    unplaced = seen.get["unplaced"]
+    save_report(spark, f"{folder}/_report.json", {"stops_without_coordinates": unplaced})
+    if unplaced:
         log.warning("%d stops have no usable coordinates and are left off the map", unplaced)
     return points
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stoplag.functions.common import count_at_most
 from stoplag.functions.times import DAY, service_day, service_seconds
 from stoplag.operators.running import min_after, with_running
 from stoplag.sources.snapshots import (
@@ -45,46 +46,41 @@ def propagated_delays(snapshots: DataFrame, stop_times: DataFrame) -> DataFrame:
     leaves the delay unknown. Calls before the first known delay take the delay of the whole trip.
     Of several updates for one stop, the last listed counts.
 
-    One report's updates and calls are sorted together, updates first, rather than paired up.
+    A report keeps its updates as one sorted array, in which each call looks its own up. Only whole
+    reports are ever shuffled, and only if the timetable is too large to broadcast.
     """
     cancelled = F.col("trip.schedule_relationship").eqNullSafe("CANCELED")
-    reports = trip_updates(snapshots).where(~cancelled)
-    calls = reports.select(*_REPORT, "trip.trip_id", F.col("delay").alias("trip_delay")).join(
-        stop_times.select("trip_id", "stop_sequence", "stop_id"), "trip_id"
-    )
-
-    relationship = F.coalesce("update.schedule_relationship", F.lit("SCHEDULED"))
-    stated = F.coalesce("update.arrival.delay", "update.departure.delay")
-    known = F.when(relationship != "NO_DATA", stated)
-    updates = (
-        unnest_stop_updates(reports)
-        .where(F.col("update.stop_sequence").isNotNull() & (relationship != "SKIPPED"))
-        .select(*_UPDATE, "update.stop_sequence", known.alias("delay"))
-    )
-
-    is_update = F.col("update_pos").isNotNull()
-    in_order = Window.partitionBy(*_REPORT).orderBy("stop_sequence", F.asc_nulls_last("update_pos"))
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    updated_next = F.lead(F.when(is_update, F.col("stop_sequence"))).over(in_order)
-    is_last_listed = is_update & ~updated_next.eqNullSafe(F.col("stop_sequence"))
-    merged = (
-        calls.unionByName(updates, allowMissingColumns=True)
-        .withColumn("in_force", F.when(is_last_listed, F.struct("stop_sequence", "delay")))
-        .withColumns(
-            {
-                "latest": F.last("in_force", ignorenulls=True).over(so_far),
-                "before_first": F.count("in_force.delay").over(so_far) == 0,
-            }
+    stated = F.sort_array(F.array_compact(F.transform("stop_time_update", _stated_delay)))
+
+    def sets_a_delay(update: Column, index: Column) -> Column:
+        superseded = F.get("stated", index + 1)["sequence"].eqNullSafe(update["sequence"])
+        return update["delay"].isNotNull() & ~superseded
+
+    reports = (
+        trip_updates(snapshots)
+        .where(~cancelled)
+        .withColumn("stated", stated)
+        .select(
+            *_REPORT,
+            "trip.trip_id",
+            F.col("delay").alias("trip_delay"),
+            F.col("stated.sequence").alias("sequences"),
+            F.col("stated.delay").alias("delays"),
+            F.get(F.filter("stated", sets_a_delay), 0)["sequence"].alias("first_known"),
         )
     )
-    delay = F.when(F.col("before_first"), F.col("trip_delay")).otherwise(F.col("latest.delay"))
+    calls = reports.join(stop_times, "trip_id").withColumn(
+        "in_force", count_at_most("sequences", "stop_sequence") - 1
+    )
+    before_first = F.isnull("first_known") | (F.col("stop_sequence") < F.col("first_known"))
+    delay = F.when(before_first, F.col("trip_delay")).otherwise(F.get("delays", "in_force"))
     source = (
         F.when(delay.isNull(), "unknown")
-        .when(F.col("before_first"), "trip")
-        .when(F.col("latest.stop_sequence") == F.col("stop_sequence"), "own")
+        .when(before_first, "trip")
+        .when(F.get("sequences", "in_force") == F.col("stop_sequence"), "own")
         .otherwise("carried")
     )
-    return merged.where(~is_update).select(
+    return calls.select(
         *_REPORT,
         "stop_sequence",
         "trip_id",
@@ -94,6 +90,18 @@ def propagated_delays(snapshots: DataFrame, stop_times: DataFrame) -> DataFrame:
     )
 
 
+def _stated_delay(update: Column, position: Column) -> Column:
+    """What an update says about its stop's delay; null if it names no sequence or is a skip."""
+    relationship = F.coalesce(update["schedule_relationship"], F.lit("SCHEDULED"))
+    delay = F.coalesce(update["arrival"]["delay"], update["departure"]["delay"])
+    stated = F.struct(
+        update["stop_sequence"].alias("sequence"),
+        position.alias("position"),
+        F.when(relationship != "NO_DATA", delay).alias("delay"),
+    )
+    return F.when(update["stop_sequence"].isNotNull() & (relationship != "SKIPPED"), stated)
+
+
 def true_arrival_delays(snapshots: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Each arrival's delay from its absolute time where the timetable allows, else as stated."""
     reports = trip_updates(snapshots).withColumn("midnight", service_day("trip.start_date") * DAY)

@@ -23,6 +23,10 @@ _EVERYWHERE = {
     # Unlike the default, this type has statistics, so filters on time can skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+_ON_ONE_MACHINE = {
+    # Opening a local file is cheap, so even a small one may be scanned by several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+}
 _STREAMS = {
     # Merge a busy stop's sessions before the shuffle, as other aggregates do.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
@@ -47,6 +51,8 @@ def build_session(
     builder = SparkSession.builder.appName("stoplag").config(map=_AT_START | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     _set_defaults(spark, _EVERYWHERE | _partitions(spark))
+    if is_local(spark):
+        _set_defaults(spark, _ON_ONE_MACHINE)
     return spark
 
 

@@ -19,13 +19,13 @@ _WHOLE_FILES = record(path=TEXT, modificationTime=INSTANT, length=LONG, content=
 def follow_responses(spark: SparkSession, folder: str, encoding: str = "protobuf") -> DataFrame:
     """A stream of polls from a folder in which each response lands as a file of its own.
 
-    The folder that holds a file names its feed. A poll's id is the millisecond at which its file
-    was written, followed by six digits taken from its path, so later polls have higher ids.
+    The folder that holds a file names its feed. A poll's id is the second at which its file was
+    written, followed by nine digits taken from its path, so later polls have higher ids.
     """
     body = TABLES["feed_polls"][f"body_{encoding}"]
-    from_path = F.pmod(F.xxhash64("path"), F.lit(10**6))
+    from_path = F.pmod(F.xxhash64("path"), F.lit(10**9))
     return follow_folder(spark, folder, _WHOLE_FILES, "binaryFile").select(
-        (F.unix_millis("modificationTime") * 10**6 + from_path).alias("poll_id"),
+        (F.unix_seconds("modificationTime") * 10**9 + from_path).alias("poll_id"),
         F.split_part("path", F.lit("/"), F.lit(-2)).alias("feed_name"),
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").cast(body.dataType).alias(body.name),

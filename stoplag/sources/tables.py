@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import logging
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from stoplag.schemas import TABLES, narrow
 from stoplag.session import parallelism
@@ -14,7 +18,8 @@ log = logging.getLogger(__name__)
 
 # The tables of undecoded text and bytes, which cost far more to parse than to move.
 _UNDECODED = ("feed_polls", "update_messages", "delay_frames")
-# Spark does not cut a scan into smaller pieces than this.
+# This much of them, compressed, keeps a task busy for seconds, but Spark cuts no scan that finely.
+_WORTH_A_TASK = 2**20
 _SMALLEST_SPLIT = 4 * 2**20
 
 
@@ -34,12 +39,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *fields: str) -> D
 
 
 def share_out_decoding(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal an undecoded table's rows to all cores, if it is too small for its scan to use them."""
+    """Deal an undecoded table's rows out to more tasks if its scan leaves most cores idle."""
     if name not in _UNDECODED:
         return rows
-    tasks = parallelism(rows.sparkSession)
-    splits = SharedPath(rows.sparkSession, table_path(data_dir, name)).size() / _SMALLEST_SPLIT
-    return rows.repartition(tasks) if splits < tasks / 2 else rows
+    size = SharedPath(rows.sparkSession, table_path(data_dir, name)).size()
+    tasks = min(size // _WORTH_A_TASK, parallelism(rows.sparkSession))
+    return rows.repartition(tasks) if tasks > 2 * math.ceil(size / _SMALLEST_SPLIT) else rows
+
+
+def read_folders(spark: SparkSession, schema: T.StructType, folders: Sequence[str]) -> DataFrame:
+    """The rows in some Parquet folders, of which there may be none."""
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
@@ -58,3 +70,9 @@ def store(rows: DataFrame, path: str, *divided_by: str) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
     return store(rows, new_folder(rows.sparkSession, "intermediate"))
+
+
+def save_report(spark: SparkSession, path: str, figures: Mapping[str, float | None]) -> None:
+    """Log a few figures about a run and write them as a JSON file."""
+    log.info("%s: %s", path, figures)
+    SharedPath(spark, path).write_text(json.dumps(figures))

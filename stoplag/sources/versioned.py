@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stoplag.sources.storage import SharedPath
+from stoplag.sources.tables import read_folders
 
 _WHOLE = "all"
 
@@ -57,8 +58,8 @@ class VersionedTable:
         commit = self._commit(version)
         folders = commit["folders"]
         wanted = folders.keys() if parts is None else folders.keys() & set(map(str, parts))
-        reader = self.spark.read.schema(T.StructType.fromJson(commit["schema"]))
-        return reader.parquet(*(f"{self._root.path}/{folders[part]}" for part in sorted(wanted)))
+        paths = [f"{self._root.path}/{folders[part]}" for part in sorted(wanted)]
+        return read_folders(self.spark, T.StructType.fromJson(commit["schema"]), paths)
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts that ``rows`` belong to."""

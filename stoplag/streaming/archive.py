@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stoplag.functions.times import HOUR, period_start, utc_date, utc_hour
 from stoplag.schemas import TABLES
 from stoplag.sources.storage import SharedPath
+from stoplag.sources.tables import read_folders
 from stoplag.streaming.replay import Replay
 from stoplag.streaming.runtime import StreamRun
 
@@ -24,12 +25,13 @@ def add_to_archive(records: DataFrame, archive: str) -> None:
     """
     spark = records.sparkSession
     root = SharedPath(spark, archive)
+    offset = F.coalesce("msg_offset", F.raise_error("records without offsets cannot be archived"))
     dated = records.select(*_RECORDS.fieldNames()).withColumns(
-        {"date": utc_date("ts"), "hour": utc_hour("ts")}
+        {"msg_offset": offset, "date": utc_date("ts"), "hour": utc_hour("ts")}
     )
     hours = dated.select("date", "hour").distinct().collect()
     folders = [root / f"date={date}/hour={hour}" for date, hour in hours]
-    held = spark.read.schema(_RECORDS).parquet(*(each.path for each in folders if each.exists()))
+    held = read_folders(spark, _RECORDS, [each.path for each in folders if each.exists()])
     new = dated.dropDuplicates(_RECORD_ID).join(held, _RECORD_ID, "left_anti")
     # Tasks commit straight into the table. Files that a failed run had left waiting for a final
     # commit would be invisible to the check above, and then be published by the next one.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from functools import partial
 
@@ -10,18 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stoplag.functions.times import HOUR, period_number
-from stoplag.plans.delays import (
-    LATENESS,
-    STOP_DETAILS,
-    WINDOW,
-    stop_delays,
-    window_averages,
-    with_delays,
-)
+from stoplag.operators.joins import join_stream
+from stoplag.plans.delays import LATENESS, WINDOW, stop_delays, window_averages, with_delays
 from stoplag.sources.result_messages import decode_result_messages, result_message
 from stoplag.sources.stops_csv import read_stops_csv, write_stops_csv
 from stoplag.sources.storage import SharedPath
-from stoplag.sources.tables import read_table
+from stoplag.sources.tables import read_table, save_report
 from stoplag.sources.topics import MessageFolder, Topic
 from stoplag.sources.update_records import readable_updates, rejected_records
 from stoplag.streaming.replay import Replay
@@ -47,9 +40,8 @@ def start_averaging(
     window: str = WINDOW,
     lateness: str = LATENESS,
 ) -> None:
-    """Start publishing the stop delays of a stream of update records. The stops are read once."""
-    updates = watermarked(readable_updates(records), lateness)
-    results = stop_delays(updates, run.hold(stops.select(*STOP_DETAILS)), window)
+    """Start publishing the stop delays of a stream of update records."""
+    results = stop_delays(watermarked(readable_updates(records), lateness), stops, window)
     published = results.select(F.col("window_end").alias("ts"), result_message().alias("payload"))
     run.start("results", sink.writer(published))
 
@@ -125,10 +117,11 @@ def stop_delays_restart_stream(
         ["stop_id", "arrival", "departure", "ts", "received_at"],
     )
     names = read_table(spark, data_dir, "stops", "stop_id", "stop_name")
-    results = names.join(window_averages(with_delays(watermarked(updates))), "stop_id")
+    averages = window_averages(with_delays(watermarked(updates)))
+    results = join_stream(averages, names, "stop_id").select(*names.columns, *averages.columns[1:])
     for hour in hours:
         counts = run_appending(results, replay.path("results"), state=replay.state)
         figures = {"received_from": hour * HOUR, "late_drops": counts["late_drops"]}
         if not (report := SharedPath(spark, replay.path(f"late_drops/{hour}.json"))).exists():
-            report.write_text(json.dumps(figures))
+            save_report(spark, report.path, figures)
     return spark.read.schema(results.schema).parquet(replay.path("results"))

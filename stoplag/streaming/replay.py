@@ -21,6 +21,8 @@ from stoplag.streaming.runtime import run_appending
 # The setting for how many stored bytes a replay hands a job at a time, and its default per task.
 BATCH_BYTES = "spark.stoplag.replay.batchBytes"
 _BYTES_PER_TASK = 32 * 2**20
+# A task may write a file to each of this many deliveries. For more, the rows are gathered first.
+_FEW_DELIVERIES = 16
 
 
 class Deliveries(NamedTuple):
@@ -75,7 +77,7 @@ class Replay:
     ) -> Deliveries:
         """A table in deliveries, given a function that adds each row's ``delivery`` number.
 
-        The fields that the job needs are copied once, without a shuffle.
+        The fields that the job needs are copied once.
         """
         rows = read_table(self.spark, self.data_dir, table, *fields)
         self._pending.write_once(
@@ -118,5 +120,6 @@ def _in_ranges(rows: DataFrame, order: ColumnOrName, count: int) -> DataFrame:
     shares = [number / count for number in range(1, count)]
     cuts = set(placed.approxQuantile("position", shares, 0.05 / count)) - {-math.inf}
     splits = [-math.inf, *sorted(cuts or [0.0]), math.inf]
-    numbered = Bucketizer(splits=splits, inputCol="position", outputCol="range").transform(placed)
-    return numbered.select(*rows.columns, F.col("range").cast("int").alias("delivery"))
+    ranged = Bucketizer(splits=splits, inputCol="position", outputCol="range").transform(placed)
+    numbered = ranged.select(*rows.columns, F.col("range").cast("int").alias("delivery"))
+    return numbered.hint("rebalance", "delivery") if count > _FEW_DELIVERIES else numbered

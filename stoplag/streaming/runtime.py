@@ -57,11 +57,6 @@ class StreamRun:
             if error is None:
                 self._wait()
 
-    def hold(self, table: DataFrame) -> DataFrame:
-        """Cache a table that every batch joins with, until the run ends."""
-        self._on_exit.callback(table.unpersist)
-        return table.persist()
-
     def start(self, name: str, writer: DataStreamWriter) -> None:
         """Start a query. Its ``name`` identifies its checkpoint from one run to the next."""
         trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}
@@ -97,7 +92,7 @@ class StreamRun:
             if table.last_change() == change_id:
                 # Stateful steps upstream only advance if the batch is consumed.
                 batch.write.format("noop").mode("append").save()
-            else:
+            elif not batch.isEmpty():
                 table.merge(batch, combine, change_id)
             if then:
                 then()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stoplag.functions.display import heat_weight
 from stoplag.functions.geo import grid_cell
 from stoplag.functions.times import from_posix
+from stoplag.operators.joins import join_stream
 from stoplag.plans.delays import (
     LATENESS,
     WINDOW,
@@ -24,7 +25,7 @@ from stoplag.plans.delays import (
 )
 from stoplag.plans.heat import GRID_CELLS_PER_DEGREE, on_map, with_point
 from stoplag.sources.snapshots import timed, trip_fields
-from stoplag.sources.tables import materialize, read_table
+from stoplag.sources.tables import read_table
 from stoplag.streaming.processor import watermarked
 from stoplag.streaming.replay import Replay
 
@@ -75,9 +76,9 @@ def heat_timeline(updates: DataFrame, stops: DataFrame) -> DataFrame:
         .groupBy("stop_id", *grid_cell("lat", "lon", GRID_CELLS_PER_DEGREE))
         .agg(F.count("*").alias("points"))
     )
+    weights = per_stop_window(_live_delays(updates), heat_weight(F.avg("delay")).alias("weight"))
     return (
-        per_stop_window(_live_delays(updates), heat_weight(F.avg("delay")).alias("weight"))
-        .join(materialize(cells), "stop_id")
+        join_stream(weights, cells, "stop_id")
         .groupBy("window", "cell_y", "cell_x")
         .agg(
             F.sum("points").alias("n_points"),

@@ -3,6 +3,7 @@
 import pytest
 
 from stoplag.models import anomalies, anomalies_sql
+from stoplag.operators.joins import BROADCAST_BYTES
 from stoplag.plans import (
     alerts,
     alerts_sql,
@@ -136,5 +137,6 @@ def test_job_on_awkward_tables_as_if_they_were_large(spark, awkward, configure,
     """Nothing is small enough to broadcast, and no stream fits into one batch."""
     inputs = (table_files(awkward, name) for name in TABLES if name in STATEMENTS[job])
     largest = max(sum(file.stat().st_size for file in files) for files in inputs)
-    configure({BATCH_BYTES: str(largest * 2 // 3), "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({BATCH_BYTES: str(largest * 2 // 3)})
+    configure({BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_same_rows(job(spark, awkward), run_sql(awkward, STATEMENTS[job]))

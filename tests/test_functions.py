@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from stoplag.functions import display, events, geo, times
+from stoplag.functions import common, display, events, geo, times
 from stoplag.functions.json_text import json_integer
 from tests.builders import START
 
@@ -139,3 +139,11 @@ def test_periods_start_below_also_before_the_epoch(spark):
     expected = {-1: -30, 0: 0, 29: 0, 30: 30, 2**62: None}
     start = F.unix_seconds(times.period_start(times.from_posix("value"), 30))
     assert evaluate(spark, start, expected, "long") == expected
+
+
+def test_bisection_counts_like_a_scan(spark):
+    arrays = [None, *([item // 2 for item in range(length)] for length in range(35))]
+    cases = [(items, limit) for items in arrays for limit in range(-1, 18)]
+    rows = spark.createDataFrame(cases, "items array<int>, limit int")
+    for items, limit, count in rows.select("*", common.count_at_most("items", "limit")).collect():
+        assert count == sum(item <= limit for item in items or [])

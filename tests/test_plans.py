@@ -5,20 +5,25 @@ import io
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stoplag import catalog
-from stoplag.operators.joins import lookup
+from stoplag import catalog, session
+from stoplag.operators.joins import BROADCAST_BYTES, join_stream, lookup
 from stoplag.operators.running import sum_before, with_running
 from stoplag.plans import board, delays, routes, stop_reports
+from stoplag.schemas import TABLES
+from stoplag.sources.tables import read_table, table_path
+from stoplag.sources.topics import follow_folder
+from stoplag.streaming import windows
+from stoplag.streaming.processor import watermarked
+from tests.support import rows_of
 
 QUERIES = [job for job in catalog.JOBS.values() if not catalog.writes_output(job)]
 
 
-def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+def plan_of(query, mode: str | bool = "formatted") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
+        query.explain(mode)
     return printed.getvalue()
 
 
@@ -68,6 +73,38 @@ def test_a_hot_key_is_split_when_it_looks_up_an_aggregate(spark, configure):
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("joined", [delays.stop_delays, windows.heat_timeline])
+@pytest.mark.parametrize(("limit", "strategy"), [("1000000", "BuildRight"), ("1", "SortMergeJoin")])
+def test_closing_windows_are_never_broadcast(
+    spark, recorded, folder, configure, joined, limit, strategy
+):
+    configure({BROADCAST_BYTES: limit})
+    updates = follow_folder(spark, table_path(recorded, "stop_updates"), TABLES["stop_updates"])
+    if joined is delays.stop_delays:
+        updates = watermarked(updates)
+    writer = joined(updates, read_table(spark, recorded, "stops")).writeStream.format("noop")
+    query = writer.trigger(availableNow=True).start(checkpointLocation=folder("state"))
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == 0
+    assert re.findall("BuildLeft|BuildRight|SortMergeJoin", plan_of(query, False)) == [strategy]
+
+
+def test_a_key_that_crowds_the_table_of_a_stream_is_salted(spark, configure, monkeypatch):
+    monkeypatch.setattr(session, "is_local", lambda _: False)
+    configure(
+        {
+            BROADCAST_BYTES: "1",
+            "spark.sql.shuffle.partitions": "40",
+            "spark.sql.adaptive.enabled": "false",
+        }
+    )
+    table = spark.range(30_000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+    joined = join_stream(spark.range(30_000).toDF("key"), table, "key")
+    per_task = joined.groupBy(F.spark_partition_id()).count()
+    assert rows_of(joined, "id", "key") == rows_of(table)
+    assert max(rows_of(per_task, "count"))[0] < 30_000 / 10
+
+
 def test_running_aggregates_split_a_group_whose_rows_tie_in_time(spark, configure):
     configure(
         {

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from stoplag.operators.joins import BROADCAST_BYTES
 from stoplag.schemas import TABLES
 from stoplag.sources.result_messages import decode_result_messages
 from stoplag.sources.stops_csv import write_stops_csv
@@ -122,6 +123,16 @@ def test_processor_emits_a_window_once_when_it_closes(spark, deliver, folder):
     assert rows_of(quarantined, "reason", "payload") == [("malformed", "{")]
 
 
+def test_thousands_of_registry_rows_for_a_stop_give_a_result_each(spark, tmp_path, configure):
+    configure({BROADCAST_BYTES: "1"})
+    stops = [{"stop_id": "A", "stop_name": f"{row % 2}"} for row in range(3000)]
+    stops.append({"stop_id": "B", "stop_name": "Berg"})
+    records = [topic_record("A", 0, 7), topic_record("B", 0, 9), topic_record(None, 50)]
+    data = write_tables(tmp_path, update_messages=records, stops=stops)
+    results = processor.stop_delays_stream(spark, data).groupBy("stop_name", "avg_arrival_delay")
+    assert rows_of(results.count()) == [("0", 7, 1500), ("1", 7, 1500), ("Berg", 9, 1)]
+
+
 def test_hourly_runs_report_their_late_drops(spark, tmp_path, folder):
     updates = [update("A", 0, 10), update("A", 60), update("A", 1, 99, received_at=at(3600))]
     data = write_tables(tmp_path / "data", stop_updates=updates, stops=[{"stop_id": "A"}])
@@ -232,6 +243,12 @@ def test_archive_holds_a_record_once_however_late_its_copy(spark, deliver, folde
     ]
 
 
+def test_records_without_offsets_are_not_taken_for_copies(deliver, folder):
+    records = deliver("update_messages", *(topic_record(stop, 0, msg_offset=None) for stop in "AB"))
+    with pytest.raises(StreamingQueryException, match="without offsets"):
+        archive.run_archiver(records, folder("archive"), state=folder("state"))
+
+
 def test_first_poll_of_a_snapshot_counts_across_restarts(appended):
     def poll(snapshot_id, seconds, delay, feed="f"):
         return snapshot(snapshot_id, seconds, trip_entity("t", call(1, "A", delay)), feed=feed)
