@@ -9,41 +9,59 @@ from pyspark.sql import functions as F
 
 from stoplag.functions.common import length_or_zero
 from stoplag.functions.events import event_delay, missing_delay_reason
-from stoplag.functions.times import DAY, HOUR, period_start
+from stoplag.functions.times import DAY, HOUR, period_number, period_start
 from stoplag.operators.columns import nonzero_counts, with_computed
-from stoplag.operators.running import max_before, with_running
+from stoplag.operators.joins import lookup
+from stoplag.operators.running import max_before, min_after, with_running
 from stoplag.plans.delays import LATENESS_SECONDS, WINDOW_SECONDS, per_stop_window
 from stoplag.sources.tables import materialize, output_folder, read_table, store
 
-_GENEROUS_LATENESS_SECONDS = 120
+# The counts of lost updates, each with its lateness bound in seconds.
+_LOSSES = {"n_lost": LATENESS_SECONDS, "n_lost_at_120s": 120}
 
 
 def lateness_per_window(updates: DataFrame) -> DataFrame:
     """Per window, the updates that came out of order, and those a lateness bound would lose.
 
-    A row is judged against its high mark, the greatest ``ts`` received before it. Rows received at
-    the same instant are ordered by ``ts``, so they cannot count against each other.
+    An update is out of order if one with a later ``ts`` was received before it, and lost if that
+    one was the bound or more past its window's end. Both come down to a deadline for each distinct
+    ``ts``, so the updates themselves are never sorted.
     """
-    arrivals = with_running(
-        updates.groupBy("received_at", "ts").agg(F.count("*").alias("n")),
-        keys=[],
-        order=["received_at", "ts"],
-        high_mark=max_before("ts"),
-    )
-    window_start = period_start("ts", WINDOW_SECONDS)
-    closed_for = F.unix_seconds("high_mark") - F.unix_seconds(window_start) - WINDOW_SECONDS
+    deadlines = _deadlines(updates)
     lag_micros = F.unix_micros("received_at") - F.unix_micros("ts")
+    missed = (
+        F.count_if(F.col("received_at") > F.col(name)).alias(name) for name in deadlines.columns[1:]
+    )
+    return (
+        lookup(updates, deadlines, "ts")
+        .groupBy(period_start("ts", WINDOW_SECONDS).alias("window_start"))
+        .agg(
+            F.count("*").alias("n_updates"),
+            *missed,
+            F.floor(F.max(lag_micros) / 1000).alias("max_lag_ms"),
+        )
+    )
 
-    def updates_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n")).otherwise(0))
 
-    return arrivals.groupBy(window_start.alias("window_start")).agg(
-        F.sum("n").alias("n_updates"),
-        updates_where(F.col("ts") < F.col("high_mark")).alias("n_out_of_order"),
-        updates_where(closed_for >= LATENESS_SECONDS).alias("n_lost"),
-        updates_where(closed_for >= _GENEROUS_LATENESS_SECONDS).alias("n_lost_at_120s"),
-        F.floor(F.max(lag_micros) / 1000).alias("max_lag_ms"),
+def _deadlines(updates: DataFrame) -> DataFrame:
+    """Per ``ts`` and count, when the first update that overtakes it by enough was received."""
+    window_end = (period_number("ts", WINDOW_SECONDS) + 1) * WINDOW_SECONDS
+    overtaken_from = {"n_out_of_order": F.unix_micros("ts") + 1} | {
+        name: (window_end + bound) * 1_000_000 for name, bound in _LOSSES.items()
+    }
+    # On one time line, each ts states when it was first received and asks about the later ones.
+    entries = (
+        F.struct(at.alias("at"), F.lit(name).alias("asks"))
+        for name, at in {None: F.unix_micros("ts"), **overtaken_from}.items()
+    )
+    line = (
+        updates.groupBy("ts")
+        .agg(F.min("received_at").alias("received"))
+        .select("*", F.inline(F.array(*entries)))
+        .withColumn("received", F.when(F.col("asks").isNull(), F.col("received")))
     )
+    answered = with_running(line, [], ["at", "received", "ts"], deadline=min_after("received"))
+    return answered.groupBy("ts").pivot("asks", list(overtaken_from)).agg(F.min("deadline"))
 
 
 def join_losses(updates: DataFrame, stops: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,7 +96,7 @@ def decode_feed_polls(spark: SparkSession, data_dir: str, output: str | None = N
     The folder ``outcome=accepted`` can serve as the ``trip_snapshots`` table of any other job.
     """
     polls = read_table(spark, data_dir, "feed_polls")
-    binary, json = (
+    by_encoding = (
         decode_polls(polls, encoding, TRIP_FEED).select(
             F.col("poll_id").alias("snapshot_id"),
             "feed_name",
@@ -107,7 +109,8 @@ def decode_feed_polls(spark: SparkSession, data_dir: str, output: str | None = N
         for encoding in ENCODINGS
     )
     folder = output_folder(spark, output, "decoded-polls")
-    stored = store_with_quarantine(binary.union(json), folder, F.isnotnull("reason"), "body")
+    decoded = reduce(DataFrame.union, by_encoding)
+    stored = store_with_quarantine(decoded, folder, F.isnotnull("reason"), "body")
     updates = F.flatten(F.array_compact("entity.trip_update.stop_time_update"))
     return stored.select(
         F.col("snapshot_id").alias("poll_id"),

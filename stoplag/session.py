@@ -47,7 +47,7 @@ _STREAMS_ON_A_CLUSTER = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. ``settings`` and the cluster's own SQL settings take precedence."""
+    """Start or join a session, and fill in what ``settings`` and the cluster leave open."""
     builder = SparkSession.builder.appName("stoplag").config(map=_AT_START | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     _set_defaults(spark, _EVERYWHERE | _partitions(spark))

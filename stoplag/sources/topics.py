@@ -5,9 +5,9 @@ A record is a row with the JSON text as ``payload`` and its event time as ``ts``
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,35 +75,43 @@ class MessageFolder:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a Kafka broker, written at least once. Needs Spark's Kafka connector."""
+    """A topic on a Kafka broker, written at least once.
+
+    It needs Spark's Kafka connector, to which any ``options`` are passed on.
+    """
 
     servers: str
     name: str
+    options: dict[str, str] = field(default_factory=dict)
 
     def follow(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return from_broker_rows(
-            reader.load(subscribe=self.name, startingOffsets="earliest", includeHeaders=True)
-        )
+        reading = self._settings(subscribe=self.name, startingOffsets="earliest")
+        rows = spark.readStream.format("kafka").options(**reading).load(includeHeaders=True)
+        return from_broker_rows(rows)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        writer = to_broker_rows(records).writeStream.format("kafka")
-        return writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name)
+        writing = self._settings(topic=self.name)
+        return to_broker_rows(records).writeStream.format("kafka").options(**writing)
+
+    def _settings(self, **defaults: str) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers} | defaults | self.options
 
 
-def broker_topic(location: str) -> KafkaTopic | None:
-    """The topic that ``kafka://host:port/name`` stands for; None for any other location."""
+def broker_topic(location: str, name: str = "") -> KafkaTopic | None:
+    """The topic that ``kafka://host:port/name?option=value`` stands for; None for a folder."""
     parts = urlsplit(location)
-    return KafkaTopic(parts.netloc, parts.path.strip("/")) if parts.scheme == "kafka" else None
+    if parts.scheme != "kafka":
+        return None
+    return KafkaTopic(parts.netloc, parts.path.strip("/") or name, dict(parse_qsl(parts.query)))
 
 
-def record_topic(location: str) -> Topic:
-    """The update or position topic at a location: on a broker, or else in that folder."""
-    return broker_topic(location) or RecordFolder(location)
+def record_topic(location: str, name: str = "") -> Topic:
+    """The update or position topic at a location, or the one of that ``name`` within it."""
+    return broker_topic(location, name) or RecordFolder(f"{location}/{name}" if name else location)
 
 
 def result_topic(location: str) -> Topic:
-    """The result topic at a location: on a broker, or else in that folder."""
+    """The result topic at a location."""
     return broker_topic(location) or MessageFolder(location)
 
 

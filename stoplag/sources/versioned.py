@@ -123,4 +123,6 @@ class VersionedTable:
         (self._commits / f"{version}.json").remove()
         for folder in unused & self._own_folders:
             (self._root / folder).remove()
+            if self.divided_by and not (parent := self._root / folder.rpartition("/")[0]).names():
+                parent.remove()
         self._own_folders -= unused

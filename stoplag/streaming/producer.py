@@ -91,7 +91,7 @@ def run_producer(
     message, records, fields = FEEDS[feed]
     with StreamRun(source.sparkSession, state, interval, quarantine) as run:
         snapshots = snapshots_of(run, source, encoding, message, *fields)
-        run.start("records", record_topic(f"{sink}/{feed}").writer(records(snapshots)))
+        run.start("records", record_topic(sink, feed).writer(records(snapshots)))
     return run.counts
 
 

@@ -16,10 +16,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "3",
         # No result may depend on the session's time zone, so the tests run in an unusual one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
     }
     session = build_session("local[4]", settings)

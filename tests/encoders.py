@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 import random
@@ -35,6 +36,31 @@ def wire(*fields: tuple[int, int | float | str | bytes | None]) -> bytes:
     return encoded
 
 
+def unwire(encoded: bytes) -> dict[int, list[int | bytes]]:
+    """The values of a protocol buffer message by field number; ValueError if it is malformed."""
+    stream, fields = io.BytesIO(encoded), {}
+
+    def take(count: int) -> bytes:
+        if not 0 <= count <= len(encoded) - stream.tell():
+            raise ValueError("the message ends inside a field")
+        return stream.read(count)
+
+    def number() -> int:
+        groups = take(1)
+        while groups[-1] > 127:
+            groups += take(1)
+        unsigned = sum(group % 128 << 7 * place for place, group in enumerate(groups))
+        return (unsigned + 2**63) % 2**64 - 2**63
+
+    readers = {0: number, 1: lambda: take(8), 2: lambda: take(number()), 5: lambda: take(4)}
+    while stream.tell() < len(encoded):
+        field, kind = divmod(number(), 8)
+        if field < 1 or kind not in readers:
+            raise ValueError("no field starts here")
+        fields.setdefault(field, []).append(readers[kind]())
+    return fields
+
+
 def encoder(**layout):
     """An encoder from each field's number, or its number and own encoder.
 

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from contextlib import suppress
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tests.builders import (
     trip_entity,
     write_tables,
 )
-from tests.encoders import as_polls, wire, wire_update
+from tests.encoders import as_polls, unwire, wire, wire_update
 from tests.support import assert_same_rows, rows_of, run_sql, sort_key
 
 
@@ -141,6 +142,32 @@ def test_binary_polls_round_trip(spark, tmp_path, folder):
     ]
 
 
+def test_recorded_binary_polls_against_a_byte_by_byte_decoder(spark, recorded):
+    def last(fields, number, default=None):
+        return fields.get(number, [default])[-1]
+
+    def rows(body):
+        feed = unwire(body)
+        made = last(unwire(last(feed, 1, b"")), 3, 0)
+        for entity_pos, entity in enumerate(feed.get(2, [])):
+            updates = unwire(last(unwire(entity), 3, b"")).get(2, [])
+            for update_pos, update in enumerate(map(unwire, updates)):
+                stop_id = last(update, 4).decode() if 4 in update else None
+                relationship = {0: "SCHEDULED", 1: "SKIPPED", 2: "NO_DATA"}.get(last(update, 5))
+                events = (unwire(last(update, number, b"")) for number in (2, 3))
+                members = (last(event, number) for event in events for number in (1, 2))
+                yield entity_pos, update_pos, made, stop_id, last(update, 1), relationship, *members
+
+    polls = "SELECT poll_id, body_protobuf FROM feed_polls WHERE body_protobuf IS NOT NULL"
+    expected = []
+    for poll_id, body in rows_of(run_sql(recorded, polls)):
+        with suppress(ValueError):
+            expected += [(poll_id, *row) for row in rows(body)]
+    published = decoding.publish_stop_updates_protobuf(spark, recorded)
+    assert expected
+    assert rows_of(published) == sorted(expected, key=sort_key)
+
+
 def test_every_binary_poll_is_accepted_or_quarantined(spark, data_dir, folder):
     published = decoding.publish_stop_updates_protobuf(spark, data_dir, folder("out"))
     polls = spark.read.schema("poll_id long, reason string").parquet(folder("out/polls"))
@@ -195,7 +222,7 @@ def test_registry_lines_are_judged_one_by_one(spark):
     rest = "," * 9
     long_name = 'a,"' * 50_000
     expected = {
-        f'A,"Oslo, S"{rest}': ("ok", "A", "Oslo, S"),
+        f'A,"Ask, North"{rest}': ("ok", "A", "Ask, North"),
         f'" A ","The ""Old"" Gate"{rest}': ("ok", " A ", 'The "Old" Gate'),
         f'A,"Yard\\"{rest}': ("ok", "A", "Yard\\"),
         f'A,5" gauge{rest}': ("ok", "A", '5" gauge'),
@@ -238,3 +265,9 @@ def test_event_time_survives_a_broker(spark):
 )
 def test_broker_locations(location, topic):
     assert topics.broker_topic(location) == topic
+
+
+def test_a_feed_names_its_topic_within_a_location():
+    on_broker = topics.KafkaTopic("one:9092", "updates", {"minPartitions": "64"})
+    assert topics.record_topic("kafka://one:9092?minPartitions=64", "updates") == on_broker
+    assert topics.record_topic("/data", "updates") == topics.RecordFolder("/data/updates")
