@@ -76,6 +76,7 @@ def cluster_stop_profiles(
     clustered = with_cluster_id(profiles)
     folder = output_folder(spark, output, "stop-profiles")
     centres = store(cluster_centres(clustered, hours), folder)
-    return clustered.join(centres, "cluster_id").select(
+    # There is one centre per cluster, whatever the number of stops.
+    return clustered.join(F.broadcast(centres), "cluster_id").select(
         "stop_id", "profile", "cluster_id", _distance("profile", "centre").alias("centre_distance")
     )

@@ -21,10 +21,10 @@ def lookup(
     """Join ``rows``, many of which may share a key, with ``entries`` just aggregated by that key.
 
     Spark splits a hot key over several tasks only if both sides come straight from a shuffle, and
-    an aggregate by the join key gets none. Rebalancing gives it one. It also measures the entries,
-    so Spark broadcasts them if, and only if, they prove to be under its size limit.
+    an aggregate by the join key gets none. Passing the entries through a generator hides how they
+    are partitioned, so they do get one, unless they are small enough for Spark to broadcast.
     """
-    return rows.join(entries.hint("rebalance"), on, how)
+    return rows.join(entries.select(F.inline(F.array(F.struct("*")))), on, how)
 
 
 def join_stream(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -242,7 +242,7 @@ def delays_during(alerts: DataFrame, updates: DataFrame) -> DataFrame:
         arrival_delays(updates)
         .groupBy("stop_id", F.unix_seconds("ts").alias("second"))
         .agg(F.count("delay").alias("delays"), F.sum("delay").alias("total"))
-        .join(ends, "stop_id", "left_semi")
+        .join(ends.select("stop_id").distinct(), "stop_id", "left_semi")
     )
     # A period's end has no count, which sorts it ahead of the updates of its second.
     asked = ends.select("stop_id", "second").distinct()

@@ -11,7 +11,6 @@ from stoplag.functions.common import length_or_zero
 from stoplag.functions.events import event_delay, missing_delay_reason
 from stoplag.functions.times import DAY, HOUR, period_number, period_start
 from stoplag.operators.columns import nonzero_counts, with_computed
-from stoplag.operators.joins import lookup
 from stoplag.operators.running import max_before, min_after, with_running
 from stoplag.plans.delays import LATENESS_SECONDS, WINDOW_SECONDS, per_stop_window
 from stoplag.sources.tables import materialize, output_folder, read_table, store
@@ -25,15 +24,15 @@ def lateness_per_window(updates: DataFrame) -> DataFrame:
 
     An update is out of order if one with a later ``ts`` was received before it, and lost if that
     one was the bound or more past its window's end. Both come down to a deadline for each distinct
-    ``ts``, so the updates themselves are never sorted.
+    ``ts``, so the updates are never sorted, nor shuffled while the stored deadlines are small.
     """
-    deadlines = _deadlines(updates)
+    deadlines = materialize(_deadlines(updates))
     lag_micros = F.unix_micros("received_at") - F.unix_micros("ts")
     missed = (
         F.count_if(F.col("received_at") > F.col(name)).alias(name) for name in deadlines.columns[1:]
     )
     return (
-        lookup(updates, deadlines, "ts")
+        updates.join(deadlines, "ts")
         .groupBy(period_start("ts", WINDOW_SECONDS).alias("window_start"))
         .agg(
             F.count("*").alias("n_updates"),

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_SHUFFLE_PIECES_PER_TASK = 4
 
 _AT_START = {
     "spark.ui.enabled": "false",
@@ -50,9 +51,8 @@ def build_session(
     """Start or join a session, and fill in what ``settings`` and the cluster leave open."""
     builder = SparkSession.builder.appName("stoplag").config(map=_AT_START | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_defaults(spark, _EVERYWHERE | _partitions(spark))
-    if is_local(spark):
-        _set_defaults(spark, _ON_ONE_MACHINE)
+    by_deployment = _ON_ONE_MACHINE if is_local(spark) else _fine_shuffles(spark)
+    _set_defaults(spark, _EVERYWHERE | by_deployment | _partitions(spark))
     return spark
 
 
@@ -85,6 +85,12 @@ def _partitions(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": str(parallelism(spark))}
 
 
+def _fine_shuffles(spark: SparkSession) -> dict[str, str]:
+    """Adaptive execution can merge an aggregate's partitions but not split them, so start fine."""
+    pieces = _SHUFFLE_PIECES_PER_TASK * parallelism(spark)
+    return {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(pieces)}
+
+
 def _set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     left_open = [name for name in settings if spark.conf.get(name, None) is None]
     for name in left_open:

@@ -19,6 +19,7 @@ from stoplag.plans.board import (
 )
 from stoplag.plans.heat import weighted_points, with_point
 from stoplag.sources.result_messages import skipped_frames
+from stoplag.sources.update_records import rejected_records
 from stoplag.sources.versioned import VersionedTable
 from stoplag.streaming.replay import Replay
 from stoplag.streaming.runtime import StreamRun
@@ -84,6 +85,7 @@ def run_board(
     """
     with StreamRun(source.sparkSession, state, interval, quarantine) as run:
         _start_board(run, source, VersionedTable(run.spark, board), precedence)
+        run.set_aside(_unusable(source))
     return run.counts
 
 
@@ -99,6 +101,7 @@ def run_dashboard(
     """Like :func:`run_board`, but keep a whole :class:`Dashboard` in ``folder``."""
     with StreamRun(source.sparkSession, state, interval, quarantine) as run:
         Dashboard(run.spark, folder, max_intensity).follow(run, source)
+        run.set_aside(_unusable(source))
     return run.counts
 
 
@@ -109,13 +112,20 @@ def _start_board(
     precedence: str = "latest-frame",
     then: Callable[[], None] | None = None,
 ) -> None:
-    if "frame_id" in source.columns:
+    if _holds_frames(source):
         run.upsert("board", frame_entries(source), board, PRECEDENCES[precedence], then)
-        run.set_aside(skipped_frames(source))
     else:
         run.upsert("board", topic_entries(source), board, newest_result_wins, then)
 
 
+def _unusable(source: DataFrame) -> DataFrame:
+    return skipped_frames(source) if _holds_frames(source) else rejected_records(source)
+
+
+def _holds_frames(source: DataFrame) -> bool:
+    return "frame_id" in source.columns
+
+
 def _replay_frames(replay: Replay, job: Callable, **settings: str) -> str:
     frames, target = replay.follow("delay_frames"), replay.path("current")
     job(frames, target, state=replay.state, quarantine=replay.quarantine, **settings)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
@@ -21,13 +22,17 @@ def table_files(data_dir: str, name: str) -> list[Path]:
     return sorted(path.glob("*.parquet")) if path.is_dir() else [path]
 
 
+def tables_in(sql: str) -> list[str]:
+    """The input tables that a statement names."""
+    return [name for name in TABLES if re.search(rf"\b{name}\b", sql)]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            if name in sql:
-                files = [str(file) for file in table_files(data_dir, name)]
-                connection.read_parquet(files, hive_partitioning=False).create_view(name)
+        for name in tables_in(sql):
+            files = [str(file) for file in table_files(data_dir, name)]
+            connection.read_parquet(files, hive_partitioning=False).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

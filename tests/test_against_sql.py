@@ -30,7 +30,6 @@ from stoplag.plans import (
     timetable,
     timetable_sql,
 )
-from stoplag.schemas import TABLES
 from stoplag.streaming import (
     archive,
     archive_sql,
@@ -50,7 +49,7 @@ from stoplag.streaming import (
     windows_sql,
 )
 from stoplag.streaming.replay import BATCH_BYTES
-from tests.support import assert_same_rows, run_sql, table_files
+from tests.support import assert_same_rows, run_sql, table_files, tables_in
 
 STATEMENTS = {
     alerts.active_alerts: alerts_sql.ACTIVE_ALERTS,
@@ -135,7 +134,7 @@ def test_job_on_empty_tables(spark, empty, job):
 @every_job
 def test_job_on_awkward_tables_as_if_they_were_large(spark, awkward, configure, job):
     """Nothing is small enough to broadcast, and no stream fits into one batch."""
-    inputs = (table_files(awkward, name) for name in TABLES if name in STATEMENTS[job])
+    inputs = (table_files(awkward, name) for name in tables_in(STATEMENTS[job]))
     largest = max(sum(file.stat().st_size for file in files) for files in inputs)
     configure({BATCH_BYTES: str(largest * 2 // 3)})
     configure({BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -9,43 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from stoplag.models import anomalies, forecast, late_trips, profiles
+from stoplag.models.forecast_sql import QUARTER_HOUR_DELAYS
+from stoplag.models.late_trips_sql import HELD_OUT_RUNS
 from stoplag.models.linear import LinearScore
+from stoplag.models.profiles_sql import HOURLY_PROFILES
 from stoplag.plans.delays import arrival_averages
-from stoplag.sources.inputs_sql import CALLS, UPDATES
 from stoplag.sources.tables import read_table
 from tests.builders import START, call, snapshot, table, trip_entity, update, write_tables
 from tests.support import assert_same_rows, rows_of, run_sql
 
-QUARTER_HOUR_DELAYS = f"""
-WITH {UPDATES}
-SELECT stop_id, floor(sec / 900)::BIGINT * 900 AS quarter,
-       least(greatest(avg(arrival_delay), -1800), 1800) AS actual,
-       quarter >= (SELECT floor(max(sec) / 3600) * 3600 FROM updates) AS held_out
-FROM updates WHERE stop_id IS NOT NULL AND arrival_delay IS NOT NULL GROUP BY stop_id, quarter
-"""
-
-HELD_OUT_RUNS = f"""
-WITH {CALLS}
-SELECT trip_id, start_date, min(made) AS first_seen,
-       arg_max(final_delay, stop_sequence) > 180 AS ended_late
-FROM call_reports JOIN finals USING (trip_id, start_date, stop_sequence)
-WHERE u.arrival.delay IS NOT NULL GROUP BY ALL
-HAVING first_seen >= (SELECT max(header.timestamp) - 5400 FROM trip_snapshots)
-"""
-
-HOURLY_PROFILES = f"""
-WITH {UPDATES}, counted AS (
-    SELECT stop_id, sec // 3600 % 24 AS hour, least(greatest(arrival_delay, -600), 600) AS delay
-    FROM updates WHERE stop_id IS NOT NULL AND arrival_delay IS NOT NULL
-)
-SELECT stop_id, list(coalesce(hourly, overall) ORDER BY hour) AS profile
-FROM (SELECT stop_id, avg(delay) AS overall FROM counted GROUP BY ALL)
-CROSS JOIN (SELECT DISTINCT hour FROM counted)
-LEFT JOIN (SELECT stop_id, hour, avg(delay) AS hourly FROM counted GROUP BY ALL)
-    USING (stop_id, hour)
-GROUP BY stop_id
-"""
-
 
 def test_forecast_covers_the_latest_hour_and_beats_the_median(spark, data_dir, folder):
     examples = rows_of(run_sql(data_dir, QUARTER_HOUR_DELAYS))

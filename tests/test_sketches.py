@@ -6,8 +6,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from stoplag.plans import heat, sketches
-from stoplag.sources.inputs_sql import POINTS, UPDATES
+from stoplag.plans import heat, sketches, sketches_sql
+from stoplag.sources.inputs_sql import POINTS
 from stoplag.sources.tables import table_path
 from tests.builders import START
 from tests.support import rows_of, run_sql
@@ -34,11 +34,6 @@ def updates_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def named_updates(data_dir: str, query: str) -> list[tuple]:
-    named = "named AS (SELECT * FROM updates WHERE stop_id IS NOT NULL)"
-    return rows_of(run_sql(data_dir, f"WITH {UPDATES}, {named} {query}"))
-
-
 def assert_is_quantile(estimate: float, values: list[float], share: float) -> None:
     assert estimate in values
     assert sum(value <= estimate for value in values) >= (share - 0.01) * len(values)
@@ -46,10 +41,7 @@ def assert_is_quantile(estimate: float, values: list[float], share: float) -> No
 
 
 def test_quantiles_are_within_one_percent_of_their_rank(spark, updates_dir):
-    delays = defaultdict(list)
-    for stop_id, delay in named_updates(updates_dir, "SELECT stop_id, arrival_delay FROM named"):
-        if delay is not None:
-            delays[stop_id].append(delay)
+    delays = dict(rows_of(run_sql(updates_dir, sketches_sql.ARRIVAL_DELAYS_PER_STOP)))
     found = rows_of(sketches.delay_quantiles_approx(spark, updates_dir))
     assert [row[:2] for row in found] == sorted((stop, len(each)) for stop, each in delays.items())
     for stop_id, _, *estimates in found:
@@ -59,12 +51,7 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, updates_dir):
 
 
 def test_reporting_stops_are_within_five_percent(spark, updates_dir):
-    exact = named_updates(
-        updates_dir,
-        """SELECT grain, floor(sec / length)::BIGINT * length, count(*), count(DISTINCT stop_id)
-        FROM named, (VALUES ('window', 30), ('hour', 3600), ('day', 86400)) grains(grain, length)
-        GROUP BY ALL""",
-    )
+    exact = rows_of(run_sql(updates_dir, sketches_sql.REPORTING_STOPS))
     found = rows_of(sketches.reporting_stops_approx(spark, updates_dir))
     assert [row[:3] for row in found] == [row[:3] for row in exact]
     for (*_, estimate), (*_, stops) in zip(found, exact):
@@ -81,12 +68,7 @@ def test_repeated_rows_do_not_move_the_estimate_of_reporting_stops(spark, crowde
 
 
 def test_busy_stops_are_all_found_and_quiet_ones_never(spark, updates_dir):
-    exact = named_updates(
-        updates_dir,
-        """SELECT floor(sec / 3600)::BIGINT * 3600 AS hour, stop_id, count(*) AS updates,
-            (sum(count(*)) OVER (PARTITION BY hour))::BIGINT AS total
-        FROM named GROUP BY hour, stop_id""",
-    )
+    exact = rows_of(run_sql(updates_dir, sketches_sql.HOURLY_STOP_UPDATES))
     found = {row[:2]: row[2:] for row in rows_of(sketches.busiest_stops_approx(spark, updates_dir))}
     for hour, stop_id, updates, total in exact:
         if (hour, stop_id) in found:

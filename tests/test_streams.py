@@ -166,6 +166,20 @@ def test_board_ignores_delivery_order_and_repeats(spark, deliver, folder, preced
     assert rows_of(spark.read.parquet(folder("state/rejected")), "frame_id") == [(3,)]
 
 
+def test_board_follows_the_result_topic_and_ignores_batches_without_news(spark, tmp_path, folder):
+    newer = [message("A", 2, 30, stop_name=name) for name in (None, "Berg", "Ask")]
+    batches = [map(json.dumps, newer), ['{"stopId":"A"'], [json.dumps(message("A", 1, 0))]]
+    (tmp_path / "topic").mkdir()
+    for number, lines in enumerate(batches):
+        (tmp_path / "topic" / str(number)).write_text("\n".join(lines))
+        records = MessageFolder(folder("topic")).follow(spark)
+        dashboard.run_board(records, folder("board"), state=folder("state"))
+    stored = VersionedTable(spark, folder("board"))
+    assert rows_of(stored.read(), "stop_name", "avg_arrival_delay") == [("Ask", 2)]
+    assert stored.version() == 2
+    assert rows_of(spark.read.parquet(folder("state/rejected"))) == [('{"stopId":"A"', "malformed")]
+
+
 def test_dashboard_shows_one_version_even_after_a_crash(spark, deliver, folder, crash_after_write):
     def run(*frames):
         source = deliver("delay_frames", *frames)
