@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SHUFFLE_PIECES_PER_TASK = 4
 
 _AT_START = {
@@ -52,20 +53,27 @@ def build_session(
     builder = SparkSession.builder.appName("stoplag").config(map=_AT_START | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     by_deployment = _ON_ONE_MACHINE if is_local(spark) else _fine_shuffles(spark)
-    _set_defaults(spark, _EVERYWHERE | by_deployment | _partitions(spark))
+    _apply(spark, _left_open(spark, _EVERYWHERE | by_deployment | _partitions(spark)))
     return spark
 
 
 @contextmanager
 def stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the streaming settings that the session leaves open, until the block ends."""
-    by_deployment = _STREAMS_ON_ONE_MACHINE if is_local(spark) else _STREAMS_ON_A_CLUSTER
-    filled_in = _set_defaults(spark, _STREAMS | by_deployment | _partitions(spark))
+    """Fill in the streaming settings that the session leaves open, until the block ends.
+
+    Every partition commits its own state after each batch, so a machine gets one per core at most.
+    """
+    if is_local(spark):
+        settings = _left_open(spark, _STREAMS | _STREAMS_ON_ONE_MACHINE)
+        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), parallelism(spark)))
+    else:
+        settings = _left_open(spark, _STREAMS | _STREAMS_ON_A_CLUSTER | _partitions(spark))
+    before = {name: spark.conf.get(name, None) for name in settings}
+    _apply(spark, settings)
     try:
         yield
     finally:
-        for name in filled_in:
-            spark.conf.unset(name)
+        _apply(spark, before)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -78,11 +86,11 @@ def parallelism(spark: SparkSession) -> int:
     cores = spark.sparkContext.defaultParallelism
     if is_local(spark):
         return cores
-    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(cores, int(spark.conf.get(_PARTITIONS)))
 
 
 def _partitions(spark: SparkSession) -> dict[str, str]:
-    return {"spark.sql.shuffle.partitions": str(parallelism(spark))}
+    return {_PARTITIONS: str(parallelism(spark))}
 
 
 def _fine_shuffles(spark: SparkSession) -> dict[str, str]:
@@ -91,8 +99,13 @@ def _fine_shuffles(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(pieces)}
 
 
-def _set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    left_open = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, settings[name])
-    return left_open
+def _left_open(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -142,8 +142,11 @@ def test_a_listed_job_runs_by_name_and_stores_its_result(spark, stoplag, awkward
 
 def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["jobs"])
-    listing = capsys.readouterr().out
-    assert all(name in listing and catalog.purpose(job) for name, job in catalog.JOBS.items())
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    for listing in (capsys.readouterr().out, documented):
+        for name, job in catalog.JOBS.items():
+            assert name in listing
+            assert catalog.purpose(job) in listing
 
 
 def test_a_wrong_intensity_is_refused_before_anything_runs(stoplag, capsys):
