@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stoplag.models.evaluation import latest_hour
+from stoplag.models.evaluation import hold_out_latest_hour
+from stoplag.operators.running import exact_medians
 from stoplag.plans.delays import arrival_averages
-from stoplag.sources.tables import output_folder, read_table, store
+from stoplag.sources.tables import materialize, output_folder, read_table, store
 
 MIN_HISTORY_WINDOWS = 10
 MIN_SPREAD = 15.0
@@ -15,22 +16,35 @@ ANOMALY_SCORE = 3.5
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _NORMAL_SCALE = 1.4826
+# A history of this many hours has at most 120,000 windows per stop, which one task easily holds.
+_SHORT_HISTORY_HOURS = 1000
 
 
-def usual_delays(averages: DataFrame) -> DataFrame:
+def usual_delays(averages: DataFrame, short_history: bool = False) -> DataFrame:
     """Per stop with enough history, the median of its window averages and their ``spread``.
 
     The spread is the median absolute deviation, which past disruptions hardly move. Both medians
-    are exact. They see one value per window, so a busy stop costs no more than a quiet one.
+    are exact. Only for a ``short_history`` are a stop's averages gathered, which takes one shuffle.
     """
-    usual = F.median("avg_delay").over(Window.partitionBy("stop_id"))
-    deviation = F.median(F.abs(F.col("avg_delay") - F.col("usual_delay")))
-    spread = F.greatest(deviation, F.lit(MIN_SPREAD))
-    return (
-        averages.withColumn("usual_delay", usual)
-        .groupBy("stop_id", "usual_delay")
-        .agg(spread.alias("spread"), F.count("*").alias("n_windows"))
-        .where(F.col("n_windows") >= MIN_HISTORY_WINDOWS)
+    deviation = F.abs(F.col("avg_delay") - F.col("usual_delay"))
+    if short_history:
+        usual = F.median("avg_delay").over(Window.partitionBy("stop_id"))
+        figures = (
+            averages.withColumn("usual_delay", usual)
+            .groupBy("stop_id", "usual_delay")
+            .agg(F.median(deviation).alias("median"), F.count("*").alias("count"))
+        )
+    else:
+        averages = materialize(averages)
+        medians = exact_medians(averages, "stop_id", F.col("avg_delay"))
+        usual = materialize(medians.select("stop_id", F.col("median").alias("usual_delay")))
+        deviations = exact_medians(averages.join(usual, "stop_id"), "stop_id", deviation)
+        figures = usual.join(deviations, "stop_id")
+    return figures.where(F.col("count") >= MIN_HISTORY_WINDOWS).select(
+        "stop_id",
+        "usual_delay",
+        F.greatest("median", F.lit(MIN_SPREAD)).alias("spread"),
+        F.col("count").alias("n_windows"),
     )
 
 
@@ -49,7 +63,9 @@ def anomaly_scores(averages: DataFrame, usual: DataFrame) -> DataFrame:
 def delay_anomalies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and save each stop's usual delay, and score the latest hour's windows against it."""
     updates = read_table(spark, data_dir, "stop_updates")
-    recent = F.col("ts") >= latest_hour(updates)
-    usual = usual_delays(arrival_averages(updates.where(~recent)))
+    cut, history_hours = hold_out_latest_hour(updates)
+    recent = F.col("ts") >= cut
+    history = arrival_averages(updates.where(~recent))
+    usual = usual_delays(history, short_history=history_hours <= _SHORT_HISTORY_HOURS)
     saved = store(usual, output_folder(spark, output, "usual-delays"))
     return anomaly_scores(arrival_averages(updates.where(recent)), saved)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stoplag.functions.times import HOUR, period_number
 
 
-def latest_hour(updates: DataFrame) -> Column:
-    """The start of the UTC hour of the greatest ``ts``, as a constant."""
-    number = updates.agg(period_number(F.max("ts"), HOUR)).first()[0]
-    return F.timestamp_seconds(F.lit((number or 0) * HOUR))
+def hold_out_latest_hour(updates: DataFrame) -> tuple[Column, int]:
+    """The start of the UTC hour of the greatest ``ts``, and the hours of history before it."""
+    hours = (F.zeroifnull(period_number(extreme("ts"), HOUR)) for extreme in (F.min, F.max))
+    first, latest = updates.agg(*hours).first()
+    return F.timestamp_seconds(F.lit(latest * HOUR)), latest - first

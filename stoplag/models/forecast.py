@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stoplag.functions.common import clamp
 from stoplag.functions.times import HOUR, MINUTE, QUARTER_HOUR, period_start
-from stoplag.models.evaluation import latest_hour
+from stoplag.models.evaluation import hold_out_latest_hour
 from stoplag.models.linear import LinearScore
 from stoplag.plans.delays import arrival_delays, at_named_stops
 from stoplag.sources.tables import materialize, output_folder, read_table, save_report
@@ -96,7 +96,8 @@ def forecast_stop_delays(
     folder = output_folder(spark, output, "delay-forecast")
     updates = read_table(spark, data_dir, "stop_updates")
     examples = materialize(quarter_hour_examples(updates))
-    held_out = F.col("period_start") >= latest_hour(updates)
+    cut, _ = hold_out_latest_hour(updates)
+    held_out = F.col("period_start") >= cut
     training = examples.where(~held_out)
     model = fit_forecast(training)
     model.save(spark, f"{folder}/model.json")

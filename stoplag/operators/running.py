@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +42,11 @@ def sum_before(value: ColumnOrName) -> Running:
     return Running(value, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
 
 
+def sum_after(value: ColumnOrName) -> Running:
+    """The sum over the later rows; 0 for the last."""
+    return replace(sum_before(value), after=True)
+
+
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -80,3 +85,18 @@ def with_running(
             for name, running in columns.items()
         ),
     )
+
+
+def exact_medians(rows: DataFrame, key: str, value: Column) -> DataFrame:
+    """Per ``key``, the ``median`` and ``count`` of a non-null value, without gathering any group.
+
+    A value is in the middle if its own rows make up for the difference between those on its sides.
+    """
+    counts = rows.groupBy(key, value.alias("value")).agg(F.count("*").alias("own"))
+    ranked = with_running(counts, [key], ["value"], below=sum_before("own"), above=sum_after("own"))
+    below, own, above = F.col("below"), F.col("own"), F.col("above")
+    return (
+        ranked.where(F.abs(below - above) <= own)
+        .groupBy(key)
+        .agg(F.avg("value").alias("median"), F.max(below + own + above).alias("count"))
+    )

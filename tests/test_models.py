@@ -98,6 +98,12 @@ def test_stops_lie_near_the_centre_of_their_profile_cluster(spark, data_dir, fol
     assert (own**2).sum() <= 1.1 * sum(((band - band.mean(axis=0)) ** 2).sum() for band in bands)
 
 
+def test_long_histories_give_the_same_usual_delays(spark, data_dir):
+    averages = arrival_averages(read_table(spark, data_dir, "stop_updates"))
+    gathered = anomalies.usual_delays(averages, short_history=True)
+    assert_same_rows(anomalies.usual_delays(averages, short_history=False), gathered)
+
+
 def test_saved_usual_delays_score_later_windows(spark, tmp_path, folder):
     history = [update("A", 30 * window, 60 + window) for window in range(11)]
     latest = [update("A", 3600, 65), update("A", 3630, 600)]
