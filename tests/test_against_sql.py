@@ -1,5 +1,7 @@
 """Every job with an exact result against its DuckDB statement, on all three sets of tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stoplag.models import anomalies, anomalies_sql
@@ -118,24 +120,31 @@ STATEMENTS = {
     windows.silent_stops_stream: windows_sql.SILENT_STOPS,
 }
 
-every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-
 
-@every_job
-def test_job_on_recorded_tables(spark, recorded, job):
-    assert_same_rows(job(spark, recorded), run_sql(recorded, STATEMENTS[job]))
+def compare(spark, job, data_dir: str, as_if_large: bool) -> None:
+    """With ``as_if_large``, nothing is small enough to broadcast and no stream fits one batch."""
+    sql = STATEMENTS[job]
+    if as_if_large:
+        inputs = (table_files(data_dir, name) for name in tables_in(sql))
+        largest = max(sum(file.stat().st_size for file in files) for files in inputs)
+        spark.conf.set(BATCH_BYTES, largest * 2 // 3)
+        spark.conf.set(BROADCAST_BYTES, -1)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_same_rows(job(spark, data_dir), run_sql(data_dir, sql))
 
 
-@every_job
-def test_job_on_empty_tables(spark, empty, job):
-    assert_same_rows(job(spark, empty), run_sql(empty, STATEMENTS[job]))
+@pytest.fixture(scope="module", params=["recorded", "awkward", "empty"])
+def comparisons(request, spark):
+    """Compares the selected jobs side by side, because on small tables each leaves cores idle."""
+    tables = request.getfixturevalue(request.param), request.param == "awkward"
+    selected = (test for test in request.session.items if test.module is request.module)
+    cases = (test.callspec.params for test in selected)
+    jobs = [case["job"] for case in cases if case["comparisons"] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(compare, spark.newSession(), job, *tables) for job in jobs}
+        pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_job_on_awkward_tables_as_if_they_were_large(spark, awkward, configure, job):
-    """Nothing is small enough to broadcast, and no stream fits into one batch."""
-    inputs = (table_files(awkward, name) for name in tables_in(STATEMENTS[job]))
-    largest = max(sum(file.stat().st_size for file in files) for files in inputs)
-    configure({BATCH_BYTES: str(largest * 2 // 3)})
-    configure({BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert_same_rows(job(spark, awkward), run_sql(awkward, STATEMENTS[job]))
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_matches_its_statement(comparisons, job):
+    comparisons[job].result()
