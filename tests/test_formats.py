@@ -7,7 +7,7 @@ from contextlib import suppress
 import pytest
 from pyspark.sql import functions as F
 
-from stoplag.plans import decoding, delays, delays_sql
+from stoplag.plans import decoding, decoding_sql, delays, delays_sql
 from stoplag.schemas import ALERT_FEED, TRIP_FEED, VEHICLE_FEED
 from stoplag.sources import topics
 from stoplag.sources.feed_json import decode_json_polls
@@ -187,6 +187,16 @@ def test_decoded_polls_hold_the_updates_that_the_producers_publish(spark, data_d
     assert dict(counted) == Counter(poll_id for (poll_id,) in published)
 
 
+def test_decoded_polls_serve_as_the_snapshot_table(spark, awkward, tmp_path, folder):
+    snapshots = AwkwardTables(seed=1).tables()["trip_snapshots"]
+    polls = as_polls(snapshots[::2], "json") + as_polls(snapshots[1::2], "protobuf")
+    data = write_tables(tmp_path / "polls", feed_polls=[*polls, {"poll_id": -1, "body_json": "{"}])
+    decoding.decode_feed_polls(spark, data, folder("out"))
+    (tmp_path / "trip_snapshots.parquet").symlink_to(tmp_path / "out" / "outcome=accepted")
+    records = decoding.flatten_trip_snapshots(spark, str(tmp_path))
+    assert_same_rows(records, run_sql(awkward, decoding_sql.FLATTEN_TRIP_SNAPSHOTS))
+
+
 def test_exported_messages_round_trip(spark, data_dir):
     exported = delays.export_stop_delays_json(spark, data_dir)
     as_text = ", ".join(f"{name}::VARCHAR AS {name}" for name in ("window_start", "window_end"))
