@@ -133,6 +133,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
     ),
     "Models": (
         forecast.forecast_stop_delays,
+        forecast.forecast_coming_delays,
         late_trips.predict_late_trips,
         profiles.cluster_stop_profiles,
         anomalies.delay_anomalies,

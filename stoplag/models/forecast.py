@@ -29,11 +29,24 @@ def quarter_hour_examples(updates: DataFrame) -> DataFrame:
     They are the stop's usual delay of late, the delay it last reported, and whether that report is
     so fresh that the same vehicle is probably still on its way.
     """
+    return _with_features(_quarter_hours(updates))
+
+
+def with_coming_examples(updates: DataFrame) -> DataFrame:
+    """:func:`quarter_hour_examples`, and each stop's next one, which has no ``actual_delay``."""
+    quarters = materialize(_quarter_hours(updates))
+    coming = F.timestamp_seconds(F.unix_seconds(F.max("period_start")) + QUARTER_HOUR)
+    stops = quarters.select("stop_id").distinct()
+    asked = stops.withColumn("period_start", quarters.agg(coming).scalar())
+    return _with_features(quarters.unionByName(asked, allowMissingColumns=True))
+
+
+def _quarter_hours(updates: DataFrame) -> DataFrame:
     delay = F.col("delay")
     plausible = F.when(delay.between(-_PLAUSIBLE_DELAY, _PLAUSIBLE_DELAY), delay)
     recency = F.pow(2.0, F.pmod(F.unix_seconds("ts"), F.lit(QUARTER_HOUR)) / _HALF_LIFE)
     closing = F.sum(plausible * recency) / F.sum(F.when(plausible.isNotNull(), recency))
-    quarters = (
+    return (
         arrival_delays(at_named_stops(updates))
         .groupBy("stop_id", period_start("ts", QUARTER_HOUR).alias("period_start"))
         .agg(
@@ -45,6 +58,8 @@ def quarter_hour_examples(updates: DataFrame) -> DataFrame:
         .where(F.col("actual_delay").isNotNull())
     )
 
+
+def _with_features(quarters: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("stop_id").orderBy("period_start")
     usual = F.avg("typical").over(in_order.rowsBetween(-_HISTORY_QUARTERS, -1))
     last = F.lag("closing").over(in_order)
@@ -111,3 +126,19 @@ def forecast_stop_delays(
     )
     save_report(spark, f"{folder}/report.json", errors.first().asDict())
     return predicted
+
+
+def forecast_coming_delays(
+    spark: SparkSession, data_dir: str, model_file: str | None = None
+) -> DataFrame:
+    """Forecast every stop's arrival delay for the quarter hour that follows the recorded ones.
+
+    Without the ``model_file`` of an earlier training, a model is fitted to the whole history.
+    """
+    examples = materialize(with_coming_examples(read_table(spark, data_dir, "stop_updates")))
+    coming = F.col("actual_delay").isNull()
+    if model_file:
+        model = LinearScore.load(spark, model_file)
+    else:
+        model = fit_forecast(examples.where(~coming))
+    return forecasts(examples.where(coming), model).drop("actual_delay")

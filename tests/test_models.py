@@ -46,6 +46,27 @@ def test_forecast_does_not_see_the_period_it_is_for(spark, tmp_path):
     assert predictions("calm", 0) == pytest.approx(predictions("disrupted", 1500))
 
 
+def test_saved_model_forecasts_the_coming_period_as_it_later_scores_it(spark, tmp_path, folder):
+    history = [update(stop, 300 * step, 7 * step % 90) for stop in "AB" for step in range(27)]
+    history += [update("B", 8099, 600), update(None, 0), update("unreadable", 0, "x")]
+    before = write_tables(tmp_path / "before", stop_updates=history)
+    next_period = [update(stop, 8100) for stop in "AB"]
+    after = write_tables(tmp_path / "after", stop_updates=history + next_period)
+
+    scored = forecast.forecast_stop_delays(spark, after, folder("out")).drop("actual_delay")
+    coming = forecast.forecast_coming_delays(spark, before, folder("out/model.json"))
+    assert coming.count() == 2
+    assert_same_rows(coming, scored.where(F.unix_seconds("period_start") == START + 8100))
+
+
+def test_every_stop_with_a_history_gets_a_forecast(spark, data_dir):
+    examples = rows_of(run_sql(data_dir, QUARTER_HOUR_DELAYS))
+    coming = max((quarter + 900 for _, quarter, *_ in examples), default=None)
+    found = rows_of(forecast.forecast_coming_delays(spark, data_dir))
+    assert [row[:2] for row in found] == sorted({(stop_id, coming) for stop_id, *_ in examples})
+    assert all(abs(predicted) <= 1800 for *_, predicted in found)
+
+
 def test_late_runs_are_ranked_above_the_others(spark, data_dir, recorded, folder):
     scored = late_trips.predict_late_trips(spark, data_dir, folder("out"))
     found = rows_of(scored)
