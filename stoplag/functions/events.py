@@ -6,7 +6,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from stoplag.functions.common import ColumnOrName, column
-from stoplag.functions.json_text import json_integer, json_member
+from stoplag.functions.json_text import SEAL, json_integer, json_member
 
 # Almost every event has one of the two spellings that the producer writes. Matching them whole is
 # several times cheaper than starting a JSON parser, which is left for all other text.
@@ -16,6 +16,7 @@ _PLAIN_DELAY = (
 )
 _PLAIN_TIME = r'\A\{"time":"\d++"\}\z'
 
+_SEALED = f"parsed.{SEAL}"
 _EVENT_DELAY_FUNCTION = rf"""
 CREATE OR REPLACE TEMPORARY FUNCTION event_delay(event STRING) RETURNS INT
 RETURN CASE
@@ -24,17 +25,17 @@ RETURN CASE
     WHEN event RLIKE r'{_PLAIN_TIME}' THEN 0
     WHEN event IS NOT NULL THEN transform(
         array(from_json(
-            '{{"values":[' || event || '],"closed":true}}',
-            'values ARRAY<STRUCT<delay STRING>>, closed BOOLEAN, error STRING',
+            '{{"{SEAL}":{{"value":' || event || ',"{SEAL}":null}}}}',
+            '{SEAL} MAP<STRING, STRUCT<delay STRING>>, error STRING',
             map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
                 'columnNameOfCorruptRecord', 'error')
         )),
         parsed -> CASE
-            WHEN parsed.closed AND parsed.error IS NULL AND array_size(parsed.values) = 1 THEN CASE
-                WHEN parsed.values[0] IS NULL THEN NULL
-                WHEN parsed.values[0].delay IS NULL THEN 0
-                WHEN parsed.values[0].delay RLIKE r'\A-?\d+\z'
-                    THEN try_cast(parsed.values[0].delay AS INT)
+            WHEN parsed.error IS NULL AND map_keys({_SEALED}) = array('value', '{SEAL}') THEN CASE
+                WHEN {_SEALED}.value IS NULL THEN NULL
+                WHEN {_SEALED}.value.delay IS NULL THEN 0
+                WHEN {_SEALED}.value.delay RLIKE r'\A-?\d+\z'
+                    THEN try_cast({_SEALED}.value.delay AS INT)
             END
         END
     )[0]

@@ -2,11 +2,13 @@
 
 On its own, ``from_json`` ignores trailing text, returns the readable half of a broken value and
 takes an object for an array. Text is therefore parsed inside an envelope: the parser has to get
-past the value to reach the envelope's end, and the envelope shows whether it did.
+past the value to reach the envelope's end, and the envelope shows whether it did. Its keys are
+random, so no text can close it early and pose as its end, and it is a map, so none can add to it.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -14,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stoplag.functions.common import ColumnOrName, column, to_integer
-from stoplag.schemas import FLAG, TEXT, record
+from stoplag.schemas import TEXT, record
+
+SEAL = f"s{secrets.token_hex(8)}"
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -25,17 +29,16 @@ _STRICT = {
 
 def parse_in_envelope(text: ColumnOrName, schema: T.DataType) -> Column:
     """Parse ``text`` for :func:`envelope_value`, which reads the result several times."""
-    enveloped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    envelope = record(values=T.ArrayType(schema), closed=FLAG, error=TEXT)
-    return F.from_json(enveloped, envelope, _STRICT)
+    opening, end = f'{{"{SEAL}":{{"value":', f',"{SEAL}":null}}}}'
+    envelope = record(**{SEAL: T.MapType(TEXT, schema)}, error=TEXT)
+    return F.from_json(F.concat(F.lit(opening), text, F.lit(end)), envelope, _STRICT)
 
 
 def envelope_value(envelope: ColumnOrName) -> Column:
     """The parsed value if the text was exactly one JSON value that fits the schema, else null."""
     envelope = column(envelope)
-    values = envelope["values"]
-    intact = envelope["closed"] & envelope["error"].isNull() & (F.array_size(values) == 1)
-    return F.when(intact, values[0])
+    intact = envelope["error"].isNull() & (F.map_keys(envelope[SEAL]) == F.lit(["value", SEAL]))
+    return F.when(intact, F.map_values(envelope[SEAL])[0])
 
 
 def json_member(

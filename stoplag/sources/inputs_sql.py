@@ -41,7 +41,8 @@ frames AS (
            generate_subscripts(entries, 1)::INTEGER - 1 AS frame_pos
     FROM frames
 ), texts AS (
-    SELECT *, json_extract_string(entry, '$.message') AS body FROM entries
+    SELECT *, if(json_type(entry, '$.message') = 'VARCHAR', entry ->> 'message', NULL) AS body
+    FROM entries
 ), whole_frames AS MATERIALIZED (
     SELECT * FROM texts QUALIFY bool_and({is_json_object("body")}) OVER (PARTITION BY frame_id)
 ), messages AS (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stoplag.functions.common import to_integer, to_number
+from stoplag.functions.json_text import SEAL
 from stoplag.functions.times import WINDOW_BOUND_FORMAT, parse_window_bound
 from stoplag.operators.columns import with_json
 from stoplag.schemas import DOUBLE, INSTANT, STOP_DELAYS, TEXT, narrow, record
@@ -51,15 +52,23 @@ def decode_frames(
     ``reason`` and its ``payload``; both are null for results. Members that no column needs are
     checked but not built, and the ``msg_offset`` is added only if ``offsets`` asks for it.
 
-    A frame's messages are parsed in one go, each in brackets of its own, which saves starting a
-    parser for every one. The line breaks between them end any string that a message leaves open.
+    A frame's messages are parsed in one go, each under a key that none can know, which saves
+    starting a parser for every one. The line breaks between them end any string that a message
+    leaves open. Spark lets an object pass for text, so the few frames in which one stands as a
+    member are read again with their JSON types.
     """
-    bracketed = F.concat(F.lit("[["), F.array_join("entries.message", "],\n["), F.lit("]]"))
+    joined = F.array_join("entries.message", f',\n"{SEAL}":')
+    keyed = F.concat(F.lit(f'{{"{SEAL}":'), joined, F.lit("}"))
+    doubtful = F.when(F.col("payload").rlike(r":\s*+\{"), F.col("payload"))
     rows = with_json(frames, "entries", "payload", _FRAME if offsets else narrow(_FRAME, "message"))
-    rows = with_json(rows, "read", bracketed, T.ArrayType(T.ArrayType(_message(columns))))
-    n_entries = F.array_size("entries")
-    one_object_each = (F.array_size("read") == n_entries) & F.forall(
-        "read", lambda found: (F.array_size(found) == 1) & F.get(found, 0).isNotNull()
+    rows = with_json(rows, "typed", doubtful, T.ArrayType(record(message=T.VariantType())))
+    rows = with_json(rows, "read", keyed, T.MapType(TEXT, _message(columns)))
+    n_entries, read = F.array_size("entries"), F.map_values("read")
+    all_text = F.forall("typed", lambda entry: F.schema_of_variant(entry.message) == "STRING")
+    one_object_each = (
+        (F.map_keys("read") == F.array_repeat(F.lit(SEAL), n_entries))
+        & F.forall(read, lambda message: message.isNotNull())
+        & (F.isnull("typed") | all_text)
     )
     reason = (
         F.when(n_entries.isNull(), "not_message_array")
@@ -67,7 +76,7 @@ def decode_frames(
         .otherwise("unreadable_message")
     )
     skipped = F.col("reason").isNotNull()
-    messages = F.when(skipped, F.array(F.lit(None))).otherwise(F.flatten("read"))
+    messages = F.when(skipped, F.array(F.lit(None))).otherwise(read)
     position = F.when(~skipped, F.col("position"))
     offset = to_integer(F.get("offsets", position), "long").alias("msg_offset")
     return (

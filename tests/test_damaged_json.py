@@ -11,10 +11,16 @@ from stoplag.sources.update_records import readable_updates, rejected_records
 from tests.builders import frame, table
 from tests.support import rows_of, sort_key
 
+# Endings that try to close whatever a reader may have put around a text, and to open it again.
+BREAKOUTS = [
+    *('],"x":[1', '],"closed":true} junk', '],"values":[{}', ',"x":null', ',"value":{}', "}}"),
+    *(',"x":null}}', '},"x":{"value":{}', ',"x":null},"y":{"value":{}', "],[{}"),
+]
+
 
 def damaged(text: str) -> list[str]:
-    """The text cut at each place, and with a character dropped, added or replaced there."""
-    variants = set()
+    """The text cut at each place, with a character dropped, added or replaced, or run on."""
+    variants = {text + ending for ending in BREAKOUTS}
     for place in range(len(text) + 1):
         head, tail = text[:place], text[place:]
         variants |= {head, tail, head + tail[1:]}
@@ -68,6 +74,9 @@ def test_frames(spark):
     payloads = damaged(frame(0, sound, "{}")["payload"])
     for text in damaged(sound):
         payloads += [frame(0, *texts)["payload"] for texts in ([text], [text, sound], [text, text])]
+    payloads += ['[{"message":{"stopId":"A"}}]', '[{"message":"{}","more":{}}]']
+    for texts in (["{}],[{}", '{"x":[[1', "2]]}"], ['{},"x":{}', '{"x":1', "2}"]):
+        payloads.append(frame(0, *texts)["payload"])
     expected, skipped = [], []
     for frame_id, payload in enumerate(payloads):
         entries = parsed(payload, list)
