@@ -6,14 +6,24 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stoplag.operators.joins import lookup
-from stoplag.sources.tables import materialize
+from stoplag.sources.storage import SharedPath, new_folder
+from stoplag.sources.tables import materialize, store
 
 
-def store_pass(rows: DataFrame, unfinished: Column) -> tuple[DataFrame, int]:
-    """Store one pass of an iteration, counting its ``unfinished`` rows as they are written."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.count_if(unfinished).alias("unfinished")))
-    return stored, seen.get["unfinished"]
+class Passes:
+    """The stored passes of one iteration, of which only the latest is kept."""
+
+    def __init__(self) -> None:
+        self._latest: SharedPath | None = None
+
+    def store(self, rows: DataFrame, unfinished: Column) -> tuple[DataFrame, int]:
+        """Store a pass in place of the last, counting its ``unfinished`` rows on the way."""
+        seen, folder = Observation(), new_folder(rows.sparkSession, "pass")
+        stored = store(rows.observe(seen, F.count_if(unfinished).alias("unfinished")), folder)
+        if self._latest:
+            self._latest.remove()
+        self._latest = SharedPath(rows.sparkSession, folder)
+        return stored, seen.get["unfinished"]
 
 
 def follow_parents(nodes: DataFrame) -> DataFrame:
@@ -30,9 +40,9 @@ def follow_parents(nodes: DataFrame) -> DataFrame:
         (~is_root).cast("long").alias("depth"),
         is_root.alias("arrived"),
     )
-    open_before = None
+    passes, open_before = Passes(), None
     while True:
-        walked, n_open = store_pass(_jump(walked), ~F.col("arrived"))
+        walked, n_open = passes.store(_jump(walked), ~F.col("arrived"))
         if n_open in (0, open_before):
             break
         open_before = n_open
@@ -69,8 +79,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = edges.where(F.col("high") != F.col("low"))
+    passes = Passes()
     while True:
-        edges, n_moved = store_pass(_small_star(_large_star(edges)), F.col("moved"))
+        edges, n_moved = passes.store(_small_star(_large_star(edges)), F.col("moved"))
         if not n_moved:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 

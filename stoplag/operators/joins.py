@@ -11,6 +11,7 @@ from stoplag.sources.tables import materialize
 # The setting for how large a table may be, uncompressed, to be broadcast to a stream.
 BROADCAST_BYTES = "spark.stoplag.stream.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_FIELD = 8
 # One task can join this many rows of a key without holding up the others.
 _ROWS_PER_KEY = 1000
 
@@ -35,7 +36,8 @@ def join_stream(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:
     in a stateful stream. The table is therefore measured while it is stored, and salted if large.
     """
     measured = Observation()
-    size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct(*table.columns)))))
+    values = sum(F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in table.columns)
+    size = F.zeroifnull(F.sum(values + _BYTES_PER_FIELD * len(table.columns)))
     numbered = table.withColumn("_row", F.monotonically_increasing_id())
     stored = materialize(numbered.observe(measured, size.alias("bytes")))
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, None) or _DEFAULT_BROADCAST_BYTES)

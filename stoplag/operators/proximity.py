@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stoplag.functions.geo import EARTH_RADIUS_M, earth_centred
 from stoplag.operators.columns import with_computed
-from stoplag.operators.graph import connected_components, store_pass
+from stoplag.operators.graph import Passes, connected_components
 from stoplag.operators.joins import lookup
 from stoplag.operators.picking import top_rows
 
@@ -55,7 +55,7 @@ def _linked_cubes(positions: DataFrame) -> DataFrame:
     found = []
     pairs = _neighbouring_cubes(_boxes(positions, 0))
     for depth in range(_MAX_DEPTH + 1):
-        compared, n_open = store_pass(_compare(pairs, depth), ~F.col("linked"))
+        compared, n_open = Passes().store(_compare(pairs, depth), ~F.col("linked"))
         found.append(compared.where("linked").select("a", "b"))
         if not n_open:
             break
