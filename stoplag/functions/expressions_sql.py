@@ -60,3 +60,12 @@ def delay_text(delay: str) -> str:
         WHEN {seconds} < 10.5 * 2628000 THEN floor({seconds} / 2628000 + 0.5)::BIGINT || ' months'
         WHEN {seconds} < 1.5 * 31536000 THEN 'a year'
         ELSE floor({seconds} / 31536000 + 0.5)::BIGINT || ' years' END)"""
+
+
+def planned_second(start_date: str, time: str) -> str:
+    """The POSIX second of a timetable's time on a service day."""
+    units = enumerate((3600, 60, 1), 1)
+    parts = (f"try_cast(split_part({time}, ':', {n}) AS BIGINT) * {unit}" for n, unit in units)
+    return f"""(CASE WHEN regexp_full_match({start_date}, '[0-9]{{8}}')
+        AND regexp_full_match({time}, '[0-9]{{1,6}}:[0-5][0-9]:[0-5][0-9]')
+        THEN {posix(f"try_strptime({start_date}, '%Y%m%d')")} + {" + ".join(parts)} END)"""

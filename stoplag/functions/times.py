@@ -59,3 +59,8 @@ def service_seconds(time: ColumnOrName) -> Column:
     time = column(time)
     hours, minutes, seconds = (F.split(time, ":")[part].cast("long") for part in range(3))
     return F.when(time.rlike(_SERVICE_TIME), hours * HOUR + minutes * MINUTE + seconds)
+
+
+def planned_second(start_date: ColumnOrName, time: ColumnOrName) -> Column:
+    """The POSIX second of a timetable's time on a service day; null if either is malformed."""
+    return service_day(start_date) * DAY + service_seconds(time)
