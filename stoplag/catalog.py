@@ -17,8 +17,10 @@ from stoplag.plans import (
     delays,
     heat,
     heat_images,
+    passengers,
     registry,
     routes,
+    sightings,
     sketches,
     spread,
     stop_reports,
@@ -29,6 +31,7 @@ from stoplag.streaming import (
     chain,
     current,
     dashboard,
+    differential,
     processor,
     producer,
     vehicle_delays,
@@ -47,6 +50,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         decoding.decode_update_messages,
         decoding.decode_delay_frames,
         archive.archive_update_topic_stream,
+        differential.differential_trip_feed_stream,
     ),
     "Stop delays": (
         processor.stop_delays_stream,
@@ -90,6 +94,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         heat.heat_tile_pyramid,
         heat.heat_intensity_approx,
         heat_images.heatmap_image_tiles,
+        dashboard.live_heat_map_stream,
         spread.delay_hotspot_clusters,
         spread.downstream_delay_reach,
     ),
@@ -107,6 +112,9 @@ AREAS: dict[str, tuple[Job, ...]] = {
         routes.cancellations_and_skips,
         routes.segment_delay_gain,
         routes.prediction_error_by_horizon,
+        sightings.observed_vehicle_arrivals,
+        passengers.excess_wait_times,
+        passengers.missed_connections,
     ),
     "Alerts": (
         current.alert_state_stream,

@@ -11,20 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from stoplag import catalog
 from stoplag.functions.display import DEFAULT_MAX_INTENSITY, check_max_intensity
 from stoplag.plans.delays import LATENESS, WINDOW, run_backfill
+from stoplag.plans.heat_images import draw_board
 from stoplag.schemas import TABLES, narrow
 from stoplag.session import build_session
 from stoplag.sources.polls import ENCODINGS, follow_responses
-from stoplag.sources.stops_csv import read_stops_csv
 from stoplag.sources.tables import store
 from stoplag.sources.topics import broker_topic, follow_folder, record_topic, result_topic
 from stoplag.sources.update_records import readable_updates
+from stoplag.sources.versioned import VersionedTable
 from stoplag.streaming import current, vehicle_delays, windows
 from stoplag.streaming.archive import run_archiver
 from stoplag.streaming.chain import run_chain
 from stoplag.streaming.dashboard import PRECEDENCES, Dashboard, run_board, run_dashboard
-from stoplag.streaming.processor import run_processor
+from stoplag.streaming.differential import run_differential_feed
+from stoplag.streaming.processor import run_processor, usable_stops
 from stoplag.streaming.producer import FEEDS, POLL_INTERVAL, run_decoder, run_producer
-from stoplag.streaming.runtime import run_appending
+from stoplag.streaming.runtime import StreamRun, run_appending
 
 _TOPIC = "a folder, or kafka://host:port/topic"
 _LANDING = "the folder in which the feed lands"
@@ -91,15 +93,21 @@ def _board(spark: SparkSession, args: Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Keep the board together with its heat points, top ten and summary."""
-    settings = {"max_intensity": args.max_intensity, "quarantine": args.quarantine}
+    settings = {"quarantine": args.quarantine, **_heat_map(args)}
     run_dashboard(_results(spark, args), args.output, **settings, **_pace(args))
 
 
 def _chain(spark: SparkSession, args: Namespace) -> None:
     """Run producer, processor and dashboard together on the trip feed."""
-    feed, stops = _landed_feed(spark, args, "trip-updates"), read_stops_csv(spark, args.stops)
-    settings = {"encoding": args.encoding, "quarantine": args.quarantine}
-    run_chain(feed, stops, args.output, **settings, **_pace(args))
+    feed = _landed_feed(spark, args, "trip-updates")
+    settings = {"encoding": args.encoding, "quarantine": args.quarantine, **_heat_map(args)}
+    run_chain(feed, args.stops, args.output, **settings, **_pace(args))
+
+
+def _draw(spark: SparkSession, args: Namespace) -> None:
+    """Draw the heat map's tiles from a stored board."""
+    board, images = VersionedTable(spark, args.board), VersionedTable(spark, args.images)
+    draw_board(board, images, args.max_intensity)
 
 
 def _show(spark: SparkSession, args: Namespace) -> None:
@@ -138,8 +146,14 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 def _timeline(spark: SparkSession, args: Namespace) -> None:
     """Append a heat grid for every closed window of the update topic."""
     updates = readable_updates(record_topic(args.source).follow(spark))
-    grids = windows.heat_timeline(updates, read_stops_csv(spark, args.stops))
-    run_appending(grids, args.output, **_pace(args))
+    with StreamRun(spark, **_pace(args)) as run:
+        grids = windows.heat_timeline(updates, usable_stops(run, args.stops))
+        run.append("results", grids, args.output)
+
+
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """Turn full trip snapshots into a feed of only their changes."""
+    run_differential_feed(_follow(spark, args.source, "trip_snapshots"), args.output, **_pace(args))
 
 
 def _deduplicate(spark: SparkSession, args: Namespace) -> None:
@@ -192,6 +206,10 @@ def _pace(args: Namespace) -> dict[str, str | None]:
     return {"state": args.state, "interval": None if args.once else args.interval}
 
 
+def _heat_map(args: Namespace) -> dict[str, int | str | None]:
+    return {"max_intensity": args.max_intensity, "images": args.images}
+
+
 def _max_intensity(text: str) -> int:
     try:
         return check_max_intensity(int(text))
@@ -223,12 +241,14 @@ def _parser() -> ArgumentParser:
     dashboard = stream(_dashboard, source=_RESULTS, output=_FOLDER)
     chain = stream(_chain, source=_LANDING, stops=_STOPS, output=_FOLDER)
     command(_show, dashboard="the dashboard's folder")
+    draw = command(_draw, board="a stored board, such as DASHBOARD/board", images=_FOLDER)
     decode = stream(_decode, source=_LANDING, output=_FOLDER)
     stream(_archive, source=_TOPIC, output=_FOLDER)
     track = stream(_track, source=_SNAPSHOTS, output=_FOLDER)
     watch = stream(_watch, source=_TOPIC, output=_FOLDER)
     stream(_timeline, source=_TOPIC, stops=_STOPS, output=_FOLDER)
     stream(_deduplicate, source=_SNAPSHOTS, output=_FOLDER)
+    stream(_changes, source=_SNAPSHOTS, output=_FOLDER)
     stream(_join, vehicles=_SNAPSHOTS, trips=_SNAPSHOTS, output=_FOLDER)
     history = "a Parquet table of stop updates, or the archive"
     backfill = command(_backfill, updates=history, stops="a Parquet table", output=_FOLDER)
@@ -239,7 +259,6 @@ def _parser() -> ArgumentParser:
     decode.add_argument("--feed", choices=_SNAPSHOT_TABLES, default="trip-updates", help=_DEFAULT)
     process.add_argument("--lateness", default=LATENESS, help=_DEFAULT)
     board.add_argument("--precedence", choices=PRECEDENCES, default="latest-frame", help=_DEFAULT)
-    dashboard.add_argument("--max-intensity", type=_max_intensity, default=DEFAULT_MAX_INTENSITY)
     track.add_argument("what", choices=_CURRENT_TABLES)
     watch.add_argument("what", choices=_LIVE_FIGURES)
     run.add_argument("job", choices=catalog.JOBS, metavar="job")
@@ -252,6 +271,10 @@ def _parser() -> ArgumentParser:
             default="responses",
             help="one file per response (default), or Parquet files of polls or snapshots",
         )
+    for each in (dashboard, chain, draw):
+        each.add_argument("--max-intensity", type=_max_intensity, default=DEFAULT_MAX_INTENSITY)
+    for each in (dashboard, chain):
+        each.add_argument("--images", help="a folder in which to keep the heat map's tiles")
     for each in (board, dashboard):
         each.add_argument("--frames", action="store_true", help="the source holds Parquet frames")
     for each in (produce, process, board, dashboard, chain, decode):

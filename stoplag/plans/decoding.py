@@ -11,7 +11,7 @@ from stoplag.functions.common import length_or_zero
 from stoplag.functions.times import from_posix
 from stoplag.plans.delays import with_delays
 from stoplag.schemas import INSTANT, INT, LONG, TEXT, TRIP_FEED, record
-from stoplag.sources.polls import ENCODINGS, accepted_snapshots, decode_polls
+from stoplag.sources.polls import ENCODINGS, accepted_snapshots, decode_polls, decode_snapshots
 from stoplag.sources.result_messages import decode_frames, usable_messages
 from stoplag.sources.snapshots import header_time_or_epoch, read_trip_snapshots, stop_time_updates
 from stoplag.sources.tables import output_folder, read_table, store
@@ -94,10 +94,11 @@ def decode_feed_polls(spark: SparkSession, data_dir: str, output: str | None = N
     """Store the polls of both encodings as trip snapshots, and return what became of each.
 
     The folder ``outcome=accepted`` can serve as the ``trip_snapshots`` table of any other job.
+    Polls that failed are quarantined as ``no_body``, with those that cannot be read.
     """
     polls = read_table(spark, data_dir, "feed_polls")
     by_encoding = (
-        decode_polls(polls, encoding, TRIP_FEED).select(
+        decode_snapshots(polls, encoding, TRIP_FEED).select(
             F.col("poll_id").alias("snapshot_id"),
             "feed_name",
             "fetched_at",
@@ -109,7 +110,13 @@ def decode_feed_polls(spark: SparkSession, data_dir: str, output: str | None = N
         for encoding in ENCODINGS
     )
     folder = output_folder(spark, output, "decoded-polls")
-    decoded = reduce(DataFrame.union, by_encoding)
+    failed = polls.where(F.isnull("body_json") & F.isnull("body_protobuf")).select(
+        F.col("poll_id").alias("snapshot_id"),
+        "feed_name",
+        "fetched_at",
+        F.lit("no_body").alias("reason"),
+    )
+    decoded = reduce(DataFrame.union, by_encoding).unionByName(failed, allowMissingColumns=True)
     stored = store_with_quarantine(decoded, folder, F.isnotnull("reason"), "body")
     updates = F.flatten(F.array_compact("entity.trip_update.stop_time_update"))
     return stored.select(

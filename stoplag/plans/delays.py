@@ -13,9 +13,9 @@ from stoplag.functions.times import utc_date
 from stoplag.operators.joins import join_stream
 from stoplag.schemas import STOP_DELAYS, STOPS, TABLES, TOPIC_RECORD, narrow, require_schema
 from stoplag.sources.result_messages import read_wire_form, result_message
-from stoplag.sources.tables import output_folder, read_table, table_path
+from stoplag.sources.tables import append_missing, output_folder, read_table, table_path
 from stoplag.sources.topics import MessageFolder
-from stoplag.sources.update_records import readable_updates
+from stoplag.sources.update_records import readable_updates, rejected_records
 
 WINDOW_SECONDS = 30
 WINDOW = f"{WINDOW_SECONDS} seconds"
@@ -142,11 +142,14 @@ def run_backfill(
     """Store the stop delays of an update history by UTC ``date``, and return the whole table.
 
     The history is a table of stop updates, or of topic records such as the archive. A rerun
-    replaces the dates that it has results for and leaves the others.
+    replaces the dates that it has results for and leaves the others. Records that cannot be read
+    are counted in the log and kept, with the reason, in the folder ``<output>-rejected``.
     """
     history = spark.read.parquet(updates_path)
     if "payload" in history.columns:
-        history = readable_updates(require_schema(history, TOPIC_RECORD, updates_path))
+        records = require_schema(history, TOPIC_RECORD, updates_path)
+        append_missing(rejected_records(records), f"{output.rstrip('/')}-rejected")
+        history = readable_updates(records)
     updates = require_schema(history, _UPDATES, updates_path)
     stops = require_schema(spark.read.parquet(stops_path), STOPS, stops_path)
     (

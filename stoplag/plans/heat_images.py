@@ -12,10 +12,19 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stoplag.functions.display import DEFAULT_MAX_INTENSITY, check_max_intensity
-from stoplag.plans.heat import ZOOM_LEVELS, located_board, weighted_points, zoom_totals
+from stoplag.functions.display import DEFAULT_MAX_INTENSITY, check_max_intensity, heat_weight
+from stoplag.functions.geo import mercator_cell
+from stoplag.plans.heat import (
+    ZOOM_LEVELS,
+    located_board,
+    on_map,
+    weighted_points,
+    with_point,
+    zoom_totals,
+)
 from stoplag.session import parallelism
 from stoplag.sources.tables import output_folder, store
+from stoplag.sources.versioned import VersionedTable
 
 # The functions that tasks run travel with them, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -68,6 +77,41 @@ def image_tiles(
     )
 
 
+def board_tiles(board: DataFrame, max_intensity: int = DEFAULT_MAX_INTENSITY) -> DataFrame:
+    """The images of a board, each with figures on the points that lie in the tile itself.
+
+    Those are their number ``n_points``, the ``n_saturated`` of them that weigh ``max_intensity`` or
+    more, and the ``newest_frame`` that one came in. They are null if a tile has only stray glow.
+    """
+    points = on_map(with_point(board)).withColumn("weight", heat_weight("avg_arrival_delay"))
+    points, finest = points.where(F.col("weight") > 0), max(ZOOM_LEVELS)
+    tile = (F.expr(f"int(shiftright({axis}, {finest} - zoom)) AS tile_{axis}") for axis in "xy")
+    figures = (
+        points.select("weight", "frame_id", *mercator_cell("lat", "lon", 1 << finest))
+        .withColumn("zoom", F.explode(F.lit(list(ZOOM_LEVELS))))
+        .groupBy("zoom", *tile)
+        .agg(
+            F.count("*").alias("n_points"),
+            F.count_if(F.col("weight") >= max_intensity).alias("n_saturated"),
+            F.max("frame_id").alias("newest_frame"),
+        )
+    )
+    return image_tiles(points, max_intensity=max_intensity).join(figures, list(_TILE_KEY), "left")
+
+
+def draw_board(
+    board: VersionedTable, images: VersionedTable, max_intensity: int = DEFAULT_MAX_INTENSITY
+) -> None:
+    """Make ``images`` show a stored board's newest version at this intensity, unless they do.
+
+    All tiles change in one step, so neighbours always fit and tiles that have cooled are gone.
+    """
+    version = board.version()
+    shown = f"{board.last_change()}/{version}/{check_max_intensity(max_intensity)}"
+    if images.version() is None or images.last_change() != shown:
+        images.write(board_tiles(board.read(version), max_intensity), shown)
+
+
 def _draw_tile(pixels: pa.Table) -> pa.Table:
     """A circular glow is a vertical one times a horizontal one, so two products draw them all."""
     (down, row), (across, column) = (

@@ -159,7 +159,7 @@ def _body_reader(message: T.StructType) -> Callable[[bytes | None], dict]:
         if body is None:
             return {}
         try:
-            return {"header": {}, "entity": []} | convert(feed_class.FromString(body))
+            return {"entity": []} | convert(feed_class.FromString(body))
         except (DecodeError, UnicodeDecodeError):
             return {}
 

@@ -45,6 +45,20 @@ def decode_polls(polls: DataFrame, encoding: str, message: T.StructType, *fields
     return decode_protobuf_polls(polls, narrow(message, *fields))
 
 
+def decode_snapshots(polls: DataFrame, encoding: str, message: T.StructType) -> DataFrame:
+    """Like :func:`decode_polls`, but also reject what is readable and yet no feed message.
+
+    That is an ``empty`` body in either encoding, or one with ``no_header``, such as an error reply.
+    """
+    reason = (
+        F.when(F.octet_length(f"body_{encoding}") == 0, "empty")
+        .when(F.isnull("reason") & F.isnull("feed.header"), "no_header")
+        .otherwise(F.col("reason"))
+    )
+    decoded = decode_polls(polls, encoding, message).withColumn("reason", reason)
+    return decoded.withColumn("feed", F.when(F.isnull("reason"), F.col("feed")))
+
+
 def accepted_snapshots(decoded: DataFrame) -> DataFrame:
     """The decoded polls that were not rejected, as snapshots that keep their poll's id."""
     return decoded.where(F.col("reason").isNull()).select(

@@ -2,36 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stoplag.functions.common import length_or_zero, non_empty
 from stoplag.operators.columns import with_computed
+from stoplag.operators.picking import first_per_key
 from stoplag.schemas import STOPS
+from stoplag.sources.tables import materialize
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-# Spark reads "" as null unless null has another spelling; a bare empty field is null either way.
-_UNUSED_NULL_SPELLING = "\ufffe"
+_COLUMNS = STOPS.fieldNames()
+# A record is one line. Line breaks within a value are written as two of Unicode's noncharacters.
+_IN_QUOTES = {'"': '""', "\n": "\ufdd0", "\r": "\ufdd1"}
+# A third one marks an id that is meant literally, where it would pass for none or for a header.
+_LITERAL_ID = "\ufdd2"
 
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
-_WHOLE_RECORD = rf"\A(?:(?:{_FIELD}),){{{len(STOPS)}}}\z"
+_WHOLE_RECORD = rf"\A(?:(?:{_FIELD}),)++\z"
 _NEXT_FIELD = rf"\G({_FIELD}),"
 
 
-def read_stops_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a well-formed registry file, or a folder of them, as its eleven text columns."""
-    return spark.read.csv(path, STOPS, multiLine=True, nullValue=_UNUSED_NULL_SPELLING, **_DIALECT)
+class StopsFile(NamedTuple):
+    """The usable ``stops``, and the ``bad_lines`` with ``file_name``, text and ``reason``."""
+
+    stops: DataFrame
+    bad_lines: DataFrame
+
+
+def read_stops_csv(spark: SparkSession, path: str) -> StopsFile:
+    """Read a registry file, or a folder of them, line by line into its eleven text columns.
+
+    A header is optional, and one that names other columns or another order is a ValueError. An
+    empty field is null, unless it is in quotes.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("value").alias("line_text"),
+    )
+    bad = F.col("status").isin("malformed", "no_id")
+    foreign = _names_columns(F.col("fields")) & (F.col("fields") != F.lit(_COLUMNS))
+    seen = Observation()
+    counts = F.count_if(bad).alias("bad"), F.count_if(foreign).alias("foreign")
+    judged = materialize(_with_status(lines).observe(seen, *counts))
+    if seen.get["foreign"]:
+        for header in first_per_key(judged, ["file_name"], "place").where(foreign).take(1):
+            raise ValueError(f"the header of {header.file_name} is not {','.join(_COLUMNS)}")
+    columns = (F.col("fields")[index].alias(name) for index, name in enumerate(_COLUMNS))
+    bad_lines = judged.where(bad).select("file_name", "line_text", F.col("status").alias("reason"))
+    stops = judged.where(F.col("status") == "ok").select(*columns)
+    return StopsFile(
+        stops.withColumn("stop_id", F.ltrim("stop_id", F.lit(_LITERAL_ID))),
+        bad_lines if seen.get["bad"] else bad_lines.limit(0),
+    )
 
 
 def write_stops_csv(stops: DataFrame, path: str) -> str:
     """Write the registry so that :func:`read_stops_csv` returns it unchanged; return the path."""
-    stops.select(*STOPS.fieldNames()).write.csv(path, **_DIALECT)
+    mark = F.when(F.col("stop_id").isin("", "stop_id"), _LITERAL_ID).otherwise("")
+    marked = stops.withColumn("stop_id", F.concat(mark, "stop_id"))
+    marked.select(F.concat_ws(",", *map(_quoted, _COLUMNS))).write.text(path)
     return path
 
 
@@ -41,31 +74,52 @@ def parse_stop_lines(lines: DataFrame) -> DataFrame:
     The other statuses are ``blank``, ``malformed``, ``header`` and ``no_id``. Unlike a CSV reader,
     this judges every line alone, so an open quote cannot swallow the next ones. Empty is null.
     """
-    split = with_computed(lines, "fields", _fields(F.col("line_text")))
+    usable = F.when(F.col("status") == "ok", F.col("fields"))
+    return _with_status(lines).select(
+        *lines.columns,
+        "status",
+        *(non_empty(usable[index]).alias(name) for index, name in enumerate(_COLUMNS)),
+    )
+
+
+def is_header(line: Column) -> Column:
+    """Whether a line is meant as a header, of this registry's columns or of others."""
+    return _names_columns(_fields(line))
+
+
+def _names_columns(fields: Column) -> Column:
+    return length_or_zero(F.array_intersect(fields, F.lit(_COLUMNS))) > 1
+
+
+def _with_status(lines: DataFrame) -> DataFrame:
     first = F.col("fields")[0]
     status = (
         F.when(F.col("line_text") == "", "blank")
         .when(length_or_zero("fields") != len(STOPS), "malformed")
         .when(first == "stop_id", "header")
-        .when(first == "", "no_id")
+        .when(non_empty(first).isNull(), "no_id")
         .otherwise("ok")
     )
-    usable = F.when(F.col("status") == "ok", F.col("fields"))
-    return split.withColumn("status", status).select(
-        *lines.columns,
-        "status",
-        *(non_empty(usable[index]).alias(name) for index, name in enumerate(STOPS.fieldNames())),
-    )
+    return with_computed(lines, "fields", _fields(F.col("line_text"))).withColumn("status", status)
 
 
 def _fields(line: Column) -> Column:
-    """A line's fields; null if it uses quotes and is not a well-formed registry record."""
+    """A line's fields; null if its quotes are not in order."""
     terminated = F.concat(line, F.lit(","))
-    quoted = F.transform(F.regexp_extract_all(terminated, F.lit(_NEXT_FIELD), 1), _unquoted)
     plain = F.when(~line.contains('"'), F.split(line, ","))
-    return plain.when(terminated.rlike(_WHOLE_RECORD), quoted)
+    quoted = F.regexp_extract_all(terminated, F.lit(_NEXT_FIELD), 1)
+    return F.transform(plain.when(terminated.rlike(_WHOLE_RECORD), quoted), _unquoted)
+
+
+def _quoted(name: str) -> Column:
+    value = F.col(name)
+    for character, spelling in _IN_QUOTES.items():
+        value = F.replace(value, F.lit(character), F.lit(spelling))
+    return F.coalesce(F.concat(F.lit('"'), value, F.lit('"')), F.lit(""))
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    value = F.substring(field, 2, F.length(field) - 2)
+    for character, spelling in _IN_QUOTES.items():
+        value = F.replace(value, F.lit(spelling), F.lit(character))
+    return F.when(field.startswith('"'), value).when(field != "", field)

@@ -24,6 +24,15 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
+    def place_of(self, path: str) -> str:
+        """What a full path at or below this one adds to it."""
+        return path.partition(self._path.toUri().getPath())[2]
+
     def exists(self) -> bool:
         """Whether anything is stored under the path."""
         return self._fs.exists(self._path)

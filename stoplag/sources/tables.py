@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -72,6 +73,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, "intermediate"))
 
 
+def append_missing(rejected: DataFrame, path: str) -> int:
+    """Add rows to a quarantine unless an earlier run has, and return how many there are."""
+    spark = rejected.sparkSession
+    with cached(rejected):
+        if count := rejected.count():
+            earlier = [path] if SharedPath(spark, path).exists() else []
+            held = read_folders(spark, rejected.schema, earlier)
+            rejected.exceptAll(held).write.parquet(path, mode="append")
+            log.warning("%d rows were set aside in %s", count, path)
+    return count
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors until the block ends. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def save_report(spark: SparkSession, path: str, figures: Mapping[str, float | None]) -> None:
     """Log a few figures about a run and write them as a JSON file."""
     log.info("%s: %s", path, figures)

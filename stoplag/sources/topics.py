@@ -15,9 +15,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from stoplag.functions.common import to_integer
-from stoplag.schemas import TOPIC_RECORD
+from stoplag.schemas import TEXT, TOPIC_RECORD, record
 
 _EVENT_TIME_HEADER = "event-time-ms"
+# By default Spark skips a new file that is dated over a week before the newest one it has seen.
+_ANY_AGE = "3650000d"
 
 
 class Topic(Protocol):
@@ -59,7 +61,7 @@ class MessageFolder:
     path: str
 
     def follow(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.text(self.path).toDF("payload")
+        return follow_folder(spark, self.path, record(value=TEXT), "text").toDF("payload")
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         return records.select("payload").writeStream.format("text").option("path", self.path)
@@ -137,5 +139,6 @@ def from_broker_rows(rows: DataFrame) -> DataFrame:
 def follow_folder(
     spark: SparkSession, path: str, schema: T.StructType, file_format: str = "parquet", **options
 ) -> DataFrame:
-    """A stream of the rows in all files that are in a folder or land anywhere below it."""
-    return spark.readStream.load(path, file_format, schema, recursiveFileLookup=True, **options)
+    """A stream of the rows in all files, of any age, that are in a folder or land below it."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+    return reader.load(path, file_format, schema, **options)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stoplag.sources.storage import SharedPath
-from stoplag.sources.tables import read_folders
+from stoplag.sources.tables import cached, read_folders
 
 _WHOLE = "all"
+_LAYERS_PER_MERGE = 8
 
 
 class VersionedTable:
@@ -96,12 +97,16 @@ class VersionedTable:
         self.create(changes.schema)
         if not (self.divided_by and self._commit()["folders"]):
             return self.write(combine(self.read().unionByName(changes)), change_id)
-        changes.persist()
-        try:
+        with cached(changes):
             stored = self.read(parts=self.parts_of(changes))
             return self.write(combine(stored.unionByName(changes)), change_id)
-        finally:
-            changes.unpersist()
+
+    def republish(self) -> int:
+        """Publish the newest version again under the next number, without copying any rows."""
+        version, commit = self.version() + 1, self._commit()
+        schema = T.StructType.fromJson(commit["schema"])
+        self._publish(version, schema, commit["folders"], commit["change_id"])
+        return version
 
     def _commit(self, version: int | None = None) -> dict:
         version = self.version() if version is None else version
@@ -126,3 +131,31 @@ class VersionedTable:
             if self.divided_by and not (parent := self._root / folder.rpartition("/")[0]).names():
                 parent.remove()
         self._own_folders -= unused
+
+
+class LayeredTable(VersionedTable):
+    """A growing table in which a merge costs about as much as its changes, whatever the size.
+
+    Each merge adds its combined changes as a layer, so readers apply ``combine`` to what they read.
+    Every 8th merge takes in the layers of the last 8, every 64th those of the last 64, and so on. A
+    row is thus rewritten a few times in all, and a reader meets a few dozen layers at most.
+    """
+
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        change_id: str | None = None,
+    ) -> int:
+        """Publish ``changes`` as a further layer, and return the new version."""
+        version, span = self.create(changes.schema).version() + 1, 1
+        while version % (span * _LAYERS_PER_MERGE) == 0:
+            span *= _LAYERS_PER_MERGE
+        layers = self._commit()["folders"]
+        kept = {made: folder for made, folder in layers.items() if int(made) <= version - span}
+        rows = combine(self.read(parts=layers.keys() - kept.keys()).unionByName(changes))
+        name = f"data/{version}-{uuid.uuid4().hex}"
+        rows.write.parquet((self._root / name).path)
+        self._own_folders.add(name)
+        self._publish(version, rows.schema, kept | {str(version): name}, change_id)
+        return version

@@ -23,15 +23,11 @@ def add_to_archive(records: DataFrame, archive: str) -> None:
     late it comes, and the job needs no state that grows. The same check completes a batch that
     failed halfway.
     """
-    spark = records.sparkSession
-    root = SharedPath(spark, archive)
     offset = F.coalesce("msg_offset", F.raise_error("records without offsets cannot be archived"))
     dated = records.select(*_RECORDS.fieldNames()).withColumns(
         {"msg_offset": offset, "date": utc_date("ts"), "hour": utc_hour("ts")}
     )
-    hours = dated.select("date", "hour").distinct().collect()
-    folders = [root / f"date={date}/hour={hour}" for date, hour in hours]
-    held = read_folders(spark, _RECORDS, [each.path for each in folders if each.exists()])
+    held = held_records(dated, SharedPath(records.sparkSession, archive))
     new = dated.dropDuplicates(_RECORD_ID).join(held, _RECORD_ID, "left_anti")
     # Tasks commit straight into the table. Files that a failed run had left waiting for a final
     # commit would be invisible to the check above, and then be published by the next one.
@@ -39,6 +35,22 @@ def add_to_archive(records: DataFrame, archive: str) -> None:
     writer.parquet(archive, mode="append", partitionBy=["date", "hour"])
 
 
+def held_records(dated: DataFrame, archive: SharedPath) -> DataFrame:
+    """The archived records in the hours and, per topic partition, the offset range of ``dated``.
+
+    Parquet applies those ranges to whole files, so a batch of new offsets reads next to nothing.
+    """
+    hours = F.collect_set(F.struct("date", "hour"))
+    spans = dated.groupBy("topic_partition").agg(F.min("msg_offset"), F.max("msg_offset"), hours)
+    ranges, names = ["false"], set()
+    for partition, first, last, touched in spans.collect():
+        within = "topic_partition " + ("IS NULL" if partition is None else f"= {partition}")
+        ranges.append(f"{within} AND msg_offset >= {first} AND msg_offset <= {last}")
+        names.update(f"date={date}/hour={hour}" for date, hour in touched)
+    folders = [(archive / name).path for name in sorted(names) if (archive / name).exists()]
+    return read_folders(archive.spark, _RECORDS, folders).where(" OR ".join(ranges))
+
+
 def run_archiver(
     records: DataFrame, archive: str, *, state: str, interval: str | None = None
 ) -> None:

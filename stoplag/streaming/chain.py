@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stoplag.functions.display import heat_weight
+from stoplag.functions.display import DEFAULT_MAX_INTENSITY, heat_weight
 from stoplag.plans.decoding import PUBLISHED_FIELDS, update_records
 from stoplag.schemas import TRIP_FEED, narrow
 from stoplag.sources.feed_protobuf import parse_feed
@@ -14,7 +14,7 @@ from stoplag.sources.snapshots import timed, trip_fields
 from stoplag.sources.tables import read_table
 from stoplag.sources.topics import MessageFolder, RecordFolder
 from stoplag.streaming.dashboard import Dashboard
-from stoplag.streaming.processor import start_averaging
+from stoplag.streaming.processor import start_averaging, usable_stops
 from stoplag.streaming.producer import snapshots_of
 from stoplag.streaming.replay import Deliveries, Replay
 from stoplag.streaming.runtime import StreamRun
@@ -22,11 +22,13 @@ from stoplag.streaming.runtime import StreamRun
 
 def run_chain(
     source: DataFrame,
-    stops: DataFrame,
+    stops_file: str,
     folder: str,
     *,
     state: str,
     encoding: str = "protobuf",
+    max_intensity: int = DEFAULT_MAX_INTENSITY,
+    images: str | None = None,
     quarantine: str | None = None,
     interval: str | None = None,
 ) -> Counter[str]:
@@ -35,23 +37,35 @@ def run_chain(
     The stages share nothing but these outputs in ``folder``, and each has its own checkpoint, so
     each resumes on its own.
     """
-    spark = source.sparkSession
-    updates, results = RecordFolder(f"{folder}/updates"), MessageFolder(f"{folder}/results")
-    with StreamRun(spark, state, interval, quarantine) as run:
-        snapshots = snapshots_of(run, source, encoding, TRIP_FEED, *PUBLISHED_FIELDS)
-        run.start("updates", updates.writer(update_records(timed(snapshots))))
-        run.next_stage()
-        start_averaging(run, updates.follow(spark), stops, results)
-        run.next_stage()
-        Dashboard(spark, f"{folder}/dashboard").follow(run, results.follow(spark))
+    dashboard = Dashboard(source.sparkSession, f"{folder}/dashboard", max_intensity, images)
+    with StreamRun(source.sparkSession, state, interval, quarantine) as run:
+        _start_stages(run, source, usable_stops(run, stops_file), folder, dashboard, encoding)
     return run.counts
 
 
+def _start_stages(
+    run: StreamRun,
+    source: DataFrame,
+    stops: DataFrame,
+    folder: str,
+    dashboard: Dashboard,
+    encoding: str = "protobuf",
+) -> None:
+    updates, results = RecordFolder(f"{folder}/updates"), MessageFolder(f"{folder}/results")
+    snapshots = snapshots_of(run, source, encoding, TRIP_FEED, *PUBLISHED_FIELDS)
+    run.start("updates", updates.writer(update_records(timed(snapshots))))
+    run.next_stage()
+    start_averaging(run, updates.follow(run.spark), stops, results)
+    run.next_stage()
+    dashboard.follow(run, results.follow(run.spark))
+
+
 def _replay_chain(replay: Replay, feed: Deliveries) -> dict[str, DataFrame]:
     stops, folder = read_table(replay.spark, replay.data_dir, "stops"), replay.path("stages")
-    for _ in feed.numbers:
-        run_chain(feed.stream, stops, folder, state=replay.state, quarantine=replay.quarantine)
-    return Dashboard(replay.spark, f"{folder}/dashboard").read()
+    dashboard = Dashboard(replay.spark, f"{folder}/dashboard")
+    with replay.running(feed.due) as run:
+        _start_stages(run, feed.stream, stops, folder, dashboard)
+    return dashboard.read()
 
 
 def feed_to_dashboard_stream(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stoplag.functions.common import length_or_zero
 from stoplag.functions.geo import on_earth
-from stoplag.functions.times import from_posix, service_day
+from stoplag.functions.times import from_posix
 from stoplag.operators.joins import lookup
 from stoplag.operators.picking import last_per_key
 from stoplag.plans.alerts import ALERT_KEY, alert_changes, cause_and_effect, is_full_snapshot
@@ -26,7 +26,7 @@ from stoplag.sources.snapshots import (
     vehicle_fields,
     vehicle_reports,
 )
-from stoplag.sources.versioned import VersionedTable
+from stoplag.sources.versioned import LayeredTable, VersionedTable
 from stoplag.streaming.replay import Replay
 from stoplag.streaming.runtime import StreamRun
 
@@ -56,7 +56,6 @@ def call_reports(snapshots: DataFrame) -> DataFrame:
         relationship.alias("schedule_relationship"),
     )
     return call_updates(snapshots).select(
-        F.zeroifnull(service_day("start_date")).alias("service_day"),
         *CALL,
         F.struct(*UPDATE_ORDER, prediction.alias("prediction")).alias("latest"),
         F.col("header_time").alias("first_time"),
@@ -66,7 +65,7 @@ def call_reports(snapshots: DataFrame) -> DataFrame:
 
 def combine_calls(reports: DataFrame) -> DataFrame:
     """One row per call: its latest report, and since when and how often it was reported."""
-    return reports.groupBy("service_day", *CALL).agg(
+    return reports.groupBy(*CALL).agg(
         F.max("latest").alias("latest"),
         F.min("first_time").alias("first_time"),
         F.sum("n_reports").alias("n_reports"),
@@ -76,17 +75,16 @@ def combine_calls(reports: DataFrame) -> DataFrame:
 def run_call_table(
     snapshots: DataFrame, table: str, *, state: str, interval: str | None = None
 ) -> None:
-    """Keep every call's newest prediction. A batch rewrites only the service days it reports on."""
+    """Keep every call's newest prediction. A batch writes only the calls that it reports on."""
     spark = snapshots.sparkSession
-    calls = VersionedTable(spark, table, divided_by="service_day")
+    calls = LayeredTable(spark, table)
     with StreamRun(spark, state, interval) as run:
         run.upsert("calls", call_reports(snapshots), calls, combine_calls)
 
 
 def read_call_table(spark: SparkSession, table: str) -> DataFrame:
     """The calls that :func:`run_call_table` has stored."""
-    stored = VersionedTable(spark, table).read()
-    return stored.select(
+    return combine_calls(LayeredTable(spark, table).read()).select(
         *CALL,
         "latest.prediction.*",
         from_posix("first_time").alias("first_seen"),

@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stoplag.functions.display import DEFAULT_MAX_INTENSITY, check_max_intensity, heat_weight
 from stoplag.plans.board import (
@@ -18,6 +19,7 @@ from stoplag.plans.board import (
     topic_entries,
 )
 from stoplag.plans.heat import weighted_points, with_point
+from stoplag.plans.heat_images import draw_board
 from stoplag.sources.result_messages import skipped_frames
 from stoplag.sources.update_records import rejected_records
 from stoplag.sources.versioned import VersionedTable
@@ -32,13 +34,19 @@ class Dashboard:
 
     A view is stored under the version number of the board it shows. The summary is written last, so
     its newest version exists for all of them, and that is the one readers get. Until there is one,
-    they get the views of the empty board.
+    they get the views of the empty board. Given a folder for ``images``, it also keeps the heat
+    map's tiles there.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, max_intensity: int = DEFAULT_MAX_INTENSITY
+        self,
+        spark: SparkSession,
+        folder: str,
+        max_intensity: int = DEFAULT_MAX_INTENSITY,
+        images: str | None = None,
     ) -> None:
-        check_max_intensity(max_intensity)
+        self._max_intensity = check_max_intensity(max_intensity)
+        self._images = VersionedTable(spark, images) if images else None
         self._views = {
             "heat_points": lambda board: weighted_points(with_point(board), max_intensity),
             "top_stops": most_delayed,
@@ -49,16 +57,27 @@ class Dashboard:
         }
 
     def follow(self, run: StreamRun, source: DataFrame) -> None:
-        """Start keeping the board, and refreshing the views after every batch."""
-        _start_board(run, source, self._tables["board"], then=self.refresh)
+        """Start keeping the board, and refresh the views now and after every batch."""
+        board = self._tables["board"]
+        entries, combine = _board_entries(source)
+        if board.create(entries.schema).version() or self._images:
+            self.refresh()
+        run.upsert("board", entries, board, combine, then=self.refresh)
 
     def refresh(self) -> None:
-        """Bring the views up to the board's newest version. Views that show it are left alone."""
-        version = self._tables["board"].version()
-        board = self._tables["board"].read(version)
+        """Bring the views up to the board's newest version. Views that show it are left alone.
+
+        If that version was shown at another intensity, it is published again under a new number.
+        """
+        board, points = self._tables["board"], self._tables["heat_points"]
+        version, setting = board.version(), str(self._max_intensity)
+        if points.version() == version and points.last_change() != setting:
+            version = board.republish()
         for name, view in self._views.items():
             if self._tables[name].version() != version:
-                self._tables[name].write(view(board), version=version)
+                self._tables[name].write(view(board.read(version)), setting, version)
+        if self._images:
+            draw_board(board, self._images, self._max_intensity)
 
     def read(self) -> dict[str, DataFrame]:
         """The ``board`` and its views, all of one version."""
@@ -84,7 +103,8 @@ def run_board(
     result topic's own records, of which the newest window wins.
     """
     with StreamRun(source.sparkSession, state, interval, quarantine) as run:
-        _start_board(run, source, VersionedTable(run.spark, board), precedence)
+        entries, combine = _board_entries(source, precedence)
+        run.upsert("board", entries, VersionedTable(run.spark, board), combine)
         run.set_aside(_unusable(source))
     return run.counts
 
@@ -95,27 +115,23 @@ def run_dashboard(
     *,
     state: str,
     max_intensity: int = DEFAULT_MAX_INTENSITY,
+    images: str | None = None,
     quarantine: str | None = None,
     interval: str | None = None,
 ) -> Counter[str]:
     """Like :func:`run_board`, but keep a whole :class:`Dashboard` in ``folder``."""
     with StreamRun(source.sparkSession, state, interval, quarantine) as run:
-        Dashboard(run.spark, folder, max_intensity).follow(run, source)
+        Dashboard(run.spark, folder, max_intensity, images).follow(run, source)
         run.set_aside(_unusable(source))
     return run.counts
 
 
-def _start_board(
-    run: StreamRun,
-    source: DataFrame,
-    board: VersionedTable,
-    precedence: str = "latest-frame",
-    then: Callable[[], None] | None = None,
-) -> None:
+def _board_entries(
+    source: DataFrame, precedence: str = "latest-frame"
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     if _holds_frames(source):
-        run.upsert("board", frame_entries(source), board, PRECEDENCES[precedence], then)
-    else:
-        run.upsert("board", topic_entries(source), board, newest_result_wins, then)
+        return frame_entries(source), PRECEDENCES[precedence]
+    return topic_entries(source), newest_result_wins
 
 
 def _unusable(source: DataFrame) -> DataFrame:
@@ -167,3 +183,16 @@ def dashboard_refresh_stream(
             shown["summary"].select("n_stops").scalar().alias("n_stops"),
         )
     )
+
+
+def live_heat_map_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_intensity: int = 100
+) -> DataFrame:
+    """Replay the recorded frames into live heat images, then redraw those at another intensity."""
+    replay = Replay(spark, data_dir, output, "heat-map")
+    images = replay.path("images")
+    folder = _replay_frames(replay, run_dashboard, images=images)
+    Dashboard(spark, folder, max_intensity, images).refresh()
+    tiles = VersionedTable(spark, images).read().where(F.col("n_points") > 0)
+    figures = ("n_points", "n_saturated", "newest_frame")
+    return tiles.select("zoom", "tile_x", "tile_y", *figures, F.col("png").alias("image"))

@@ -2,24 +2,37 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stoplag.functions.times import HOUR, period_number
 from stoplag.operators.joins import join_stream
-from stoplag.plans.delays import LATENESS, WINDOW, stop_delays, window_averages, with_delays
+from stoplag.plans.delays import (
+    LATENESS,
+    LATENESS_SECONDS,
+    WINDOW,
+    WINDOW_SECONDS,
+    stop_delays,
+    window_averages,
+    with_delays,
+)
+from stoplag.schemas import STOP_DELAYS, TABLES, TEXT, record
 from stoplag.sources.result_messages import decode_result_messages, result_message
 from stoplag.sources.stops_csv import read_stops_csv, write_stops_csv
 from stoplag.sources.storage import SharedPath
-from stoplag.sources.tables import read_table, save_report
+from stoplag.sources.tables import read_folders, read_table, save_report
 from stoplag.sources.topics import MessageFolder, Topic
 from stoplag.sources.update_records import readable_updates, rejected_records
-from stoplag.streaming.replay import Replay
+from stoplag.streaming.replay import Deliveries, Delivery, Replay, in_ranges
 from stoplag.streaming.runtime import StreamRun, run_appending
 
+_UPDATE_FIELDS = ("stop_id", "arrival", "departure", "ts")
+
 
 def watermarked(updates: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Close windows once the greatest ``ts`` of all updates is ``lateness`` past their end.
@@ -46,6 +59,13 @@ def start_averaging(
     run.start("results", sink.writer(published))
 
 
+def usable_stops(run: StreamRun, stops_file: str) -> DataFrame:
+    """The good stops of a registry file. The run sets the rest aside as ``stop_lines``."""
+    stops, bad_lines = read_stops_csv(run.spark, stops_file)
+    run.set_aside_table("stop_lines", bad_lines)
+    return stops
+
+
 def run_processor(
     source: DataFrame,
     stops_file: str,
@@ -57,29 +77,31 @@ def run_processor(
     quarantine: str | None = None,
     interval: str | None = None,
 ) -> Counter[str]:
-    """Average a stream of update records into ``sink``; return what was set aside."""
-    spark = source.sparkSession
-    with StreamRun(spark, state, interval, quarantine) as run:
+    """Average a stream of update records into ``sink``; return what was set aside.
+
+    To change the registry, start again with another ``stops_file`` and the same ``state``. Open
+    windows then close with the new one, and what was emitted stays as it is.
+    """
+    with StreamRun(source.sparkSession, state, interval, quarantine) as run:
         run.set_aside(rejected_records(source))
-        start_averaging(run, source, read_stops_csv(spark, stops_file), sink, window, lateness)
+        start_averaging(run, source, usable_stops(run, stops_file), sink, window, lateness)
     return run.counts
 
 
-def _stops_file(replay: Replay) -> str:
-    """The recorded registry as the CSV file that the processor takes."""
-    stops = read_table(replay.spark, replay.data_dir, "stops")
-    SharedPath(replay.spark, replay.path("stops")).write_once(partial(write_stops_csv, stops))
-    return replay.path("stops")
+def _replay_topic(replay: Replay, records: Deliveries) -> DataFrame:
+    stops, stops_file = read_table(replay.spark, replay.data_dir, "stops"), replay.path("stops")
+    SharedPath(replay.spark, stops_file).write_once(partial(write_stops_csv, stops))
+    sink = MessageFolder(replay.path("results"))
+    with replay.running(records.due) as run:
+        run.set_aside(rejected_records(records.stream))
+        start_averaging(run, records.stream, usable_stops(run, stops_file), sink)
+    return decode_result_messages(sink.read(replay.spark))
 
 
 def stop_delays_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the recorded update topic through the processor, and return its results."""
     replay = Replay(spark, data_dir, output, "processor")
-    records, deliveries = replay.in_order("update_messages", "ts")
-    stops_file, sink = _stops_file(replay), MessageFolder(replay.path("results"))
-    for _ in deliveries:
-        run_processor(records, stops_file, sink, state=replay.state, quarantine=replay.quarantine)
-    return decode_result_messages(sink.read(spark))
+    return _replay_topic(replay, replay.in_order("update_messages", "ts"))
 
 
 def stop_delays_live_topics(
@@ -91,15 +113,30 @@ def stop_delays_live_topics(
     interval, :func:`run_processor` runs the same queries against a broker.
     """
     replay = Replay(spark, data_dir, output, "processor")
-    records, deliveries = replay.in_order("update_messages", "ts", at_least=2)
-    sink = MessageFolder(replay.path("results"))
-    with StreamRun(spark, replay.state, "0 seconds", replay.quarantine) as run:
-        run.set_aside(rejected_records(records))
-        start_averaging(run, records, read_table(spark, data_dir, "stops"), sink)
-        for _ in deliveries:
-            run.catch_up()
-        run.stop()
-    return decode_result_messages(sink.read(spark))
+    return _replay_topic(replay, replay.in_order("update_messages", "ts", at_least=2))
+
+
+def replay_with_new_stops(replay: Replay, stops_file: str, switch_at: int) -> DataFrame:
+    """Replay the updates, moving from the recorded registry to a file at a POSIX second.
+
+    Each result names the ``edition``, old or new, that was in force when its window closed.
+    """
+
+    def assign(rows: DataFrame) -> DataFrame:
+        ranged = in_ranges(rows, "ts", replay.n_batches("stop_updates"))
+        after = (F.unix_seconds("ts") >= switch_at).cast("int")
+        return ranged.withColumn("delivery", 2 * F.col("delivery") + after)
+
+    updates, due = replay.in_deliveries("stop_updates", assign, _UPDATE_FIELDS)
+    recorded, folder = read_table(replay.spark, replay.data_dir, "stops"), replay.path("results")
+    for parity, edition in enumerate(("old", "new")):
+        if own := [delivery for delivery in due if delivery.number % 2 == parity]:
+            with replay.running(own) as run:
+                stops = usable_stops(run, stops_file) if edition == "new" else recorded
+                results = stop_delays(watermarked(updates), stops)
+                run.append("results", results.withColumn("edition", F.lit(edition)), folder)
+    schema = T.StructType([*STOP_DELAYS, *record(edition=TEXT)])
+    return read_folders(replay.spark, schema, [folder] if due else [])
 
 
 def stop_delays_restart_stream(
@@ -108,20 +145,39 @@ def stop_delays_restart_stream(
     """Average the updates as an hourly job would have received them, restarting for each hour.
 
     Open windows carry over from one run to the next. Updates for a window that an earlier run has
-    emitted are dropped, and each run notes that under ``late_drops``.
+    emitted are dropped, and each run notes how many under ``late_drops``.
     """
     replay = Replay(spark, data_dir, output, "hourly-processor")
     updates, hours = replay.in_deliveries(
         "stop_updates",
         lambda rows: rows.withColumn("delivery", period_number("received_at", HOUR)),
-        ["stop_id", "arrival", "departure", "ts", "received_at"],
+        [*_UPDATE_FIELDS, "received_at"],
     )
     names = read_table(spark, data_dir, "stops", "stop_id", "stop_name")
     averages = window_averages(with_delays(watermarked(updates)))
     results = join_stream(averages, names, "stop_id").select(*names.columns, *averages.columns[1:])
+    folder, reports = replay.path("results"), SharedPath(spark, replay.path("late_drops"))
+    earlier = (json.loads((reports / name).read_text()) for name in reports.names())
+    newest = max((report["newest_ts"] for report in earlier), default=None)
     for hour in hours:
-        counts = run_appending(results, replay.path("results"), state=replay.state)
-        figures = {"received_from": hour * HOUR, "late_drops": counts["late_drops"]}
-        if not (report := SharedPath(spark, replay.path(f"late_drops/{hour}.json"))).exists():
-            save_report(spark, report.path, figures)
-    return spark.read.schema(results.schema).parquet(replay.path("results"))
+        hour.land()
+        run_appending(results, folder, state=replay.state)
+        if not (report := reports / f"{hour.folder.name}.json").exists():
+            newest = _report_late_updates(hour, newest, report)
+    return read_folders(spark, results.schema, [folder] if hours else [])
+
+
+def _report_late_updates(hour: Delivery, newest_before: int | None, report: SharedPath) -> int:
+    """Count the updates whose window had closed, and return the newest second seen so far.
+
+    Spark's own figure would count the late updates of one stop and window as one.
+    """
+    updates = read_folders(report.spark, TABLES["stop_updates"], [hour.folder.path])
+    closes_at = (period_number("ts", WINDOW_SECONDS) + 1) * WINDOW_SECONDS + LATENESS_SECONDS
+    n_late, newest = updates.agg(
+        F.count_if(closes_at <= F.lit(newest_before)),
+        F.greatest(F.max(F.unix_seconds("ts")), F.lit(newest_before)),
+    ).first()
+    figures = {"received_from": hour.number * HOUR, "late_drops": n_late, "newest_ts": newest}
+    save_report(report.spark, report.path, figures)
+    return newest

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from stoplag.functions.times import from_posix
 from stoplag.plans.decoding import PUBLISHED_FIELDS, read_published_updates, update_records
 from stoplag.schemas import INSTANT, INT, LONG, TEXT, TRIP_FEED, VEHICLE_FEED, record
-from stoplag.sources.polls import accepted_snapshots, decode_polls, rejected_polls
+from stoplag.sources.polls import accepted_snapshots, decode_polls, decode_snapshots, rejected_polls
 from stoplag.sources.snapshots import header_time_or_epoch, vehicle_reports
 from stoplag.sources.topics import RecordFolder, record_topic
 from stoplag.sources.update_records import POSITION_RECORD, position_record
@@ -63,12 +63,20 @@ FEEDS = {
 
 
 def snapshots_of(
-    run: StreamRun, source: DataFrame, encoding: str, message: T.StructType, *fields: str
+    run: StreamRun,
+    source: DataFrame,
+    encoding: str,
+    message: T.StructType,
+    *fields: str,
+    decode: Callable[..., DataFrame] = decode_polls,
 ) -> DataFrame:
     """A stream of snapshots as it is, or one of polls decoded, with the rejected ones set aside."""
     if "entity" in source.columns:
         return source
-    decoded = decode_polls(source, encoding, message, *fields)
+    decoded = decode(source, encoding, message, *fields)
+    if encoding == "protobuf":
+        rejected_body = F.when(F.isnotnull("reason"), F.col("body_protobuf"))
+        decoded = run.share("decoded", decoded.withColumn("body_protobuf", rejected_body))
     run.set_aside(rejected_polls(decoded))
     return accepted_snapshots(decoded)
 
@@ -107,7 +115,8 @@ def run_decoder(
 ) -> Counter[str]:
     """Append a stream of polls to a table of snapshots; return what was set aside."""
     with StreamRun(polls.sparkSession, state, interval, quarantine) as run:
-        run.append("snapshots", snapshots_of(run, polls, encoding, message), table)
+        snapshots = snapshots_of(run, polls, encoding, message, decode=decode_snapshots)
+        run.append("snapshots", snapshots, table)
     return run.counts
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
@@ -16,26 +19,41 @@ from stoplag.session import parallelism
 from stoplag.sources.storage import SharedPath
 from stoplag.sources.tables import output_folder, read_table, share_out_decoding, table_path
 from stoplag.sources.topics import follow_folder
-from stoplag.streaming.runtime import run_appending
+from stoplag.streaming.runtime import StreamRun
 
 # The setting for how many stored bytes a replay hands a job at a time, and its default per task.
 BATCH_BYTES = "spark.stoplag.replay.batchBytes"
 _BYTES_PER_TASK = 32 * 2**20
 # A task may write a file to each of this many deliveries. For more, the rows are gathered first.
 _FEW_DELIVERIES = 16
+_SOURCE_FILES = "_source_files.json"
+
+
+class Delivery(NamedTuple):
+    """A part of a table, which a job sees once it has moved from ``waiting`` to ``folder``."""
+
+    number: int
+    waiting: SharedPath
+    folder: SharedPath
+
+    def land(self) -> None:
+        """Hand the delivery over, unless an earlier run has."""
+        if not self.folder.exists():
+            self.waiting.move_to(self.folder)
 
 
 class Deliveries(NamedTuple):
-    """A ``stream``, and the ``numbers`` of its deliveries. Drawing a number lands that delivery."""
+    """A ``stream``, and the deliveries ``due`` on it. A table that is read in place has none."""
 
     stream: DataFrame
-    numbers: Iterable[int]
+    due: Sequence[Delivery] = ()
 
 
 class Replay:
     """Hands recorded tables, unchanged, to a job whose outputs and state lie in one folder.
 
-    A replay that was interrupted continues when it is started again with the same ``output``.
+    Started again with the same ``output``, a replay continues where it was, and then goes on to
+    the files that have been added to its tables since.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output: str | None, job: str) -> None:
@@ -53,6 +71,11 @@ class Replay:
         """A place for one of the job's outputs."""
         return f"{self._root.path}/{name}"
 
+    def n_batches(self, table: str) -> int:
+        """How many batches a table fills."""
+        size = SharedPath(self.spark, table_path(self.data_dir, table)).size()
+        return max(1, math.ceil(size / self._batch_bytes))
+
     def follow(self, table: str, fields: Sequence[str] = ()) -> DataFrame:
         """A table as a stream of its own files, for a job that takes rows in any order."""
         return self._in_place(table, fields, maxBytesPerTrigger=self._batch_bytes)
@@ -65,34 +88,57 @@ class Replay:
         The size of a delivery bounds the state that the job builds up before its watermark moves.
         A table that fits into one is read where it is, because a batch has no late rows.
         """
-        size = SharedPath(self.spark, table_path(self.data_dir, table)).size()
-        count = max(at_least, math.ceil(size / self._batch_bytes))
+        count = max(at_least, self.n_batches(table))
         begun_in_place = SharedPath(self.spark, self.state).exists()
         if not self._pending.exists() and (count == 1 or begun_in_place):
-            return Deliveries(self._in_place(table, fields), [0])
-        return self.in_deliveries(table, lambda rows: _in_ranges(rows, order, count), fields)
+            return Deliveries(self._in_place(table, fields))
+        return self.in_deliveries(table, lambda rows: in_ranges(rows, order, count), fields)
 
     def in_deliveries(
         self, table: str, assign: Callable[[DataFrame], DataFrame], fields: Sequence[str] = ()
     ) -> Deliveries:
         """A table in deliveries, given a function that adds each row's ``delivery`` number.
 
-        The fields that the job needs are copied once.
+        The fields that the job needs are copied once, from the files that no earlier run has
+        copied.
         """
         rows = read_table(self.spark, self.data_dir, table, *fields)
-        self._pending.write_once(
-            lambda path: assign(rows).write.parquet(path, partitionBy="delivery")
-        )
+        lists = [self._pending / name / _SOURCE_FILES for name in self._pending.names()]
+        copied = {name for each in lists for name in json.loads(each.read_text())}
+        # Files are known by their place in the table, so that the data folder may move.
+        root = SharedPath(self.spark, table_path(self.data_dir, table))
+        files = {root.place_of(path): path for path in map(unquote, rows.inputFiles())}
+
+        def copy(folder: str) -> None:
+            read = self.spark.read.schema(rows.schema).parquet(*(files[name] for name in new))
+            assigned = assign(share_out_decoding(read, self.data_dir, table))
+            assigned.write.parquet(folder, partitionBy="delivery")
+            (SharedPath(self.spark, folder) / _SOURCE_FILES).write_text(json.dumps(new))
+
+        if new := sorted(files.keys() - copied):
+            (self._pending / str(len(lists))).write_once(copy)
         self._landed.make_folder()
-        return Deliveries(follow_folder(self.spark, self._landed.path, rows.schema), self._land())
+        return Deliveries(follow_folder(self.spark, self._landed.path, rows.schema), self._due())
+
+    @contextmanager
+    def running(self, due: Sequence[Delivery]) -> Iterator[StreamRun]:
+        """Keep the queries that the block starts running while the deliveries land, one by one."""
+        interval = "0 seconds" if due else None
+        with StreamRun(self.spark, self.state, interval, self.quarantine) as run:
+            yield run
+            for delivery in due:
+                delivery.land()
+                run.catch_up()
+            if due:
+                run.stop()
 
     def append(
         self, deliveries: Deliveries, transform: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Run a job that appends ``transform`` of the deliveries, and return what it wrote."""
         results = transform(deliveries.stream)
-        for _ in deliveries.numbers:
-            run_appending(results, self.path("results"), state=self.state)
+        with self.running(deliveries.due) as run:
+            run.append("results", results, self.path("results"))
         return self.spark.read.schema(results.schema).parquet(self.path("results"))
 
     def _in_place(self, table: str, fields: Sequence[str], **options) -> DataFrame:
@@ -100,22 +146,27 @@ class Replay:
         rows = follow_folder(self.spark, path, schema, **options)
         return share_out_decoding(rows, self.data_dir, table)
 
-    def _land(self) -> Iterator[int]:
-        landed = [int(name) for name in self._landed.names()]
-        waiting = sorted(int(name.removeprefix("delivery=")) for name in self._pending.names())
-        if landed or not waiting:
-            # The job may not have finished the last delivery, and it runs even if there is none.
-            yield max(landed, default=0)
-        for number in waiting:
-            (self._pending / f"delivery={number}").move_to(self._landed / str(number))
-            yield number
+    def _due(self) -> list[Delivery]:
+        """The last delivery to have landed, which may be unfinished, and those that wait."""
+        landed = sorted(tuple(map(int, name.split("_"))) for name in self._landed.names())
+        waiting = sorted(
+            (int(copy), int(name.removeprefix("delivery=")))
+            for copy in self._pending.names()
+            for name in (self._pending / copy).names()
+        )
+        return [
+            Delivery(n, self._pending / f"{copy}/delivery={n}", self._landed / f"{copy}_{n}")
+            for copy, n in landed[-1:] + waiting
+        ]
 
 
-def _in_ranges(rows: DataFrame, order: ColumnOrName, count: int) -> DataFrame:
+def in_ranges(rows: DataFrame, order: ColumnOrName, count: int) -> DataFrame:
     """Add a ``delivery`` that numbers up to ``count`` ranges of ``order`` with about equal rows.
 
     Rows that are equal in ``order`` stay together, and those where it is null come first.
     """
+    if count == 1:
+        return rows.withColumn("delivery", F.lit(0))
     placed = rows.withColumn("position", F.coalesce(column(order).cast("double"), F.lit(-math.inf)))
     shares = [number / count for number in range(1, count)]
     cuts = set(placed.approxQuantile("position", shares, 0.05 / count)) - {-math.inf}

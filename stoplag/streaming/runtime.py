@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stoplag.session import stream_settings
+from stoplag.sources.tables import append_missing
+from stoplag.sources.topics import follow_folder
 from stoplag.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -28,7 +30,8 @@ class StreamRun:
 
     ``counts`` totals what the run set aside: ``rejected`` input, and ``late_drops``, which Spark
     counts after combining the late rows of one key and window. Rejected input is kept in the
-    ``quarantine`` folder, by default ``rejected`` in the state folder.
+    ``quarantine`` folder, by default ``rejected`` in the state folder, and other kinds of rows in
+    folders beside that.
     """
 
     def __init__(
@@ -67,11 +70,33 @@ class StreamRun:
         """Append each row exactly once to a Parquet folder."""
         self.start(name, rows.writeStream.format("parquet").option("path", path))
 
+    def share(self, name: str, rows: DataFrame) -> DataFrame:
+        """Compute a costly stream once into the state folder, for several queries to follow."""
+        folder = f"{self._state}/{name}-rows"
+        self.append(name, rows, folder)
+        self.next_stage()
+        return follow_folder(self.spark, folder, rows.schema)
+
     def set_aside(self, rejected: DataFrame) -> None:
         """Count rejected input and append it to the quarantine folder."""
         counted = rejected.observe("quarantine", F.count("*").alias("rejected"))
         self.append("quarantine", counted, self._quarantine)
 
+    def set_aside_table(self, kind: str, rejected: DataFrame) -> None:
+        """Count rows that are no stream as ``kind``, and keep them in ``<quarantine>-<kind>``."""
+        self.counts[kind] += append_missing(rejected, f"{self._quarantine.rstrip('/')}-{kind}")
+
+    def for_each_batch(
+        self, name: str, rows: DataFrame, apply: Callable[[DataFrame, str], None]
+    ) -> None:
+        """Pass on each batch with an id. After a failure the last one comes again, with its id."""
+
+        def identify(batch: DataFrame, batch_id: int) -> None:
+            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            apply(batch, f"{query_id}/{batch_id}")
+
+        self.start(name, rows.writeStream.foreachBatch(identify))
+
     def upsert(
         self,
         name: str,
@@ -86,9 +111,7 @@ class StreamRun:
         last batch again if it failed before recording it; the table recognises that batch.
         """
 
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            change_id = f"{query_id}/{batch_id}"
+        def apply(batch: DataFrame, change_id: str) -> None:
             if table.last_change() == change_id:
                 # Stateful steps upstream only advance if the batch is consumed.
                 batch.write.format("noop").mode("append").save()
@@ -98,7 +121,7 @@ class StreamRun:
                 then()
 
         table.create(rows.schema)
-        self.start(name, rows.writeStream.foreachBatch(apply))
+        self.for_each_batch(name, rows, apply)
 
     def next_stage(self) -> None:
         """Call between queries that feed each other. Unless they keep running, they take turns."""
@@ -107,8 +130,9 @@ class StreamRun:
 
     def catch_up(self) -> None:
         """Wait until the running queries have processed all that their sources hold."""
-        for query in self._queries.values():
+        for name, query in self._queries.items():
             query.processAllAvailable()
+            self._report(name, query)
 
     def stop(self) -> None:
         """Stop all queries. A later run continues where they were."""

@@ -1,8 +1,9 @@
 """Joining the two live feeds, to put each vehicle's current trip delay on its position.
 
 A join of the two streams would pair every report with all recent delays of its run, in one task per
-run. Here both flow into one table instead, where each report is given only the newest delay. That
-needs no watermark, so the last reports show at once, and either feed may lag by any amount.
+run. Here both flow into one table of events instead, where each report is given only the newest
+delay. That needs no watermark, so the last reports show at once, and either feed may lag by any
+amount.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stoplag.functions.times import QUARTER_HOUR
 from stoplag.operators.joins import lookup
+from stoplag.operators.picking import last_per_key
 from stoplag.sources.snapshots import (
     REPORT_ORDER,
     RUN,
@@ -21,7 +23,8 @@ from stoplag.sources.snapshots import (
     vehicle_fields,
     vehicle_reports,
 )
-from stoplag.sources.versioned import VersionedTable
+from stoplag.sources.tables import cached
+from stoplag.sources.versioned import LayeredTable
 from stoplag.streaming.replay import Replay
 from stoplag.streaming.runtime import StreamRun
 
@@ -61,7 +64,7 @@ def run_events(vehicle_snapshots: DataFrame, trip_snapshots: DataFrame) -> DataF
 
 
 def with_newest_delay(events: DataFrame) -> DataFrame:
-    """Every report with the newest delay ``stated`` up to its time, and each second's last delay.
+    """Every report with the newest delay ``stated`` up to its time.
 
     Events are first reduced to one row per run and second, so at most 960 rows are ever ordered
     together, however many entities name a run.
@@ -73,8 +76,36 @@ def with_newest_delay(events: DataFrame) -> DataFrame:
         .withColumn("stated", F.max("stated").over(so_far))
     )
     reports = events.where(F.col("report").isNotNull()).drop("stated")
-    delays = known.where(F.col("stated.header_time") == F.col("header_time"))
-    return lookup(reports, known, _MOMENT).unionByName(delays, allowMissingColumns=True)
+    return lookup(reports, known, _MOMENT)
+
+
+def new_matches(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The reports with a recent enough delay, where either has just ``arrived``.
+
+    ``stated`` says which delay that is, so that a newer one can supersede it.
+    """
+
+    def marked(events: DataFrame, new: bool) -> DataFrame:
+        sides = {side: F.col(side).withField("new", F.lit(new)) for side in ("report", "stated")}
+        return events.withColumns(sides)
+
+    matched = with_newest_delay(marked(stored, False).unionByName(marked(arrived, True)))
+    age = F.col("header_time") - F.col("stated.header_time")
+    return matched.where(F.expr("report.new OR stated.new") & (age <= MAX_AGE_SECONDS)).select(
+        "report.snapshot_id",
+        "report.entity_pos",
+        "report.vehicle_id",
+        "trip_id",
+        "report.latitude",
+        "report.longitude",
+        F.col("stated.delay").alias("delay_s"),
+        age.alias("age_s"),
+        F.col("stated").dropFields("delay", "new").alias("stated"),
+    )
+
+
+def _newest_matches(matches: DataFrame) -> DataFrame:
+    return last_per_key(matches, ["snapshot_id", "entity_pos"], "stated")
 
 
 def _quarter(seconds_later: int) -> Column:
@@ -91,28 +122,35 @@ def run_vehicle_delays(
 ) -> None:
     """Keep a table of position reports with their run's newest delay.
 
-    A batch rewrites only the quarter hours that it has events for.
+    The events are kept apart from it, in the ``state`` folder. A batch reads only those within a
+    minute of its own, and writes only its events and the matches that they bring about.
     """
     spark = vehicle_snapshots.sparkSession
-    events = run_events(vehicle_snapshots, trip_snapshots)
+    stream = run_events(vehicle_snapshots, trip_snapshots)
+    events = LayeredTable(spark, f"{state}/events").create(stream.schema)
+    joined = LayeredTable(spark, table).create(new_matches(events.read(), events.read()).schema)
+
+    def apply(batch: DataFrame, change_id: str) -> None:
+        if events.last_change() == change_id:
+            return
+        with cached(batch):
+            span = F.min("header_time"), F.max("header_time"), F.collect_set("quarter")
+            first, last, quarters = batch.agg(*span).first()
+            if not quarters:
+                return
+            if joined.last_change() != change_id:
+                near = f"header_time BETWEEN {first - MAX_AGE_SECONDS} AND {last + MAX_AGE_SECONDS}"
+                stored = events.read().where(near).where(F.col("quarter").isin(quarters))
+                joined.merge(new_matches(stored, batch), _newest_matches, change_id)
+            events.merge(batch, lambda rows: rows, change_id)
+
     with StreamRun(spark, state, interval) as run:
-        run.upsert("reports", events, VersionedTable(spark, table, "quarter"), with_newest_delay)
+        run.for_each_batch("reports", stream, apply)
 
 
 def read_vehicle_delays(spark: SparkSession, table: str) -> DataFrame:
     """The reports that :func:`run_vehicle_delays` has found a recent enough delay for."""
-    age = F.col("header_time") - F.col("stated.header_time")
-    stored = VersionedTable(spark, table).read()
-    return stored.where(F.col("report").isNotNull() & (age <= MAX_AGE_SECONDS)).select(
-        "report.snapshot_id",
-        "report.entity_pos",
-        "report.vehicle_id",
-        "trip_id",
-        "report.latitude",
-        "report.longitude",
-        F.col("stated.delay").alias("delay_s"),
-        age.alias("age_s"),
-    )
+    return _newest_matches(LayeredTable(spark, table).read()).drop("stated")
 
 
 def vehicle_delay_join_stream(

@@ -21,10 +21,14 @@ from stoplag.plans import (
     delays_sql,
     heat,
     heat_sql,
+    passengers,
+    passengers_sql,
     registry,
     registry_sql,
     routes,
     routes_sql,
+    sightings,
+    sightings_sql,
     spread,
     spread_sql,
     stop_reports,
@@ -41,6 +45,8 @@ from stoplag.streaming import (
     current_sql,
     dashboard,
     dashboard_sql,
+    differential,
+    differential_sql,
     processor,
     processor_sql,
     producer,
@@ -111,6 +117,10 @@ STATEMENTS = {
     timetable.propagate_stop_delays: timetable_sql.PROPAGATE_STOP_DELAYS,
     timetable.delays_from_event_times: timetable_sql.DELAYS_FROM_EVENT_TIMES,
     timetable.resolve_missing_stop_ids: timetable_sql.RESOLVE_MISSING_STOP_IDS,
+    differential.differential_trip_feed_stream: differential_sql.TRIP_CHANGES,
+    passengers.excess_wait_times: passengers_sql.EXCESS_WAIT_TIMES,
+    passengers.missed_connections: passengers_sql.MISSED_CONNECTIONS,
+    sightings.observed_vehicle_arrivals: sightings_sql.OBSERVED_VEHICLE_ARRIVALS,
     vehicle_delays.vehicle_delay_join_stream: vehicle_delays_sql.VEHICLE_DELAY_JOIN,
     windows.dedup_snapshot_delays_stream: windows_sql.DEDUP_SNAPSHOT_DELAYS,
     windows.sliding_stop_delays_stream: windows_sql.SLIDING_STOP_DELAYS,

@@ -8,7 +8,7 @@ from stoplag import catalog, cli
 from stoplag.schemas import STOPS
 from stoplag.sources.topics import RecordFolder
 from stoplag.sources.versioned import VersionedTable
-from stoplag.streaming import current, vehicle_delays
+from stoplag.streaming import current, differential, vehicle_delays
 from stoplag.streaming.dashboard import Dashboard
 from tests.builders import START, call, frame, land, message, snapshot, topic_record, trip_entity
 from tests.encoders import as_polls
@@ -70,10 +70,13 @@ def test_chain_does_the_same_in_one_command(spark, stoplag, respond, folder):
     Path(folder("landing/north/error")).write_text("<html>Try later</html>")
     stoplag(
         "chain --source @landing --encoding json --stops @stops.txt --output @out"
-        " --quarantine @rejected --state @state --once"
+        " --max-intensity 100 --quarantine @rejected --state @state --once"
     )
     points = Dashboard(spark, folder("out/dashboard")).read()["heat_points"]
-    assert rows_of(points, "stop_id", "weight") == [("A", 361), ("B", 11)]
+    assert rows_of(points, "stop_id", "weight", "intensity") == [("A", 361, 1), ("B", 11, 0.11)]
+    stoplag("draw --board @out/dashboard/board --images @images --max-intensity 10")
+    tiles = VersionedTable(spark, folder("images")).read().where("zoom = 6")
+    assert rows_of(tiles, "n_points", "n_saturated", "peak_intensity") == [(2, 2, 1)]
     rejected = spark.read.parquet(folder("rejected"))
     assert rows_of(rejected, "feed_name", "reason") == [("north", "not_json_object")]
 
@@ -106,6 +109,9 @@ def test_decoded_feeds_serve_the_snapshot_commands(spark, stoplag, respond, fold
     joined = vehicle_delays.read_vehicle_delays(spark, folder("joined"))
     assert rows_of(joined, "vehicle_id", "delay_s", "age_s") == [("v", 420, 5)]
 
+    stoplag("changes --source @trip-updates --output @changes --state @differ --once")
+    assert differential.read_change_messages(spark, folder("changes")).count() == 3
+
     stoplag("deduplicate --source @trip-updates --output @averages --state @averager --once")
     averages = spark.read.parquet(folder("averages"))
     assert rows_of(averages, "stop_id", "avg_arrival_delay") == [("A", 360), ("B", 10)]

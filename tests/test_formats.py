@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stoplag.plans import decoding, decoding_sql, delays, delays_sql
-from stoplag.schemas import ALERT_FEED, TRIP_FEED, VEHICLE_FEED
+from stoplag.schemas import ALERT_FEED, STOPS, TRIP_FEED, VEHICLE_FEED
 from stoplag.sources import topics
 from stoplag.sources.feed_json import decode_json_polls
 from stoplag.sources.polls import ENCODINGS, accepted_snapshots, decode_polls
@@ -178,8 +178,8 @@ def test_every_binary_poll_is_accepted_or_quarantined(spark, data_dir, folder):
 
 def test_decoded_polls_hold_the_updates_that_the_producers_publish(spark, data_dir):
     decoded = decoding.decode_feed_polls(spark, data_dir)
-    bodies = "SELECT count(body_json) + count(body_protobuf) FROM feed_polls"
-    assert [(decoded.count(),)] == rows_of(run_sql(data_dir, bodies))
+    fetched = run_sql(data_dir, "SELECT poll_id FROM feed_polls")
+    assert rows_of(decoded, "poll_id") == rows_of(fetched)
 
     published = rows_of(decoding.publish_stop_updates_protobuf(spark, data_dir), "poll_id")
     published += rows_of(run_sql(data_dir, PUBLISH_STOP_UPDATES), "poll_id")
@@ -187,6 +187,34 @@ def test_decoded_polls_hold_the_updates_that_the_producers_publish(spark, data_d
     assert dict(counted) == Counter(poll_id for (poll_id,) in published)
 
 
+def test_polls_that_hold_no_feed_message_are_reported_and_not_stored(spark, tmp_path, folder):
+    polls = [
+        {"poll_id": 1},
+        {"poll_id": 2, "body_json": ""},
+        {"poll_id": 3, "body_protobuf": b""},
+        {"poll_id": 4, "body_json": '{"error":"rate limited"}'},
+        {"poll_id": 5, "body_protobuf": b"\x12\x00"},
+        {"poll_id": 6, "body_json": '{"header":{}}'},
+        {"poll_id": 7, "body_protobuf": b"\x0a\x00"},
+    ]
+    data = write_tables(tmp_path / "data", feed_polls=polls)
+    report = rows_of(decoding.decode_feed_polls(spark, data, folder("out")), "poll_id", "status")
+    statuses = ["no_body", "empty", "empty", "no_header", "no_header", "ok", "ok"]
+    assert report == list(enumerate(statuses, 1))
+    accepted = spark.read.parquet(folder("out/outcome=accepted"))
+    assert rows_of(accepted, "snapshot_id") == [(6,), (7,)]
+
+
+def test_reprocessing_keeps_unreadable_records_once(spark, tmp_path, folder, caplog):
+    records = [{"ts": at(0), "payload": text} for text in (None, "{", "{", "{}")]
+    data = write_tables(tmp_path / "data", update_messages=records)
+    for _ in range(2):
+        delays.reprocess_update_topic(spark, data, folder("out"))
+    kept = rows_of(spark.read.parquet(folder("out-rejected")), "reason", "payload")
+    assert kept == [("empty", None), ("malformed", "{"), ("malformed", "{")]
+    assert "3 rows were set aside" in caplog.text
+
+
 def test_decoded_polls_serve_as_the_snapshot_table(spark, awkward, tmp_path, folder):
     snapshots = AwkwardTables(seed=1).tables()["trip_snapshots"]
     polls = as_polls(snapshots[::2], "json") + as_polls(snapshots[1::2], "protobuf")
@@ -225,7 +253,35 @@ def test_unreadable_records_and_frames_are_quarantined_whole(spark, tmp_path, fo
 
 def test_stops_survive_the_csv_file(spark, data_dir, folder):
     stops = read_table(spark, data_dir, "stops")
-    assert_same_rows(read_stops_csv(spark, write_stops_csv(stops, folder("stops"))), stops)
+    assert_same_rows(read_stops_csv(spark, write_stops_csv(stops, folder("stops"))).stops, stops)
+
+
+def test_a_damaged_stops_file_loses_no_good_stop(spark, tmp_path):
+    rest, header = "," * 9, ",".join(STOPS.fieldNames())
+    with_header = ["\ufeff" + header, f'A,"Open{rest}', f'B,""{rest}', "stop_id,stop_name", ""]
+    (tmp_path / "first.txt").write_text("\r\n".join([*with_header, f'C,"Shut"{rest}']))
+    (tmp_path / "second.txt").write_text(f"D,{rest}\n,Nameless{rest}\n")
+    stops, bad_lines = read_stops_csv(spark, str(tmp_path))
+    assert rows_of(stops, "stop_id", "stop_name") == [("B", ""), ("C", "Shut"), ("D", None)]
+    assert rows_of(bad_lines, "reason", "line_text") == [
+        ("malformed", f'A,"Open{rest}'),
+        ("malformed", "stop_id,stop_name"),
+        ("no_id", f",Nameless{rest}"),
+    ]
+
+
+@pytest.mark.parametrize("columns", [STOPS.fieldNames()[::-1], ['"stop_id"', '"stop_name"']])
+def test_a_stops_file_with_other_columns_is_refused(spark, tmp_path, columns):
+    (tmp_path / "stops.txt").write_text(",".join(columns) + "\nA" + "," * 10)
+    with pytest.raises(ValueError, match="header of .*stops.txt"):
+        read_stops_csv(spark, str(tmp_path))
+
+
+def test_a_large_stops_file_is_read_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    (tmp_path / "stops.txt").write_text("".join(f"{number}{',' * 10}\n" for number in range(1000)))
+    stops = read_stops_csv(spark, str(tmp_path)).stops
+    assert stops.count() == 1000 and len(stops.inputFiles()) > 2
 
 
 def test_registry_lines_are_judged_one_by_one(spark):

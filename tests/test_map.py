@@ -5,6 +5,7 @@ import math
 import statistics
 import struct
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ import pytest
 from stoplag.plans import heat_images, spread
 from stoplag.plans.heat_images import RADIUS_PIXELS, TILE_PIXELS
 from stoplag.sources.inputs_sql import POINTS
+from stoplag.streaming import dashboard
 from tests.support import groups_linked_by, metres_apart, rows_of, run_sql
 
 
@@ -74,3 +76,22 @@ def test_images_equal_those_painted_point_by_point(spark, data_dir):
         intensity = np.minimum(expected[zoom, tile_x, tile_y], 1)
         assert peak == pytest.approx(intensity.max())
         assert np.abs(levels_of(png) - intensity * 255).max() < 0.501
+
+
+def test_live_images_show_the_board_at_the_changed_intensity(spark, data_dir):
+    query = "SELECT lat, lon, weight, frame_id FROM points JOIN board USING (stop_id)"
+    in_tile = defaultdict(list)
+    points = rows_of(run_sql(data_dir, f"WITH {POINTS} {query} WHERE weight > 0"))
+    for (lat, lon, weight, frame_id), zoom in itertools.product(points, range(6, 15)):
+        shares = (lon + 180) / 360, (1 - math.asinh(math.tan(math.radians(lat))) / math.pi) / 2
+        width = TILE_PIXELS << zoom
+        places = (min(max(math.floor(share * width), 0), width - 1) for share in shares)
+        (tile_x, x), (tile_y, y) = (divmod(place, TILE_PIXELS) for place in places)
+        in_tile[zoom, tile_x, tile_y].append((frame_id, weight, x, y))
+
+    found = rows_of(dashboard.live_heat_map_stream(spark, data_dir))
+    assert [row[:3] for row in found] == sorted(in_tile)
+    for *tile, n_points, n_saturated, newest_frame, png in found:
+        own, levels = in_tile[tuple(tile)], levels_of(png)
+        assert (n_points, newest_frame) == (len(own), max(own)[0])
+        assert [levels[y, x] for _, weight, x, y in own if weight >= 100] == [255] * n_saturated

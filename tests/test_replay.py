@@ -1,15 +1,21 @@
 """Replays of recorded tables: any batch size, interruptions, and a cluster's state store."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from stoplag import session
-from stoplag.streaming import chain, chain_sql, processor, processor_sql, replay, windows
-from stoplag.streaming.replay import BATCH_BYTES, Replay
+from stoplag.operators import joins
+from stoplag.sources.versioned import VersionedTable
+from stoplag.streaming import chain, chain_sql, dashboard, processor, processor_sql, windows
+from stoplag.streaming.replay import BATCH_BYTES, Delivery, Replay
+from stoplag.streaming.runtime import StreamRun
 from stoplag.streaming.windows_sql import DELAY_EPISODES, SLIDING_STOP_DELAYS
 from tests.awkward import AwkwardTables
-from tests.builders import write_tables
+from tests.builders import call, snapshot, topic_record, trip_entity, update, write_tables
 from tests.encoders import as_polls
 from tests.support import assert_same_rows, rows_of, run_sql, table_files
 
@@ -27,10 +33,7 @@ def test_a_table_that_fits_one_batch_is_not_copied(spark, awkward, folder):
 def test_deliveries_are_consecutive_and_about_equal(spark, recorded, folder, configure):
     configure(bytes_for(6, recorded, "stop_updates"))
     deliveries = Replay(spark, recorded, folder("out"), "test").in_order("stop_updates", "ts")
-    times = [
-        rows_of(spark.read.parquet(folder(f"out/landed/{number}")), "ts")
-        for number in deliveries.numbers
-    ]
+    times = [rows_of(spark.read.parquet(each.waiting.path), "ts") for each in deliveries.due]
     assert sum(times, []) == rows_of(run_sql(recorded, "SELECT ts FROM stop_updates"))
     assert all(earlier[-1] < later[0] for earlier, later in zip(times, times[1:]))
     assert len(times) == 6
@@ -39,10 +42,16 @@ def test_deliveries_are_consecutive_and_about_equal(spark, recorded, folder, con
 
 def test_an_interrupted_replay_continues(spark, awkward, folder, configure, monkeypatch):
     configure(bytes_for(3, awkward, "stop_updates"))
-    runs = iter([replay.run_appending])
+    land = Delivery.land
+
+    def land_only_the_first(delivery: Delivery) -> None:
+        if delivery.number > 0:
+            raise OSError("power cut")
+        land(delivery)
+
     with monkeypatch.context() as patched:
-        patched.setattr(replay, "run_appending", lambda *args, **named: next(runs)(*args, **named))
-        with pytest.raises(StopIteration):
+        patched.setattr(Delivery, "land", land_only_the_first)
+        with pytest.raises(OSError, match="power cut"):
             windows.sliding_stop_delays_stream(spark, awkward, folder("out"))
     resumed = windows.sliding_stop_delays_stream(spark, awkward, folder("out"))
     assert_same_rows(resumed, run_sql(awkward, SLIDING_STOP_DELAYS))
@@ -83,3 +92,62 @@ def test_binary_polls_give_the_top_stops_of_their_snapshots(
         FROM ({chain_sql.FEED_TO_DASHBOARD}) QUALIFY top_rank <= 10"""
     top_stops = chain.binary_feed_top_stops_stream(spark, data)
     assert_same_rows(top_stops.drop("delay_text", "vehicle_label"), run_sql(awkward, expected))
+
+
+def recording(*seconds: int) -> dict[str, list[dict]]:
+    """The same made-up delays of one stop in every table that is replayed in order."""
+    trips = [snapshot(each, each, trip_entity("t", call(1, "A", 300 + each))) for each in seconds]
+    return {
+        "stop_updates": [update("A", each, 300 + each) for each in seconds],
+        "update_messages": [topic_record("A", each, 300 + each) for each in seconds],
+        "trip_snapshots": trips,
+        "feed_polls": as_polls(trips, "protobuf"),
+    }
+
+
+def test_files_added_after_a_replay_are_read_whatever_the_batch_size(spark, tmp_path):
+    jobs = [
+        processor.stop_delays_stream,
+        processor.stop_delays_live_topics,
+        processor.stop_delays_restart_stream,
+        chain.feed_to_dashboard_stream,
+        chain.binary_feed_top_stops_stream,
+        windows.dedup_snapshot_delays_stream,
+        windows.sliding_stop_delays_stream,
+        windows.hourly_delay_rollup_stream,
+        windows.heat_grid_timeline_stream,
+        windows.delay_episodes_stream,
+        windows.silent_stops_stream,
+    ]
+
+    def before_and_after(job, batch_bytes: int) -> tuple[list, list]:
+        session, folder = spark.newSession(), tmp_path / f"{job.__name__} {batch_bytes}"
+        session.conf.set(BATCH_BYTES, batch_bytes)
+        session.conf.set("spark.sql.shuffle.partitions", 1)
+        stops = [{"stop_id": "A", "stop_lat": "60", "stop_lon": "10"}]
+        data = write_tables(folder / "data", stops=stops, **recording(0, 60))
+        before = rows_of(job(session, data, str(folder / "out")))
+        write_tables(folder / "data", **recording(90, 4000))
+        return before, rows_of(job(session, data, str(folder / "out")))
+
+    with ThreadPoolExecutor(4) as pool:
+        tiny, huge = (pool.map(before_and_after, jobs, [size] * len(jobs)) for size in (999, 2**40))
+        for job, (before, after), in_one_batch in zip(jobs, tiny, huge):
+            assert before != after and (before, after) == in_one_batch, job.__name__
+
+
+def test_many_deliveries_pass_through_one_running_chain(spark, tmp_path, folder, configure):
+    data = write_tables(tmp_path, stops=[{"stop_id": "A"}], **recording(*range(0, 300, 60)))
+    configure(bytes_for(10, data, "feed_polls"))
+    with (
+        mock.patch.object(StreamRun, "start", autospec=True, side_effect=StreamRun.start) as start,
+        mock.patch.object(joins, "materialize", wraps=joins.materialize) as store_registry,
+        mock.patch.object(dashboard, "VersionedTable", partial(VersionedTable, keep=2)),
+    ):
+        top_stops = chain.binary_feed_top_stops_stream(spark, data, folder("out"))
+    assert rows_of(top_stops, "avg_arrival_delay") == [(480,)]
+    assert len(list(Path(folder("out/landed")).iterdir())) == 5
+    started = [each.args[1] for each in start.call_args_list]
+    assert started == ["decoded", "quarantine", "updates", "results", "board"]
+    assert store_registry.call_count == 1
+    assert len(list(Path(folder("out/stages/dashboard/board/data")).iterdir())) == 2

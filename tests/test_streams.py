@@ -1,6 +1,9 @@
 """The streaming jobs under restarts, failures, and late or repeated input, all of it made up."""
 
 import json
+import os
+import time
+from functools import partialmethod
 from pathlib import Path
 
 import pytest
@@ -11,12 +14,14 @@ from stoplag.operators.joins import BROADCAST_BYTES
 from stoplag.schemas import TABLES
 from stoplag.sources.result_messages import decode_result_messages
 from stoplag.sources.stops_csv import write_stops_csv
+from stoplag.sources.storage import SharedPath
 from stoplag.sources.topics import MessageFolder, RecordFolder, follow_folder
-from stoplag.sources.versioned import VersionedTable
+from stoplag.sources.versioned import LayeredTable, VersionedTable
 from stoplag.streaming import (
     archive,
     current,
     dashboard,
+    differential,
     processor,
     producer,
     vehicle_delays,
@@ -67,15 +72,16 @@ def crash_after_write(monkeypatch):
     """Makes a later write to a versioned table succeed and the job then fail, once."""
 
     def arrange(writes_before: int = 0) -> None:
-        write, countdown = VersionedTable.write, iter(range(writes_before, -1, -1))
+        countdown = iter(range(writes_before, -1, -1))
 
-        def write_then_fail(*args, **kwargs):
-            version = write(*args, **kwargs)
+        def write_then_fail(stored, write, *args, **kwargs):
+            version = write(stored, *args, **kwargs)
             if next(countdown, None) == 0:
                 raise OSError("power cut")
             return version
 
-        monkeypatch.setattr(VersionedTable, "write", write_then_fail)
+        for kind, name in ((VersionedTable, "write"), (LayeredTable, "merge")):
+            monkeypatch.setattr(kind, name, partialmethod(write_then_fail, getattr(kind, name)))
 
     return arrange
 
@@ -134,12 +140,13 @@ def test_thousands_of_registry_rows_for_a_stop_give_a_result_each(spark, tmp_pat
 
 
 def test_hourly_runs_report_their_late_drops(spark, tmp_path, folder):
-    updates = [update("A", 0, 10), update("A", 60), update("A", 1, 99, received_at=at(3600))]
+    late = [update("A", second, 99, received_at=at(3600)) for second in (1, 1, 29.9, 30)]
+    updates = [update("A", 0, 10), update("A", 50), *late]
     data = write_tables(tmp_path / "data", stop_updates=updates, stops=[{"stop_id": "A"}])
     results = processor.stop_delays_restart_stream(spark, data, folder("out"))
     assert rows_of(results, "n_updates", "avg_arrival_delay") == [(1, 10.0)]
     reports = spark.read.json(folder("out/late_drops"))
-    assert rows_of(reports, "received_from", "late_drops") == [(START, 0), (START + 3600, 1)]
+    assert rows_of(reports, "received_from", "late_drops") == [(START, 0), (START + 3600, 3)]
 
 
 def test_a_failing_query_stops_the_whole_run(spark, deliver, folder):
@@ -330,3 +337,96 @@ def test_trip_delay_reaches_into_the_next_quarter_hour_however_late_it_comes(
         vehicle_delays.run_vehicle_delays(*streams, folder("out"), state=folder("state"))
     joined = vehicle_delays.read_vehicle_delays(spark, folder("out"))
     assert rows_of(joined, "snapshot_id", "delay_s", "age_s") == [(1, 2, 60)]
+    assert LayeredTable(spark, folder("out")).read().count() == 1
+
+
+def test_files_that_are_dated_a_month_back_are_still_read(spark, tmp_path, deliver, folder):
+    (tmp_path / "results").mkdir()
+    for number, days_back in enumerate([0, 30]):
+        known = set(tmp_path.glob("*/*"))
+        records = deliver("update_messages", topic_record("A", 0, msg_offset=number))
+        (tmp_path / "results" / str(number)).write_text(json.dumps(message(str(number))))
+        for file in set(tmp_path.glob("*/*")) - known:
+            os.utime(file, (0, time.time() - days_back * 86_400))
+        archive.run_archiver(records, folder("archive"), state=folder("archiver"))
+        results = MessageFolder(folder("results")).follow(spark)
+        dashboard.run_board(results, folder("board"), state=folder("consumer"))
+    assert archive.read_archive(spark, folder("archive")).count() == 2
+    assert VersionedTable(spark, folder("board")).read().count() == 2
+
+
+def test_the_archive_is_searched_only_within_the_offsets_of_a_batch(spark, folder, capsys):
+    records = [topic_record("A", 0, msg_offset=offset) for offset in range(10)]
+    archive.add_to_archive(table(spark, "update_messages", records), folder("archive"))
+    batch = archive.read_archive(spark, folder("archive")).where("msg_offset IN (7, 8)")
+    held = archive.held_records(batch, SharedPath(spark, folder("archive")))
+    held.explain("formatted")
+    assert "GreaterThanOrEqual(msg_offset,7)" in capsys.readouterr().out
+    assert held.count() == 2
+
+
+def test_one_new_call_writes_one_row(spark, deliver, folder):
+    for number, n_calls in enumerate([500, 1]):
+        reported = trip_entity("t", *(call(sequence, "A", number) for sequence in range(n_calls)))
+        stream = deliver("trip_snapshots", snapshot(number, number, reported))
+        current.run_call_table(stream, folder("calls"), state=folder("state"))
+    assert spark.read.parquet(folder("calls/data/*")).count() == 501
+    calls = current.read_call_table(spark, folder("calls"))
+    assert rows_of(calls.groupBy("arrival_delay", "n_reports").count()) == [(0, 1, 499), (1, 2, 1)]
+
+
+def test_another_intensity_redraws_the_map_without_new_frames(spark, deliver, folder):
+    def run(max_intensity, *frames):
+        settings = {"max_intensity": max_intensity, "images": folder("images")}
+        source = deliver("delay_frames", *frames)
+        dashboard.run_dashboard(source, folder("out"), state=folder("state"), **settings)
+        points = dashboard.Dashboard(spark, folder("out")).read()["heat_points"]
+        tiles = VersionedTable(spark, folder("images")).read().where("zoom = 6")
+        return rows_of(points, "intensity"), rows_of(tiles, "tile_x", "tile_y", "n_saturated")
+
+    assert run(1000, frame(1, message("A", 99))) == ([(0.1,)], [(33, 18, 0)])
+    assert run(100) == ([(1,)], [(33, 18, 1)])
+    assert run(100, frame(2, message("A", -1))) == ([(0,)], [])
+
+
+def test_changes_are_appended_once_across_restarts(spark, deliver, folder, crash_after_write):
+    def run(*snapshots):
+        stream = deliver("trip_snapshots", *snapshots)
+        return +differential.run_differential_feed(stream, folder("out"), state=folder("state"))
+
+    a, b, later_b = trip_entity("a"), trip_entity("b"), trip_entity("b", call(1, "A", 5))
+    restamped = {"id": "a", "trip_update": a["trip_update"] | {"timestamp": 1}}
+    restamped["trip_update"]["stop_time_update"] = None
+    run(snapshot(1, 0, a, later_b, b), snapshot(2, 0, a, feed="other"))
+    crash_after_write()
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        run(snapshot(3, 15, restamped, later_b), snapshot(4, 15, a, later_b), snapshot(5, None))
+    assert run(snapshot(6, 30, a), snapshot(7, 14)) == {"superseded": 1}
+
+    messages = differential.read_change_messages(spark, folder("out"))
+    assert set(rows_of(messages.select("header.incrementality"))) == {("DIFFERENTIAL",)}
+    assert rows_of(messages.select("snapshot_id", F.inline("changes")).drop("trip_id")) == [
+        (1, "a", "insert", 0),
+        (1, "b", "insert", 0),
+        (2, "a", "insert", 0),
+        (3, "b", "update", 1),
+        (6, "b", "delete", 1),
+    ]
+    last = messages.where("snapshot_id = 6").select(F.inline("entity"))
+    assert rows_of(last, "id", "is_deleted", "trip_update") == [("b", True, None)]
+
+
+def test_open_windows_close_with_a_new_stops_file(spark, tmp_path, deliver, folder):
+    sink, rest = MessageFolder(folder("out")), "," * 9
+
+    def run(stops_text, *seconds):
+        (tmp_path / "stops.txt").write_text(stops_text)
+        source = deliver("update_messages", *(topic_record("A", second) for second in seconds))
+        return +processor.run_processor(source, folder("stops.txt"), sink, state=folder("state"))
+
+    assert run(f"A,Old{rest}", 0, 50) == {}
+    assert run(f'B,"Open{rest}\nA,New{rest}', 80) == {"stop_lines": 1}
+    results = rows_of(decode_result_messages(sink.read(spark)), "window_start", "stop_name")
+    assert results == [(START, "Old"), (START + 30, "New")]
+    quarantined = spark.read.parquet(folder("state/rejected-stop_lines"))
+    assert rows_of(quarantined, "reason") == [("malformed",)]
