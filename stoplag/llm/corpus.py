@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stoplag.operators.picking import top_rows
+from stoplag.operators.running import sum_before, with_running
 from stoplag.sources.tables import materialize, table_path
 
 COLUMNS = {
@@ -73,19 +73,19 @@ def training_sample(
     drawn = docs.withColumns({"draw": F.xxhash64(text), "n_bytes": F.octet_length(text)})
     labelled = add_label(drawn.drop("text")).where(F.col("label").isNotNull())
     candidates = materialize(labelled.select("label", "draw", "n_bytes").distinct())
-    available = candidates.groupBy("label").agg(F.count("*").alias("available"))
+    available = materialize(candidates.groupBy("label").agg(F.count("*").alias("available")))
     n_labels = max(available.count(), 1)
+    own_rows, own_bytes = max_rows // n_labels, max_bytes // n_labels
 
-    fitting = candidates.where(F.col("n_bytes") <= max_bytes // n_labels)
-    of_label = Window.partitionBy("label")
-    chosen = (
-        top_rows(fitting, max_rows // n_labels, "draw", per=["label"])
-        .withColumn("bytes_so_far", F.sum("n_bytes").over(of_label.orderBy("draw")))
-        .where(F.col("bytes_so_far") <= max_bytes // n_labels)
-        .join(available, "label")
-        .withColumn("weight", F.col("available") / F.count("*").over(of_label))
+    fitting = candidates.where(F.col("n_bytes") <= own_bytes)
+    ranked = with_running(
+        fitting, ["label"], ["draw"], rank=sum_before(F.lit(1)), before=sum_before("n_bytes")
     )
+    within = (F.col("rank") < own_rows) & (F.col("before") + F.col("n_bytes") <= own_bytes)
+    chosen = materialize(ranked.where(within).select("label", "draw", "n_bytes"))
+    taken = chosen.groupBy("label").count().join(available, "label")
+    weights = taken.select("label", (F.col("available") / F.col("count")).alias("weight"))
     texts = drawn.select("draw", "n_bytes", F.make_valid_utf8(text).alias("text"))
-    sample = texts.join(F.broadcast(chosen), ["draw", "n_bytes"])
+    sample = texts.join(F.broadcast(chosen.join(weights, "label")), ["draw", "n_bytes"])
     table = sample.select("draw", "label", "weight", "text").distinct().toArrow()
     return table.sort_by([("draw", "ascending"), ("label", "ascending")]).drop_columns("draw")
