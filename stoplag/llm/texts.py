@@ -51,6 +51,8 @@ def with_text_columns(
                 pairs = zip(compute(texts), fields, strict=True)
                 arrays = [pa.array(values).cast(field.type) for values, field in pairs]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+            # Workers are reused, so memory that Arrow holds on to would add up over a job.
+            pa.default_memory_pool().release_unused()
 
     # Spark would call a deterministic function a second time for a filter on its result.
     computed = F.arrow_udf(apply, struct).asNondeterministic()(text_or_empty())

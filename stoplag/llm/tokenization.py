@@ -18,7 +18,7 @@ from stoplag.llm.viterbi import segment
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # Each distinct word of a slice is searched once, so larger slices save time at the cost of memory.
-_SLICE_BYTES = 3 * 2**20
+_SLICE_BYTES = 2**20
 _DECODED_ROWS = 512
 
 
