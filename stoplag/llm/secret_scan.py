@@ -7,6 +7,7 @@ the pairs that the ledger lacks, so copies, unchanged files and unchanged rules
 
 from __future__ import annotations
 
+import codecs
 import uuid
 from collections.abc import Sequence
 
@@ -104,15 +105,18 @@ def redacted(text: Column, secrets: Column, mask: str = MASK) -> Column:
     def replace(parts: Column) -> Column:
         # With starts and ends sorted separately, text is clear between each end and the next start.
         def clear(end: Column, start: Column) -> Column:
-            characters = F.slice(parts.characters, (end + 1).cast("int"), (start - end).cast("int"))
-            return F.when((start > end) | (end == 0), F.array_join(characters, ""))
+            cut = F.substring(parts.wide, 4 * end.cast("int") + 1, 4 * (start - end).cast("int"))
+            piece = F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), cut), "UTF-32")
+            return F.when((start > end) | (end == 0), piece)
 
         return F.array_join(F.zip_with(parts.ends, parts.starts, clear), mask)
 
+    # With four bytes to every character, a cut takes no search from the start of the text.
+    wide = F.encode(F.make_valid_utf8(text), "UTF-32")
     parts = F.struct(
-        F.split(text, "").alias("characters"),
+        wide.alias("wide"),
         F.array_prepend(F.sort_array(secrets.end), 0).alias("ends"),
-        F.array_append(secrets.start, F.length(text).cast("long") + 1).alias("starts"),
+        F.array_append(secrets.start, F.octet_length(text).cast("long") + 1).alias("starts"),
     )
     return F.when(F.size(secrets) > 0, F.transform(F.array(parts), replace)[0]).otherwise(text)
 
