@@ -30,8 +30,8 @@ class SharedPath:
         return self._path.getName()
 
     def place_of(self, path: str) -> str:
-        """What a full path at or below this one adds to it."""
-        return path.partition(self._path.toUri().getPath())[2]
+        """What a full path at or below this one adds to it. Any other path stays whole."""
+        return path.split(self._path.toUri().getPath(), 1)[-1]
 
     def exists(self) -> bool:
         """Whether anything is stored under the path."""

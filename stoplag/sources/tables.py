@@ -51,7 +51,8 @@ def share_out_decoding(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
 def read_folders(spark: SparkSession, schema: T.StructType, folders: Sequence[str]) -> DataFrame:
     """The rows in some Parquet folders, of which there may be none."""
     if not folders:
-        return spark.createDataFrame([], schema).limit(0)
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        return spark.range(0).select(*nulls).limit(0)
     return spark.read.schema(schema).parquet(*folders)
 
 
