@@ -78,3 +78,14 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(documents, model):
     scored = score_toxicity(rows, hesitant, offending_score=0).first()
     assert len(scored.offending) == 4
     assert scored.score == pytest.approx(1 - math.prod(1 - each.score for each in scored.offending))
+
+
+@pytest.mark.parametrize(
+    "examples",
+    [[("", 1)], [(None, 1), ("fine", 0)], [("gronk", 1), ("gronk!", 1)], [("a", 1), ("a", 0)]],
+)
+def test_labels_that_teach_nothing_still_give_scores(spark, documents, examples):
+    rows = documents([document(number, text) for number, (text, _) in enumerate(examples)])
+    labels = [(number, toxic) for number, (_, toxic) in enumerate(examples)]
+    model = train_toxicity(rows, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert all(0 <= row.score <= 1 for row in score_toxicity(rows, model).collect())
