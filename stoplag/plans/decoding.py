@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stoplag.functions.common import length_or_zero
 from stoplag.functions.times import from_posix
 from stoplag.plans.delays import with_delays
-from stoplag.schemas import INSTANT, INT, LONG, TEXT, TRIP_FEED, record
+from stoplag.schemas import COMPLETE_FEED, INSTANT, INT, LONG, TEXT, TRIP_FEED, record
 from stoplag.sources.polls import ENCODINGS, accepted_snapshots, decode_polls, decode_snapshots
 from stoplag.sources.result_messages import decode_frames, usable_messages
 from stoplag.sources.snapshots import header_time_or_epoch, read_trip_snapshots, stop_time_updates
@@ -98,7 +98,7 @@ def decode_feed_polls(spark: SparkSession, data_dir: str, output: str | None = N
     """
     polls = read_table(spark, data_dir, "feed_polls")
     by_encoding = (
-        decode_snapshots(polls, encoding, TRIP_FEED).select(
+        decode_snapshots(polls, encoding, COMPLETE_FEED).select(
             F.col("poll_id").alias("snapshot_id"),
             "feed_name",
             "fetched_at",

@@ -15,6 +15,10 @@ def record(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
+def _widened(struct: T.StructType, **fields: T.DataType) -> T.StructType:
+    return record(**{field.name: field.dataType for field in struct} | fields)
+
+
 def _feed(entity: T.StructType) -> T.StructType:
     return record(header=FEED_HEADER, entity=T.ArrayType(entity))
 
@@ -72,6 +76,27 @@ TRIP_FEED = _feed(TRIP_ENTITY)
 VEHICLE_FEED = _feed(record(id=TEXT, vehicle=VEHICLE_REPORT))
 ALERT_FEED = _feed(record(id=TEXT, is_deleted=FLAG, alert=ALERT))
 
+# Every field of a feed message. The three kinds of feed above are the parts of it that jobs read.
+_TRIP = record(
+    trip_id=TEXT,
+    route_id=TEXT,
+    direction_id=INT,
+    start_time=TEXT,
+    start_date=TEXT,
+    schedule_relationship=TEXT,
+)
+_VEHICLE = record(id=TEXT, label=TEXT, license_plate=TEXT)
+_POSITION = _widened(VEHICLE_REPORT["position"].dataType, odometer=DOUBLE)
+_SELECTORS = T.ArrayType(_widened(ALERT_SELECTOR, trip=_TRIP))
+COMPLETE_FEED = _feed(
+    _widened(
+        TRIP_ENTITY,
+        trip_update=_widened(TRIP_ENTITY["trip_update"].dataType, trip=_TRIP, vehicle=_VEHICLE),
+        vehicle=_widened(VEHICLE_REPORT, trip=_TRIP, vehicle=_VEHICLE, position=_POSITION),
+        alert=_widened(ALERT, informed_entity=_SELECTORS, url=TRANSLATED_TEXT),
+    )
+)
+
 # The columns of the stop registry, in the order of its CSV file.
 STOPS = record(
     stop_id=TEXT,

@@ -17,7 +17,7 @@ from stoplag.schemas import TEXT, TRIP_FEED, record
 # The 64-bit integers, which the JSON form of a feed writes in quotes.
 _QUOTED_INTEGERS = ("time", "timestamp", "start", "end")
 # The floats, which it writes in quotes if they are not finite.
-_FLOATS = ("latitude", "longitude", "bearing", "speed")
+_FLOATS = ("latitude", "longitude", "bearing", "odometer", "speed")
 
 
 def decode_json_polls(polls: DataFrame, message: T.StructType = TRIP_FEED) -> DataFrame:

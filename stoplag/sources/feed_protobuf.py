@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from stoplag.operators.columns import with_computed
-from stoplag.schemas import FLAG, FLOAT, INT, LONG, TEXT, TRIP_FEED
+from stoplag.schemas import DOUBLE, FLAG, FLOAT, INT, LONG, TEXT, TRIP_FEED
 
 # The functions that tasks run travel with them, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -55,10 +55,13 @@ _EFFECT = """NO_SERVICE REDUCED_SERVICE SIGNIFICANT_DELAYS DETOUR ADDITIONAL_SER
 # The GTFS Realtime field numbers of everything that the declared feed schemas hold.
 _TRIP = {
     "trip_id": 1,
+    "start_time": 2,
     "start_date": 3,
     "schedule_relationship": _enum(4, _TRIP_RELATIONSHIP),
     "route_id": 5,
+    "direction_id": 6,
 }
+_VEHICLE = {"id": 1, "label": 2, "license_plate": 3}
 _EVENT = {"delay": 1, "time": 2, "uncertainty": 3}
 _TRANSLATION = _message(1, text=1, language=2)
 _TRIP_UPDATE = _message(
@@ -72,19 +75,20 @@ _TRIP_UPDATE = _message(
         stop_id=4,
         schedule_relationship=_enum(5, _STOP_RELATIONSHIP),
     ),
+    vehicle=_message(3, **_VEHICLE),
     timestamp=4,
     delay=5,
 )
 _VEHICLE_REPORT = _message(
     4,
     trip=_message(1, **_TRIP),
-    position=_message(2, latitude=1, longitude=2, bearing=3, speed=5),
+    position=_message(2, latitude=1, longitude=2, bearing=3, odometer=4, speed=5),
     current_stop_sequence=3,
     current_status=_enum(4, _STOP_STATUS),
     timestamp=5,
     congestion_level=_enum(6, _CONGESTION),
     stop_id=7,
-    vehicle=_message(8, id=1, label=2),
+    vehicle=_message(8, **_VEHICLE),
     occupancy_status=_enum(9, _OCCUPANCY),
 )
 _ALERT = _message(
@@ -95,6 +99,7 @@ _ALERT = _message(
     ),
     cause=_enum(6, _CAUSE, first=1),
     effect=_enum(7, _EFFECT, first=1),
+    url=_message(8, translation=_TRANSLATION),
     header_text=_message(10, translation=_TRANSLATION),
     description_text=_message(11, translation=_TRANSLATION),
 )
@@ -113,6 +118,7 @@ _WIRE_TYPES = {
     INT: "TYPE_INT32",
     LONG: "TYPE_INT64",
     FLOAT: "TYPE_FLOAT",
+    DOUBLE: "TYPE_DOUBLE",
     FLAG: "TYPE_BOOL",
 }
 

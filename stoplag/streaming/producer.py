@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from stoplag.functions.times import from_posix
 from stoplag.plans.decoding import PUBLISHED_FIELDS, read_published_updates, update_records
-from stoplag.schemas import INSTANT, INT, LONG, TEXT, TRIP_FEED, VEHICLE_FEED, record
+from stoplag.schemas import COMPLETE_FEED, INSTANT, INT, LONG, TEXT, TRIP_FEED, VEHICLE_FEED, record
 from stoplag.sources.polls import accepted_snapshots, decode_polls, decode_snapshots, rejected_polls
 from stoplag.sources.snapshots import header_time_or_epoch, vehicle_reports
 from stoplag.sources.topics import RecordFolder, record_topic
@@ -108,14 +108,13 @@ def run_decoder(
     table: str,
     *,
     state: str,
-    message: T.StructType = TRIP_FEED,
     encoding: str = "protobuf",
     quarantine: str | None = None,
     interval: str | None = POLL_INTERVAL,
 ) -> Counter[str]:
-    """Append a stream of polls to a table of snapshots; return what was set aside."""
+    """Append polls of any feed to a table of complete snapshots; return what was set aside."""
     with StreamRun(polls.sparkSession, state, interval, quarantine) as run:
-        snapshots = snapshots_of(run, polls, encoding, message, decode=decode_snapshots)
+        snapshots = snapshots_of(run, polls, encoding, COMPLETE_FEED, decode=decode_snapshots)
         run.append("snapshots", snapshots, table)
     return run.counts
 

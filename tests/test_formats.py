@@ -1,6 +1,7 @@
 """The wire formats, by exact examples and round trips. All broken input is made up."""
 
 import json
+import struct
 from collections import Counter
 from contextlib import suppress
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stoplag.plans import decoding, decoding_sql, delays, delays_sql
-from stoplag.schemas import ALERT_FEED, STOPS, TRIP_FEED, VEHICLE_FEED
+from stoplag.schemas import ALERT_FEED, COMPLETE_FEED, STOPS, TRIP_FEED, VEHICLE_FEED
 from stoplag.sources import topics
 from stoplag.sources.feed_json import decode_json_polls
 from stoplag.sources.polls import ENCODINGS, accepted_snapshots, decode_polls
@@ -205,6 +206,26 @@ def test_polls_that_hold_no_feed_message_are_reported_and_not_stored(spark, tmp_
     assert rows_of(accepted, "snapshot_id") == [(6,), (7,)]
 
 
+@pytest.mark.parametrize("encoding", ENCODINGS)
+def test_fields_that_no_job_reads_are_decoded_too(spark, encoding):
+    entity = {
+        "trip_update": {
+            "trip": {"start_time": "25:15:00", "direction_id": 1},
+            "vehicle": {"license_plate": "XX 1"},
+        },
+        "vehicle": {"position": {"odometer": 1234.1}},
+        "alert": {"url": {"translation": [{"text": "https://example.org"}]}},
+    }
+    on_the_wire = wire(
+        (3, wire((1, wire((2, "25:15:00"), (6, 1))), (3, wire((3, "XX 1"))))),
+        (4, wire((2, b"\x21" + struct.pack("<d", 1234.1)))),
+        (5, wire((8, wire((1, wire((1, "https://example.org"))))))),
+    )
+    poll = {"body_json": json.dumps({"entity": [entity]}), "body_protobuf": wire((2, on_the_wire))}
+    decoded = decode_polls(table(spark, "feed_polls", [poll]), encoding, COMPLETE_FEED)
+    assert json.loads(decoded.select(F.to_json("feed")).first()[0]) == {"entity": [entity]}
+
+
 def test_reprocessing_keeps_unreadable_records_once(spark, tmp_path, folder, caplog):
     records = [{"ts": at(0), "payload": text} for text in (None, "{", "{", "{}")]
     data = write_tables(tmp_path / "data", update_messages=records)
