@@ -29,7 +29,8 @@ from stoplag.llm.texts import (
 )
 
 UNDETERMINED = "und"
-MIN_SCORE = 0.5
+# A text that is half in one known language and half in another scores about 0.5, and stays.
+MIN_SCORE = 0.4
 SAMPLE_ROWS = 3000
 SAMPLE_BYTES = 16 * 2**20
 

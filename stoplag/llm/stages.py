@@ -20,7 +20,7 @@ from stoplag.llm.tokenization import encode, load_piece_model
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn the documents' own languages, and drop those that are clearly in none of them.
+    """Learn the documents' own languages, and drop those that are not clearly in one of them.
 
     Null texts and those without a letter go. A null ``lang`` is no reason to go, and stays null.
     """

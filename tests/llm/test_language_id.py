@@ -53,6 +53,7 @@ def test_a_large_family_is_decided_by_duels_on_whole_texts(documents):
 
 def test_texts_in_no_known_language_are_rejected(documents):
     good = [document(1, prose(999, 30, "fr"), None)]
+    good += [document(n, prose(n, n, "de") + prose(n, 300 - n, "es")) for n in range(100, 200)]
     bad = [document(2, "совсем другие буквы " * 20), document(3, "1234"), document(4, None)]
     model = train_languages(documents(ROWS))
     assert bag(keep_identified(documents(good + bad), model)) == bag(good)
