@@ -13,18 +13,18 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stoplag.llm.corpus import row_key, take_rows
-from stoplag.llm.texts import with_text_columns, words
+from stoplag.llm.texts import text_or_empty
 from stoplag.operators.running import sum_before, with_running
 from stoplag.sources.tables import materialize
 
 MAX_EPOCHS = 3
 BLOCK_WORDS = 2048
 
+_WORD = r"[^\x20\x09-\x0D]+"
 _GOLDEN = (math.sqrt(5) - 1) / 2
 _STRIDES_TRIED = 200
 # Points are looked up, and slots ranked, in at least this many independent ranges.
@@ -65,7 +65,7 @@ def mix_sources(
     ``seed``, ids and texts, so reruns agree. Columns with the names of new ones are replaced, and
     no rows give no rows.
     """
-    sized = with_text_columns(docs, lambda texts: [np.diff(words(texts)[1])], "size long")
+    sized = docs.withColumn("size", F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long"))
     marks = {"row": F.monotonically_increasing_id(), "_draw": F.xxhash64("doc_id", "text")}
     sized = materialize(sized.withColumns(marks).drop("text"))
     sources = _source_targets(sized, weight, share, max_epochs)

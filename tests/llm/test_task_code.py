@@ -39,7 +39,6 @@ def sent(monkeypatch) -> list[bytes]:
     "query",
     [
         queries.sentencepiece_tokens,
-        queries.source_mix,
         queries.language_model_scores,
         queries.simhash_duplicates,
         queries.embedding_duplicates,
@@ -56,7 +55,8 @@ def test_task_code_travels_with_the_job(spark, null_corpus, sent, query):
         WithoutTheLibrary(io.BytesIO(function)).load()
 
 
-def test_scanning_and_redacting_need_no_python_on_executors(spark, recorded, sent):
+def test_mixing_scanning_and_redacting_need_no_python_on_executors(spark, recorded, sent):
+    queries.source_mix(spark, recorded)
     queries.secret_findings(spark, recorded)
     stages.redact_secrets(spark, read_corpus_table(spark, recorded, "documents"), recorded)
     assert not sent
