@@ -5,7 +5,8 @@ sentence, and the noisy-or of those scores is fitted to the labels of whole docu
 scores then show where the offence is, although no sentence was ever labelled.
 
 The cues are words and their beginnings. Their weights are never negative, so harmless padding
-cannot hide an insult.
+cannot hide an insult. The less evidence there is for a cue, the more its weight is held back, so
+words that a few toxic documents share by chance do not take the place of the real ones.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ _STEM_LETTERS = (4, 5)
 _MAX_CUES = 4096
 _MIN_SURPRISE = 3.5
 _STEPS = 400
-_PENALTY = 0.02
+# The penalty of a cue with the least surprise. It falls with the square of the surprise.
+_PENALTY = 0.3
 _LEAK = 1e-3
 _START_BIAS = -8.0
 
@@ -75,7 +77,7 @@ def train_toxicity(
     texts, toxic = sample["text"].combine_chunks(), sample["label"].to_numpy()
     if not toxic.any():
         return ToxicityModel(SortedKeys(np.zeros(0, np.uint64)), np.zeros(0), -np.inf)
-    return _fit(texts, toxic, sample["weight"].to_numpy(), _screen(texts, toxic))
+    return _fit(texts, toxic, sample["weight"].to_numpy(), *_screen(texts, toxic))
 
 
 def score_toxicity(
@@ -138,8 +140,8 @@ def _cues_in(parsed: _Sentences, cues: SortedKeys) -> tuple[np.ndarray, np.ndarr
     return parsed.sentence[found >= 0], found[found >= 0]
 
 
-def _screen(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """The features that toxic documents have most surprisingly often, by a likelihood ratio."""
+def _screen(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features that toxic texts have surprisingly often, and their log likelihood ratios."""
 
     def once_per_text(part: pa.Array) -> np.ndarray:
         parsed = _sentences(part)
@@ -158,11 +160,16 @@ def _screen(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     surprise = hits * np.log(seen / expected)
     surprise += misses * np.log(np.where(misses, (1 - seen) / (1 - expected), 1))
     telling = np.flatnonzero((seen > expected) & (surprise >= _MIN_SURPRISE) & (hits > 1))
-    return features[telling[np.argsort(-surprise[telling], kind="stable")[:_MAX_CUES]]]
+    best = telling[np.argsort(-surprise[telling], kind="stable")[:_MAX_CUES]]
+    return features[best], surprise[best]
 
 
 def _fit(
-    texts: pa.Array, toxic: np.ndarray, importance: np.ndarray, features: np.ndarray
+    texts: pa.Array,
+    toxic: np.ndarray,
+    importance: np.ndarray,
+    features: np.ndarray,
+    surprise: np.ndarray,
 ) -> ToxicityModel:
     """Maximise the noisy-or likelihood, less an L2 penalty, by resilient gradient steps."""
     cues, found, n_sentences, total = SortedKeys(features), [], [], 0
@@ -178,6 +185,7 @@ def _fit(
     text = owners(bounds)[cued]
     n_plain = np.diff(bounds) - np.bincount(text, minlength=len(texts))
     importance = importance / importance.min()
+    penalties = _PENALTY * (_MIN_SURPRISE / surprise) ** 2
 
     values = np.append(np.zeros(len(features)), _START_BIAS)
     steps, before = np.full(len(values), 0.1), np.zeros(len(values))
@@ -189,7 +197,7 @@ def _fit(
         by_text = importance * np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1)
         by_sentence = by_text[text] * -np.expm1(-hazards)
         gradient = np.append(
-            np.bincount(cue, by_sentence[sentence], len(weights)) + _PENALTY * weights,
+            np.bincount(cue, by_sentence[sentence], len(weights)) + penalties * weights,
             by_sentence.sum() + by_text @ n_plain * -np.expm1(-plain),
         )
         turned = gradient * before < 0

@@ -62,6 +62,17 @@ def test_recorded_documents_are_told_apart(spark, recorded):
     assert outcomes[1, 1] >= outcomes[1, 0]
 
 
+def test_a_word_that_two_toxic_documents_share_convicts_no_other(spark, documents):
+    rows, labels = labelled_rows()
+    rows += [document(doc_id, prose(doc_id, 200)) for doc_id in range(600, 700)]
+    rows += [document(doc_id, prose(doc_id, 30) + ". Teapot.") for doc_id in (700, 701)]
+    labels += [(doc_id, int(doc_id >= 700)) for doc_id in range(600, 702)]
+    model = train_toxicity(documents(rows), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    scored = score_toxicity(documents([document(0, "Teapot."), document(1, "Gronk.")]), model)
+    bystander, insult = scored.orderBy("doc_id").collect()
+    assert bystander.score < 0.7 <= insult.score
+
+
 def test_the_offending_sentence_is_found_at_the_end_of_a_long_text(documents, model):
     clean = "😀 " + prose(1000, 20_000) + ".\n"
     rows = [document(0, clean), document(1, clean + "Thing ZIBBET, shea! Anly."), document(2, None)]
