@@ -32,6 +32,7 @@ def sentencepiece_tokens(spark: SparkSession, data_dir: str, model: str | None =
 def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Every document's secrets as ``kind:start:end``, with counts and a digest of the base kinds.
 
+    The span of a base kind is its whole match, so that of an assignment begins with the name.
     Given the ``ledger`` folder of an earlier run, it searches only texts that are new.
     """
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -44,7 +45,7 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = Non
         spans = F.transform(secrets, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(spans, ",")
 
-    return scan_secrets(docs, Ledger(spark, ledger)).select(
+    return scan_secrets(docs, Ledger(spark, ledger), secret_rules.REPORT_RULES).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kind(*base_kinds)), 256).alias("base_sha256"),

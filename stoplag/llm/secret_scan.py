@@ -145,7 +145,7 @@ def _matches(rule: Rule) -> Column:
             F.lit(rule.version).alias("rule_version"),
             number.alias("number"),
             (F.length(match.gap) + F.length(match.whole)).alias("advance"),
-            F.length(match.secret).alias("length"),
+            F.length(match.whole if rule.whole_match else match.secret).alias("length"),
             (F.length(match.secret) >= rule.min_length).alias("long_enough"),
         )
 
