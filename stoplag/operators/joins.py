@@ -28,6 +28,17 @@ def lookup(
     return rows.join(entries.select(F.inline(F.array(F.struct("*")))), on, how)
 
 
+def merge_join(
+    left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join two tables that grow with the network, without broadcasting either.
+
+    Spark judges a table by the size of its files. Timetables compress so well that millions of
+    rows pass for small, and would be gathered and hashed in one process.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def join_stream(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Join a stateful stream with a table as it is now, broadcasting that only if it is small.
 

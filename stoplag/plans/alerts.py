@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from stoplag.functions.common import length_or_zero
 from stoplag.functions.times import HOUR, QUARTER_HOUR
+from stoplag.operators.joins import lookup, merge_join
 from stoplag.operators.picking import last_per_key
 from stoplag.operators.running import sum_before, with_running
 from stoplag.plans.delays import arrival_delays
+from stoplag.session import parallelism
 from stoplag.sources.snapshots import REPORT_ORDER, entities, read_alert_snapshots, timed
 from stoplag.sources.tables import materialize, read_table
 
@@ -20,8 +22,10 @@ ALERT_KEY = ("feed_name", "alert_id")
 DISPLAY_LANGUAGES = ("de", "en", "fr")
 DEFAULT_LANGUAGE = "en"
 
-_ROUTE = ("agency_id", "route_id", "route_type")
-_ROUTE_STOP = (*_ROUTE, "stop_id")
+_GROUP = ("agency_id", "route_type")
+_SCOPED = (*ALERT_KEY, "scope")
+_COUNTS = ("n_calls", "n_routes")
+_STOPS_PER_SHARE = 256
 _NO_START, _NO_END = -(2**63), 2**63 - 1
 
 
@@ -159,77 +163,201 @@ def affected_stops(
 ) -> DataFrame:
     """Per alert and stop, the timetabled calls and routes that its selectors match.
 
-    A selector without a trip matches all of a route's calls at a stop or none, so it is joined with
-    their counts, and an alert on a whole operator never touches single calls. Selectors with a trip
-    add that trip's calls where its route is not matched whole.
+    A ``group`` is the routes of an operator, of a mode, of both at once or of the whole network. An
+    alert's ``scope`` is the groups that it selects at all stops. Scopes yield most of the result,
+    so each distinct one is counted once and then copied to its alerts, with no shuffle after that.
+    Only the stops that an alert reaches through a stop, route or trip are counted for it alone.
     """
     selectors = materialize(
-        alerts.select(*ALERT_KEY, F.inline("alert.informed_entity"))
-        .select(*ALERT_KEY, "trip.trip_id", *_ROUTE_STOP)
-        .dropna(how="all", subset=["trip_id", *_ROUTE_STOP])
+        alerts.withColumn("scope", _scope())
+        .select(*_SCOPED, F.inline("alert.informed_entity"))
+        .select(*_SCOPED, "trip.trip_id", "route_id", "stop_id", *_GROUP)
+        .dropna(how="all", subset=["trip_id", "route_id", "stop_id", *_GROUP])
+        .withColumn("group", F.struct(*_GROUP))
+        .drop(*_GROUP)
         .distinct()
     )
-    route_stops = (
-        stop_times.join(trips, "trip_id", "left")
+    route_stops = materialize(
+        merge_join(stop_times, trips, "trip_id", "left")
         .groupBy("route_id", "stop_id")
         .agg(F.count("*").alias("route_calls"))
-        .join(routes, "route_id", "left")
     )
-    by_route = _match_route_stops(selectors.where(F.col("trip_id").isNull()), route_stops)
-    by_trip = _match_calls(selectors, stop_times, trips.join(routes, "route_id", "left"))
-    return (
-        by_route.unionByName(by_trip, allowMissingColumns=True)
-        .groupBy(*ALERT_KEY, "stop_id", "route_id")
-        .agg(F.coalesce(F.max("route_calls"), F.count("*")).alias("calls"))
-        .groupBy(*ALERT_KEY, "stop_id")
-        .agg(F.sum("calls").alias("n_calls"), F.count("route_id").alias("n_routes"))
+    totals = materialize(
+        _with_groups(route_stops, routes)
+        .withColumn("group", F.explode("groups"))
+        .groupBy("group", "stop_id")
+        .agg(F.sum("route_calls").alias("n_calls"), F.count("route_id").alias("n_routes"))
+    )
+    matched = _with_groups(_match_lines(selectors, route_stops, stop_times, trips), routes)
+    own_stops = materialize(_own_stops(selectors, matched))
+    return _count_own(own_stops, totals).unionByName(_count_scopes(selectors, own_stops, totals))
+
+
+def _scope() -> Column:
+    def whole_group(selector: Column) -> Column:
+        narrowed = F.coalesce(selector["trip"]["trip_id"], selector.route_id, selector.stop_id)
+        named = selector.agency_id.isNotNull() | selector.route_type.isNotNull()
+        return F.when(named & narrowed.isNull(), _group(selector.agency_id, selector.route_type))
+
+    groups = F.array_compact(F.transform("alert.informed_entity", whole_group))
+    return F.sort_array(F.array_distinct(groups))
+
+
+def _group(agency: Column | None = None, mode: Column | None = None) -> Column:
+    return F.struct(
+        F.lit(agency).cast("string").alias("agency_id"), F.lit(mode).cast("int").alias("route_type")
+    )
+
+
+def _with_groups(rows: DataFrame, routes: DataFrame) -> DataFrame:
+    """Add the ``groups`` that hold each row's route. An unknown one is in the network only."""
+    agency, mode = map(F.col, _GROUP)
+    holding = F.array(_group(), _group(agency), _group(mode=mode), _group(agency, mode))
+    per_route = (
+        routes.withColumn("group", F.explode(holding))
+        .groupBy("route_id")
+        .agg(F.sort_array(F.collect_set("group")).alias("groups"))
+    )
+    joined = lookup(rows.hint("merge"), per_route, "route_id", "left")
+    return joined.withColumn("groups", F.coalesce("groups", F.array(_group())))
+
+
+def _match_lines(
+    selectors: DataFrame, route_stops: DataFrame, stop_times: DataFrame, trips: DataFrame
+) -> DataFrame:
+    """Selectors on a trip with its calls, and those on a route with its ``route_calls`` per stop.
+
+    Both are listed with and without their stop, so that a selector meets only those it names.
+    """
+
+    def match(wanted: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+        at_stop, anywhere = F.struct(key, "stop_id"), F.struct(key, F.lit(None).alias("stop_id"))
+        listed = rows.withColumn("at", F.explode(F.array(at_stop, anywhere)))
+        return merge_join(wanted.withColumn("at", at_stop).drop(key, "stop_id"), listed, "at")
+
+    on_route = selectors.where(F.isnull("trip_id") & F.isnotnull("route_id"))
+    on_trip = selectors.where(F.isnotnull("trip_id")).withColumnRenamed("route_id", "named_route")
+    routed = merge_join(on_trip, trips.select("trip_id", "route_id"), "trip_id", "left").where(
+        F.isnull("named_route") | (F.col("named_route") == F.col("route_id"))
     )
+    by_trip = match(routed, stop_times.select("trip_id", "stop_sequence", "stop_id"), "trip_id")
+    return match(on_route, route_stops, "route_id").unionByName(by_trip, allowMissingColumns=True)
 
 
-def _match_route_stops(selectors: DataFrame, route_stops: DataFrame) -> DataFrame:
-    """An equi-join on exactly the fields that each selector names.
+def _own_stops(selectors: DataFrame, matched: DataFrame) -> DataFrame:
+    """The stops that each alert reaches through a stop, route or trip.
 
-    Every route and stop is listed under each combination of fields in use, of which there are at
-    most 15, with the other fields blanked.
+    Each has the groups ``selected`` there, and the counts of what is matched outside of them.
     """
-    named = F.struct(*(F.col(field).isNotNull().alias(field) for field in _ROUTE_STOP))
-    blanked = (F.when(F.col("named")[field], F.col(field)).alias(field) for field in _ROUTE_STOP)
-    listed = (
-        route_stops.withColumn("in_use", selectors.agg(F.collect_set(named)).scalar())
-        .withColumn("named", F.explode("in_use"))
-        .withColumn("wanted", F.struct(*blanked))
+    of_trips = F.count_distinct(F.struct("trip_id", "stop_sequence"))
+    lines = (
+        matched.where(F.array_contains("groups", F.col("group")))
+        .groupBy(*_SCOPED, "stop_id", "route_id", "groups")
+        .agg(F.coalesce(F.max("route_calls"), of_trips).alias("calls"))
+        .select(*_SCOPED, "stop_id", F.struct("route_id", "groups", "calls").alias("line"))
     )
+    on_stop = selectors.where(F.isnull("trip_id") & F.isnull("route_id") & F.isnotnull("stop_id"))
+    outside = F.filter("lines", lambda line: ~F.arrays_overlap(line["groups"], "selected"))
+    calls = F.aggregate(outside, F.lit(0).cast("long"), lambda total, line: total + line["calls"])
     return (
-        selectors.select(*ALERT_KEY, F.struct(*_ROUTE_STOP).alias("wanted"))
-        .join(listed, "wanted")
-        .select(*ALERT_KEY, "stop_id", "route_id", "route_calls")
+        on_stop.unionByName(lines, allowMissingColumns=True)
+        .groupBy(*_SCOPED, "stop_id")
+        .agg(F.collect_set("group").alias("here"), F.collect_list("line").alias("lines"))
+        .withColumn("selected", F.array_union("scope", "here"))
+        .select(
+            *_SCOPED,
+            "stop_id",
+            "selected",
+            calls.alias("n_calls"),
+            F.size(F.array_compact(outside["route_id"])).alias("n_routes"),
+        )
+    )
+
+
+def _count_own(own_stops: DataFrame, totals: DataFrame) -> DataFrame:
+    at_stop = F.struct("group", "stop_id").alias("at")
+    terms = _terms(own_stops, "selected").select(*ALERT_KEY, "stop_id", "sign", at_stop)
+    inside = merge_join(terms, totals.select(at_stop, *_COUNTS), "at").drop("at")
+    outside = own_stops.withColumn("sign", F.lit(1)).select(*inside.columns)
+    return _add_up(inside.unionByName(outside), *ALERT_KEY)
+
+
+def _count_scopes(selectors: DataFrame, own_stops: DataFrame, totals: DataFrame) -> DataFrame:
+    """The counts at the stops that an alert reaches through its scope alone."""
+    has_scope = F.size("scope") > 0
+    scoped = selectors.where(has_scope).select(*_SCOPED)
+    terms = _terms(scoped.select("scope").distinct(), "scope")
+    per_scope = materialize(_add_up(_spread_over_stops(terms, totals, "group"), "scope"))
+    alerts = (
+        own_stops.where(has_scope)
+        .select(*_SCOPED, F.struct("stop_id").alias("own"))
+        .unionByName(scoped, allowMissingColumns=True)
+        .groupBy(*_SCOPED)
+        .agg(F.collect_list("own").alias("own"))
     )
+    copied = _spread_over_stops(alerts, per_scope, "scope", skip="own")
+    return copied.select(*ALERT_KEY, "stop_id", *_COUNTS)
 
 
-def _match_calls(selectors: DataFrame, stop_times: DataFrame, routed_trips: DataFrame) -> DataFrame:
-    """One row per alert and call that a selector with a trip matches.
+def _terms(rows: DataFrame, groups: str) -> DataFrame:
+    """Each row with every ``group`` and ``sign`` whose totals add up to those of its ``groups``.
 
-    The route is checked once per selector. A call is listed with and without its stop, so that a
-    selector meets only the calls it matches.
+    Groups within a wider one are left out. Then only operators and modes overlap, and what each
+    such pair has in common is subtracted.
     """
-    wanted = (
-        selectors.where(F.col("trip_id").isNotNull())
-        .select(*ALERT_KEY, "trip_id", "stop_id", F.struct(*_ROUTE).alias("route"))
-        .join(routed_trips, "trip_id", "left")
+
+    def signed(members: Column, sign: int) -> Column:
+        return F.transform(
+            members, lambda group: F.struct(group.alias("group"), F.lit(sign).alias("sign"))
+        )
+
+    def is_widest(group: Column) -> Column:
+        wider = F.array(_group(), _group(group.agency_id), _group(mode=group.route_type))
+        return ~F.arrays_overlap(F.array_remove(wider, group), groups)
+
+    agencies = F.filter("widest", lambda group: group.route_type.isNull())["agency_id"]
+    modes = F.filter("widest", lambda group: group.agency_id.isNull())["route_type"]
+    common = F.transform(
+        "agencies", lambda agency: F.transform("modes", lambda mode: _group(agency, mode))
     )
-    for field in _ROUTE:
-        value = F.col("route")[field]
-        wanted = wanted.where(value.isNull() | (value == F.col(field)))
-    at_stop = F.struct("trip_id", "stop_id")
-    anywhere = F.struct("trip_id", F.lit(None).alias("stop_id"))
+    terms = F.concat(signed(F.col("widest"), 1), signed(F.flatten(common), -1))
     return (
-        wanted.select(*ALERT_KEY, "route_id", at_stop.alias("wanted"))
-        .join(stop_times.withColumn("wanted", F.explode(F.array(at_stop, anywhere))), "wanted")
-        .select(*ALERT_KEY, "stop_id", "route_id", "trip_id", "stop_sequence")
-        .distinct()
+        rows.withColumn("widest", F.filter(groups, is_widest))
+        .withColumns({"agencies": F.array_compact(agencies), "modes": F.array_compact(modes)})
+        .select(*rows.columns, F.inline(terms))
     )
 
 
+def _add_up(terms: DataFrame, *keys: str) -> DataFrame:
+    sums = (F.sum(F.col("sign") * F.col(name)).alias(name) for name in _COUNTS)
+    return terms.groupBy(*keys, "stop_id").agg(*sums).where(F.col("n_calls") > 0)
+
+
+def _spread_over_stops(
+    rows: DataFrame, stops: DataFrame, key: str, skip: str | None = None
+) -> DataFrame:
+    """Join each row with the ``stops`` of its ``key``, except those in its array ``skip``.
+
+    Spark sizes tasks by what they read, and this join writes far more. A key's stops are therefore
+    dealt into small shares, and the shares to all tasks.
+    """
+
+    def share_of(stop_id: Column) -> Column:
+        return F.pmod(F.xxhash64(stop_id), "shares")
+
+    sizes = stops.groupBy(key).agg(F.ceil(F.count("*") / _STOPS_PER_SHARE).alias("shares"))
+    dealt = lookup(stops.hint("merge"), sizes, key).withColumn("share", share_of(F.col("stop_id")))
+    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    repeated = lookup(rows.hint("merge"), sizes, key).withColumn("share", every_share)
+    if skip:
+        in_share = F.filter(skip, lambda stop: share_of(stop.stop_id) == F.col("share"))
+        repeated = repeated.withColumn(skip, in_share)
+    tasks = parallelism(rows.sparkSession)
+    sides = (side.drop("shares").repartition(tasks, key, "share") for side in (repeated, dealt))
+    joined = merge_join(*sides, [key, "share"])
+    return joined.where(~F.array_contains(skip, F.struct("stop_id"))) if skip else joined
+
+
 def delays_during(alerts: DataFrame, updates: DataFrame) -> DataFrame:
     """Per alert and stop that it names, the arrival delays while it is active and at other times.
 
