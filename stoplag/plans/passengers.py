@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stoplag.functions.common import non_empty
 from stoplag.functions.times import HOUR, planned_second
-from stoplag.operators.joins import lookup
+from stoplag.operators.joins import lookup, merge_join
 from stoplag.operators.running import max_before, sum_after, sum_before, with_running
 from stoplag.sources.snapshots import CALL, UPDATE_ORDER, call_updates, read_trip_snapshots
 from stoplag.sources.tables import materialize, read_table
@@ -17,8 +17,13 @@ CHANGE_SECONDS = 120
 LONGEST_WAIT_SECONDS = 900
 
 _LINE_AT_STOP = ["route_id", "direction_id", "stop_id", "start_date"]
-_LEVELS = range((LONGEST_WAIT_SECONDS - CHANGE_SECONDS + 1).bit_length())
+_WINDOW_SECONDS = LONGEST_WAIT_SECONDS - CHANGE_SECONDS + 1
+_SLOT = ["station_id", "slot"]
+# Up to this many departures of a slot are cheaper to look through than to sort by spans.
+_DEPARTURES_PER_LIST = 256
+_LEVELS = range(_WINDOW_SECONDS.bit_length())
 _SPAN = ["station_id", "own_line", "line", "level", "span"]
+_ARRIVAL = [*CALL, "station_id", "delay"]
 
 
 def call_events(snapshots: DataFrame, stop_times: DataFrame, *events: str) -> DataFrame:
@@ -85,46 +90,97 @@ def waits_per_line(departures: DataFrame, trips: DataFrame) -> DataFrame:
 def connections_per_arrival(events: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
     """For each arrival, the connections to other lines at its station and how many were missed.
 
-    Arrivals are never paired with departures, which would grow with the square of a hub's traffic.
+    Planned time is cut into slots as long as an arrival's window, so a window meets two at most.
+    Nearly every slot of a station has few departures, and its arrivals look through their list. At
+    a hub that would grow with the square of the traffic, so crowded slots are counted by spans.
+    """
+    parents = stops.groupBy("stop_id").agg(F.min(non_empty("parent_station")).alias("parent"))
+    placed = materialize(
+        lookup(merge_join(events, trips, "trip_id"), parents, "stop_id", "left")
+        .withColumn("station_id", F.coalesce("parent", "stop_id"))
+        .select(*_ARRIVAL, "event", "route_id", "planned")
+    ).withColumn("actual", F.col("planned") + F.col("delay"))
+
+    def slot_of(second: Column) -> Column:
+        return F.floor(second / _WINDOW_SECONDS)
+
+    planned, slot_start = F.col("planned"), F.col("slot") * _WINDOW_SECONDS
+    first, last = planned + CHANGE_SECONDS, planned + LONGEST_WAIT_SECONDS
+    departures = placed.where(F.col("event") == "departure").withColumn("slot", slot_of(planned))
+    arrivals = (
+        placed.where(F.col("event") == "arrival")
+        .withColumn("ready", F.col("actual") + CHANGE_SECONDS)
+        .withColumn("slot", F.explode(F.sequence(slot_of(first), slot_of(last))))
+        .withColumn("start", F.greatest(first, slot_start))
+        .withColumn("end", F.least(last + 1, slot_start + _WINDOW_SECONDS))
+    )
+    sizes = departures.groupBy(*_SLOT).count()
+    crowded = materialize(sizes.where(F.col("count") > _DEPARTURES_PER_LIST).select(*_SLOT))
+    sides = arrivals, departures
+    by_list = _count_in_lists(*(side.join(crowded, _SLOT, "anti") for side in sides))
+    by_span = _count_by_spans(*(side.join(crowded, _SLOT, "semi") for side in sides))
+    return (
+        by_list.unionByName(by_span)
+        .groupBy(*CALL, "station_id", F.col("delay").alias("arrival_delay"))
+        .agg(F.sum("connections").alias("n_connections"), F.sum("missed").alias("n_missed"))
+        .where(F.col("n_connections") > 0)
+    )
+
+
+def _count_in_lists(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
+    """Each arrival's ``connections`` and ``missed`` ones among the departures of a slot."""
+    leaving = F.collect_list(F.struct("route_id", "planned", "actual")).alias("leaving")
+
+    def connects(departure: Column) -> Column:
+        in_window = (F.col("start") <= departure.planned) & (departure.planned < F.col("end"))
+        return in_window & ~departure.route_id.eqNullSafe(F.col("route_id"))
+
+    missed = F.filter("onward", lambda departure: departure.actual < F.col("ready"))
+    return (
+        lookup(arrivals.hint("merge"), departures.groupBy(*_SLOT).agg(leaving), _SLOT)
+        .withColumn("onward", F.filter("leaving", connects))
+        .select(*_ARRIVAL, F.size("onward").alias("connections"), F.size(missed).alias("missed"))
+        .where(F.col("connections") > 0)
+    )
+
+
+def _count_by_spans(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
+    """Terms that add up to the same counts, without pairing arrivals with departures.
+
     An arrival's window of planned times is cut into aligned spans of 1, 2, 4, ... seconds. Within
     each span, departures are counted in order of their actual time, and the arrival reads off how
     many had left before it was ready. Its own line is counted in the same way and subtracted.
     """
-    parents = stops.groupBy("stop_id").agg(F.min(non_empty("parent_station")).alias("parent"))
-    placed = lookup(events.join(trips, "trip_id"), parents, "stop_id", "left")
-    placed = materialize(placed.withColumn("station_id", F.coalesce("parent", "stop_id")))
-    twice = placed.withColumn("own_line", F.explode(F.lit([False, True]))).withColumn(
-        "line", F.when(F.col("own_line"), F.col("route_id")).otherwise("")
-    )
-    departures = (
-        twice.where(F.col("event") == "departure")
+
+    def twice(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("own_line", F.explode(F.lit([False, True]))).withColumn(
+            "line", F.when(F.col("own_line"), F.col("route_id")).otherwise("")
+        )
+
+    leaving = (
+        twice(departures)
         .select("*", F.inline(_spans_holding(F.col("planned"))))
         .groupBy(*_SPAN, F.col("actual").alias("second"))
         .count()
     )
-    window = F.col("planned") + CHANGE_SECONDS, F.col("planned") + LONGEST_WAIT_SECONDS + 1
-    arrivals = (
-        twice.where(F.col("event") == "arrival")
-        .select("*", F.inline(_spans_covering(*window)))
-        .withColumns({"second": F.col("actual") + CHANGE_SECONDS, "count": F.lit(0)})
+    changing = (
+        twice(arrivals)
+        .select("*", F.inline(_spans_covering(F.col("start"), F.col("end"))))
+        .withColumns({"second": F.col("ready"), "count": F.lit(0)})
         .select(*_SPAN, "second", "count", *CALL, "delay")
     )
     counted = with_running(
-        arrivals.unionByName(departures, allowMissingColumns=True),
+        changing.unionByName(leaving, allowMissingColumns=True),
         _SPAN,
         ["second", "count", *CALL],
         gone=sum_before("count"),
         waiting=sum_after("count"),
     )
     sign = F.when(F.col("own_line"), -1).otherwise(1)
-    return (
-        counted.where(F.col("count") == 0)
-        .groupBy(*CALL, "station_id", F.col("delay").alias("arrival_delay"))
-        .agg(
-            F.sum(sign * (F.col("gone") + F.col("waiting"))).alias("n_connections"),
-            F.sum(sign * F.col("gone")).alias("n_missed"),
-        )
-        .where(F.col("n_connections") > 0)
+    return counted.where(F.col("count") == 0).select(
+        *_ARRIVAL,
+        (sign * (F.col("gone") + F.col("waiting"))).alias("connections"),
+        (sign * F.col("gone")).alias("missed"),
     )
 
 
